@@ -15,6 +15,19 @@ _LATTICE_STEPS = 100
 _SEED = 7
 
 
+def _fit_centres(bees: DataFrame, clusters: int, step: float) -> list[list[float]]:
+    point = F.array(*(F.round(F.col(feature) / step) * step for feature in _FEATURES)).alias("point")
+    # Sorting keeps the seeded start from depending on the order of the input.
+    lattice = materialize(bees.groupBy(point).count().orderBy("point"))
+    few = lattice.take(clusters + 1)
+    if len(few) <= clusters:
+        return [row.point for row in few]
+    # The fit fails if its start finds fewer points than clusters, and one step of the start may find only one.
+    means = KMeans(k=clusters, weightCol="count", seed=_SEED, initSteps=clusters - 1, tol=step / 10, maxIter=30)
+    model = means.fit(lattice.select(array_to_vector("point").alias("features"), "count"))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def cluster_ranges(landings: DataFrame, settings: Settings = DEFAULTS, clusters: int = 4) -> DataFrame:
     """Each bee's centre and radius, and its ``cluster_id`` by k-means on these three values.
 
@@ -23,21 +36,10 @@ def cluster_ranges(landings: DataFrame, settings: Settings = DEFAULTS, clusters:
     Clusters are numbered from left to right.
     """
     bees = materialize(describe_ranges(landings).select("bee_id", *_FEATURES))
-    if bees.isEmpty():
-        return bees.withColumn("cluster_id", F.lit(0))
-    step = max(settings.grid_width, settings.grid_height) / _LATTICE_STEPS
-    point = F.array(*(F.round(F.col(feature) / step) * step for feature in _FEATURES)).alias("point")
-    # Sorting keeps the seeded start from depending on the order of the input.
-    lattice = materialize(bees.groupBy(point).count().orderBy("point"))
-    model = KMeans(k=clusters, weightCol="count", seed=_SEED, tol=step / 10, maxIter=30).fit(
-        lattice.select(array_to_vector("point").alias("features"), "count")
-    )
+    centres = _fit_centres(bees, clusters, step=max(settings.grid_width, settings.grid_height) / _LATTICE_STEPS)
     distances = F.array(
-        *(
-            sum((F.col(feature) - value) ** 2 for feature, value in zip(_FEATURES, centre))
-            for centre in sorted(centre.tolist() for centre in model.clusterCenters())
-        )
-    )
+        *(sum((F.col(feature) - value) ** 2 for feature, value in zip(_FEATURES, centre)) for centre in sorted(centres))
+    ).cast("array<double>")
     return bees.withColumn("cluster_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 

@@ -62,7 +62,7 @@ class TravellerTable:
 
     def replace(self, alerts: DataFrame, label: str) -> None:
         with intermediate_scope():
-            self.load(with_serial_ids(_constrained(alerts), MESSAGE_ID), label)
+            self.load(with_serial_ids(require_savable_ids(alerts), MESSAGE_ID), label)
 
     def keep_first_row_of_each_bee(self, label: str) -> None:
         """Delete every row but the one with each bee's lowest id."""
@@ -85,7 +85,7 @@ class TravellerTable:
 
     def _numbered(self, rows: DataFrame, order: list[str], label: str) -> DataFrame:
         last_id = self.last_id(before=label)
-        numbered = with_serial_ids(_constrained(rows), order, last_id + 1)
+        numbered = with_serial_ids(require_savable_ids(rows), order, last_id + 1)
         self._advance(numbered, last_id, label)
         return numbered
 
@@ -93,7 +93,7 @@ class TravellerTable:
         self._sequence.replace(rows.agg(F.greatest(F.max("id"), F.lit(last_id)).alias("last_id")), label)
 
 
-def _constrained(rows: DataFrame) -> DataFrame:
+def require_savable_ids(rows: DataFrame) -> DataFrame:
     """Fail a write of new rows whose ids break the table's declaration, as a database would."""
     violation = F.raise_error(f"bee_id is required and may have at most {LONGEST_SAVED_ID} characters")
     fits = F.length("bee_id") <= LONGEST_SAVED_ID

@@ -88,7 +88,8 @@ class Counter(LandingTopicJob):
         """Publish the windows that are still open. Call this when the input has ended, not at every stop."""
         still_open = self._counts.read().where(F.col("window_start") >= self._first_open_window(self._clocks.read()))
         due = still_open.where("NOT is_published").withColumn("is_published", F.lit(True))
-        self._publish(due, self.label(f"flush-{self._counts.next_version()}"))
+        if not due.isEmpty():
+            self._publish(due, self.label(f"flush-{self._counts.next_version()}"))
 
     def _publish(self, counts: DataFrame, label: str) -> None:
         with cached(counts):

@@ -1,6 +1,8 @@
 """The window that is still open: snapshots of it while the stream runs, and its flush on shutdown."""
 
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,28 +100,29 @@ class SnapshotTicker(StreamJob):
         self.output = output
         self._open_window = open_window
         self._ticks_left: int | None = None
-        self._ticking = threading.Lock()
+        self._publishing = threading.Lock()
         self._finished = threading.Event()
 
-    def start_ticking(self, every: str = "1 second") -> StreamingQuery:
-        """Start the query that publishes a snapshot at the interval ``every``."""
+    @contextmanager
+    def ticking(self, every: str = "1 second", last_ticks: int = 1) -> Iterator[StreamingQuery]:
+        """Publish snapshots during the block and ``last_ticks`` after it, so that the last shows the final counts."""
         self._ticks_left = None
         self._finished.clear()
-        return self.start(self.folder.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1), every=every)
-
-    def stop_ticking(self, query: StreamingQuery, after: int = 1) -> None:
-        """Stop ``query`` after that many further snapshots, so that the last one shows the final counts."""
-        with self._ticking:
-            self._ticks_left = after
-        while not self._finished.is_set() and not query.awaitTermination(0.05):
-            continue
-        query.stop()
+        query = self.start(self.folder.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1), every=every)
+        try:
+            yield query
+            with self._publishing:
+                self._ticks_left = last_ticks
+            while not self._finished.is_set() and not query.awaitTermination(0.05):
+                continue
+        finally:
+            query.stop()
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
         return ticks
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with self._ticking:
+        with self._publishing:
             if self._finished.is_set():
                 return
             self.output.publish(encode_counts(self._open_window.grid(), F.current_timestamp()), label)
@@ -137,11 +140,7 @@ def live_window_snapshots(spark: SparkSession, data_dir: str, settings: Settings
     folder = new_folder(spark, "snapshots")
     topic = FolderTopic(folder / "count-topic", COUNT_MESSAGES)
     tracker = OpenWindowTracker(folder / "tracker", settings)
-    ticker = SnapshotTicker(folder / "ticker", tracker.open_window, topic)
-    ticking = ticker.start_ticking()
-    try:
+    with SnapshotTicker(folder / "ticker", tracker.open_window, topic).ticking(last_ticks=2):
         tracker.run(stream_table(spark, data_dir, "landing_messages"))
-    finally:
-        ticker.stop_ticking(ticking, after=2)
     snapshots = decode_counts(topic.read(), settings)
     return snapshots.selectExpr("logged_at AS snapshot_at", "window_start", "square_id", "landing_count")
