@@ -210,7 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     querying = _add_command(commands, query, _ALL_SETTINGS)
     querying.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the names that `list` prints")
     querying.add_argument("--data-dir", required=True, help="folder that holds each table as NAME.parquet")
-    querying.add_argument("--output", help="new folder for the whole result as Parquet; without it, show the first rows")
+    querying.add_argument("--output", help="new folder for the result as Parquet; without it, show the first rows")
 
     commands.add_parser("list", help="List the queries.").set_defaults(command=None)
     return parser

@@ -59,7 +59,6 @@ def parse_square_list(text: Column, settings: Settings) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(pieces)))
 
 
-def square_list(squares: Column | str) -> Column:
+def square_list(squares: Column) -> Column:
     """An array of squares as comma-separated text."""
-    squares = F.col(squares) if isinstance(squares, str) else squares
     return F.array_join(squares.cast("array<string>"), SEPARATOR)

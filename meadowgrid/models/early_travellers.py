@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.models.features import step_bands
 from meadowgrid.operators.tracks import track_steps
 from meadowgrid.settings import DEFAULTS, Settings
@@ -25,13 +26,14 @@ _FEATURES = (
 
 def first_steps(landings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each bee with two landings, the step between its first two, and whether it ``is_traveller`` in the end."""
+    sets = SquareSets.on(settings)
     first_step = "min(struct(to_ts, landing_id, from_ts, from_square, to_square)) FILTER (WHERE from_ts IS NOT NULL)"
     return (
         track_steps(landings)
         .groupBy("bee_id")
         .agg(
             F.expr(first_step).alias("step"),
-            (F.size(F.collect_set("to_square")) > settings.square_limit).alias("is_traveller"),
+            F.expr(f"{sets.size(sets.collect('to_square'))} > {settings.square_limit} AS is_traveller"),
         )
         .where("step IS NOT NULL")
         .select("bee_id", "is_traveller", "step.*")

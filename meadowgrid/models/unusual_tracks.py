@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.models.features import step_bands
-from meadowgrid.operators.landings import union_of_sets
 from meadowgrid.operators.tracks import track_steps
 from meadowgrid.settings import DEFAULTS, Settings
 from meadowgrid.sources.tables import read_landings
@@ -25,17 +25,18 @@ def score_tracks(landings: DataFrame, settings: Settings = DEFAULTS, cutoff: flo
     population the bee is more surprising than the mean; above ``cutoff`` it ``is_unusual``.
     ``instant_flights`` counts the changes of square within one second.
     """
+    sets = SquareSets.on(settings)
     tracks = materialize(
         track_steps(landings)
         .withColumns(step_bands(settings))
         .groupBy("bee_id", "distance_band", "gap_band")
-        .agg(F.count("from_ts").alias("steps"), F.collect_set("to_square").alias("squares"))
+        .agg(F.count("from_ts").alias("steps"), F.expr(f"{sets.collect('to_square')} AS squares"))
         .groupBy("bee_id")
         .agg(
             F.collect_list(F.struct("distance_band", "gap_band", "steps")).alias("kinds"),
             F.sum("steps").alias("step_count"),
             F.expr("sum(if(distance_band > 0 AND gap_band = 0, steps, 0)) AS instant_flights"),
-            (F.size(union_of_sets("squares")) > settings.square_limit).alias("is_traveller"),
+            F.expr(f"{sets.size(sets.unite('squares'))} > {settings.square_limit} AS is_traveller"),
         )
     )
     steps = tracks.select("*", F.inline("kinds")).drop("kinds")

@@ -7,7 +7,7 @@ long chain needs only a few passes, and a node's neighbours are never gathered i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meadowgrid.operators.skew import salted_join
+from meadowgrid.operators.skew import fits_broadcast, salted_join
 from meadowgrid.workspace import write_intermediate
 
 _LINK = ["node", "other"]
@@ -18,29 +18,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.toDF(*_LINK).where("node <> other").select(F.greatest(*_LINK), F.least(*_LINK)).toDF(*_LINK)
     links = write_intermediate(downward.distinct())
     while not _forms_stars(links.rows):
-        for step in (_large_star, _small_star):
-            superseded, links = links, write_intermediate(step(links.rows).distinct())
-            superseded.folder.remove()
+        # Neither step adds links, so the size measured before them bounds the lookups of both.
+        is_small = fits_broadcast(links)
+        contracted = _small_star(_large_star(links.rows, is_small).distinct(), is_small).distinct()
+        superseded, links = links, write_intermediate(contracted)
+        superseded.folder.remove()
     centres = links.rows.select("other", "other").distinct()
     return links.rows.union(centres).toDF("node", "component")
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    """Links point from a node to a lesser one, so nodes without a lesser neighbour give no row."""
-    return links.groupBy("node").agg(F.min("other").alias("least"))
+def _with_least_neighbour(links: DataFrame, end: str, is_small: bool) -> DataFrame:
+    """Add the ``least`` of the nodes that this end of each link points at. Links point at lesser nodes."""
+    least = links.groupBy(F.col("node").alias(end)).agg(F.min("other").alias("least"))
+    return links.join(F.broadcast(least), end, "left") if is_small else salted_join(links, least, [end], _LINK, "left")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, is_small: bool) -> DataFrame:
     """Re-attach the greater neighbours of every node to its least neighbour."""
-    least = _least_neighbours(links).withColumnRenamed("node", "other")
-    return salted_join(links, least, ["other"], _LINK, "left").selectExpr("node", "coalesce(least, other) AS other")
+    return _with_least_neighbour(links, "other", is_small).selectExpr("node", "coalesce(least, other) AS other")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, is_small: bool) -> DataFrame:
     """Attach every node and its lesser neighbours to the least of them."""
-    return salted_join(links, _least_neighbours(links), ["node"], _LINK).selectExpr(
-        "if(other = least, node, other) AS node", "least AS other"
-    )
+    joined = _with_least_neighbour(links, "node", is_small)
+    return joined.selectExpr("if(other = least, node, other) AS node", "least AS other")
 
 
 def _forms_stars(links: DataFrame) -> bool:

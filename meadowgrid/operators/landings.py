@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meadowgrid.functions.grid import every_square, is_on_grid, square_id
+from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.functions.windows import is_plausible_time, window_start
 from meadowgrid.settings import DEFAULTS, Settings
 
@@ -34,19 +35,15 @@ def fill_grids(counts: DataFrame, settings: Settings = DEFAULTS, windows: DataFr
     )
 
 
-def square_sets(landings: DataFrame) -> DataFrame:
-    """Each bee's distinct ``squares``, ascending. The grid bounds a set, however often the bee landed."""
-    return landings.groupBy("bee_id").agg(F.sort_array(F.collect_set("square_id")).alias("squares"))
+def visited_sets(landings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each bee's distinct ``squares``, held as ``SquareSets.on(settings)`` holds them."""
+    return landings.groupBy("bee_id").agg(F.expr(f"{SquareSets.on(settings).collect('square_id')} AS squares"))
 
 
-def square_counts(landings: DataFrame) -> DataFrame:
+def square_counts(landings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each bee's exact number of distinct squares, ``square_count``."""
-    return landings.groupBy("bee_id").agg(F.count_distinct("square_id").alias("square_count"))
-
-
-def union_of_sets(squares: Column | str) -> Column:
-    """Aggregate a few arrays of squares into their union."""
-    return F.array_distinct(F.flatten(F.collect_set(squares)))
+    square_count = SquareSets.on(settings).size("squares")
+    return visited_sets(landings, settings).selectExpr("bee_id", f"{square_count} AS square_count")
 
 
 def qualifying_visit(first_visits: Column, settings: Settings) -> Column:

@@ -52,7 +52,8 @@ def running_over_time(
     carried = (
         days.groupBy(*groups, "day")
         .agg(_AGGREGATE[fold](value).alias("carried"))
-        .withColumn("carried", _AGGREGATE[fold]("carried").over(earlier_days))
+        .select(F.struct(*groups, "day").alias("same_day"), _AGGREGATE[fold]("carried").over(earlier_days))
+        .toDF("same_day", "carried")
     )
     same_day = (
         Window.partitionBy(*groups, "day")
@@ -61,9 +62,10 @@ def running_over_time(
     )
     return (
         days.withColumn(name, _AGGREGATE[fold](value).over(same_day))
-        .join(carried, [*groups, "day"], "left")
+        # A struct is never null, so Spark adds no filter to one side, and both share the shuffle behind ``rows``.
+        .join(carried, F.struct(*groups, "day") == F.col("same_day"), "left")
         .withColumn(name, _combine(fold, F.col("carried"), F.col(name)))
-        .drop("day", "carried")
+        .drop("day", "same_day", "carried")
     )
 
 
@@ -77,6 +79,14 @@ def overlapping_blocks(rows: DataFrame, position: str, width: int, reach: int) -
     return rows.withColumn("block", F.explode(F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))))
 
 
+def _cut_comes_first(order: Sequence[str], position: str) -> str:
+    """SQL for whether the cut at ``position`` sorts before the row. Comparing structs would allocate for each row."""
+    column, *ties = order
+    cut = f"get(cuts_{column}, {position})"
+    tie_break = f" OR {cut} = {column} AND {_cut_comes_first(ties, position)}" if ties else ""
+    return f"({cut} < {column}{tie_break})"
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``key`` and ordered by ``order``, with every hot group cut into pieces.
@@ -98,29 +108,34 @@ class OrderedGroups:
             probe_rows(rows, [key, *visible], order)
             .groupBy(key)
             .agg(F.sort_array(F.collect_list(F.struct(*visible))).alias("cuts"))
-            .where(F.size("cuts") >= HOT_KEY_PROBES)
+            .where(f"size(cuts) >= {HOT_KEY_PROBES}")
+            .selectExpr(key, *(f"cuts.{column} AS cuts_{column}" for column in visible))
+        )
+        pieces = rows.join(F.broadcast(cuts), key, "left").selectExpr(
+            "*", f"cuts_{order[0]} IS NOT NULL AS is_cut", "0 AS piece"
         )
-        pieces = rows.join(F.broadcast(cuts), key, "left").withColumn("piece", F.lit(0))
         # A binary search for the number of cuts before each row, unrolled to stay in generated code.
-        row = f"struct({', '.join(visible)})"
         for bit in reversed(range(probe_count(rows).bit_length())):
-            step = 2**bit
-            pieces = pieces.withColumn("piece", F.expr(f"piece + if(get(cuts, piece + {step - 1}) < {row}, {step}, 0)"))
-        pieces = pieces.selectExpr("*", "cuts IS NOT NULL AS is_cut", "get(cuts, piece - 1) AS before_piece")
-        return cls(pieces.drop("cuts"), key, order, visible)
+            is_passed = _cut_comes_first(order, f"piece + {2**bit - 1}")
+            pieces = pieces.withColumn("piece", F.expr(f"piece + if(is_cut AND {is_passed}, {2**bit}, 0)"))
+        before_piece = (f"get(cuts_{column}, piece - 1) AS cut_{column}" for column in visible)
+        return cls(pieces.selectExpr(*rows.columns, "is_cut", "piece", *before_piece), key, order, visible)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self._pieces.drop("is_cut", "piece", "before_piece")
+        return self._pieces.drop("is_cut", "piece", *(f"cut_{column}" for column in self._visible))
 
     def with_previous(self) -> OrderedGroups:
-        """Add the struct ``previous``: order and carried columns of the group's row before, null for its first.
+        """Add ``previous_NAME`` for the order and carried columns: the row before's value, null in the first row.
 
         A cut is the last row of its piece, so the next piece knows its predecessor without a join.
         """
-        within = F.lag(F.struct(*self._visible)).over(self._same_piece())
-        return replace(self, _pieces=self._pieces.withColumn("previous", F.coalesce(within, "before_piece")))
+        same_piece = self._same_piece()
+        previous = {
+            f"previous_{column}": F.expr(f"lag({column}, 1, cut_{column})").over(same_piece) for column in self._visible
+        }
+        return replace(self, _pieces=self._pieces.withColumns(previous))
 
     def with_running(self, name: str, fold: Fold, value: Column | str, inclusive: bool = True) -> OrderedGroups:
         """Add ``name``: the fold of ``value`` over the group's rows up to, or else just before, this one."""

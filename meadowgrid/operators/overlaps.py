@@ -13,10 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meadowgrid.operators.skew import join_lookup, shuffle_partitions
+from meadowgrid.operators.ordering import with_serial_ids
+from meadowgrid.operators.skew import fits_broadcast, join_lookup, shuffle_partitions
 from meadowgrid.workspace import materialize, write_intermediate
 
+_HOLDING = ["owner", "item"]
 _PAIR = ["owner_a", "owner_b"]
+_TILE_SIZE = 256
 
 
 def join_in_tiles(
@@ -43,55 +46,80 @@ def overlapping_pairs(holdings: DataFrame, least_shared: int, crowd: int = 32, l
     """
     if least_shared < 2:
         raise ValueError("least_shared must be at least 2")
-    holdings = materialize(holdings.select("owner", "item").distinct())
+    holdings = materialize(holdings.select(*_HOLDING).distinct())
     sizes = write_intermediate(holdings.groupBy("item").agg(F.count("*").alias("group_size")).where("group_size > 1"))
-    common = join_lookup(holdings, sizes, ["item"], ["owner", "item"])
-    is_crowded = F.col("group_size") > crowd
+    if sizes.rows.where(F.col("group_size") > crowd).isEmpty():
+        pairs = _total(_meetings(join_lookup(holdings, sizes, ["item"], _HOLDING)))
+    else:
+        pairs = _total_despite_crowds(holdings, sizes.rows, least_shared, crowd, longest_list)
+    return pairs.where(F.col("shared") >= least_shared)
+
 
-    quiet = common.where(~is_crowded).groupBy("item").agg(F.sort_array(F.collect_list("owner")).alias("owners"))
-    meetings = quiet.selectExpr("owners", "posexplode(owners) AS (place, owner_b)").selectExpr(
-        "explode(slice(owners, 1, place)) AS owner_a", "owner_b", "1 AS shared"
+def _meetings(quiet: DataFrame) -> DataFrame:
+    """One row for each two owners of an item that has only a few."""
+    return (
+        quiet.groupBy("item")
+        .agg(F.sort_array(F.collect_list("owner")).alias("owners"))
+        .selectExpr("owners", "posexplode(owners) AS (place, owner_b)")
+        .selectExpr("explode(slice(owners, 1, place)) AS owner_a", "owner_b", "1 AS shared")
     )
-    if sizes.rows.where(is_crowded).isEmpty():
-        pairs = meetings.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-    else:
-        pairs = _add_crowded(meetings, common.where(is_crowded), least_shared, crowd, longest_list)
-    return pairs.where(F.col("shared") >= least_shared).select(*_PAIR, "shared")
 
 
-def _add_crowded(
-    meetings: DataFrame, crowded: DataFrame, least_shared: int, crowd: int, longest_list: int
+def _total(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+
+
+def _total_despite_crowds(
+    holdings: DataFrame, sizes: DataFrame, least_shared: int, crowd: int, longest_list: int
 ) -> DataFrame:
-    """Total the items of every pair that met on a quiet item or may share enough crowded ones."""
-    ways = crowded.groupBy("owner").agg(
-        F.expr(f"count(*) <= {longest_list} AND pow(count(*), 2) <= 2 * sum(group_size) AS is_listed")
-    )
-    crowded = materialize(join_lookup(crowded, ways, ["owner"], ["owner", "item"]))
-    lists = write_intermediate(
-        crowded.where("is_listed")
-        .groupBy("owner")
-        .agg(F.sort_array(F.collect_list(F.struct("group_size", "item"))).alias("items"))
+    """Total the items of every pair that meets on a quiet item or may share enough crowded ones.
+
+    There can be many more pairs than holdings, so they are made of numbers: owners are numbered in
+    their order, and items by the size of their crowd.
+    """
+    ranked = join_lookup(holdings, with_serial_ids(sizes, ["group_size", "item"]), ["item"], _HOLDING)
+    ranked = ranked.selectExpr("owner", "id AS item", "group_size", f"group_size > {crowd} AS is_crowded")
+    ways = (
+        ranked.groupBy("owner")
+        .agg(F.count_if("is_crowded").alias("crowds"), F.expr("sum(if(is_crowded, group_size, 0)) AS crowd_members"))
+        .selectExpr("owner", f"crowds <= {longest_list} AND pow(crowds, 2) <= 2 * crowd_members AS is_listed")
     )
+    owners = write_intermediate(with_serial_ids(ways, ["owner"]))
+    numbered = materialize(join_lookup(ranked, owners, ["owner"], _HOLDING).withColumn("owner", F.col("id")).drop("id"))
+    crowded = numbered.where("is_crowded")
+    lists = crowded.where("is_listed").groupBy("owner").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
     matched = (
-        join_in_tiles(crowded.where("NOT is_listed"), crowded, ["item"], crowd)
+        join_in_tiles(crowded.where("NOT is_listed"), crowded, ["item"], _TILE_SIZE)
         .where("b.is_listed OR a.owner < b.owner")
         .selectExpr("least(a.owner, b.owner)", "greatest(a.owner, b.owner)", "1")
     )
-    signed = materialize(_signatures(lists.rows, least_shared))
+    signed = materialize(_signatures(lists, crowded.select("item", "group_size").distinct(), least_shared))
     candidates = (
-        join_in_tiles(signed, signed, ["first", "second"], crowd)
+        join_in_tiles(signed, signed, ["first", "second"], _TILE_SIZE)
         .where("a.owner < b.owner")
         .selectExpr("a.owner", "b.owner", "0")
     )
-    pairs = materialize(meetings.union(matched).union(candidates).groupBy(*_PAIR).agg(F.sum("shared").alias("shared")))
+    pairs = _total(_meetings(numbered.where("NOT is_crowded")).union(matched).union(candidates))
+    return _add_listed_items(pairs, owners.rows.join(lists.withColumnRenamed("owner", "id"), "id", "left"))
+
+
+def _add_listed_items(pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """Give numbered pairs their names back, and count in the crowded items of those that both have a list."""
+    directory = write_intermediate(owners.select("id", "owner", "items"))
+    if not fits_broadcast(directory):
+        pairs = materialize(pairs)
     for side in _PAIR:
-        pairs = join_lookup(pairs.withColumn("owner", F.col(side)), lists, ["owner"], _PAIR, "left")
-        pairs = pairs.withColumnRenamed("items", f"{side}_items")
-    both_listed = F.coalesce(F.array_size(F.array_intersect("owner_a_items", "owner_b_items")), F.lit(0))
-    return pairs.withColumn("shared", F.col("shared") + both_listed)
+        pairs = join_lookup(pairs.withColumn("id", F.col(side)), directory, ["id"], _PAIR)
+        pairs = pairs.withColumnsRenamed({"owner": f"{side}_name", "items": f"{side}_items"})
+    return pairs.selectExpr(
+        "owner_a_name AS owner_a",
+        "owner_b_name AS owner_b",
+        "shared + coalesce(array_size(array_intersect(owner_a_items, owner_b_items)), 0) AS shared",
+    )
 
 
-def _signatures(lists: DataFrame, least_shared: int) -> DataFrame:
+def _signatures(lists: DataFrame, crowds: DataFrame, least_shared: int) -> DataFrame:
     """Keys ``first`` and ``second``, of which two lists with ``least_shared`` common items share at least one.
 
     Lists run from the rarest item to the most crowded. Enough items must follow a pair's two rarest
@@ -109,10 +137,11 @@ def _signatures(lists: DataFrame, least_shared: int) -> DataFrame:
     swarms = write_intermediate(
         sizes.groupBy("first")
         .agg(F.expr("sum(pow(group_size, 2)) AS pairings"))
-        .where("pairings > pow(first.group_size, 2)")
-        .select("first")
+        .join(crowds.withColumnRenamed("item", "first"), "first")
+        .where("pairings > pow(group_size, 2)")
+        .drop("pairings")
     )
     refined = join_lookup(sizes, swarms, ["first"], ["first", "second"], "left_anti")
     by_two = join_lookup(twos, refined, ["first", "second"], ["owner", "first", "second"])
     by_one = join_lookup(firsts.select("owner", "first"), swarms, ["first"], ["owner", "first"])
-    return by_two.unionByName(by_one.selectExpr("*", "first AS second", "first.group_size"))
+    return by_two.unionByName(by_one.withColumn("second", F.col("first")))

@@ -16,7 +16,6 @@ HOT_KEY_PROBES = 3
 
 _BROADCAST_SETTING = "spark.meadowgrid.broadcastBytes"
 _BROADCAST_BYTES = 16 * 2**20
-_BROADCAST_ROWS = 2_000_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -63,6 +62,11 @@ def salted_join(
     return spread.drop("salts").join(repeated.drop("salts"), [*keys, "salt"], how).drop("salt")
 
 
+def fits_broadcast(stored: Intermediate) -> bool:
+    """Whether the measured size of a written result allows sending it to every executor."""
+    return stored.folder.size_in_bytes() <= int(stored.folder.spark.conf.get(_BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame | Intermediate, keys: Sequence[str], row_id: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -72,7 +76,6 @@ def join_lookup(
     shuffled at all; a large one goes through ``salted_join``.
     """
     stored = lookup if isinstance(lookup, Intermediate) else write_intermediate(lookup)
-    most_bytes = int(facts.sparkSession.conf.get(_BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    if stored.folder.size_in_bytes() <= most_bytes and stored.rows.count() <= _BROADCAST_ROWS:
+    if fits_broadcast(stored):
         return facts.join(F.broadcast(stored.rows), list(keys), how)
     return salted_join(facts, stored.rows, keys, row_id, how)

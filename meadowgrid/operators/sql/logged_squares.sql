@@ -1,6 +1,7 @@
 SELECT msg_key AS bee_id,
        list_sort(list_distinct(
-           [try_cast(piece AS INTEGER) FOR piece IN string_split(msg_value, ',') IF regexp_full_match(piece, '[0-9]{1,2}')]
+           [try_cast(piece AS INTEGER) FOR piece IN string_split(msg_value, ',')
+            IF regexp_full_match(piece, '[0-9]{1,2}')]
        )) AS squares
 FROM (
     SELECT *

@@ -18,9 +18,9 @@ def track_steps(landings: DataFrame) -> DataFrame:
     return _tracks(landings).rows.selectExpr(
         "bee_id",
         "landing_id",
-        "previous.square_id AS from_square",
+        "previous_square_id AS from_square",
         "square_id AS to_square",
-        "previous.ts AS from_ts",
+        "previous_ts AS from_ts",
         "ts AS to_ts",
     )
 
@@ -31,7 +31,7 @@ def flights(landings: DataFrame) -> DataFrame:
 
 
 def number_stays(landings: DataFrame) -> DataFrame:
-    """Add ``stay_no``, counting a bee's unbroken runs on one square from 1, and ``begins_stay``."""
-    begins_stay = ~F.col("square_id").eqNullSafe(F.col("previous.square_id"))
+    """Each landing with ``stay_no``, counting a bee's unbroken runs on one square from 1, and ``begins_stay``."""
+    begins_stay = ~F.col("square_id").eqNullSafe(F.col("previous_square_id"))
     numbered = _tracks(landings).with_running("stay_no", "sum", begins_stay.cast("int")).rows
-    return numbered.withColumn("begins_stay", begins_stay).drop("previous")
+    return numbered.select("bee_id", "ts", "square_id", "stay_no", begins_stay.alias("begins_stay"))

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadowgrid.functions.payloads import COUNT_BYTES
+from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.functions.windows import window_start
 from meadowgrid.operators.messages import accepted, decode_landings, distinct_alerts
 from meadowgrid.operators.ordering import running_over_time
 from meadowgrid.plans.detection import find_travellers
 from meadowgrid.settings import DEFAULTS, Settings
 from meadowgrid.sources.tables import read_landings, read_table
+from meadowgrid.workspace import materialize
 
 
 def find_repeated_alerts(traveller_messages: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def traveller_reconciliation(spark: SparkSession, data_dir: str, settings: Setti
 
 def find_silences(landings: DataFrame, settings: Settings = DEFAULTS, tolerated_windows: int = 2) -> DataFrame:
     """Neighbouring landing times that lie more than ``tolerated_windows`` window lengths apart."""
-    seconds = landings.select(F.col("ts").alias("to_ts")).distinct()
+    seconds = materialize(landings.select(F.col("ts").alias("to_ts")).distinct())
     between = window_start(settings, "to_ts") - window_start(settings, "from_ts")
     return (
         running_over_time(seconds, "from_ts", "max", "to_ts", "to_ts", inclusive=False)
@@ -79,19 +81,19 @@ def receiver_silences(spark: SparkSession, data_dir: str, settings: Settings = D
     return find_silences(read_landings(spark, data_dir, settings), settings)
 
 
-def find_conflicts(landings: DataFrame) -> DataFrame:
+def find_conflicts(landings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The bees seen on several squares in one second, with their squares counted with and without such seconds."""
-    seconds = landings.groupBy("bee_id", "ts").agg(F.collect_set("square_id").alias("squares"))
-    sightings = seconds.selectExpr(
-        "bee_id", "ts", "size(squares) > 1 AS is_conflict", "posexplode(squares) AS (position, square_id)"
-    )
+    sets = SquareSets.on(settings)
     return (
-        sightings.groupBy("bee_id")
+        landings.groupBy("bee_id", "ts")
+        .agg(F.expr(f"{sets.collect('square_id')} AS squares"), F.min("square_id").alias("square_id"))
+        .withColumn("is_conflict", F.expr(f"{sets.size('squares')} > 1"))
+        .groupBy("bee_id")
         .agg(
-            F.expr("count_if(is_conflict AND position = 0) AS conflict_count"),
+            F.count_if("is_conflict").alias("conflict_count"),
             F.expr("min(ts) FILTER (WHERE is_conflict) AS first_ts"),
-            F.expr("bigint(size(collect_set(square_id))) AS square_count"),
-            F.expr("bigint(size(collect_set(square_id) FILTER (WHERE NOT is_conflict))) AS clean_square_count"),
+            F.expr(f"{sets.size(sets.unite('squares'))} AS square_count"),
+            F.expr(f"{sets.size(sets.collect('if(is_conflict, NULL, square_id)'))} AS clean_square_count"),
         )
         .where("conflict_count > 0")
     )
@@ -99,4 +101,4 @@ def find_conflicts(landings: DataFrame) -> DataFrame:
 
 def sensor_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find ids reported on several squares at once, and show whether they stay travellers without those reports."""
-    return find_conflicts(read_landings(spark, data_dir, settings))
+    return find_conflicts(read_landings(spark, data_dir, settings), settings)

@@ -1,8 +1,9 @@
 """Bees that meet: companions in flight, their groups, and pollen handed from one to the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.functions.windows import round_down, window_start
 from meadowgrid.operators.components import connected_components
 from meadowgrid.operators.overlaps import overlapping_pairs
@@ -10,7 +11,7 @@ from meadowgrid.operators.skew import join_lookup, salted_join
 from meadowgrid.operators.tracks import flights
 from meadowgrid.settings import DEFAULTS, Settings
 from meadowgrid.sources.tables import read_landings
-from meadowgrid.workspace import Intermediate, materialize, write_intermediate
+from meadowgrid.workspace import materialize, write_intermediate
 
 _WINDOWS_PER_DIARY = 1200
 
@@ -59,37 +60,31 @@ def trace_pollen(
         .agg(F.collect_set(F.struct(window_start(settings), "square_id")).alias("cells"))
         .select("bee_id", "cells")
     )
+    sets = SquareSets.on(settings)
     visits = diaries.select("bee_id", F.inline("cells"))
-
-    def carriers(marks: Intermediate | None) -> DataFrame:
-        exposed, handovers = visits, F.when(F.col("square_id") == source_square, 0)
-        if marks is not None:
-            exposed = join_lookup(visits, marks, ["window_start"], visits.columns, "left")
-            handovers = handovers.otherwise(F.try_element_at("marks", "square_id"))
-        return (
-            exposed.withColumn("handovers", handovers)
-            .where("handovers IS NOT NULL")
-            .groupBy("bee_id")
-            .agg(F.min("handovers").alias("handovers"), F.min("window_start").alias("first_window_start"))
-        )
-
-    marks = None
+    handovers = F.when(F.col("square_id") == source_square, 0)
+    carriers, marks = _carriers(visits, handovers), None
     for handover in range(1, most_handovers + 1):
-        cells = (
-            diaries.join(carriers(marks), "bee_id")
+        marked = (
+            diaries.join(carriers, "bee_id")
             .select("first_window_start", F.inline("cells"))
             .where("window_start > first_window_start")
-            .select("window_start", "square_id", F.lit(handover).alias("handovers"))
-        )
-        if marks is not None:
-            cells = cells.union(marks.rows.select("window_start", F.explode("marks")))
-        marks = write_intermediate(
-            cells.groupBy("window_start", "square_id")
-            .agg(F.min("handovers").alias("handovers"))
             .groupBy("window_start")
-            .agg(F.expr("map_from_entries(collect_list(struct(square_id, handovers))) AS marks"))
+            .agg(F.expr(f"{sets.collect('square_id')} AS marked_{handover}"))
         )
-    return carriers(marks)
+        marks = write_intermediate(marked.join(marks.rows, "window_start", "left") if marks else marked)
+        handovers = handovers.when(F.expr(sets.contains(f"marked_{handover}", "square_id")), handover)
+        carriers = _carriers(join_lookup(visits, marks, ["window_start"], visits.columns, "left"), handovers)
+    return carriers
+
+
+def _carriers(visits: DataFrame, handovers: Column) -> DataFrame:
+    return (
+        visits.withColumn("handovers", handovers)
+        .where("handovers IS NOT NULL")
+        .groupBy("bee_id")
+        .agg(F.min("handovers").alias("handovers"), F.min("window_start").alias("first_window_start"))
+    )
 
 
 def pollen_spread(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

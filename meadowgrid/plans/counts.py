@@ -6,12 +6,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.functions.windows import round_down, window_start
 from meadowgrid.operators.landings import count_landings, fill_grids, grid_map
 from meadowgrid.operators.lateness import keep_on_time, window_deadlines
 from meadowgrid.operators.ordering import running_over_time
 from meadowgrid.operators.skew import join_lookup, shuffle_partitions
-from meadowgrid.settings import DAY, DEFAULTS, Settings
+from meadowgrid.settings import DAY, DEFAULTS, HOUR, Settings
 from meadowgrid.sources.tables import read_landings
 from meadowgrid.workspace import materialize
 
@@ -88,7 +89,7 @@ def losses_by_grace(
     whose time is at or past its end plus the grace, which one row for each second is enough to find.
     """
     graces = sorted(set(graces))
-    seconds = landings.groupBy("ts").agg(F.min("landing_id").alias("first_arrival"))
+    seconds = materialize(landings.groupBy("ts").agg(F.min("landing_id").alias("first_arrival")))
     closings = (
         seconds.select(window_start(settings))
         .distinct()
@@ -142,14 +143,18 @@ def replay_snapshots(landings: DataFrame, settings: Settings = DEFAULTS) -> Data
     seconds = running_over_time(latest, "window_start", "max", "latest_window", "snapshot_second").selectExpr(
         "snapshot_second", "window_start", "if(latest_window = window_start, grid, NULL) AS added"
     )
+    sets = SquareSets.on(settings)
     occupied = (
         latest.selectExpr("latest_window AS window_start", "explode(map_keys(grid)) AS square_id")
         .groupBy("window_start")
-        .agg(F.collect_set("square_id").alias("squares"))
+        .agg(F.expr(f"{sets.collect('square_id')} AS squares"))
+        .withColumn("squares", F.expr(sets.to_array("squares")))
     )
     so_far = Window.partitionBy("window_start", "square_id").orderBy("snapshot_second")
     return (
         seconds.join(occupied, "window_start")
+        # One time from the future keeps its window open for good, so a window's seconds are spread by the hour.
+        .repartition(shuffle_partitions(landings), round_down("snapshot_second", HOUR))
         .withColumn("square_id", F.explode("squares"))
         .selectExpr("snapshot_second", "square_id", "window_start", "try_element_at(added, square_id) AS landing_count")
         .withColumn("landing_count", F.sum("landing_count").over(so_far))

@@ -17,7 +17,7 @@ _SPANS_PER_BLOCK = 60
 
 def find_travellers(landings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The bees that landed on more squares than the limit, with their ``square_count``."""
-    return square_counts(landings).where(F.col("square_count") > settings.square_limit)
+    return square_counts(landings, settings).where(F.col("square_count") > settings.square_limit)
 
 
 def travellers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,7 +27,7 @@ def travellers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def travellers_by_limit(landings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Number and share of bees above each possible limit, from a histogram that the grid's size bounds."""
-    histogram = square_counts(landings).groupBy("square_count").agg(F.count("*").alias("bees"))
+    histogram = square_counts(landings, settings).groupBy("square_count").agg(F.count("*").alias("bees"))
     return (
         histogram.agg(F.collect_list(F.struct("square_count", "bees")).alias("bars"), F.sum("bees").alias("bees"))
         .withColumn("square_limit", F.explode(every_square(settings)))

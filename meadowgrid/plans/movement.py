@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meadowgrid.functions.grid import displacement, length
-from meadowgrid.functions.payloads import SEPARATOR
+from meadowgrid.functions.payloads import square_list
 from meadowgrid.operators.ordering import overlapping_blocks
 from meadowgrid.operators.tracks import flights, number_stays, track_steps
 from meadowgrid.settings import DEFAULTS, Settings
@@ -123,23 +123,24 @@ def find_routes(
     """The sequences of consecutive stops flown by at least ``least_bees`` and ``least_percent`` of all bees."""
     stops = number_stays(landings).where("begins_stay").select("bee_id", "stay_no", "square_id")
     track = Window.partitionBy("bee_id", "block").orderBy("stay_no")
-    earlier_stops = {f"back_{steps}": F.lag("square_id", steps).over(track) for steps in range(longest)}
-
-    def route_ending_here(stop_count: int) -> str:
-        squares = [f"back_{steps}" for steps in reversed(range(stop_count))]
-        return f"if({squares[0]} IS NULL, NULL, concat_ws('{SEPARATOR}', {', '.join(squares)})), {stop_count}"
-
-    routes = [route_ending_here(stop_count) for stop_count in range(shortest, longest + 1)]
+    backwards = [f"back_{steps}" for steps in range(longest)]
+    # Routes stay numbers, padded with nulls, until the few frequent ones are known.
+    routes = [
+        ", ".join([str(stop_count), *backwards[:stop_count], *["NULL"] * (longest - stop_count)])
+        for stop_count in range(shortest, longest + 1)
+    ]
     all_bees = landings.agg(F.count_distinct("bee_id")).scalar()
     return (
         overlapping_blocks(stops, "stay_no", _STOPS_PER_BLOCK, longest - 1)
-        .withColumns(earlier_stops)
+        .withColumns({name: F.lag("square_id", steps).over(track) for steps, name in enumerate(backwards)})
         .where("stay_no >= block")
-        .selectExpr("bee_id", f"stack({len(routes)}, {', '.join(routes)}) AS (route, stop_count)")
-        .where("route IS NOT NULL")
-        .groupBy("route", "stop_count")
+        .selectExpr("bee_id", "stay_no", f"stack({len(routes)}, {', '.join(routes)})")
+        .toDF("bee_id", "stay_no", "stop_count", *backwards)
+        .where("stay_no >= stop_count")
+        .groupBy("stop_count", *backwards)
         .agg(F.count_distinct("bee_id").alias("bee_count"), F.count("*").alias("times_flown"))
         .where((F.col("bee_count") >= least_bees) & (100 * F.col("bee_count") >= least_percent * all_bees))
+        .select(square_list(F.array(*reversed(backwards))).alias("route"), "stop_count", "bee_count", "times_flown")
     )
 
 

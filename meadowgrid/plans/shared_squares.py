@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadowgrid.functions.payloads import square_list
-from meadowgrid.operators.landings import square_sets
+from meadowgrid.functions.square_sets import SquareSets
+from meadowgrid.operators.landings import visited_sets
 from meadowgrid.operators.skew import join_lookup, shuffle_partitions
 from meadowgrid.settings import DEFAULTS, Settings
 from meadowgrid.sources.tables import read_landings
 from meadowgrid.workspace import materialize, write_intermediate
 
 
-def _weighted_ranges(landings: DataFrame) -> DataFrame:
+def _weighted_ranges(landings: DataFrame, settings: Settings) -> DataFrame:
     """Each distinct set of ``squares`` with the number of ``bees`` that visited exactly those."""
-    return square_sets(landings).groupBy("squares").agg(F.count("*").alias("bees"))
+    ranges = visited_sets(landings, settings).groupBy("squares").agg(F.count("*").alias("bees"))
+    return materialize(ranges.withColumn("squares", F.expr(SquareSets.on(settings).to_array("squares"))))
 
 
 def _begin_subsets(ranges: DataFrame) -> DataFrame:
@@ -29,13 +31,15 @@ def _add_square(subsets: DataFrame, name: str) -> DataFrame:
     return extended.withColumn("passed", F.expr("passed + skipped + 1")).drop("skipped")
 
 
-def find_square_sets(landings: DataFrame, largest: int = 4, least_bees: int = 5, least_percent: int = 2) -> DataFrame:
+def find_square_sets(
+    landings: DataFrame, settings: Settings = DEFAULTS, largest: int = 4, least_bees: int = 5, least_percent: int = 2
+) -> DataFrame:
     """Sets of 2 to ``largest`` squares that at least ``least_bees`` and ``least_percent`` of all bees all visited.
 
     Sets grow one square at a time and only frequent ones are extended, so a bee that has been
     everywhere doesn't enumerate all subsets of the grid.
     """
-    ranges = materialize(_weighted_ranges(landings))
+    ranges = _weighted_ranges(landings, settings)
     all_bees = ranges.agg(F.sum("bees")).first()[0] or 0
     is_frequent = f"bee_count >= {least_bees} AND 100 * bee_count >= {least_percent * all_bees}"
     members = ["square_1"]
@@ -56,12 +60,12 @@ def find_square_sets(landings: DataFrame, largest: int = 4, least_bees: int = 5,
 
 def frequent_square_sets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find sets of two to four squares that many bees all visit, in any order."""
-    return find_square_sets(read_landings(spark, data_dir, settings))
+    return find_square_sets(read_landings(spark, data_dir, settings), settings)
 
 
-def measure_overlap(landings: DataFrame) -> DataFrame:
+def measure_overlap(landings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each two squares with a common visitor, their shared bees and the Jaccard index of their visitors."""
-    ranges = materialize(_weighted_ranges(landings))
+    ranges = _weighted_ranges(landings, settings)
     visitors = ranges.select(F.explode("squares").alias("square"), "bees").groupBy("square").agg(F.sum("bees"))
     return (
         _add_square(_add_square(_begin_subsets(ranges), "square_a"), "square_b")
@@ -75,4 +79,4 @@ def measure_overlap(landings: DataFrame) -> DataFrame:
 
 def square_visitor_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure for each pair of squares how far the same bees serve both."""
-    return measure_overlap(read_landings(spark, data_dir, settings))
+    return measure_overlap(read_landings(spark, data_dir, settings), settings)

@@ -5,15 +5,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meadowgrid.operators.landings import square_sets
+from meadowgrid.functions.square_sets import SquareSets
+from meadowgrid.operators.landings import visited_sets
 from meadowgrid.operators.overlaps import join_in_tiles
 from meadowgrid.operators.skew import join_lookup, salted_join, shuffle_partitions
 from meadowgrid.settings import DEFAULTS, Settings
 from meadowgrid.sources.tables import read_landings
 from meadowgrid.workspace import materialize, write_intermediate
 
-# Up to this many squares a range is compared as a few 64-bit words, beyond it as an array.
-_MOST_SQUARES_AS_BITS = 1024
 _BANDS_PER_PASS = 40
 _TILE_SIZE = 128
 
@@ -33,7 +32,8 @@ def match_similar_ranges(
     """
     if not (0 < least_similarity < 1 and 0 < miss_rate < 1):
         raise ValueError("least_similarity and miss_rate must lie between 0 and 1")
-    bees = materialize(square_sets(landings).where(F.size("squares") >= least_squares))
+    is_wide = f"{SquareSets.on(settings).size('squares')} >= {least_squares}"
+    bees = materialize(visited_sets(landings, settings).where(is_wide))
     ranges = materialize(bees.groupBy("squares").agg(F.min("bee_id").alias("owner"), F.max("bee_id").alias("twin")))
     twins = salted_join(bees, ranges.where("owner <> twin"), ["squares"], ["bee_id"]).selectExpr(
         "bee_id", "if(bee_id = owner, twin, owner) AS match_id", "1D AS similarity"
@@ -58,30 +58,19 @@ def _band_length(range_count: int) -> int:
     return 3 + math.ceil(math.log(max(range_count / 100_000, 1), 3))
 
 
-def _comparable_form(settings: Settings) -> tuple[list[str], str]:
-    """The columns that stand for a range, and the number of squares that two such, ``a`` and ``b``, share."""
-    if settings.squares > _MOST_SQUARES_AS_BITS:
-        return ["squares"], "size(array_intersect(a.squares, b.squares))"
-    words = range(math.ceil(settings.squares / 64))
-    word = "aggregate(squares, 0L, (bits, square) -> bits | if(square DIV 64 = {0}, shiftleft(1L, square % 64), 0))"
-    return (
-        [f"{word.format(number)} AS word_{number}" for number in words],
-        " + ".join(f"bit_count(a.word_{number} & b.word_{number})" for number in words),
-    )
-
-
 def _match_in_bands(
     ranges: DataFrame, bands: range, band_length: int, least_similarity: float, settings: Settings
 ) -> DataFrame:
     """Match seeking ranges within their own tile of each bucket, and only those left over with the other tiles."""
-    form, shared = _comparable_form(settings)
-    minima = ", ".join(f"array_min(transform(squares, square -> hash(band, {n}, square)))" for n in range(band_length))
+    sets = SquareSets.on(settings)
+    shared = sets.size_in_common("a.squares", "b.squares")
+    minima = ", ".join(f"array_min(transform(members, square -> hash(band, {n}, square)))" for n in range(band_length))
     hashed = materialize(
-        ranges.repartition(shuffle_partitions(ranges), "owner").selectExpr(
-            "owner",
-            "is_seeking",
-            "size(squares) AS size",
-            *form,
+        ranges.repartition(shuffle_partitions(ranges), "owner")
+        .withColumn("members", F.expr(sets.to_array("squares")))
+        .selectExpr(
+            *ranges.columns,
+            "size(members) AS size",
             f"transform(sequence({bands.start}, {bands.stop - 1}), band -> xxhash64(band, {minima})) AS buckets",
         )
     )

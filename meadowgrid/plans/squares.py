@@ -79,7 +79,10 @@ def roll_up(
         .repartition("bee_id", "outer_period")
         .selectExpr("*", f"inline(array({levels}))")
         .selectExpr(
-            "*", "ts - ts % window_seconds AS window_start", "x - x % block_size AS block_x", "y - y % block_size AS block_y"
+            "*",
+            "ts - ts % window_seconds AS window_start",
+            "x - x % block_size AS block_x",
+            "y - y % block_size AS block_y",
         )
         .groupBy("bee_id", "outer_period", *cell)
         .agg(F.sum("landing_count").alias("landing_count"))

@@ -73,7 +73,8 @@ def count_sink(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def backfill_traveller_topic(landings: DataFrame, topic: Topic, settings: Settings = DEFAULTS) -> None:
     """Publish every traveller once, with its full number of squares."""
-    topic.publish(find_travellers(landings, settings).select(messages.alert_columns(F.col("square_count"))), new_label())
+    alerts = find_travellers(landings, settings).select(messages.alert_columns(F.col("square_count")))
+    topic.publish(alerts, new_label())
 
 
 def traveller_sink(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadowgrid.functions.payloads import square_list
-from meadowgrid.operators.landings import square_sets
+from meadowgrid.functions.square_sets import SquareSets
+from meadowgrid.operators.landings import visited_sets
 from meadowgrid.operators.messages import latest_square_sets
 from meadowgrid.operators.skew import join_lookup
 from meadowgrid.settings import DEFAULTS, Settings
@@ -29,7 +30,8 @@ def bee_squares(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def visited_squares(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each bee's lifetime set of squares as the text that the change log stores."""
-    return square_sets(read_landings(spark, data_dir, settings)).withColumn("squares", square_list("squares"))
+    as_text = square_list(F.expr(SquareSets.on(settings).to_array("squares")))
+    return visited_sets(read_landings(spark, data_dir, settings), settings).withColumn("squares", as_text)
 
 
 def with_running_square_count(landings: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def running_square_count(spark: SparkSession, data_dir: str, settings: Settings
 def compact_changelog(changelog: DataFrame, target: StoredTable, settings: Settings = DEFAULTS) -> None:
     """Replace the content of ``target`` with each bee's current squares."""
     compacted = latest_square_sets(changelog, settings).select(
-        "bee_id", square_list("squares").alias("squares"), F.size("squares").alias("square_count")
+        "bee_id", square_list(F.col("squares")).alias("squares"), F.size("squares").alias("square_count")
     )
     target.replace(compacted, new_label())
 

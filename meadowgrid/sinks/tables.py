@@ -7,10 +7,10 @@ renames atomically.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -158,11 +158,11 @@ class KeyedTable(_VersionedFolder):
         else:
             self._commit(self._newest(self._scan(versions).unionByName(changes)), label, is_whole=True)
 
-    def accumulate(self, rows: DataFrame, label: str, combine: Mapping[str, Callable[[str], Column]]) -> None:
-        """Upsert ``rows`` after combining each value with the stored one by its aggregate function."""
+    def accumulate(self, rows: DataFrame, label: str, **combine: str) -> None:
+        """Upsert ``rows`` after combining each value with the stored one by the SQL aggregate given for it."""
         if self._live_versions(label):
             stored = self.read(before=label, matching=rows.select(*self._keys))
-            combined = [aggregate(column).alias(column) for column, aggregate in combine.items()]
+            combined = [F.expr(aggregate).alias(column) for column, aggregate in combine.items()]
             rows = rows.unionByName(stored).groupBy(*self._keys).agg(*combined)
         self.upsert(rows, label)
 
@@ -171,8 +171,8 @@ class KeyedTable(_VersionedFolder):
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [column for column in rows.columns if column not in self._keys]
-        newest = rows.groupBy(*self._keys).agg(F.max_by(F.struct(*values), "row_version").alias("newest"))
-        return newest.select(*self._keys, "newest.*").where("NOT is_deleted")
+        newest = [F.expr(f"max_by({value}, row_version) AS {value}") for value in values]
+        return rows.groupBy(*self._keys).agg(*newest).where("NOT is_deleted")
 
 
 class PartitionedTable:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadowgrid.folders import Folder
+from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.functions.windows import round_down
-from meadowgrid.operators.landings import qualifying_visit, union_of_sets, usable_landings
+from meadowgrid.operators.landings import qualifying_visit, usable_landings
 from meadowgrid.operators.messages import accepted, decode_alerts
 from meadowgrid.operators.ordering import OrderedGroups
 from meadowgrid.operators.skew import salted_join
@@ -140,6 +141,7 @@ class AlertFollowups(StreamJob):
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, span: int = MINUTE):
         super().__init__(folder, settings)
         self._span = span
+        self._sets = SquareSets.on(settings)
         self.table = KeyedTable(
             folder / "table",
             "msg_partition bigint, msg_offset bigint, bee_id string, alert_ts bigint, "
@@ -148,7 +150,7 @@ class AlertFollowups(StreamJob):
         )
         self._activity = KeyedTable(
             folder / "activity",
-            f"bee_id string, period bigint, ts bigint, landing_count bigint, squares array<{settings.square_type}>",
+            f"bee_id string, period bigint, ts bigint, landing_count bigint, squares {self._sets.sql_type}",
             ["bee_id", "period", "ts"],
         )
 
@@ -164,9 +166,11 @@ class AlertFollowups(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         landings = batch.where("alert_ts IS NULL")
         seconds = landings.groupBy("bee_id", "period", "ts").agg(
-            F.count("*").alias("landing_count"), F.collect_set("square_id").alias("squares")
+            F.count("*").alias("landing_count"), F.expr(f"{self._sets.collect('square_id')} AS squares")
+        )
+        self._activity.accumulate(
+            seconds, label, landing_count="sum(landing_count)", squares=self._sets.unite("squares")
         )
-        self._activity.accumulate(seconds, label, {"landing_count": F.sum, "squares": union_of_sets})
 
         active = landings.select("bee_id", "period").distinct()
         touched = self._with_periods(self.table.read(before=label)).join(active, ["bee_id", "period"], "left_semi")
@@ -187,7 +191,10 @@ class AlertFollowups(StreamJob):
             moments.join(activity, ["bee_id", "period"])
             .where(f"ts > alert_ts AND ts <= alert_ts + {self._span}")
             .groupBy("bee_id", "alert_ts")
-            .agg(F.sum("landing_count").alias("landing_count"), F.size(union_of_sets("squares")).alias("squares_after"))
+            .agg(
+                F.sum("landing_count").alias("landing_count"),
+                F.expr(f"{self._sets.size(self._sets.unite('squares'))} AS squares_after"),
+            )
         )
 
 

@@ -10,7 +10,7 @@ from meadowgrid.operators.lateness import keep_on_time, window_deadlines
 from meadowgrid.operators.messages import encode_final_counts
 from meadowgrid.operators.skew import shuffle_partitions
 from meadowgrid.settings import DEFAULTS, Settings, require_whole_number
-from meadowgrid.sinks.tables import KeyedTable
+from meadowgrid.sinks.tables import KeyedTable, StoredTable
 from meadowgrid.sources.schemas import COUNT_MESSAGES
 from meadowgrid.sources.tables import read_table
 from meadowgrid.sources.topics import FolderTopic, Topic
@@ -50,7 +50,9 @@ class Counter(LandingTopicJob):
         self.output = output
         self._partitions = partitions
         self._most_lag_seconds = most_lag_seconds
-        self._clocks = KeyedTable(folder / "clocks", "msg_partition bigint, clock bigint", _PARTITION)
+        # Only spares reading old counts; after a restart they are all looked at once.
+        self._published_before = _BEFORE_ALL_WINDOWS
+        self._clocks = StoredTable(folder / "clocks", "msg_partition bigint, clock bigint, oldest_added bigint")
         self._counts = KeyedTable(
             folder / "counts",
             f"window_start bigint, square_id {settings.square_type}, landing_count bigint, is_published boolean",
@@ -59,21 +61,18 @@ class Counter(LandingTopicJob):
 
     def write_landings(self, landings: DataFrame, label: str) -> None:
         windowed = landings.select("*", window_start(self.settings))
-        clocks = self._clocks.read(before=label)
+        clocks = self._clocks.read(before=label).drop("oldest_added")
         deadlines = write_intermediate(
             window_deadlines(windowed, "msg_offset", _PARTITION)
             .join(clocks, _PARTITION, "left")
             .where("clock IS NULL OR window_start >= clock")
             .drop("clock")
         )
-        reached = deadlines.rows.groupBy(*_PARTITION).agg(F.max("window_start").alias("clock"))
-        self._clocks.accumulate(reached, label, {"clock": F.max})
-
+        oldest_added, first_open = self._advance(clocks, deadlines.rows, label)
         added = count_landings(keep_on_time(windowed, deadlines, "msg_offset", _PARTITION), self.settings)
-        oldest = deadlines.rows.agg(F.least(F.min("window_start"), F.lit(self._first_open_window(clocks)))).first()[0]
         unpublished = (
             self._counts.read(before=label)
-            .where(F.col("window_start") >= oldest)
+            .where(F.col("window_start") >= F.least(F.lit(oldest_added), F.lit(self._published_before)))
             .unionByName(added.withColumn("is_published", F.lit(False)))
             .repartition(shuffle_partitions(added), "window_start")
             .groupBy("window_start", "square_id")
@@ -81,13 +80,12 @@ class Counter(LandingTopicJob):
             .withColumn("is_published", F.bool_and("is_published").over(Window.partitionBy("window_start")))
             .where("NOT is_published")
         )
-        is_closed = F.col("window_start") < self._first_open_window(self._clocks.read())
-        self._publish(unpublished.withColumn("is_published", is_closed), label)
+        self._publish(unpublished.withColumn("is_published", F.col("window_start") < first_open), label)
+        self._published_before = first_open
 
     def flush(self) -> None:
         """Publish the windows that are still open. Call this when the input has ended, not at every stop."""
-        still_open = self._counts.read().where(F.col("window_start") >= self._first_open_window(self._clocks.read()))
-        due = still_open.where("NOT is_published").withColumn("is_published", F.lit(True))
+        due = self._counts.read().where("NOT is_published").withColumn("is_published", F.lit(True))
         if not due.isEmpty():
             self._publish(due, self.label(f"flush-{self._counts.next_version()}"))
 
@@ -97,12 +95,17 @@ class Counter(LandingTopicJob):
             self.output.publish(encode_final_counts(grids, self.settings), label)
             self._counts.upsert(counts, label)
 
-    def _first_open_window(self, clocks: DataFrame) -> int:
-        partitions, slowest, fastest = clocks.agg(F.count("*"), F.min("clock"), F.max("clock")).first()
+    def _advance(self, clocks: DataFrame, windows: DataFrame, label: str) -> tuple[int | None, int]:
+        """Move the clocks on to a batch's windows. Return the oldest of those, and the first window still open."""
+        by_partition = windows.unionByName(clocks, allowMissingColumns=True).groupBy(*_PARTITION)
+        latest = F.expr("max(coalesce(window_start, clock)) AS clock")
+        self._clocks.replace(by_partition.agg(latest, F.min("window_start").alias("oldest_added")), label)
+        summary = self._clocks.read().selectExpr("min(oldest_added)", "count(*)", "min(clock)", "max(clock)")
+        oldest_added, partitions, slowest, fastest = summary.first()
         first_open = slowest if partitions >= self._partitions else _BEFORE_ALL_WINDOWS
         if partitions and self._most_lag_seconds is not None:
-            return max(first_open, fastest - self._most_lag_seconds)
-        return first_open
+            first_open = max(first_open, fastest - self._most_lag_seconds)
+        return oldest_added, first_open
 
 
 def current_grids(count_messages: DataFrame) -> DataFrame:

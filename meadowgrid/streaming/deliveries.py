@@ -36,7 +36,7 @@ class Receipts:
 
     def record(self, messages: DataFrame, label: str) -> None:
         pages = messages.groupBy("msg_partition", F.expr(f"{_PAGE} AS page")).agg(F.expr(f"bit_or({_BIT}) AS taken"))
-        self._pages.accumulate(pages, label, {"taken": F.bit_or})
+        self._pages.accumulate(pages, label, taken="bit_or(taken)")
 
 
 class TopicJob(StreamJob):

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadowgrid.folders import Folder
-from meadowgrid.operators.landings import square_sets
+from meadowgrid.functions.square_sets import SquareSets
+from meadowgrid.operators.landings import square_counts, visited_sets
 from meadowgrid.operators.messages import accepted, alert_columns, decode_landings, latest_square_sets
 from meadowgrid.settings import DEFAULTS, Settings
 from meadowgrid.sinks.tables import KeyedTable, StoredTable
@@ -32,15 +33,15 @@ class Detector(StreamJob):
         self.quarantine = StoredTable(folder / "quarantine", REJECTED_MESSAGES)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        limit = self.settings.square_limit
+        limit, sets = self.settings.square_limit, SquareSets.on(self.settings)
         # An invalid message travels as a group of its own, so that the topic is read only once.
         groups = decode_landings(messages, self.settings).groupBy(
             F.expr("if(reason IS NULL, bee_id, NULL) AS bee_id"),
             F.expr("if(reason IS NULL, NULL, struct(msg_partition, msg_offset, reason, msg_value)) AS invalid"),
         )
         return (
-            groups.agg(F.collect_set("square_id").alias("squares"))
-            .where(f"size(squares) > {limit} OR invalid IS NOT NULL")
+            groups.agg(F.expr(f"{sets.size(sets.collect('square_id'))} AS square_count"))
+            .where(f"square_count > {limit} OR invalid IS NOT NULL")
             .select(*alert_columns(F.lit(limit + 1)), "invalid")
             .dropDuplicates()
         )
@@ -69,13 +70,19 @@ class RestoredDetector(StreamJob):
     def __init__(self, folder: Folder, output: Topic, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
         self.output = output
-        schema = f"bee_id string, squares array<{settings.square_type}>, restored_count bigint"
+        self._sets = SquareSets.on(settings)
+        schema = f"bee_id string, squares {self._sets.sql_type}, restored_count bigint, square_count bigint"
         self.visits = KeyedTable(folder / "visits", schema, ["bee_id"])
 
     def restore(self, changelog: DataFrame) -> None:
         """Start from each bee's latest logged squares. A detector that has a state already keeps it."""
         if self.visits.next_version() == 0:
-            restored = latest_square_sets(changelog, self.settings).withColumn("restored_count", F.size("squares"))
+            restored = latest_square_sets(changelog, self.settings).selectExpr(
+                "bee_id",
+                f"{self._sets.from_array('squares')} AS squares",
+                "size(squares) AS restored_count",
+                "size(squares) AS square_count",
+            )
             self.visits.replace(restored, "restored")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -83,20 +90,24 @@ class RestoredDetector(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         limit = self.settings.square_limit
-        with cached(square_sets(batch)) as seen, cached(self._grown_sets(seen, label)) as grown:
-            crossed = grown.where(f"known_count <= {limit} AND size(squares) > {limit}")
+        with cached(visited_sets(batch, self.settings)) as seen, cached(self._grown_sets(seen, label)) as grown:
+            crossed = grown.where(f"known_count <= {limit} AND square_count > {limit}")
             self.output.publish(crossed.select(alert_columns(F.lit(limit + 1))), label)
             self.visits.upsert(grown, label)
 
     def _grown_sets(self, seen: DataFrame, label: str) -> DataFrame:
-        known = self.visits.read(before=label, matching=seen.select("bee_id")).withColumnRenamed("squares", "known")
-        united = seen.join(known, "bee_id", "left").selectExpr(
-            "bee_id",
-            "coalesce(array_union(known, squares), squares) AS squares",
-            "coalesce(array_size(known), 0) AS known_count",
-            "coalesce(restored_count, 0) AS restored_count",
+        known = self.visits.read(before=label, matching=seen.select("bee_id"))
+        return (
+            seen.unionByName(known, allowMissingColumns=True)
+            .groupBy("bee_id")
+            .agg(
+                F.expr(f"{self._sets.unite('squares')} AS squares"),
+                F.expr("coalesce(max(restored_count), 0) AS restored_count"),
+                F.expr("coalesce(max(square_count), 0) AS known_count"),
+            )
+            .withColumn("square_count", F.expr(self._sets.size("squares")))
+            .where("square_count > known_count")
         )
-        return united.where("size(squares) > known_count")
 
 
 def resume_traveller_detection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -107,7 +118,7 @@ def resume_traveller_detection(spark: SparkSession, data_dir: str, settings: Set
     detector.restore(read_table(spark, data_dir, "visit_changelog"))
     detector.run(stream_table(spark, data_dir, "landing_messages"))
     announced = topic.read().selectExpr("msg_key AS bee_id").join(detector.visits.read(), "bee_id")
-    return announced.selectExpr("bee_id", "restored_count", "bigint(size(squares)) AS square_count")
+    return announced.drop("squares")
 
 
 class SquareCounts(CurrentTableJob):
@@ -117,8 +128,7 @@ class SquareCounts(CurrentTableJob):
     keys = ("bee_id",)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        visited = square_sets(accepted(decode_landings(messages, self.settings)))
-        return visited.select("bee_id", F.size("squares").alias("square_count"))
+        return square_counts(accepted(decode_landings(messages, self.settings)), self.settings)
 
 
 def distinct_square_count(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

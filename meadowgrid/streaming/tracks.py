@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meadowgrid.folders import Folder
+from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.functions.windows import round_down
-from meadowgrid.operators.landings import union_of_sets, usable_landings
+from meadowgrid.operators.landings import usable_landings
 from meadowgrid.operators.tracks import TRACK_ORDER
 from meadowgrid.settings import DEFAULTS, MINUTE, QUARTER_HOUR, Settings
 from meadowgrid.sinks.tables import KeyedTable
@@ -48,10 +49,10 @@ class ForagingBouts(StreamJob):
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, longest_rest: int = 5 * MINUTE):
         super().__init__(folder, settings)
         self._longest_rest = longest_rest
+        self._sets = SquareSets.on(settings)
         self.table = KeyedTable(
             folder / "table",
-            "bee_id string, first_ts bigint, last_ts bigint, landing_count bigint, "
-            f"squares array<{settings.square_type}>",
+            f"bee_id string, first_ts bigint, last_ts bigint, landing_count bigint, squares {self._sets.sql_type}",
             ["bee_id", "first_ts"],
         )
 
@@ -66,7 +67,7 @@ class ForagingBouts(StreamJob):
                 F.min("ts").alias("first_ts"),
                 F.max("ts").alias("last_ts"),
                 F.count("*").alias("landing_count"),
-                F.collect_set("square_id").alias("squares"),
+                F.expr(f"{self._sets.collect('square_id')} AS squares"),
             )
             .withColumn("is_new", F.lit(True))
             .drop("stretch")
@@ -78,7 +79,7 @@ class ForagingBouts(StreamJob):
 
     def bouts(self) -> DataFrame:
         """All bouts, those that may still grow included."""
-        return self.table.read().withColumn("square_count", F.size("squares").cast("bigint")).drop("squares")
+        return self.table.read().withColumn("square_count", F.expr(self._sets.size("squares"))).drop("squares")
 
     def _merge(self, fragments: DataFrame) -> DataFrame:
         """Unite fragments into bouts, and keep the bouts that hold a new one."""
@@ -92,7 +93,7 @@ class ForagingBouts(StreamJob):
                 F.min("first_ts").alias("first_ts"),
                 F.max("last_ts").alias("last_ts"),
                 F.sum("landing_count").alias("landing_count"),
-                union_of_sets("squares").alias("squares"),
+                F.expr(f"{self._sets.unite('squares')} AS squares"),
                 F.bool_or("is_new").alias("is_new"),
             )
             .where("is_new")

@@ -126,7 +126,7 @@ class CorrectedCounts(LandingTopicJob):
 
     def write_landings(self, landings: DataFrame, label: str) -> None:
         added = count_landings(landings, self.settings).withColumn("added_count", F.col("landing_count"))
-        self.table.accumulate(added, label, {"landing_count": F.sum, "added_count": F.sum})
+        self.table.accumulate(added, label, landing_count="sum(landing_count)", added_count="sum(added_count)")
 
 
 def merge_window_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -153,7 +153,7 @@ class WatchedBeeCounts(LandingTopicJob):
         by_bee = landings.groupBy("bee_id", period_start(self._period), "square_id").count()
         watched = by_bee.join(self._watched, "bee_id", "left_semi")
         added = watched.groupBy(*_CELL).agg(F.sum("count").alias("landing_count"))
-        self.table.accumulate(added, label, {"landing_count": F.sum})
+        self.table.accumulate(added, label, landing_count="sum(landing_count)")
 
 
 def stream_saved_traveller_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

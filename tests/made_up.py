@@ -151,7 +151,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     lines = [(signal[0], rng.choice([None, "key"]), rng.choice(forms).format(*signal[1:])) for signal in _signals(rng)]
     lines += [(MIDNIGHT + 0.0, None, line) for line, _ in DAMAGED_LINES] + [(MIDNIGHT + 0.0, None, "zero,-0,-0,+0")]
 
-    values = [None] * 6 + [b"", b"\x03", bytes(9)] + [count_bytes(n) for n in (3, 3, 3, 4, 7, 0, -1, -(2**63), 2**63 - 1)]
+    values = [None] * 6 + [b"", b"\x03", bytes(9)]
+    values += [count_bytes(count) for count in (3, 3, 3, 4, 7, 0, -1, -(2**63), 2**63 - 1)]
     times = sorted(MIDNIGHT + rng.randint(-1000, 1000) / 2 for _ in range(400))
     alerts = [(time, rng.choice([*bees, None, ""]), rng.choice(values)) for time in times]
 
@@ -178,7 +179,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "traveller_messages": _as_topic(rng, alerts),
         "count_messages": _as_topic(rng, counts),
         "visit_changelog": _as_topic(rng, changes),
-        "saved_travellers": [(3 * number + 1, rng.choice(savable), rng.choice([None, 3, 5, 7])) for number in range(70)],
+        "saved_travellers": [(serial, rng.choice(savable), rng.choice([None, 3, 5, 7])) for serial in range(1, 210, 3)],
         "committed_offsets": commits,
         "run_settings": [(number, *choice) for number, choice in enumerate(choices)],
     }

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from meadowgrid import Settings
+from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.operators.components import connected_components
 from meadowgrid.operators.ordering import OrderedGroups, overlapping_blocks, running_over_time, with_serial_ids
-from meadowgrid.operators.overlaps import overlapping_pairs
+from meadowgrid.operators.overlaps import join_in_tiles, overlapping_pairs
 from meadowgrid.operators.parameters import for_all_parameters
 from meadowgrid.operators.skew import join_lookup, probe_count, probe_rows, salted_join
 from tests.comparing import assert_same_rows, rows_of
@@ -46,14 +48,15 @@ def test_previous_row_is_right_across_cuts(skewed, configure, partitions):
     expected = rows_of(skewed.withColumn("previous", plain).select("id", "previous.*"))
     configure("spark.sql.shuffle.partitions", partitions)
     cut = OrderedGroups.of(skewed, "key", ["ts", "id"], ["value"]).with_previous().rows
-    assert rows_of(cut.select("id", "previous.*")) == expected
+    assert rows_of(cut.select("id", "previous_ts", "previous_id", "previous_value")) == expected
 
 
 @pytest.mark.parametrize(("fold", "inclusive"), [("sum", True), ("max", False), ("min", True)])
 def test_running_fold_is_right_across_cuts(skewed, fold, inclusive):
     track = Window.partitionBy("key").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, inclusive - 1)
     cut = OrderedGroups.of(skewed, "key", ["ts", "id"]).with_running("total", fold, "value", inclusive).rows
-    assert_same_rows(cut.select("id", "total"), skewed.select("id", getattr(F, fold)("value").over(track).alias("total")))
+    plain = skewed.withColumn("total", getattr(F, fold)("value").over(track))
+    assert_same_rows(cut.select("id", "total"), plain.select("id", "total"))
 
 
 def test_no_task_gets_a_whole_hot_key(skewed, configure):
@@ -106,9 +109,9 @@ def test_every_parameter_is_applied_once(spark, count):
     assert rows_of(applied) == [(n, factor) for n in range(3) for factor in range(count)]
 
 
-@pytest.mark.parametrize("merge_partitions", [True, False])
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark, configure, merge_partitions):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", merge_partitions)
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, configure, broadcast_bytes):
+    configure("spark.meadowgrid.broadcastBytes", broadcast_bytes)
     nodes = random.Random(5).sample(range(10_000), 1000)
     chain, hub, ring = nodes[:300], nodes[300:990], nodes[990:]
     edges = [*pairwise(chain), *((hub[0], spoke) for spoke in hub), *pairwise([*ring, ring[0], ring[-1]]), (-1, -1)]
@@ -138,3 +141,21 @@ def test_two_items_that_everyone_has_pair_nobody(spark):
     holdings = owners.selectExpr("id AS owner", "explode(array(-1, -2, id DIV 2)) AS item")
     totals = overlapping_pairs(holdings, 3).agg(F.count("*"), F.max(F.expr("owner_b - owner_a")), F.max("shared"))
     assert tuple(totals.first()) == (50_000, 1, 3)
+
+
+@pytest.mark.parametrize("width", [13, 1000, 2_000_000_000])
+def test_square_sets_behave_alike_on_every_grid(spark, width):
+    settings = Settings(grid_width=width)
+    sets = SquareSets.on(settings)
+    visits = frame(spark, "bee int, square int", [(1, 0), (1, 63), (1, 63), (1, None), (2, 64), (2, 63), (2, 129)])
+    each = visits.groupBy("bee").agg(F.expr(sets.collect(f"CAST(square AS {settings.square_type})")).alias("own"))
+    both = each.selectExpr(f"{sets.unite('own')} AS united", f"{sets.from_array('array(5, 63, 129, 5)')} AS other")
+    facts = [sets.to_array("united"), sets.size("united"), sets.size_in_common("united", "other")]
+    facts += [sets.contains("united", square) for square in ("63", "127")]
+    assert list(both.selectExpr(*facts).first()) == [[0, 63, 64, 129], 4, 2, True, False]
+
+
+def test_tiles_pair_a_group_exactly_once(spark):
+    members = spark.range(50).selectExpr("id AS owner", "id < 40 AS key", "if(id < 40, 40, 10) AS group_size")
+    pairs = join_in_tiles(members, members, ["key"], tile_size=7).select("a.owner", "b.owner").toDF("a", "b")
+    assert rows_of(pairs) == [(a, b) for a in range(50) for b in range(50) if (a < 40) == (b < 40)]

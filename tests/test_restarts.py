@@ -75,7 +75,9 @@ CASES = {
         TOPIC, publishing(Counter, COUNT_MESSAGES, partitions=3), lambda job: flushed(job).output.read(), True
     ),
     "publish_landings_job": Case(
-        LOG, publishing(Publisher, TEXT_MESSAGES), lambda job: job.output.read().selectExpr("*", "msg_offset landing_id")
+        LOG,
+        publishing(Publisher, TEXT_MESSAGES),
+        lambda job: job.output.read().withColumnRenamed("msg_offset", "landing_id"),
     ),
     "detect_travellers_job": Case(
         TOPIC,
@@ -86,9 +88,7 @@ CASES = {
     "resume_traveller_detection": Case(
         TOPIC,
         restored_detector,
-        lambda job: job.visits.read()
-        .join(job.output.read().selectExpr("msg_key AS bee_id"), "bee_id")
-        .selectExpr("*", "bigint(size(squares)) AS square_count"),
+        lambda job: job.output.read().selectExpr("msg_key AS bee_id").join(job.visits.read(), "bee_id"),
     ),
     "landing_source": Case(TOPIC, publishing(ingest.Mirror, TEXT_MESSAGES), lambda job: job.output.read()),
     "archive_landing_topic": Case(TOPIC, plain(ingest.Archiver), ingest.Archiver.summary),
@@ -162,7 +162,11 @@ def test_batches_and_restarts_do_not_change_the_result(spark, side_by_side, awkw
 
 @pytest.mark.parametrize(
     ("name", "table"),
-    [("experiment_end_to_end", "landings"), ("traveller_alerts", "landings"), ("count_landings_job", "landing_messages")],
+    [
+        ("experiment_end_to_end", "landings"),
+        ("traveller_alerts", "landings"),
+        ("count_landings_job", "landing_messages"),
+    ],
 )
 def test_a_shuffled_table_larger_than_a_batch_is_replayed_in_order(spark, configure, awkward_dir, name, table):
     configure("spark.meadowgrid.batchBytes", table_folder(spark, awkward_dir, table).size_in_bytes() // 2)

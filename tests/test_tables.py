@@ -4,7 +4,6 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from meadowgrid.plans.consumers import ConsumerGroups
 from meadowgrid.sinks import tables
@@ -57,7 +56,7 @@ def test_upserts_and_deletions_match_a_dictionary_across_compactions(spark, fold
 def test_a_replayed_batch_is_not_added_twice(spark, folder):
     table = KeyedTable(folder, SCHEMA, ["key"])
     for label, rows in [("a", [(1, 1), (2, 2)]), ("b", [(2, 10), (3, 10)]), ("b", [(2, 10), (3, 10)])]:
-        table.accumulate(frame(spark, SCHEMA, rows), label, {"value": F.sum})
+        table.accumulate(frame(spark, SCHEMA, rows), label, value="sum(value)")
     assert rows_of(table.read()) == [(1, 1), (2, 12), (3, 10)]
 
 
