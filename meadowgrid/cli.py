@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,7 +55,12 @@ def count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count landings per square and window, and publish each window's grid."""
     output = open_topic(spark, args.output, schemas.COUNT_MESSAGES)
     job = Counter(Folder(spark, args.work_dir), output, args.settings, args.partitions, args.most_lag_seconds)
-    if _should_flush(args, _wait([job.start(_landing_messages(spark, args), every=args.every)])):
+    messages = _landing_messages(spark, args)
+    input_ended = _wait([job.start(messages, every=args.every)])
+    if _should_flush(args, input_ended):
+        if not input_ended:
+            # The signal may have cut a batch short, whose counts belong in the flush.
+            job.run(messages)
         job.flush()
 
 
@@ -78,11 +84,12 @@ def save(spark: SparkSession, args: argparse.Namespace) -> None:
 def experiment(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run publisher, counter, detector and saver together, with all outputs under the work folder."""
     jobs = Experiment(Folder(spark, args.work_dir), args.settings)
+    landings, flush = _landings(spark, args), _should_flush(args, input_ended=not args.every)
     if args.every:
-        _wait(jobs.start(_landings(spark, args), args.every))
-    else:
-        jobs.run(_landings(spark, args))
-    if _should_flush(args, input_ended=not args.every):
+        _wait(jobs.start(landings, args.every))
+    if flush or not args.every:
+        jobs.run(landings)
+    if flush:
         jobs.counter.flush()
 
 
@@ -227,5 +234,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         args.settings = Settings(**{field.name: getattr(args, field.name, field.default) for field in fields(Settings)})
         args.command(local_session(args.local_cores) if args.local_cores else submitted_session(), args)
-    except ValueError as error:
+    except (AnalysisException, ValueError) as error:
         parser.error(str(error))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -41,11 +43,15 @@ class Folder:
 
     def read_text(self) -> str:
         """The content of a small file."""
-        stream = self._file_system.open(self._location)
-        try:
+        with closing(self._file_system.open(self._location)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which appears whole."""
+        attempt = Folder(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        with closing(self._file_system.create(attempt._location, False)) as stream:
+            stream.write(bytearray(text.encode()))
+        attempt.move_to(self)
 
     def create(self) -> None:
         self._file_system.mkdirs(self._location)

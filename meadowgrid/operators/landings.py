@@ -25,16 +25,19 @@ def grid_map() -> Column:
     return F.map_from_entries(F.collect_list(F.struct("square_id", "landing_count")))
 
 
-def fill_grids(counts: DataFrame, settings: Settings = DEFAULTS, windows: DataFrame | None = None) -> DataFrame:
-    """Give a row for every square of each window in ``counts``, or else in ``windows``, zeros included."""
-    grids = counts.groupBy("window_start").agg(grid_map().alias("grid"))
-    if windows is not None:
-        grids = windows.join(grids, "window_start", "left")
+def expand_grids(grids: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Turn each window's map ``grid`` into a row for every square, zeros included."""
     return grids.select("window_start", "grid", F.explode(every_square(settings)).alias("square_id")).selectExpr(
         "window_start", "square_id", "coalesce(try_element_at(grid, square_id), 0) AS landing_count"
     )
 
 
+def fill_grids(counts: DataFrame, settings: Settings = DEFAULTS, windows: DataFrame | None = None) -> DataFrame:
+    """Give a row for every square of each window in ``windows``, which defaults to those in ``counts``."""
+    grids = counts.groupBy("window_start").agg(grid_map().alias("grid"))
+    return expand_grids(grids if windows is None else windows.join(grids, "window_start", "left"), settings)
+
+
 def visited_sets(landings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each bee's distinct ``squares``, held as ``SquareSets.on(settings)`` holds them."""
     return landings.groupBy("bee_id").agg(F.expr(f"{SquareSets.on(settings).collect('square_id')} AS squares"))

@@ -7,28 +7,22 @@ each window, so the landings themselves are never sorted.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meadowgrid.operators.ordering import running_over_time
-from meadowgrid.operators.skew import join_lookup
-from meadowgrid.workspace import Intermediate
 
 
-def window_deadlines(landings: DataFrame, arrival: str, lanes: Sequence[str] = ()) -> DataFrame:
-    """The ``deadline`` of each occupied ``window_start``, null for the latest.
+def with_deadlines(windows: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
+    """Replace the ``first_arrival`` of each ``window_start`` with its ``deadline``, null for the latest window.
 
-    ``arrival`` orders the landings. Each value of ``lanes`` has an order and deadlines of its own.
+    Each value of ``lanes`` has an order of arrival and deadlines of its own.
     """
-    windows = landings.groupBy(*lanes, "window_start").agg(F.min(arrival).alias("first_arrival"))
     return running_over_time(
         windows, "deadline", "min", "first_arrival", "window_start", lanes, inclusive=False, backwards=True
     ).drop("first_arrival")
 
 
-def keep_on_time(
-    landings: DataFrame, deadlines: DataFrame | Intermediate, arrival: str, lanes: Sequence[str] = ()
-) -> DataFrame:
-    """Keep the landings whose window is among ``deadlines`` and that arrived before its deadline."""
-    judged = join_lookup(landings, deadlines, [*lanes, "window_start"], [*lanes, arrival])
-    return judged.where(f"deadline IS NULL OR {arrival} < deadline").drop("deadline")
+def is_on_time(arrival: str) -> Column:
+    """Whether a landing's place in the order of arrival is before its window's deadline."""
+    return F.expr(f"deadline IS NULL OR {arrival} < deadline")

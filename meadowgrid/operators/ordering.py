@@ -118,8 +118,10 @@ class OrderedGroups:
         for bit in reversed(range(probe_count(rows).bit_length())):
             is_passed = _cut_comes_first(order, f"piece + {2**bit - 1}")
             pieces = pieces.withColumn("piece", F.expr(f"piece + if(is_cut AND {is_passed}, {2**bit}, 0)"))
-        before_piece = (f"get(cuts_{column}, piece - 1) AS cut_{column}" for column in visible)
-        return cls(pieces.selectExpr(*rows.columns, "is_cut", "piece", *before_piece), key, order, visible)
+        cut_before = ", ".join(f"get(cuts_{column}, piece - 1) AS cut_{column}" for column in visible)
+        # The generator hides the search from optimizer rules that would inline its steps, at exponential cost.
+        found = f"inline(array(struct(piece, {cut_before})))"
+        return cls(pieces.selectExpr(*rows.columns, "is_cut", found), key, order, visible)
 
     @property
     def rows(self) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meadowgrid.workspace import Intermediate, write_intermediate
+from meadowgrid.workspace import Written, write_intermediate
 
 _PROBES_PER_PARTITION = 16
 _MOST_PROBES = 2**15 - 1
@@ -62,20 +62,20 @@ def salted_join(
     return spread.drop("salts").join(repeated.drop("salts"), [*keys, "salt"], how).drop("salt")
 
 
-def fits_broadcast(stored: Intermediate) -> bool:
+def fits_broadcast(stored: Written) -> bool:
     """Whether the measured size of a written result allows sending it to every executor."""
     return stored.folder.size_in_bytes() <= int(stored.folder.spark.conf.get(_BROADCAST_SETTING, str(_BROADCAST_BYTES)))
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame | Intermediate, keys: Sequence[str], row_id: Sequence[str], how: str = "inner"
+    facts: DataFrame, lookup: DataFrame | Written, keys: Sequence[str], row_id: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``facts`` to a table with one row for each key, by the cheapest way that its size allows.
 
     The lookup is written and measured first. A small one is broadcast, so that the facts aren't
     shuffled at all; a large one goes through ``salted_join``.
     """
-    stored = lookup if isinstance(lookup, Intermediate) else write_intermediate(lookup)
+    stored = lookup if isinstance(lookup, Written) else write_intermediate(lookup)
     if fits_broadcast(stored):
         return facts.join(F.broadcast(stored.rows), list(keys), how)
     return salted_join(facts, stored.rows, keys, row_id, how)

@@ -40,8 +40,8 @@ class ConsumerGroups:
             assigned = join_lookup(messages, starts, ["msg_partition"], MESSAGE_ID)
             self.deliveries.append(assigned.where("msg_offset >= start_offset").distinct(), label)
             delivered = (
-                self.deliveries.read_batch(label)
-                .groupBy(*_ASSIGNMENT)
+                self.deliveries.batch(label)
+                .rows.groupBy(*_ASSIGNMENT)
                 .agg(F.count("*").alias("messages"), F.max("msg_offset").alias("last_offset"))
             )
             positions = starts.rows.join(delivered, _ASSIGNMENT, "left").selectExpr(

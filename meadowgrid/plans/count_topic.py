@@ -17,6 +17,8 @@ from meadowgrid.workspace import materialize
 # Snapshots come once a second. After a longer pause a reset can't be dated to the second.
 _LONGEST_PAUSE = "INTERVAL 1500 MILLISECONDS"
 _PAUSE_SECONDS = 2
+# A reset lowers most busy squares. Up to this share may fall because single messages were wrong.
+_STRAY_SHARE = 0.2
 
 
 def _flushed_counts(messages: DataFrame, settings: Settings) -> DataFrame:
@@ -58,7 +60,7 @@ def rebuild_count_grids(spark: SparkSession, data_dir: str, settings: Settings =
 def recover_windows(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The last published count of each window and square, with the time of its flush.
 
-    Within a window counts only rise, so a count that falls shows that a new window has begun. These
+    Within a window counts only rise, so counts that fall show that a new window has begun. These
     resets date the windows, whatever the counter's origin was and even if it was restarted. In
     quiet times, when nothing falls, windows are counted on from the resets around them.
 
@@ -84,20 +86,22 @@ def recover_windows(messages: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 
 def _mark_resets(counts: DataFrame) -> DataFrame:
-    """One row for each flush, which ``is_reset`` if a count is below all that the flush before gave for its square."""
+    """One row for each flush, which ``is_reset`` if enough of the squares that were busy in the flush before fell."""
     busy = F.expr("collect_list(struct(square_id, lowest)) FILTER (WHERE lowest > 0) AS busy")
     flushes = counts.groupBy("logged_at").agg(grid_map().alias("grid"), busy)
     previous = F.lag(F.struct("logged_at", "busy")).over(Window.partitionBy("block").orderBy("logged_at"))
+    has_fallen = "transform(previous.busy, was -> try_element_at(grid, was.square_id) < was.lowest)"
     return (
         overlapping_blocks(flushes.withColumn("second", F.unix_seconds("logged_at")), "second", HOUR, _PAUSE_SECONDS)
         .withColumn("previous", previous)
         .where("second >= block")
+        .withColumn("fell", F.array_compact(F.expr(has_fallen)))
         .selectExpr(
             "logged_at",
             "second",
             "grid",
             f"""logged_at <= previous.logged_at + {_LONGEST_PAUSE}
-                AND exists(previous.busy, was -> try_element_at(grid, was.square_id) < was.lowest) AS is_reset""",
+                AND size(array_remove(fell, false)) > {_STRAY_SHARE} * size(fell) AS is_reset""",
         )
     )
 

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 _EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # One micro-batch needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -18,6 +20,11 @@ _ON_ONE_MACHINE = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs inside one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def submitted_session() -> SparkSession:
     """Return a session that takes its master and resources from ``spark-submit``."""
     return SparkSession.builder.appName("meadowgrid").config(map=_EVERYWHERE).getOrCreate()

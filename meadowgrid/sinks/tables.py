@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meadowgrid.folders import Folder, OwnFolder
+from meadowgrid.workspace import Written
 
 # Superseded versions stay for this many more, for readers under way and for replayed batches.
 _RETAINED_VERSIONS = 100
@@ -105,9 +106,10 @@ class StoredTable(_VersionedFolder):
         """The table now, or as the batch labelled ``before`` found it."""
         return self._scan(self._live_versions(before))
 
-    def read_batch(self, label: str) -> DataFrame:
-        """The rows that were written under ``label``."""
-        return self._scan([version for version in self._versions() if version.label == label])
+    def batch(self, label: str) -> Written:
+        """The rows that have been written under ``label``."""
+        (version,) = (version for version in self._versions() if version.label == label)
+        return Written(self._scan([version]), self.folder / version.name)
 
     def append(self, rows: DataFrame, label: str) -> None:
         self._commit(rows, label, is_whole=False)

@@ -66,7 +66,7 @@ class ExpiringAlerts(StreamJob):
     """
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, silence: int = QUARTER_HOUR):
-        super().__init__(folder, settings)
+        super().__init__(folder, settings, silence=silence)
         self._silence = silence
         square = settings.square_type
         self.alerts = StoredTable(
@@ -139,7 +139,7 @@ class AlertFollowups(StreamJob):
     """
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, span: int = MINUTE):
-        super().__init__(folder, settings)
+        super().__init__(folder, settings, span=span)
         self._span = span
         self._sets = SquareSets.on(settings)
         self.table = KeyedTable(

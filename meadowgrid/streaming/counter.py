@@ -1,40 +1,41 @@
 """The counter: from the landing topic to one full grid of counts for each window."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meadowgrid.folders import Folder
 from meadowgrid.functions.windows import window_start
-from meadowgrid.operators.landings import count_landings, fill_grids
-from meadowgrid.operators.lateness import keep_on_time, window_deadlines
-from meadowgrid.operators.messages import encode_final_counts
-from meadowgrid.operators.skew import shuffle_partitions
+from meadowgrid.operators.landings import expand_grids, grid_map
+from meadowgrid.operators.lateness import is_on_time, with_deadlines
+from meadowgrid.operators.messages import accepted, decode_landings, encode_final_counts, once_per_message, rejected
+from meadowgrid.operators.skew import join_lookup
 from meadowgrid.settings import DEFAULTS, Settings, require_whole_number
 from meadowgrid.sinks.tables import KeyedTable, StoredTable
-from meadowgrid.sources.schemas import COUNT_MESSAGES
+from meadowgrid.sources.schemas import COUNT_MESSAGES, MESSAGE_ID, REJECTED_MESSAGES
 from meadowgrid.sources.tables import read_table
 from meadowgrid.sources.topics import FolderTopic, Topic
-from meadowgrid.streaming.deliveries import LandingTopicJob
-from meadowgrid.workspace import cached, new_folder, write_intermediate
+from meadowgrid.streaming.job import StreamJob
+from meadowgrid.workspace import Written, cached, new_folder
 
-_PARTITION = ["msg_partition"]
-_BEFORE_ALL_WINDOWS = -(2**62)
+# Earlier than every real window. Invalid messages are filed under it, so they move no clock.
+_NO_WINDOW = -(2**62)
+_BEFORE_ALL_OFFSETS = -(2**63)
+_LANE_WINDOW = ["msg_partition", "window_start"]
 
 
-class Counter(LandingTopicJob):
+class Counter(StreamJob):
     """Counts landings per square and window, and publishes a window's grid when the window closes.
 
-    Each partition has a clock, the latest window that it has delivered. A message behind its own
-    partition's clock is late and dropped. That is decided message by message, so unlike a watermark
-    it doesn't depend on where batches end. A window closes once every clock has passed it.
+    Each partition must come in offset order, apart from redeliveries. Its clock is the latest window
+    that it has delivered, and a message behind that clock is late and dropped. That is decided
+    message by message, so unlike a watermark it doesn't depend on where batches end. A window closes
+    once every clock has passed it. Invalid messages go to ``quarantine``.
 
     No window closes before ``partitions`` partitions have a clock. With ``most_lag_seconds``, a
     partition that is further behind the fastest than that holds no window open. Should such a
     partition, or an unexpected one, add to a published window, the whole grid is published again.
     """
 
-    landing_columns = ("ts", "square_id")
-
     def __init__(
         self,
         folder: Folder,
@@ -48,64 +49,116 @@ class Counter(LandingTopicJob):
         if most_lag_seconds is not None:
             require_whole_number("most_lag_seconds", most_lag_seconds, 0)
         self.output = output
+        self.quarantine = StoredTable(folder / "quarantine", REJECTED_MESSAGES)
         self._partitions = partitions
         self._most_lag_seconds = most_lag_seconds
-        # Only spares reading old counts; after a restart they are all looked at once.
-        self._published_before = _BEFORE_ALL_WINDOWS
-        self._clocks = StoredTable(folder / "clocks", "msg_partition bigint, clock bigint, oldest_added bigint")
-        self._counts = KeyedTable(
-            folder / "counts",
-            f"window_start bigint, square_id {settings.square_type}, landing_count bigint, is_published boolean",
-            ["window_start", "square_id"],
+        self._windows = StoredTable(
+            folder / "windows",
+            "msg_partition bigint, window_start bigint, deadline bigint, last_offset bigint, taken_through bigint",
         )
-
-    def write_landings(self, landings: DataFrame, label: str) -> None:
-        windowed = landings.select("*", window_start(self.settings))
-        clocks = self._clocks.read(before=label).drop("oldest_added")
-        deadlines = write_intermediate(
-            window_deadlines(windowed, "msg_offset", _PARTITION)
-            .join(clocks, _PARTITION, "left")
-            .where("clock IS NULL OR window_start >= clock")
-            .drop("clock")
+        self._grids = KeyedTable(
+            folder / "grids",
+            f"window_start bigint, grid map<{settings.square_type}, bigint>, is_published boolean",
+            ["window_start"],
         )
-        oldest_added, first_open = self._advance(clocks, deadlines.rows, label)
-        added = count_landings(keep_on_time(windowed, deadlines, "msg_offset", _PARTITION), self.settings)
-        unpublished = (
-            self._counts.read(before=label)
-            .where(F.col("window_start") >= F.least(F.lit(oldest_added), F.lit(self._published_before)))
-            .unionByName(added.withColumn("is_published", F.lit(False)))
-            .repartition(shuffle_partitions(added), "window_start")
-            .groupBy("window_start", "square_id")
-            .agg(F.sum("landing_count").alias("landing_count"), F.bool_and("is_published").alias("is_published"))
-            .withColumn("is_published", F.bool_and("is_published").over(Window.partitionBy("window_start")))
-            .where("NOT is_published")
+        # Only spares reading old grids; after a restart they are all looked at once.
+        self._published_before = _NO_WINDOW
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        is_valid = F.col("reason").isNull()
+        return decode_landings(messages, self.settings).select(
+            *MESSAGE_ID,
+            F.when(is_valid, window_start(self.settings)).otherwise(_NO_WINDOW).alias("window_start"),
+            "square_id",
+            "reason",
+            F.when(~is_valid, F.col("msg_value")).alias("msg_value"),
         )
-        self._publish(unpublished.withColumn("is_published", F.col("window_start") < first_open), label)
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            windows = self._record_windows(batch, label)
+            progress = _progress(windows.rows)
+            judged = join_lookup(batch, windows, _LANE_WINDOW, MESSAGE_ID)
+            new = judged.where("taken_through IS NULL OR msg_offset > taken_through")
+            kept = once_per_message(accepted(new).where(is_on_time("msg_offset")), "window_start", "square_id")
+            first_open = self._first_open_window(progress)
+            recent = f"window_start >= {min(progress.oldest_counted, self._published_before)}"
+            grids = _unpublished_grids(kept, self._grids.read(before=label).where(recent))
+            self._publish(grids.withColumn("is_published", F.col("window_start") < first_open), label)
+            if progress.has_invalid:
+                self.quarantine.append(once_per_message(rejected(new), "reason", "msg_value"), label)
         self._published_before = first_open
 
     def flush(self) -> None:
-        """Publish the windows that are still open. Call this when the input has ended, not at every stop."""
-        due = self._counts.read().where("NOT is_published").withColumn("is_published", F.lit(True))
+        """Publish the windows that are still open. Call this after ``run``, once the input has ended."""
+        due = self._grids.read().where("NOT is_published")
         if not due.isEmpty():
-            self._publish(due, self.label(f"flush-{self._counts.next_version()}"))
-
-    def _publish(self, counts: DataFrame, label: str) -> None:
-        with cached(counts):
-            grids = fill_grids(counts.where("is_published"), self.settings)
-            self.output.publish(encode_final_counts(grids, self.settings), label)
-            self._counts.upsert(counts, label)
-
-    def _advance(self, clocks: DataFrame, windows: DataFrame, label: str) -> tuple[int | None, int]:
-        """Move the clocks on to a batch's windows. Return the oldest of those, and the first window still open."""
-        by_partition = windows.unionByName(clocks, allowMissingColumns=True).groupBy(*_PARTITION)
-        latest = F.expr("max(coalesce(window_start, clock)) AS clock")
-        self._clocks.replace(by_partition.agg(latest, F.min("window_start").alias("oldest_added")), label)
-        summary = self._clocks.read().selectExpr("min(oldest_added)", "count(*)", "min(clock)", "max(clock)")
-        oldest_added, partitions, slowest, fastest = summary.first()
-        first_open = slowest if partitions >= self._partitions else _BEFORE_ALL_WINDOWS
-        if partitions and self._most_lag_seconds is not None:
-            first_open = max(first_open, fastest - self._most_lag_seconds)
-        return oldest_added, first_open
+            label = self.label(f"flush-{self._grids.next_version()}")
+            self._publish(due.withColumn("is_published", F.lit(True)), label)
+
+    def _record_windows(self, batch: DataFrame, label: str) -> Written:
+        """Store the deadline of each partition's windows, and the offset through which earlier batches took them.
+
+        A partition's latest window is carried over as its very first arrival, which makes all older
+        windows late. Only there, and among invalid messages, can a redelivery need recognising.
+        """
+        carried = (
+            self._windows.read(before=label)
+            .where(f"deadline IS NULL OR window_start = {_NO_WINDOW}")
+            .selectExpr(*_LANE_WINDOW, f"{_BEFORE_ALL_OFFSETS}L", "last_offset", "last_offset")
+        )
+        arrivals = batch.selectExpr(*_LANE_WINDOW, "msg_offset AS arrival", "msg_offset", "NULL AS taken_through")
+        windows = (
+            arrivals.union(carried)
+            .groupBy(*_LANE_WINDOW)
+            .agg(
+                F.min("arrival").alias("first_arrival"),
+                F.max("msg_offset").alias("last_offset"),
+                F.max("taken_through").alias("taken_through"),
+            )
+        )
+        self._windows.replace(with_deadlines(windows, ["msg_partition"]), label)
+        return self._windows.batch(label)
+
+    def _first_open_window(self, progress: Row) -> int:
+        first_open = progress.slowest if progress.clocks >= self._partitions else _NO_WINDOW
+        if progress.clocks and self._most_lag_seconds is not None:
+            return max(first_open, progress.fastest - self._most_lag_seconds)
+        return first_open
+
+    def _publish(self, grids: DataFrame, label: str) -> None:
+        """Publish the grids marked ``is_published``, and only then store the marks."""
+        with cached(grids):
+            counts = expand_grids(grids.where("is_published"), self.settings)
+            self.output.publish(encode_final_counts(counts, self.settings), label)
+            self._grids.upsert(grids, label)
+
+
+def _progress(windows: DataFrame) -> Row:
+    """What a batch's windows say about the clocks, and about what the batch brings."""
+    is_real = f"window_start > {_NO_WINDOW}"
+    clock = f"if({is_real} AND deadline IS NULL, window_start, NULL)"
+    can_count = f"{is_real} AND deadline IS DISTINCT FROM {_BEFORE_ALL_OFFSETS}L"
+    return windows.selectExpr(
+        f"count({clock}) AS clocks",
+        f"min({clock}) AS slowest",
+        f"max({clock}) AS fastest",
+        f"coalesce(min(window_start) FILTER (WHERE {can_count}), 0) AS oldest_counted",
+        f"bool_or(NOT {is_real} AND last_offset IS DISTINCT FROM taken_through) AS has_invalid",
+    ).first()
+
+
+def _unpublished_grids(kept: DataFrame, stored: DataFrame) -> DataFrame:
+    """The whole grid of each window that is stored as unpublished or that the ``kept`` messages add to."""
+    return (
+        kept.selectExpr("window_start", "false AS is_published", "square_id", "1L AS landing_count")
+        .union(stored.selectExpr("window_start", "is_published", "explode(grid)"))
+        .groupBy("window_start", "square_id")
+        .agg(F.sum("landing_count").alias("landing_count"), F.bool_and("is_published").alias("is_published"))
+        .groupBy("window_start")
+        .agg(grid_map().alias("grid"), F.bool_and("is_published").alias("is_published"))
+        .where("NOT is_published")
+    )
 
 
 def current_grids(count_messages: DataFrame) -> DataFrame:
@@ -119,7 +172,7 @@ def count_landings_job(spark: SparkSession, data_dir: str, settings: Settings =
     """Run the whole counter over the landing topic, and read back each window's full grid of text messages."""
     folder = new_folder(spark, "counter")
     topic = FolderTopic(folder / "count-topic", COUNT_MESSAGES)
-    partitions = read_table(spark, data_dir, "landing_messages").select(*_PARTITION).distinct().count()
+    partitions = read_table(spark, data_dir, "landing_messages").select("msg_partition").distinct().count()
     counter = Counter(folder, topic, settings, max(partitions, 1))
     counter.replay(data_dir, "landing_messages")
     counter.flush()

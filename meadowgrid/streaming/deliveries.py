@@ -42,8 +42,8 @@ class Receipts:
 class TopicJob(StreamJob):
     """A job that sees each message exactly once. ``prepare`` must keep partition and offset."""
 
-    def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
-        super().__init__(folder, settings)
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS, **durations: int):
+        super().__init__(folder, settings, **durations)
         self._receipts = Receipts(folder / "receipts")
 
     @abstractmethod
@@ -62,8 +62,8 @@ class LandingTopicJob(TopicJob):
     # The columns of a landing that the job uses; no others are shuffled.
     landing_columns: tuple[str, ...] = ("bee_id", "ts", "x", "y")
 
-    def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
-        super().__init__(folder, settings)
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS, **durations: int):
+        super().__init__(folder, settings, **durations)
         self.quarantine = StoredTable(folder / "quarantine", REJECTED_MESSAGES)
 
     @abstractmethod

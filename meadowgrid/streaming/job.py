@@ -5,12 +5,14 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meadowgrid.folders import Folder
-from meadowgrid.settings import DEFAULTS, Settings
+from meadowgrid.session import is_local
+from meadowgrid.settings import DEFAULTS, Settings, require_whole_number
 from meadowgrid.sources.replay import replay_table
 from meadowgrid.workspace import intermediate_scope
 
@@ -54,9 +56,13 @@ class StreamJob(ABC):
     output_mode = "append"
     chains_state = False
 
-    def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS, **durations: int):
+        """``durations`` are the job's own parameters, in seconds, on which its stored state depends."""
+        for name, seconds in durations.items():
+            require_whole_number(name, seconds, 1)
         self.folder = folder
         self.settings = settings
+        self._parameters = {"job": type(self).__name__, **asdict(settings), **durations}
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -68,6 +74,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start a query that polls at the interval ``every``, or without one ends when the input is used up."""
+        self._require_same_parameters()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(*streams)
@@ -76,7 +83,12 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._write_labelled)
         )
-        with _session_defaults(self.folder.spark, _STREAM_DEFAULTS | (_CHAINED_STATE if self.chains_state else {})):
+        spark = self.folder.spark
+        defaults = _STREAM_DEFAULTS | (_CHAINED_STATE if self.chains_state else {})
+        if is_local(spark):
+            # Spark never merges state partitions, and its default of 200 stores would swamp one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with _session_defaults(spark, defaults):
             return writer.start()
 
     def run(self, *streams: DataFrame) -> None:
@@ -94,6 +106,15 @@ class StreamJob(ABC):
         query_id = json.loads(metadata.read_text())["id"] if metadata.exists() else "unstarted"
         return f"{query_id}-{step}"
 
+    def _require_same_parameters(self) -> None:
+        """Square ids and windows in the stored state would silently mean something else under other parameters."""
+        record = self.folder / "parameters.json"
+        if not record.exists():
+            record.write_text(json.dumps(self._parameters))
+        elif (begun_with := json.loads(record.read_text())) != self._parameters:
+            differing = {name: value for name, value in begun_with.items() if self._parameters.get(name) != value}
+            raise ValueError(f"{self.folder.path} was begun with {differing}; keep that or use a new folder")
+
     def _write_labelled(self, batch: DataFrame, number: int) -> None:
         with intermediate_scope():
             self.write_batch(batch, self.label(number))

@@ -38,8 +38,8 @@ class CurrentTableJob(StreamJob):
     schema: str
     keys: tuple[str, ...]
 
-    def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
-        super().__init__(folder, settings)
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS, **durations: int):
+        super().__init__(folder, settings, **durations)
         self.table = KeyedTable(folder / "table", self.schema.format(square=settings.square_type), self.keys)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:

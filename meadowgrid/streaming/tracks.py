@@ -47,7 +47,7 @@ class ForagingBouts(StreamJob):
     """
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, longest_rest: int = 5 * MINUTE):
-        super().__init__(folder, settings)
+        super().__init__(folder, settings, longest_rest=longest_rest)
         self._longest_rest = longest_rest
         self._sets = SquareSets.on(settings)
         self.table = KeyedTable(

@@ -67,7 +67,7 @@ class SlidingCounts(CurrentTableJob):
     def __init__(
         self, folder: Folder, settings: Settings = DEFAULTS, length: int = QUARTER_HOUR, slide: int = 5 * MINUTE
     ):
-        super().__init__(folder, settings)
+        super().__init__(folder, settings, length=length, slide=slide)
         self._window = F.window(F.timestamp_seconds("ts"), f"{length} seconds", f"{slide} seconds")
 
     def prepare(self, landings: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ class WatchedBeeCounts(LandingTopicJob):
     landing_columns = ("bee_id", "ts", "square_id")
 
     def __init__(self, folder: Folder, watched: DataFrame, settings: Settings = DEFAULTS, period: int = QUARTER_HOUR):
-        super().__init__(folder, settings)
+        super().__init__(folder, settings, period=period)
         self._watched = watched.select("bee_id").distinct()
         self._period = period
         self.table = KeyedTable(folder / "table", counts_schema(settings), _CELL)

@@ -4,7 +4,6 @@ Intermediate results are written there as Parquet. That cuts lineage, survives t
 executor and gives the result a known size.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from meadowgrid.folders import Folder, OwnFolder
+from meadowgrid.session import is_local
 
 _written_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("written_in_scope", default=None)
 
@@ -29,17 +29,24 @@ def _shared_folder(spark: SparkSession) -> Folder:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Folder(spark, configured)
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="meadowgrid-"))
     return Folder(spark, context.getCheckpointDir())
 
 
 @dataclass(frozen=True)
-class Intermediate:
-    """A result that has been written to the working space."""
+class Written:
+    """Rows that lie in a folder of their own, so that their size can be measured."""
 
     rows: DataFrame
+    folder: Folder
+
+
+@dataclass(frozen=True)
+class Intermediate(Written):
+    """A result that this process has written to the working space."""
+
     folder: OwnFolder
 
 

@@ -81,6 +81,13 @@ def test_an_invalid_setting_is_refused(run, capsys):
     assert "window_seconds must be" in capsys.readouterr().err
 
 
+def test_a_job_is_not_resumed_under_other_settings(run, capsys):
+    run("publish", "landings.parquet", "events", *GRID)
+    with pytest.raises(SystemExit):
+        run("publish", "landings.parquet", "events", "--grid-height", "1")
+    assert "was begun with {'grid_width': 2}" in capsys.readouterr().err
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
     assert "\ntravellers: List all long-distance travellers" in capsys.readouterr().out

@@ -51,8 +51,10 @@ def test_previous_row_is_right_across_cuts(skewed, configure, partitions):
     assert rows_of(cut.select("id", "previous_ts", "previous_id", "previous_value")) == expected
 
 
+@pytest.mark.parametrize("partitions", [4, 5000])
 @pytest.mark.parametrize(("fold", "inclusive"), [("sum", True), ("max", False), ("min", True)])
-def test_running_fold_is_right_across_cuts(skewed, fold, inclusive):
+def test_running_fold_is_right_across_cuts(skewed, configure, fold, inclusive, partitions):
+    configure("spark.sql.shuffle.partitions", partitions)
     track = Window.partitionBy("key").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, inclusive - 1)
     cut = OrderedGroups.of(skewed, "key", ["ts", "id"]).with_running("total", fold, "value", inclusive).rows
     plain = skewed.withColumn("total", getattr(F, fold)("value").over(track))

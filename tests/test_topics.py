@@ -71,7 +71,7 @@ def test_a_kafka_address_needs_a_topic(spark):
 
 
 def recovered(spark, flushes) -> list[tuple]:
-    """Recover windows from ``(time, count of square 0, count of square 1)``, where None is a lost message."""
+    """Recover windows from ``(time, count of square 0, count of square 1, ...)``, where None is a lost message."""
     cells = [(time, square, n) for time, *counts in flushes for square, n in enumerate(counts) if n is not None]
     rows = [(0, offset, at(time), str(square), str(n)) for offset, (time, square, n) in enumerate(cells)]
     return rows_of(recover_windows(frame(spark, TEXT_MESSAGES, rows * 2)).drop("logged_at"))
@@ -99,3 +99,8 @@ def test_a_flush_sent_twice_is_no_reset_and_a_restart_shifts_the_windows(spark):
     before = [(8.0, 9), (9.0, 1), (9.0, 2), (10.0, 1), (11.0, 3)]
     after = [(50.0, 1), (51.0, 5), (52.0, 0), (53.0, 0), (54.0, 1)]
     assert recovered(spark, before + after) == [(6, 0, 9, True), (9, 0, 3, True), (49, 0, 5, True), (52, 0, 1, True)]
+
+
+def test_one_wrong_count_among_many_is_no_reset(spark):
+    flushes = [(8.0, *[5] * 6), (9.0, 2, *[1] * 5), (10.0, *[1] * 6), (11.0, *[2] * 6)]
+    assert {row[0] for row in recovered(spark, flushes)} == {6, 9}
