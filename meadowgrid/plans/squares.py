@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meadowgrid.functions.grid import every_square, is_on_grid, square_id, square_x, square_y
@@ -62,32 +62,37 @@ def roll_up(
 ) -> DataFrame:
     """Landings and exact distinct bees for every combination of period and block size.
 
-    The periods must nest. Rows are placed by bee and longest period before they are multiplied, so
-    that bees are told apart for all combinations without a shuffle of the multiplied rows.
+    The periods must nest. Each visit is marked with the combinations in which it is the bee's first
+    to its cell. Such marks add up like counts, so rows are multiplied only once they are few.
     """
     shortest, longest = min(periods), max(periods)
     if any(period % shortest or longest % period for period in periods):
         raise ValueError("each period must be a multiple of the shortest and divide the longest")
-    levels = ", ".join(
-        f"struct({period} AS window_seconds, {size} AS block_size)" for period, size in product(periods, block_sizes)
-    )
-    cell = ["window_seconds", "block_size", "window_start", "block_x", "block_y"]
+    levels = list(product(periods, block_sizes))
+
+    def visit_before(size: int) -> Column:
+        same_block = Window.partitionBy("bee_id", "outer_period", round_down("x", size), round_down("y", size))
+        return F.lag("ts", default=-1).over(same_block.orderBy("ts"))
+
+    firsts = [f"count_if(before_{size} < ts - ts % {period}) AS firsts_{period}_{size}" for period, size in levels]
+    stacked = ", ".join(f"{period}, {size}, firsts_{period}_{size}" for period, size in levels)
     return (
         landings.groupBy("bee_id", round_down("ts", shortest).alias("ts"), "x", "y")
         .agg(F.count("*").alias("landing_count"))
         .withColumn("outer_period", round_down("ts", longest))
         .repartition("bee_id", "outer_period")
-        .selectExpr("*", f"inline(array({levels}))")
-        .selectExpr(
-            "*",
-            "ts - ts % window_seconds AS window_start",
-            "x - x % block_size AS block_x",
-            "y - y % block_size AS block_y",
+        .withColumns({f"before_{size}": visit_before(size) for size in block_sizes})
+        .groupBy("ts", "x", "y")
+        .agg(F.sum("landing_count").alias("landing_count"), *map(F.expr, firsts))
+        .selectExpr("*", f"stack({len(levels)}, {stacked}) AS (window_seconds, block_size, firsts)")
+        .groupBy(
+            "window_seconds",
+            "block_size",
+            F.expr("ts - ts % window_seconds AS window_start"),
+            F.expr("x - x % block_size AS block_x"),
+            F.expr("y - y % block_size AS block_y"),
         )
-        .groupBy("bee_id", "outer_period", *cell)
-        .agg(F.sum("landing_count").alias("landing_count"))
-        .groupBy(*cell)
-        .agg(F.sum("landing_count").alias("landing_count"), F.count("*").alias("bee_count"))
+        .agg(F.sum("landing_count").alias("landing_count"), F.sum("firsts").alias("bee_count"))
     )
 
 
@@ -117,9 +122,7 @@ def count_by_minute(landings: DataFrame) -> DataFrame:
     return landings.groupBy(period_start(MINUTE), "square_id").agg(F.count("*").alias("landing_count"))
 
 
-def find_surges(
-    landings: DataFrame, baseline_minutes: int = 15, least_landings: int = 5, factor: int = 4
-) -> DataFrame:
+def find_surges(landings: DataFrame, baseline_minutes: int = 15, least_landings: int = 5, factor: int = 4) -> DataFrame:
     """Minutes in which a square has over ``factor`` times its mean of the minutes before, silent ones included.
 
     The experiment's first minutes have no full baseline and are not judged.

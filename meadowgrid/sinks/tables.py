@@ -127,7 +127,7 @@ class KeyedTable(_VersionedFolder):
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str], most_versions: int = 24):
         super().__init__(folder, f"{schema}, row_version bigint, is_deleted boolean")
-        self._columns = self._stored_schema.names[:-2]
+        self._schema = StructType(self._stored_schema.fields[:-2])
         self._keys = list(keys)
         self._most_versions = most_versions
 
@@ -140,7 +140,7 @@ class KeyedTable(_VersionedFolder):
         rows = self._scan(versions)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return (self._newest(rows) if len(versions) > 1 else rows).select(*self._columns)
+        return (self._newest(rows) if len(versions) > 1 else rows).select(*self._schema.names)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         self._commit(self._stamped(rows, is_deleted=False), label, is_whole=True)
@@ -151,7 +151,7 @@ class KeyedTable(_VersionedFolder):
         if not versions:
             self.replace(rows, label)
             return
-        changes = self._stamped(rows.select(*self._columns), is_deleted=False)
+        changes = self._stamped(rows.to(self._schema), is_deleted=False)
         if deleted is not None:
             tombstones = self._stamped(deleted.select(*self._keys), is_deleted=True)
             changes = changes.unionByName(tombstones, allowMissingColumns=True)

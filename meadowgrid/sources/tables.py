@@ -4,6 +4,7 @@ A data folder holds each table as ``NAME.parquet``, either one file or a folder
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from meadowgrid.folders import Folder
 from meadowgrid.operators.landings import usable_landings
@@ -35,11 +36,16 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(configured) if configured else _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+def file_reader(spark: SparkSession, most_bytes: int | None = None) -> DataStreamReader:
+    """A reader that follows a folder tree. Without ``most_bytes`` a batch takes all new files."""
+    # By default Spark skips a new file whose modification time is a week behind that of the others.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader if most_bytes is None else reader.option("maxBytesPerTrigger", most_bytes)
+
+
 def stream_files(folder: Folder, schema: str, most_bytes: int | None = None) -> DataFrame:
-    """Follow the Parquet files under ``folder``. Without ``most_bytes`` a batch takes all new files."""
-    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if most_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", most_bytes)
+    """Follow a Parquet file, or the Parquet files under a folder."""
+    reader = file_reader(folder.spark, most_bytes).schema(schema)
     if not folder.is_file():
         return reader.parquet(folder.path)
     # A file stream refuses the path of a single file, but takes a pattern that matches only that file.

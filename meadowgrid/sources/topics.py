@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from meadowgrid.folders import Folder
+from meadowgrid.settings import require_whole_number
 from meadowgrid.sinks.tables import StoredTable
 from meadowgrid.sources.tables import stream_files
 
@@ -76,13 +77,25 @@ class KafkaTopic:
 
     Columns of the schema beyond key, value and position travel as text headers. Spark writes to
     Kafka at least once: a batch that was interrupted is sent again, with the same keys and values.
+
+    Tasks that write to the same partition interleave. Given the topic's number of ``partitions``,
+    each is written by one task, so that even a large batch arrives in order.
     """
 
     def __init__(
-        self, spark: SparkSession, servers: str, name: str, schema: str, options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        servers: str,
+        name: str,
+        schema: str,
+        options: Mapping[str, str] | None = None,
+        partitions: int | None = None,
     ):
+        if partitions is not None:
+            require_whole_number("partitions", partitions, 1)
         self._spark = spark
         self._name = name
+        self._partitions = partitions
         self._fields = StructType.fromDDL(schema).fields
         self._headers = [field.name for field in self._fields if field.name not in _KAFKA_COLUMNS]
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
@@ -94,13 +107,18 @@ class KafkaTopic:
         return self._subscribe(self._spark.readStream)
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        columns = [F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value")]
+        key, value = F.col("msg_key").cast("binary"), F.col("msg_value").cast("binary")
+        columns = [key.alias("key"), value.alias("value")]
         if self._headers:
             headers = [
                 F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
                 for name in self._headers
             ]
             columns.append(F.array(*headers).alias("headers"))
+        if self._partitions:
+            partition = F.pmod(F.hash(F.coalesce(key, value)), F.lit(self._partitions))
+            messages = messages.repartition(self._partitions, partition)
+            columns.append(partition.alias("partition"))
         order = [name for name in ("msg_offset", "logged_at") if name in messages.columns]
         if order:
             messages = messages.sortWithinPartitions(*order)
@@ -128,4 +146,6 @@ def open_topic(spark: SparkSession, address: str, schema: str) -> Topic:
     name = parts.path.strip("/")
     if not parts.netloc or not name:
         raise ValueError("a Kafka address has the form kafka://host:port/topic")
-    return KafkaTopic(spark, parts.netloc, name, schema, dict(parse_qsl(parts.query)))
+    options = dict(parse_qsl(parts.query))
+    partitions = int(options.pop("partitions")) if "partitions" in options else None
+    return KafkaTopic(spark, parts.netloc, name, schema, options, partitions)

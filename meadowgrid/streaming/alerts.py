@@ -16,7 +16,7 @@ from meadowgrid.sources.schemas import MESSAGE_ID
 from meadowgrid.sources.tables import stream_table
 from meadowgrid.streaming.job import StreamJob
 from meadowgrid.streaming.state import first_sightings
-from meadowgrid.workspace import cached, new_folder
+from meadowgrid.workspace import cached, materialize, new_folder
 
 
 class FirstAlerts(StreamJob):
@@ -86,19 +86,16 @@ class ExpiringAlerts(StreamJob):
         remembered = self._spells.read(before=label, matching=batch.select("bee_id").distinct()).selectExpr(
             "bee_id", "spell_start AS known_start", "latest_ts AS ts", "inline(visits)"
         )
-        with (
-            cached(batch.unionByName(remembered, allowMissingColumns=True)) as landings,
-            cached(self._summarize_spells(landings)) as spells,
-        ):
-            qualified = spells.withColumn("visit", qualifying_visit(F.col("visits"), self.settings))
-            self.alerts.append(qualified.where("visit.is_new").select("bee_id", "spell_start", "visit.*"), label)
-            current = spells.groupBy("bee_id").agg(F.max(F.struct("spell_start", "latest_ts", "visits")).alias("spell"))
-            self._spells.upsert(
-                current.select("bee_id", "spell.*").withColumn(
-                    "visits", F.transform("visits", lambda visit: visit.dropFields("ts", "is_new"))
-                ),
-                label,
-            )
+        landings = batch.unionByName(materialize(remembered), allowMissingColumns=True)
+        spells = materialize(self._summarize_spells(landings))
+        qualified = spells.withColumn("visit", qualifying_visit(F.col("visits"), self.settings))
+        self.alerts.append(qualified.where("visit.is_new").select("bee_id", "spell_start", "visit.*"), label)
+        current = spells.groupBy("bee_id").agg(
+            F.max("spell_start").alias("spell_start"),
+            F.max("latest_ts").alias("latest_ts"),
+            F.max_by("visits", "spell_start").alias("visits"),
+        )
+        self._spells.upsert(current, label)
 
     def _summarize_spells(self, landings: DataFrame) -> DataFrame:
         # Spells start at ever later times, so the greatest start so far is that of the current one.

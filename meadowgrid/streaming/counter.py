@@ -76,6 +76,8 @@ class Counter(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         with cached(batch):
+            # The next plan reads the batch twice at once, so the cache is filled beforehand.
+            batch.count()
             windows = self._record_windows(batch, label)
             progress = _progress(windows.rows)
             judged = join_lookup(batch, windows, _LANE_WINDOW, MESSAGE_ID)

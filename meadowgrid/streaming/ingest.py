@@ -10,7 +10,7 @@ from meadowgrid.operators.messages import accepted, decode_landings, rejected
 from meadowgrid.settings import DAY, DEFAULTS, HOUR, Settings
 from meadowgrid.sinks.tables import PartitionedTable, StoredTable
 from meadowgrid.sources.schemas import TEXT_MESSAGES
-from meadowgrid.sources.tables import batch_bytes, stream_table
+from meadowgrid.sources.tables import batch_bytes, file_reader, stream_table
 from meadowgrid.sources.topics import FolderTopic, Topic
 from meadowgrid.streaming.deliveries import LandingTopicJob, TopicJob
 from meadowgrid.streaming.job import StreamJob
@@ -97,7 +97,7 @@ class FileLoader(StreamJob):
     def lines_in(self, path: str) -> DataFrame:
         """Follow a folder of headerless text files. A CSV reader would unquote, trim and skip blank lines."""
         spark = self.folder.spark
-        files = spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), recursiveFileLookup=True).text(path)
+        files = file_reader(spark, batch_bytes(spark)).text(path)
         return files.selectExpr("_metadata.file_path AS file", "value AS line")
 
     def load(self, path: str) -> None:

@@ -1,5 +1,6 @@
 """When the streaming jobs emit, and not only what they have emitted in the end."""
 
+import os
 import time
 from itertools import count, pairwise
 
@@ -19,7 +20,7 @@ from meadowgrid.streaming.open_window import FinalFlush, live_window_snapshots
 from meadowgrid.streaming.tracks import ForagingBouts
 from meadowgrid.streaming.windows import ClosedWindows
 from tests.comparing import rows_of, sql_rows
-from tests.made_up import add_file, as_log, as_messages, count_bytes
+from tests.made_up import MIDNIGHT, add_file, as_log, as_messages, count_bytes
 
 SMALL = Settings(grid_width=2, grid_height=1)
 
@@ -122,7 +123,7 @@ def test_a_late_landing_unites_two_bouts(folder, feed):
     assert rows_of(job.bouts()) == [("a", 0, 600, 3, 2), ("a", 901, 901, 1, 1)]
 
 
-def test_text_files_are_loaded_once_and_bad_lines_kept_unchanged(folder, tmp_path):
+def test_text_files_are_loaded_once_however_old_and_bad_lines_kept_unchanged(folder, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     # Made-up files with a header, quotes, a blank line and stray spaces.
@@ -130,6 +131,7 @@ def test_text_files_are_loaded_once_and_bad_lines_kept_unchanged(folder, tmp_pat
     loader = FileLoader(folder / "loader")
     loader.load(str(inbox))
     (inbox / "two.txt").write_text("a,1,0,0\n")
+    os.utime(inbox / "two.txt", (MIDNIGHT, MIDNIGHT))
     loader.load(str(inbox))
     loader.load(str(inbox))
     assert rows_of(loader.table.read()) == [('"é"', 1, 2, 3, 32), ("a", 1, 0, 0, 0), ("a", 1, 0, 0, 0)]

@@ -3,11 +3,12 @@
 from unittest.mock import MagicMock, PropertyMock, patch
 
 import pytest
+from pyspark.sql import DataFrame
 
 from meadowgrid.plans.count_topic import assemble_grids, recover_windows
 from meadowgrid.plans.topics import backfill_count_topic
 from meadowgrid.sources.schemas import COUNT_MESSAGES, TEXT_MESSAGES
-from meadowgrid.sources.topics import FolderTopic, open_topic
+from meadowgrid.sources.topics import FolderTopic, Topic, open_topic
 from tests.comparing import rows_of
 from tests.made_up import at, frame, usable
 
@@ -22,6 +23,14 @@ def chainable() -> MagicMock:
     return builder
 
 
+def sent_to_kafka(topic: Topic, messages: DataFrame) -> tuple[MagicMock, DataFrame]:
+    """The writer that publishing configures, and the records that it is given."""
+    writer, written = chainable(), []
+    with patch.object(type(messages), "write", property(lambda rows: written.append(rows) or writer)):
+        topic.publish(messages, "label")
+    return writer, written[0]
+
+
 def test_a_folder_gives_later_batches_later_offsets(spark, folder):
     topic = FolderTopic(folder, TEXT_MESSAGES)
     for label in ("a", "b", "b"):
@@ -42,17 +51,15 @@ def test_published_counts_can_be_assembled_into_grids(spark, folder):
 
 def test_kafka_records_round_trip_with_their_window(spark):
     messages = frame(spark, "window_start bigint, msg_key string, msg_value string", [(3, "7", "2"), (6, None, "é")])
-    writer, written = chainable(), []
-    with patch.object(type(messages), "write", property(lambda rows: written.append(rows) or writer)):
-        open_topic(spark, ADDRESS, COUNT_MESSAGES).publish(messages, "label")
+    writer, records = sent_to_kafka(open_topic(spark, ADDRESS, COUNT_MESSAGES), messages)
     writer.format.assert_called_once_with("kafka")
     assert writer.options.call_args.kwargs.items() >= {"topic": "counts", "kafka.acks": "all"}.items()
-    assert written[0].schema.simpleString() == (
+    assert records.schema.simpleString() == (
         "struct<key:binary,value:binary,headers:array<struct<key:string,value:binary>>>"
     )
 
     reader = chainable()
-    reader.load.return_value = written[0].selectExpr("*", "4 partition", "9L offset", "timestamp_seconds(1) timestamp")
+    reader.load.return_value = records.selectExpr("*", "4 partition", "9L offset", "timestamp_seconds(1) timestamp")
     with patch.object(type(spark), "readStream", PropertyMock(return_value=reader)):
         received = open_topic(spark, ADDRESS, COUNT_MESSAGES).stream()
     assert reader.options.call_args.kwargs == {
@@ -65,6 +72,16 @@ def test_kafka_records_round_trip_with_their_window(spark):
     assert rows_of(received) == [(4, 9, at(1), None, "é", 6), (4, 9, at(1), "7", "2", 3)]
 
 
+def test_each_kafka_partition_is_written_in_order_by_one_task(spark):
+    backwards = spark.range(200, 0, -1, numPartitions=5)
+    messages = backwards.selectExpr("id AS msg_offset", "string(NULL) AS msg_key", "string(id) AS msg_value")
+    _, records = sent_to_kafka(open_topic(spark, f"{ADDRESS}&partitions=3", TEXT_MESSAGES), messages)
+    sent = records.selectExpr("partition", "spark_partition_id() AS task", "int(string(value)) AS number").toPandas()
+    assert set(sent.partition) == {0, 1, 2} and len(sent) == 200
+    for _, partition in sent.groupby("partition"):
+        assert partition.task.nunique() == 1 and partition.number.is_monotonic_increasing
+
+
 def test_a_kafka_address_needs_a_topic(spark):
     with pytest.raises(ValueError, match="kafka://"):
         open_topic(spark, "kafka://broker.invalid:9092", TEXT_MESSAGES)
