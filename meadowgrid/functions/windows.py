@@ -21,6 +21,12 @@ def period_start(seconds: int, time: str = "ts") -> Column:
     return round_down(time, seconds).alias("window_start")
 
 
+def counting_window(settings: Settings) -> Column:
+    """The counting window of ``landed_at`` as Spark's own ``window`` struct, which a watermark can close."""
+    length = settings.window_seconds
+    return F.window("landed_at", f"{length} seconds", startTime=f"{settings.window_origin % length} seconds")
+
+
 def window_start(settings: Settings, time: str = "ts") -> Column:
     """The start of the experiment's counting window that holds ``time``."""
     return round_down(time, settings.window_seconds, settings.window_origin).alias("window_start")

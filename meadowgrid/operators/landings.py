@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meadowgrid.functions.grid import every_square, is_on_grid, square_id
+from meadowgrid.functions.grid import is_on_grid, square_id
 from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.functions.windows import is_plausible_time, window_start
 from meadowgrid.settings import DEFAULTS, Settings
@@ -21,14 +21,27 @@ def count_landings(landings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def grid_map() -> Column:
-    """Aggregate one window's counts into a map from square to count, which the grid's size bounds."""
-    return F.map_from_entries(F.collect_list(F.struct("square_id", "landing_count")))
+    """Aggregate one window's counts into a map in order of squares, which the grid's size bounds."""
+    return F.expr("map_from_entries(sort_array(collect_list(struct(square_id, landing_count))))")
 
 
 def expand_grids(grids: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Turn each window's map ``grid`` into a row for every square, zeros included."""
-    return grids.select("window_start", "grid", F.explode(every_square(settings)).alias("square_id")).selectExpr(
-        "window_start", "square_id", "coalesce(try_element_at(grid, square_id), 0) AS landing_count"
+    """Turn each window's ``grid``, a ``grid_map`` or null, into a row for every square, zeros included.
+
+    Spark searches a map from its start, so looking every square up would be quadratic in the grid.
+    Instead each occupied square begins a run of squares that lasts until the next occupied one.
+    """
+    return (
+        grids.selectExpr("window_start", "map_keys(grid) AS squares", "map_values(grid) AS counts")
+        .selectExpr("*", "explode(sequence(-1, coalesce(array_size(squares), 0) - 1)) AS run")
+        .selectExpr(
+            "window_start",
+            "coalesce(get(squares, run), 0) AS first",
+            f"coalesce(get(squares, run + 1), {settings.squares}) - 1 AS last",
+            "coalesce(get(counts, run), 0) AS first_count",
+        )
+        .selectExpr("*", "explode(if(first <= last, sequence(first, last), NULL)) AS square_id")
+        .selectExpr("window_start", "square_id", "if(square_id = first, first_count, 0) AS landing_count")
     )
 
 

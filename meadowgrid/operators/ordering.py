@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meadowgrid.functions.windows import round_down
@@ -62,7 +62,7 @@ def running_over_time(
     )
     return (
         days.withColumn(name, _AGGREGATE[fold](value).over(same_day))
-        # A struct is never null, so Spark adds no filter to one side, and both share the shuffle behind ``rows``.
+        # A struct is never null, so Spark adds no filter to one side, and both can share the shuffle of ``rows``.
         .join(carried, F.struct(*groups, "day") == F.col("same_day"), "left")
         .withColumn(name, _combine(fold, F.col("carried"), F.col(name)))
         .drop("day", "same_day", "carried")
@@ -156,7 +156,7 @@ class OrderedGroups:
         )
         return replace(self, _pieces=pieces.drop("carried"))
 
-    def _same_piece(self):
+    def _same_piece(self) -> WindowSpec:
         return Window.partitionBy(self._key, "is_cut", "piece").orderBy(*self._order)
 
 

@@ -9,7 +9,7 @@ from meadowgrid.functions.windows import window_start
 from meadowgrid.operators.landings import grid_map
 from meadowgrid.operators.messages import decode_counts
 from meadowgrid.operators.ordering import overlapping_blocks, running_over_time
-from meadowgrid.settings import DEFAULTS, HOUR, Settings
+from meadowgrid.settings import DEFAULTS, MINUTE, Settings
 from meadowgrid.sources.schemas import MESSAGE_ID
 from meadowgrid.sources.tables import read_table
 from meadowgrid.workspace import materialize
@@ -92,7 +92,7 @@ def _mark_resets(counts: DataFrame) -> DataFrame:
     previous = F.lag(F.struct("logged_at", "busy")).over(Window.partitionBy("block").orderBy("logged_at"))
     has_fallen = "transform(previous.busy, was -> try_element_at(grid, was.square_id) < was.lowest)"
     return (
-        overlapping_blocks(flushes.withColumn("second", F.unix_seconds("logged_at")), "second", HOUR, _PAUSE_SECONDS)
+        overlapping_blocks(flushes.withColumn("second", F.unix_seconds("logged_at")), "second", MINUTE, _PAUSE_SECONDS)
         .withColumn("previous", previous)
         .where("second >= block")
         .withColumn("fell", F.array_compact(F.expr(has_fallen)))

@@ -6,10 +6,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meadowgrid.functions.grid import every_square, is_on_grid, square_id, square_x, square_y
+from meadowgrid.functions.grid import is_on_grid, square_id, square_x, square_y
 from meadowgrid.functions.windows import period_start, round_down
 from meadowgrid.operators.components import connected_components
-from meadowgrid.operators.landings import count_landings
+from meadowgrid.operators.landings import count_landings, fill_grids
 from meadowgrid.operators.ordering import overlapping_blocks, running_over_time
 from meadowgrid.settings import DAY, DEFAULTS, HOUR, MINUTE, QUARTER_HOUR, Settings
 from meadowgrid.sources.tables import read_landings
@@ -161,14 +161,9 @@ def count_occupants(landings: DataFrame, settings: Settings = DEFAULTS, period:
         .selectExpr("window_start", "stack(2, entered, 1, left, -1) AS (square_id, change)")
         .where("square_id IS NOT NULL")
         .groupBy("window_start", "square_id")
-        .agg(F.sum("change").alias("change"))
-    )
-    all_squares = (
-        changes.groupBy("window_start")
-        .agg(F.expr("map_from_entries(collect_list(struct(square_id, change))) AS changes"))
-        .withColumn("square_id", F.explode(every_square(settings)))
-        .selectExpr("window_start", "square_id", "try_element_at(changes, square_id) AS change")
+        .agg(F.sum("change").alias("landing_count"))
     )
+    all_squares = fill_grids(changes, settings).withColumnRenamed("landing_count", "change")
     occupied = running_over_time(all_squares, "bee_count", "sum", "change", "window_start", ["square_id"])
     return occupied.where("bee_count > 0").select("window_start", "square_id", "bee_count")
 

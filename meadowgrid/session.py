@@ -13,6 +13,9 @@ _EVERYWHERE = {
 
 _ON_ONE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Landings compress so well that the default of 1 MiB would leave most cores idle on a small table.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Without Hadoop's native library the default manager starts a process for every rename.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

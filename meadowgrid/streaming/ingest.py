@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadowgrid.folders import Folder
-from meadowgrid.functions.payloads import LANDING_FIELDS
 from meadowgrid.operators.landings import usable_landings
 from meadowgrid.operators.messages import accepted, decode_landings, rejected
 from meadowgrid.settings import DAY, DEFAULTS, HOUR, Settings
@@ -14,7 +13,7 @@ from meadowgrid.sources.tables import batch_bytes, file_reader, stream_table
 from meadowgrid.sources.topics import FolderTopic, Topic
 from meadowgrid.streaming.deliveries import LandingTopicJob, TopicJob
 from meadowgrid.streaming.job import StreamJob
-from meadowgrid.streaming.state import first_sightings
+from meadowgrid.streaming.state import first_sightings, with_event_time
 from meadowgrid.workspace import cached, new_folder
 
 _LANDING = "bee_id string, ts bigint, x int, y int"
@@ -129,18 +128,23 @@ class FileLoader(StreamJob):
 class SignalDeduplicator(StreamJob):
     """Appends the first arrival of each signal to ``signals``. Expects landings in arrival order.
 
-    A repeat may come at any time, so the state store keeps every signal.
+    A repeat may come at any time, so every signal is remembered unless there is a ``horizon``; see
+    ``with_event_time``.
     """
 
     output_mode = "update"
 
-    def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS, horizon: int | None = None):
         super().__init__(folder, settings)
+        self._horizon = horizon
         self.signals = StoredTable(folder / "signals", f"{_LANDING}, landing_id bigint")
 
     def prepare(self, landings: DataFrame) -> DataFrame:
-        usable = usable_landings(landings, self.settings)
-        return first_sightings(usable, LANDING_FIELDS, F.min("landing_id").alias("landing_id"))
+        timed = with_event_time(usable_landings(landings, self.settings), self._horizon)
+        # A watermark judges a window by its end, so a signal right on the watermark is still in time.
+        signal = ["bee_id", F.window("landed_at", "1 second"), "x", "y"]
+        first_arrivals = first_sightings(timed, signal, F.min("landing_id").alias("landing_id"))
+        return first_arrivals.withColumn("ts", F.unix_seconds("window.start"))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.signals.append(batch, label)

@@ -16,6 +16,16 @@ from meadowgrid.sinks.tables import KeyedTable
 from meadowgrid.streaming.job import StreamJob
 
 
+def with_event_time(landings: DataFrame, horizon: int | None) -> DataFrame:
+    """Add the timestamp ``landed_at``, with a watermark ``horizon`` seconds behind the latest if one is given.
+
+    A horizon bounds the state of aggregations by that time, at the price of the landings that come
+    later. Without one, every landing counts and the state is kept for good.
+    """
+    timed = landings.withColumn("landed_at", F.timestamp_seconds("ts"))
+    return timed if horizon is None else timed.withWatermark("landed_at", f"{horizon} seconds")
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """In update mode, pass on each key once, with ``aggregates`` over the micro-batch that first holds it.
 

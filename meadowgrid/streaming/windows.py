@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadowgrid.folders import Folder
-from meadowgrid.functions.windows import period_start, window_start
+from meadowgrid.functions.windows import counting_window, period_start
 from meadowgrid.operators.landings import count_landings, usable_landings
 from meadowgrid.operators.messages import decode_counts
 from meadowgrid.settings import DEFAULTS, MINUTE, QUARTER_HOUR, Settings
@@ -13,7 +13,7 @@ from meadowgrid.sources.schemas import MESSAGE_ORDER
 from meadowgrid.sources.tables import read_landings, read_table, stream_table
 from meadowgrid.streaming.deliveries import LandingTopicJob
 from meadowgrid.streaming.job import StreamJob
-from meadowgrid.streaming.state import CurrentTableJob, first_sightings
+from meadowgrid.streaming.state import CurrentTableJob, first_sightings, with_event_time
 from meadowgrid.workspace import new_folder
 
 _CELL = ("window_start", "square_id")
@@ -37,12 +37,9 @@ class ClosedWindows(StreamJob):
         self.counts = StoredTable(folder / "counts", counts_schema(settings))
 
     def prepare(self, landings: DataFrame) -> DataFrame:
-        length, origin = self.settings.window_seconds, self.settings.window_origin
         return (
-            usable_landings(landings, self.settings)
-            .withColumn("landed_at", F.timestamp_seconds("ts"))
-            .withWatermark("landed_at", f"{self._grace_seconds} seconds")
-            .groupBy(F.window("landed_at", f"{length} seconds", startTime=f"{origin % length} seconds"), "square_id")
+            with_event_time(usable_landings(landings, self.settings), self._grace_seconds)
+            .groupBy(counting_window(self.settings), "square_id")
             .agg(F.count("*").alias("landing_count"))
             .withColumn("window_start", F.unix_seconds("window.start"))
         )
@@ -59,20 +56,29 @@ def closed_window_counts(spark: SparkSession, data_dir: str, settings: Settings
 
 
 class SlidingCounts(CurrentTableJob):
-    """Keeps the landings per square in windows of ``length`` seconds that start every ``slide`` seconds."""
+    """Keeps the landings per square in windows of ``length`` seconds that start every ``slide`` seconds.
+
+    See ``with_event_time`` for ``horizon``.
+    """
 
     schema = "window_start bigint, window_end bigint, square_id {square}, landing_count bigint"
     keys = _CELL
 
     def __init__(
-        self, folder: Folder, settings: Settings = DEFAULTS, length: int = QUARTER_HOUR, slide: int = 5 * MINUTE
+        self,
+        folder: Folder,
+        settings: Settings = DEFAULTS,
+        length: int = QUARTER_HOUR,
+        slide: int = 5 * MINUTE,
+        horizon: int | None = None,
     ):
         super().__init__(folder, settings, length=length, slide=slide)
-        self._window = F.window(F.timestamp_seconds("ts"), f"{length} seconds", f"{slide} seconds")
+        self._window = F.window("landed_at", f"{length} seconds", f"{slide} seconds")
+        self._horizon = horizon
 
     def prepare(self, landings: DataFrame) -> DataFrame:
         return (
-            usable_landings(landings, self.settings)
+            with_event_time(usable_landings(landings, self.settings), self._horizon)
             .groupBy(self._window, "square_id")
             .agg(F.count("*").alias("landing_count"))
             .withColumns({"window_start": F.unix_seconds("window.start"), "window_end": F.unix_seconds("window.end")})
@@ -90,17 +96,25 @@ class DistinctBees(CurrentTableJob):
     """Keeps the exact number of different bees per window and square.
 
     The state has a row for each bee in a cell rather than a set for each cell, so a crowded cell is
-    spread over all tasks.
+    spread over all tasks. See ``with_event_time`` for ``horizon``.
     """
 
     schema = "window_start bigint, square_id {square}, bee_count bigint"
     keys = _CELL
     chains_state = True
 
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS, horizon: int | None = None):
+        super().__init__(folder, settings)
+        self._horizon = horizon
+
     def prepare(self, landings: DataFrame) -> DataFrame:
-        usable = usable_landings(landings, self.settings)
-        newcomers = first_sightings(usable, [window_start(self.settings), "square_id", "bee_id"])
-        return newcomers.groupBy(*_CELL).agg(F.count("*").alias("bee_count"))
+        timed = with_event_time(usable_landings(landings, self.settings), self._horizon)
+        return (
+            first_sightings(timed, [counting_window(self.settings), "square_id", "bee_id"])
+            .groupBy("window", "square_id")
+            .agg(F.count("*").alias("bee_count"))
+            .withColumn("window_start", F.unix_seconds("window.start"))
+        )
 
 
 def window_distinct_bees(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

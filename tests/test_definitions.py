@@ -2,6 +2,7 @@
 
 import pytest
 
+from meadowgrid import Settings
 from meadowgrid.catalog import all_queries
 from meadowgrid.definitions import sql_definitions
 from tests.comparing import assert_same_rows, run_sql
@@ -19,6 +20,14 @@ def test_query_returns_what_its_sql_states(spark, side_by_side, tiny_dir, awkwar
     assert tables != "awkward" or result.num_rows > 0
 
 
+@pytest.mark.parametrize(
+    "name", ["visited_squares", "sensor_conflicts", "pollen_spread", "detect_travellers_job", "stream_foraging_bouts"]
+)
+def test_unused_rows_of_a_large_grid_change_nothing(spark, side_by_side, awkward_dir, name):
+    result = side_by_side(lambda name: QUERIES[name](spark, awkward_dir, Settings(grid_height=10**9)).toArrow())
+    assert_same_rows(result, run_sql(DEFINITIONS[name], awkward_dir))
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINITIONS.keys()))
 def test_other_query_copes_without_usable_rows(spark, side_by_side, barren_dir, name):
     rows = side_by_side(lambda name: QUERIES[name](spark, barren_dir).collect())

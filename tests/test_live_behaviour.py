@@ -2,6 +2,7 @@
 
 import os
 import time
+from functools import partial
 from itertools import count, pairwise
 
 import pytest
@@ -15,10 +16,10 @@ from meadowgrid.sources.topics import FolderTopic
 from meadowgrid.streaming.counter import Counter, current_grids
 from meadowgrid.streaming.detector import Detector
 from meadowgrid.streaming.experiment import Experiment
-from meadowgrid.streaming.ingest import FileLoader
+from meadowgrid.streaming.ingest import FileLoader, SignalDeduplicator
 from meadowgrid.streaming.open_window import FinalFlush, live_window_snapshots
 from meadowgrid.streaming.tracks import ForagingBouts
-from meadowgrid.streaming.windows import ClosedWindows
+from meadowgrid.streaming.windows import ClosedWindows, DistinctBees, SlidingCounts
 from tests.comparing import rows_of, sql_rows
 from tests.made_up import MIDNIGHT, add_file, as_log, as_messages, count_bytes
 
@@ -107,6 +108,24 @@ def test_an_emitted_window_is_never_revised(folder, feed):
     assert rows_of(job.counts.read()) == [(0, 0, 2), (3, 0, 2)]
 
 
+@pytest.mark.parametrize(
+    ("job_class", "expected"),
+    [
+        (DistinctBees, [(0, 0, 1), (2991, 0, 1), (3000, 0, 2)]),
+        (partial(SlidingCounts, length=300), [(0, 300, 0, 1), (2700, 3000, 0, 1), (3000, 3300, 0, 3)]),
+        (SignalDeduplicator, [("a", 0, 0, 0, 0), ("a", 3000, 0, 0, 1), ("b", 2991, 0, 0, 3), ("b", 3000, 0, 0, 4)]),
+    ],
+)
+def test_a_horizon_frees_old_state_and_drops_only_what_comes_later(spark, folder, feed, job_class, expected):
+    job = job_class(folder, horizon=60)
+    add_file(folder.path, "landings", as_log([("a", 0, 0, 0), ("a", 3000, 0, 0)]))
+    query = job.start(stream_table(spark, folder.path, "landings"))
+    query.awaitTermination()
+    assert {operator.numRowsRemoved for operator in query.lastProgress.stateOperators} == {1}
+    feed(job, "landings", as_log([("b", 0, 0, 0), ("b", 2991, 0, 0), ("b", 3000, 0, 0), ("a", 3000, 0, 0)], first_id=2))
+    assert rows_of((job.signals if job_class is SignalDeduplicator else job.table).read()) == expected
+
+
 def test_a_second_flush_of_a_window_replaces_the_first(folder, feed):
     job = FinalFlush(folder, SMALL)
     for landings, expected in [([("a", 4, 0, 0), ("a", 1, 1, 0)], 1), ([("b", 3, 0, 0)], 2)]:

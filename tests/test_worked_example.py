@@ -3,6 +3,7 @@
 import pytest
 
 from meadowgrid import Settings
+from meadowgrid.operators.landings import fill_grids
 from meadowgrid.plans.counts import count_by_window, count_dense_grids, count_from_first_arrival, on_time_landings
 from meadowgrid.plans.detection import find_travellers, qualifying_times
 from meadowgrid.plans.movement import condense_stays, describe_ranges, measure_flights
@@ -74,6 +75,13 @@ def test_another_grid_window_and_limit(spark):
     assert rows_of(measure_flights(landings, settings))[0] == pytest.approx(("a", 2, 1 + 2**0.5, 2**0.5, 5**0.5))
 
 
+def test_a_grid_of_a_million_squares_is_filled(spark):
+    counts = spark.range(1, 10**6, 2).selectExpr("0L AS window_start", "int(id) AS square_id", "id AS landing_count")
+    grid = fill_grids(counts, Settings(grid_width=1000, grid_height=1000))
+    facts = grid.selectExpr("count(*)", "count(DISTINCT square_id)", "every(landing_count = square_id % 2 * square_id)")
+    assert tuple(facts.first()) == (10**6, 10**6, True)
+
+
 def test_square_ids_may_exceed_32_bits(spark):
     settings = Settings(grid_width=2_000_000_000, grid_height=20)
     landings = usable(spark, [("a", 1, 1_999_999_999, 19), ("a", 2, 1_999_999_999, 17)], settings)
