@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meadowgrid.catalog import all_queries
 from meadowgrid.folders import Folder
 from meadowgrid.session import local_session, submitted_session
-from meadowgrid.settings import DEFAULTS, Settings
+from meadowgrid.settings import ALL_SETTINGS, COUNTING_SETTINGS, DEFAULTS, DETECTION_SETTINGS, GRID_SETTINGS, Settings
 from meadowgrid.sinks.jdbc import DEFAULT_TABLE, JdbcTravellerTable
 from meadowgrid.sinks.travellers import AlertStore, TravellerTable
 from meadowgrid.sources import schemas
@@ -33,9 +33,6 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 _TOPIC = "a folder of messages, or kafka://host:port/topic"
-_GRID = ("grid_width", "grid_height")
-_WINDOWS = (*_GRID, "window_seconds", "window_origin")
-_ALL_SETTINGS = (*_WINDOWS, "square_limit")
 _SETTING_HELP = {
     "grid_width": "squares along x",
     "grid_height": "squares along y",
@@ -55,7 +52,7 @@ def count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count landings per square and window, and publish each window's grid."""
     output = open_topic(spark, args.output, schemas.COUNT_MESSAGES)
     job = Counter(Folder(spark, args.work_dir), output, args.settings, args.partitions, args.most_lag_seconds)
-    messages = _landing_messages(spark, args)
+    messages = _landing_messages(spark, args, in_order=True)
     input_ended = _wait([job.start(messages, every=args.every)])
     if _should_flush(args, input_ended):
         if not input_ended:
@@ -131,8 +128,8 @@ def _landings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stream_files(Folder(spark, args.input), schemas.LANDINGS)
 
 
-def _landing_messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return open_topic(spark, args.input, schemas.TEXT_MESSAGES).stream()
+def _landing_messages(spark: SparkSession, args: argparse.Namespace, in_order: bool = False) -> DataFrame:
+    return open_topic(spark, args.input, schemas.TEXT_MESSAGES).stream(in_order)
 
 
 def _traveller_table(spark: SparkSession, args: argparse.Namespace) -> AlertStore:
@@ -190,13 +187,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meadowgrid", description="Analytics for bees landing on a grid.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     log = "Parquet file or folder of landings"
-    _add_job(commands, publish, _GRID, log, _TOPIC)
+    _add_job(commands, publish, GRID_SETTINGS, log, _TOPIC)
 
-    counting = _add_job(commands, count, _WINDOWS, _TOPIC, _TOPIC)
+    counting = _add_job(commands, count, COUNTING_SETTINGS, _TOPIC, _TOPIC)
     counting.add_argument("--partitions", type=int, default=1, metavar="N", help="partitions to wait for at the start")
     counting.add_argument("--most-lag-seconds", type=int, metavar="N", help="don't wait for partitions further behind")
 
-    detecting = _add_job(commands, detect, (*_GRID, "square_limit"), _TOPIC, _TOPIC)
+    detecting = _add_job(commands, detect, DETECTION_SETTINGS, _TOPIC, _TOPIC)
     detecting.add_argument("--restore-from", metavar="TOPIC", help="change log of visited squares to start from")
 
     saving = _add_job(commands, save, (), _TOPIC, "folder of the traveller table, or a JDBC URL")
@@ -204,17 +201,17 @@ def build_parser() -> argparse.ArgumentParser:
     saving.add_argument("--table", default=DEFAULT_TABLE, help="name of the table in a database (%(default)s)")
     saving.add_argument("--jdbc-properties", metavar="FILE", help="key=value lines, such as user and password")
 
-    for flushing in (counting, _add_job(commands, experiment, _ALL_SETTINGS, log)):
+    for flushing in (counting, _add_job(commands, experiment, ALL_SETTINGS, log)):
         flushing.add_argument(
             "--flush",
             action=argparse.BooleanOptionalAction,
             help="publish open windows at the end (by default when the input is used up, but not after a signal)",
         )
-    _add_job(commands, snapshots, _WINDOWS, _TOPIC, _TOPIC)
-    _add_job(commands, archive, _GRID, _TOPIC)
-    _add_job(commands, load, _GRID, "folder of headerless text files")
+    _add_job(commands, snapshots, COUNTING_SETTINGS, _TOPIC, _TOPIC)
+    _add_job(commands, archive, GRID_SETTINGS, _TOPIC)
+    _add_job(commands, load, GRID_SETTINGS, "folder of headerless text files")
 
-    querying = _add_command(commands, query, _ALL_SETTINGS)
+    querying = _add_command(commands, query, ALL_SETTINGS)
     querying.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the names that `list` prints")
     querying.add_argument("--data-dir", required=True, help="folder that holds each table as NAME.parquet")
     querying.add_argument("--output", help="new folder for the result as Parquet; without it, show the first rows")

@@ -10,6 +10,11 @@ DAY = 86400
 # Ten digits of epoch seconds. Anything larger is a time in milliseconds or noise.
 LATEST_TS = 9_999_999_999
 
+GRID_SETTINGS = ("grid_width", "grid_height")
+COUNTING_SETTINGS = (*GRID_SETTINGS, "window_seconds", "window_origin")
+DETECTION_SETTINGS = (*GRID_SETTINGS, "square_limit")
+ALL_SETTINGS = (*COUNTING_SETTINGS, "square_limit")
+
 _LARGEST_INT = 2**31 - 1
 
 

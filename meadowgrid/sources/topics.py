@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from meadowgrid.folders import Folder
 from meadowgrid.settings import require_whole_number
 from meadowgrid.sinks.tables import StoredTable
-from meadowgrid.sources.tables import stream_files
+from meadowgrid.sources.tables import batch_bytes, stream_files
 
 # Message columns and the columns of Spark's Kafka source that they stand for.
 _KAFKA_COLUMNS = {
@@ -36,8 +36,8 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages so far."""
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream, from the earliest on."""
+    def stream(self, in_order: bool = True) -> DataFrame:
+        """The messages as a stream, from the earliest on. If ``in_order``, no batch overtakes an earlier one."""
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Add a batch of messages, of which ``msg_key`` and ``msg_value`` are required."""
@@ -56,9 +56,9 @@ class FolderTopic:
             return self._batches.read()
         return self.folder.spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(self.folder.path)
 
-    def stream(self) -> DataFrame:
-        """Published batches are never split, so that each partition is delivered in offset order."""
-        return stream_files(self.folder, self._schema)
+    def stream(self, in_order: bool = True) -> DataFrame:
+        """Files hold their messages in any order, so only a job that needs none gets a backlog in bounded batches."""
+        return stream_files(self.folder, self._schema, None if in_order else batch_bytes(self.folder.spark))
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Like a broker, this gives a position and a time to messages that come without them."""
@@ -103,7 +103,7 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return self._subscribe(self._spark.read)
 
-    def stream(self) -> DataFrame:
+    def stream(self, in_order: bool = True) -> DataFrame:
         return self._subscribe(self._spark.readStream)
 
     def publish(self, messages: DataFrame, label: str) -> None:

@@ -9,7 +9,7 @@ from meadowgrid.operators.landings import expand_grids, grid_map
 from meadowgrid.operators.lateness import is_on_time, with_deadlines
 from meadowgrid.operators.messages import accepted, decode_landings, encode_final_counts, once_per_message, rejected
 from meadowgrid.operators.skew import join_lookup
-from meadowgrid.settings import DEFAULTS, Settings, require_whole_number
+from meadowgrid.settings import COUNTING_SETTINGS, DEFAULTS, Settings, require_whole_number
 from meadowgrid.sinks.tables import KeyedTable, StoredTable
 from meadowgrid.sources.schemas import COUNT_MESSAGES, MESSAGE_ID, REJECTED_MESSAGES
 from meadowgrid.sources.tables import read_table
@@ -36,6 +36,8 @@ class Counter(StreamJob):
     partition, or an unexpected one, add to a published window, the whole grid is published again.
     """
 
+    setting_names = COUNTING_SETTINGS
+
     def __init__(
         self,
         folder: Folder,

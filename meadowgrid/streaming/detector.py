@@ -7,7 +7,7 @@ from meadowgrid.folders import Folder
 from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.operators.landings import square_counts, visited_sets
 from meadowgrid.operators.messages import accepted, alert_columns, decode_landings, latest_square_sets
-from meadowgrid.settings import DEFAULTS, Settings
+from meadowgrid.settings import DEFAULTS, DETECTION_SETTINGS, Settings
 from meadowgrid.sinks.tables import KeyedTable, StoredTable
 from meadowgrid.sources.schemas import BINARY_MESSAGES, REJECTED_MESSAGES
 from meadowgrid.sources.tables import read_table, stream_table
@@ -26,6 +26,7 @@ class Detector(StreamJob):
 
     output_mode = "update"
     chains_state = True
+    setting_names = DETECTION_SETTINGS
 
     def __init__(self, folder: Folder, output: Topic, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
@@ -65,8 +66,11 @@ class RestoredDetector(StreamJob):
 
     An aggregation's state can't be filled from outside, so the visited squares are kept in the
     table ``visits``. Bees that were travellers when they were restored are not announced again.
+    Invalid messages are skipped.
     """
 
+    setting_names = DETECTION_SETTINGS
+
     def __init__(self, folder: Folder, output: Topic, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
         self.output = output

@@ -5,14 +5,13 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meadowgrid.folders import Folder
 from meadowgrid.session import is_local
-from meadowgrid.settings import DEFAULTS, Settings, require_whole_number
+from meadowgrid.settings import ALL_SETTINGS, DEFAULTS, Settings, require_whole_number
 from meadowgrid.sources.replay import replay_table
 from meadowgrid.workspace import intermediate_scope
 
@@ -55,6 +54,8 @@ class StreamJob(ABC):
 
     output_mode = "append"
     chains_state = False
+    # The settings that the job depends on, and that must not change when it resumes.
+    setting_names: tuple[str, ...] = ALL_SETTINGS
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, **durations: int):
         """``durations`` are the job's own parameters, in seconds, on which its stored state depends."""
@@ -62,7 +63,8 @@ class StreamJob(ABC):
             require_whole_number(name, seconds, 1)
         self.folder = folder
         self.settings = settings
-        self._parameters = {"job": type(self).__name__, **asdict(settings), **durations}
+        used = {name: getattr(settings, name) for name in self.setting_names}
+        self._parameters = {"job": type(self).__name__, **used, **durations}
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:

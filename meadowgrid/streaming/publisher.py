@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meadowgrid.folders import Folder
 from meadowgrid.operators.messages import accepted, check_publishable, encode_landings, rejected
-from meadowgrid.settings import DEFAULTS, Settings
+from meadowgrid.settings import DEFAULTS, GRID_SETTINGS, Settings
 from meadowgrid.sinks.tables import StoredTable
 from meadowgrid.sources.schemas import LANDINGS, TEXT_MESSAGES
 from meadowgrid.sources.topics import FolderTopic, Topic
@@ -15,6 +15,8 @@ from meadowgrid.workspace import new_folder
 class Publisher(StreamJob):
     """Publishes each landing as the text ``bee_id,ts,x,y`` and keeps the rows it refuses in ``quarantine``."""
 
+    setting_names = GRID_SETTINGS
+
     def __init__(self, folder: Folder, output: Topic, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
         self.output = output

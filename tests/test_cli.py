@@ -42,7 +42,7 @@ def test_the_jobs_feed_each_other(run, folder):
     assert Archiver(folder / "archive").archive.read().count() == 3
 
 
-def test_the_experiment_can_leave_its_last_window_open(run, folder):
+def test_the_experiments_counter_can_resume_and_flush_alone(run, folder):
     run("experiment", "landings.parquet", None, "--square-limit", "1", "--no-flush")
     outputs = Experiment(folder / "experiment").outputs()
     assert rows_of(outputs) == [
@@ -51,6 +51,11 @@ def test_the_experiment_can_leave_its_last_window_open(run, folder):
         ("travellers", "a", 2),
         ("travellers", "b", 2),
     ]
+    jobs = Experiment(folder / "experiment")
+    topics = ["--input", jobs.landing_topic.folder.path, "--output", jobs.count_topic.folder.path]
+    main(["count", *topics, "--work-dir", jobs.counter.folder.path])
+    published = jobs.count_topic.read().where("msg_value <> '0'").select("window_start", "msg_key", "msg_value")
+    assert rows_of(published) == [(0, "0", "1"), (6, "1", "2"), (9, "2", "1")]
 
 
 def test_a_signal_stops_a_running_job(spark, run):
