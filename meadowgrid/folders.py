@@ -47,10 +47,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which appears whole."""
         attempt = Folder(self.spark, f"{self.path}.{uuid.uuid4().hex}")
         with closing(self._file_system.create(attempt._location, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         attempt.move_to(self)
 
     def create(self) -> None:

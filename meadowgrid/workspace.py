@@ -6,10 +6,11 @@ executor and gives the result a known size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,6 +82,18 @@ def intermediate_scope() -> Iterator[None]:
             folder.remove()
 
 
+def keeps_only_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function write its result at once and remove the intermediate results that led to it."""
+
+    @wraps(compute)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outside = copy_context()
+        with intermediate_scope():
+            return outside.run(materialize, compute(*args, **kwargs))
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block that writes them to several places."""
