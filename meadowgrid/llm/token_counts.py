@@ -42,14 +42,15 @@ class UnigramCounter:
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool = False, normalize: Callable[[str], str] = str):
         if not scores:
             raise ValueError("the vocabulary has no pieces")
-        pieces = {piece.replace(_SPACE_MARK, " "): float(np.float32(score)) for piece, score in scores.items()}
+        pieces = {piece: float(np.float32(score)) for piece, score in scores.items()}
         self._automaton = ahocorasick.Automaton()
         for piece, score in pieces.items():
             self._automaton.add_word(piece, (len(piece), score))
         self._automaton.make_automaton()
         self._letters = frozenset(piece for piece in pieces if len(piece) == 1)
         self._unknown = (1, min(pieces.values()) - _UNKNOWN_PENALTY)
-        self._pieces_span_words = any(" " in piece.lstrip(" ") for piece in pieces) or " " not in self._letters
+        has_inner_space = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+        self._words_stand_alone = _SPACE_MARK in self._letters and not has_inner_space
         self._byte_fallback = byte_fallback
         self._normalize = normalize
         self._memo = Memo()
@@ -63,14 +64,16 @@ class UnigramCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        prepared = [self._normalize(text or "").replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
+        prepared = [self._normalize(text or "") for text in texts.to_pylist()]
         words, numbers = cut_texts(pa.array(prepared, pa.large_string()), self._begins_word)
         counts = self._memo.results(words, lambda new: pa.array(map(self._count_word, new.to_pylist()), pa.int64()))
         return numbers.with_values(counts.to_numpy()[numbers.values]).sums()
 
     def _begins_word(self, content: np.ndarray) -> np.ndarray:
-        is_space = content == ord(" ")
-        return is_space & ~np.roll(is_space, 1) & (not self._pieces_span_words)
+        """Where tokens could reach across spaces, a whole text is one word."""
+        mark = _SPACE_MARK.encode()
+        is_mark = np.logical_and.reduce([np.roll(content, -shift) == byte for shift, byte in enumerate(mark)])
+        return is_mark & ~np.roll(is_mark, len(mark)) & self._words_stand_alone
 
     def _count_word(self, word: str) -> int:
         """Matches come by their last position, the longest first, which is the order that settles ties."""
