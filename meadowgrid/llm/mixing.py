@@ -73,8 +73,9 @@ def mix_sources(
 
     packed = docs.select(F.struct("*").dropFields("credits", "copies").alias("row"), pattern, ticket)
     credits = F.coalesce(F.transform("stretches", credit), F.array()).alias("credits")
-    credited = packed.join(F.broadcast(plan), "pattern", "left").select("row.*", credits)
-    return credited.withColumn("copies", F.aggregate("credits.copies", F.lit(0), lambda total, more: total + more))
+    credited = packed.join(F.broadcast(plan), "pattern", "left").select("row", credits)
+    copies = F.aggregate("credits.copies", F.lit(0), lambda total, more: total + more)
+    return credited.withColumn("copies", copies).select("row.*", "credits", "copies")
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
