@@ -1,6 +1,6 @@
 """Labelled texts for the classifiers: counts over all of them, and a bounded sample to fit weights on."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -15,9 +15,6 @@ from meadowgrid.operators.skew import join_lookup
 from meadowgrid.settings import require_whole_number
 from meadowgrid.workspace import materialize
 
-# Gives the distinct feature numbers of each text.
-type Featurizer = Callable[[pa.Array], Ragged]
-
 
 class TextModel(Protocol):
     """A fitted classifier, whose size its parameters bound."""
@@ -55,8 +52,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(join_lookup(texts, agreed, ["doc_id"], ["text"]).select("text", "label"))
 
 
-def class_counts(examples: DataFrame, featurize: Featurizer) -> DataFrame:
-    """In how many of all examples each ``feature`` occurs, as ``positives`` and ``negatives``."""
+def class_counts(examples: DataFrame, featurize: Callable[[pa.Array], Ragged]) -> DataFrame:
+    """Count the ``positives`` and ``negatives`` that have each ``feature``. No text may list a feature twice."""
 
     def count(batch: pa.RecordBatch):
         features = featurize(batch["text"])
@@ -69,8 +66,10 @@ def class_counts(examples: DataFrame, featurize: Featurizer) -> DataFrame:
     return counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("positives", "negatives")))
 
 
-def draw_sample(examples: DataFrame, featurize: Featurizer, bound: SampleBound, seed: int) -> tuple[Ragged, np.ndarray]:
-    """Fetch the features, which must be below 2**31, and the labels of a sample, in a repeatable random order."""
+def draw_sample(
+    examples: DataFrame, describe: Callable[[pa.Array], Sequence[Ragged]], schema: str, bound: SampleBound, seed: int
+) -> pa.Table:
+    """Fetch ``label`` and the array columns that ``describe`` makes of the texts, in a repeatable random order."""
     ticketed = examples.withColumn("ticket", F.xxhash64(F.lit(seed), "text", "label"))
     sizes = ticketed.select("ticket", F.length("text").alias("chars")).where(F.col("chars") <= bound.chars)
     first = sizes.distinct().orderBy("ticket").limit(bound.texts).toArrow()
@@ -78,11 +77,10 @@ def draw_sample(examples: DataFrame, featurize: Featurizer, bound: SampleBound,
     tickets = F.broadcast(examples.sparkSession.createDataFrame(drawn, "ticket bigint"))
     sample = ticketed.join(tickets, "ticket", "left_semi").distinct()
 
-    def describe(batch: pa.RecordBatch):
-        yield batch["ticket"], batch["label"], featurize(batch["text"]).to_arrow()
+    def convert(batch: pa.RecordBatch):
+        yield batch["ticket"], batch["label"], *(column.to_arrow() for column in describe(batch["text"]))
 
-    fetched = map_slices(sample, describe, "ticket bigint, label int, features array<int>").toArrow().sort_by("ticket")
-    return Ragged.from_arrow(fetched["features"]), fetched["label"].to_numpy()
+    return map_slices(sample, convert, f"ticket bigint, label int, {schema}").toArrow().sort_by("ticket")
 
 
 def with_scores(docs: DataFrame, model: TextModel) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from meadowgrid.llm.examples import SampleBound, class_counts, draw_sample, labelled_texts, sigmoid
-from meadowgrid.llm.ragged import Ragged, portions, row_unions
+from meadowgrid.llm.ragged import Ragged, count_by_row, portions
 from meadowgrid.llm.words import chain_hashes, hash_strings, ngram_hashes, split_words
 from meadowgrid.workspace import intermediate_scope
 
@@ -66,7 +66,8 @@ def fit_quality_model(
     with intermediate_scope():
         examples = labelled_texts(docs, labels)
         counted = class_counts(examples, ngram_features).toArrow()
-        ngrams, classes = draw_sample(examples, ngram_features, sample, seed)
+        drawn = draw_sample(examples, lambda texts: [ngram_features(texts)], "ngrams array<int>", sample, seed)
+    ngrams, classes = Ragged.from_arrow(drawn["ngrams"]), drawn["label"].to_numpy()
     counts = np.zeros((2, 2**_FEATURE_BITS))
     counts[:, counted["feature"].to_numpy()] = counted["negatives"].to_numpy(), counted["positives"].to_numpy()
     negatives, positives = np.bincount(classes, minlength=2)
@@ -95,7 +96,7 @@ def ngram_features(texts: pa.Array) -> Ragged:
     repeats[words.bounds[:-1][words.lengths > 0]] = False
     shapes = numbers.with_values(_shape_hashes(distinct)[numbers.values] + repeats)
     parts = [ngram_hashes(words, size) for size in _WORD_NGRAMS] + [ngram_hashes(shapes, size) for size in _SHAPE_NGRAMS]
-    return row_unions(*(part.with_values(part.values >> (64 - _FEATURE_BITS)) for part in parts))
+    return count_by_row(*(part.with_values(part.values >> (64 - _FEATURE_BITS)) for part in parts))[0]
 
 
 def log_count_ratios(counts: np.ndarray) -> np.ndarray:

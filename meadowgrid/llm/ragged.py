@@ -97,9 +97,10 @@ class Ragged:
         return sums
 
 
-def row_unions(*parts: Ragged) -> Ragged:
-    """The distinct values, each below 2**40, that each row has in any of the parts, in ascending order."""
+def count_by_row(*parts: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The distinct values, each below 2**40, that each row has in the parts, ascending, and how often it has them."""
     keys = np.concatenate([part.owners << 40 | part.values.astype(np.int64) for part in parts])
     keys.sort()
-    keys = keys[run_bounds(keys)[:-1]]
-    return Ragged(keys & (2**40 - 1), np.searchsorted(keys, np.arange(len(parts[0]) + 1) << 40))
+    runs = run_bounds(keys)
+    keys = keys[runs[:-1]]
+    return Ragged(keys & (2**40 - 1), np.searchsorted(keys, np.arange(len(parts[0]) + 1) << 40)), np.diff(runs)

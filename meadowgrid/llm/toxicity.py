@@ -4,10 +4,10 @@ Each term has a weight and a short vector, and a text's logit adds to the weight
 inner products of the vectors of all pairs of them. So an insult and the name of a group can be
 harmless apart and toxic together, which no sum of weights can express.
 
-Terms are lower-case words and their stems. They are hashed to 40 bits, so that not even a very long
-text meets a toxic term by collision, and the model keeps a bounded number of them: the most telling
-and the most frequent, by Spark's counts over all labelled documents. The parameters are fitted on a
-bounded sample. Their penalties set most of them to zero, so a text's length doesn't move its score.
+Terms are lower-case words and their stems, each as strong as its count after the saturation and length
+correction of BM25. They are hashed to 40 bits, so that not even a very long text meets a toxic term
+by collision. The model keeps a bounded number of them, the most telling and the most frequent by
+Spark's counts over all labelled documents, and its parameters are fitted on a bounded sample.
 """
 
 from dataclasses import dataclass
@@ -20,12 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meadowgrid.llm.examples import SampleBound, class_counts, draw_sample, labelled_texts, sigmoid
-from meadowgrid.llm.ragged import Ragged, row_unions
+from meadowgrid.llm.ragged import Ragged, count_by_row
 from meadowgrid.llm.words import hash_strings, number_words, split_words
 from meadowgrid.settings import require_whole_number
 from meadowgrid.workspace import intermediate_scope, materialize
 
 _STEM_LENGTHS = (3, 5, 7)
+# In a text of this many words, a term that occurs twice has half the greatest strength.
+_USUAL_WORDS = 300
 _BATCH_ROWS = 128
 
 
@@ -33,12 +35,12 @@ _BATCH_ROWS = 128
 class MachineSettings:
     """The size of the model and how it is fitted. With no ``factors`` it is a plain logistic regression."""
 
-    telling_terms: int = 8192
-    frequent_terms: int = 1024
+    telling_terms: int = 4096
+    frequent_terms: int = 256
     factors: int = 4
-    steps: int = 1000
+    steps: int = 800
     weight_rate: float = 1.0
-    factor_rate: float = 0.1
+    factor_rate: float = 0.2
     weight_penalty: float = 0.5
     factor_penalty: float = 2.0
 
@@ -56,14 +58,15 @@ class ToxicityModel:
     weights: np.ndarray
     factors: np.ndarray
 
-    def logits(self, slots: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The logit of each row of term numbers, and the sum of its vectors, from which all pairs follow at once."""
-        pooled = slots.with_values(self.factors.take(slots.values, axis=0)).sums()
-        single = self.weights - (self.factors**2).sum(axis=1) / 2
-        return self.bias + slots.with_values(single[slots.values]).sums() + (pooled**2).sum(axis=1) / 2, pooled
+    def logits(self, slots: Ragged, strengths: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The logit of each row of terms, and the sum of its vectors, from which all pairs follow at once."""
+        vectors = self.factors.take(slots.values, axis=0) * strengths.values[:, None]
+        pooled = slots.with_values(vectors).sums()
+        singles = self.weights[slots.values] * strengths.values - _squared_norms(vectors) / 2
+        return self.bias + slots.with_values(singles).sums() + _squared_norms(pooled) / 2, pooled
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(self.logits(term_features(texts, self.terms))[0])
+        return sigmoid(self.logits(*term_strengths(texts, self.terms))[0])
 
 
 def fit_toxicity_model(
@@ -81,81 +84,104 @@ def fit_toxicity_model(
     """
     with intermediate_scope():
         examples = labelled_texts(docs, labels)
-        terms = _choose_terms(examples, settings)
-        slots, classes = draw_sample(examples, lambda texts: term_features(texts, terms), sample, seed)
-    return fit_machine(terms, slots, classes, settings, seed)
+        terms, scales = _choose_terms(examples, settings)
+        schema = "slots array<int>, strengths array<float>"
+        drawn = draw_sample(examples, lambda texts: term_strengths(texts, terms), schema, sample, seed)
+    negatives, positives = np.bincount(drawn["label"].to_numpy(), minlength=2)
+    prior = np.log([(positives + 1) / (negatives + 1)])
+    model = ToxicityModel(terms, prior, np.zeros(len(terms)), np.zeros((len(terms), settings.factors)))
+    if negatives and positives:
+        _descend(model, scales, drawn, settings, np.random.default_rng(seed))
+    is_used = (model.weights != 0) | model.factors.any(axis=1)
+    return ToxicityModel(terms[is_used], model.bias, model.weights[is_used], model.factors[is_used])
+
+
+def term_strengths(texts: pa.Array, kept: pd.Index) -> tuple[Ragged, Ragged]:
+    """The numbers among the ``kept`` hashes of each text's terms, and their strengths, between 0 and 1."""
+    terms, chunks = _terms_of_chunks(texts)
+    numbers = kept.get_indexer(terms.values)
+    slots, counts = count_by_row(chunks.expand(terms.with_values(numbers).keep(numbers >= 0).to_arrow()))
+    return slots, slots.with_values(counts / (counts + 1 + chunks.lengths[slots.owners] / _USUAL_WORDS))
+
 
+def _distinct_terms(texts: pa.Array) -> Ragged:
+    terms, chunks = _terms_of_chunks(texts)
+    return count_by_row(chunks.expand(terms.to_arrow()))[0]
 
-def term_features(texts: pa.Array, kept: pd.Index | None = None) -> Ragged:
-    """The hashes of each text's distinct terms or, given the ``kept`` hashes, their numbers among those."""
+
+def _terms_of_chunks(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """The term hashes of each distinct chunk between white space, and each text as the numbers of its chunks."""
     chunks, chunk_numbers = split_words(pc.utf8_lower(texts))
     words, word_numbers = number_words(pc.split_pattern_regex(chunks, r"[^\pL\pM\pN]+"))
-    # A stem has another hash than the word that is spelled like it.
-    forms = [hash_strings(words), *(~hash_strings(pc.utf8_slice_codeunits(words, 0, size)) for size in _STEM_LENGTHS)]
-    hashes = (np.column_stack(forms) >> 24).astype(np.int64)
-    terms = Ragged(hashes[word_numbers.values].ravel(), word_numbers.bounds * len(forms))
-    if kept is not None:
-        slots = kept.get_indexer(terms.values)
-        terms = terms.with_values(slots).keep(slots >= 0)
-    return row_unions(chunk_numbers.expand(terms.to_arrow()))
-
-
-def fit_machine(terms: pd.Index, slots: Ragged, classes: np.ndarray, settings: MachineSettings, seed: int) -> ToxicityModel:
-    """Minimize the log loss by proximal AdaGrad, with a lasso on the weights and a group lasso on the vectors."""
-    random = np.random.default_rng(seed)
-    negatives, positives = np.bincount(classes, minlength=2)
-    prior = np.log([(positives + 1) / (negatives + 1)])
-    model = ToxicityModel(terms, prior, np.zeros(len(terms)), np.zeros((len(terms), settings.factors)))
-    if not negatives or not positives:
-        return model
+    stems = [hash_strings(pc.utf8_slice_codeunits(words, 0, size)) * (2 * size + 1) for size in _STEM_LENGTHS]
+    hashes = (np.column_stack([hash_strings(words), *stems]) >> 24).astype(np.int64)
+    return Ragged(hashes[word_numbers.values].ravel(), word_numbers.bounds * hashes.shape[1]), chunk_numbers
+
+
+def _choose_terms(examples: DataFrame, settings: MachineSettings) -> tuple[pd.Index, np.ndarray]:
+    """The hashes of the terms to keep, and how far each one's smoothed odds of being toxic are from the usual.
+
+    Frequent terms are kept too, since a term that matters only in a pair may tell nothing alone.
+    """
+    toxic_share = examples.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
+    classes = [(F.col("positives"), toxic_share), (F.col("negatives"), 1 - toxic_share)]
+    texts = F.col("positives") + F.col("negatives")
+    counts = materialize(class_counts(examples, _distinct_terms).where(texts > 1))
+
+    def best(merit: Column, most: int) -> DataFrame:
+        return counts.orderBy(merit.desc(), "feature").limit(most)
+
+    surprise = sum(F.zeroifnull(count * F.log(count / (texts * share))) for count, share in classes)
+    toxic_odds, clean_odds = (F.log(count / share + 2) for count, share in classes)
+    kept = best(surprise, settings.telling_terms).union(best(texts, settings.frequent_terms)).distinct()
+    chosen = kept.select("feature", (F.abs(toxic_odds - clean_odds) + 0.1).alias("scale")).toArrow().sort_by("feature")
+    return pd.Index(chosen["feature"].to_numpy()), chosen["scale"].to_numpy()
 
+
+def _descend(
+    model: ToxicityModel, scales: np.ndarray, sample: pa.Table, settings: MachineSettings, random: np.random.Generator
+) -> None:
+    """Minimize the log loss in place by proximal AdaGrad, with a lasso on the weights and on whole vectors.
+
+    A weight is learnt in units of its term's scale, so it is cheap for a term that the counts vouch for.
+    Vectors that are all zero have no gradient, so their penalty sets in gradually.
+    """
+    all_slots, all_strengths = (Ragged.from_arrow(sample[name]) for name in ("slots", "strengths"))
+    classes, batch_rows = sample["label"].to_numpy(), min(_BATCH_ROWS, len(sample))
     model.factors[:] = random.normal(0, 0.01, model.factors.shape)
-    batch_rows = min(_BATCH_ROWS, len(classes))
-    share = batch_rows / len(classes)
-    bias = _AdaGrad(model.bias[:, None], settings.weight_rate, 0.0)
-    weights = _AdaGrad(model.weights[:, None], settings.weight_rate, settings.weight_penalty * share)
-    factors = _AdaGrad(model.factors, settings.factor_rate, settings.factor_penalty * share)
-    for _ in range(settings.steps):
-        rows = random.choice(len(classes), batch_rows, replace=False)
-        batch = slots.take(rows)
-        logits, pooled = model.logits(batch)
+    share = batch_rows / len(sample)
+    bias = _AdaGrad(model.bias[:, None], settings.weight_rate)
+    weights = _AdaGrad(np.zeros((len(scales), 1)), settings.weight_rate)
+    factors = _AdaGrad(model.factors, settings.factor_rate)
+    for step in range(settings.steps):
+        rows = random.choice(len(sample), batch_rows, replace=False)
+        slots, strengths = all_slots.take(rows), all_strengths.take(rows)
+        logits, pooled = model.logits(slots, strengths)
         errors = sigmoid(logits) - classes[rows]
-        pulls = np.column_stack(
-            [np.bincount(batch.values, np.repeat(pull, batch.lengths), len(terms)) for pull in (errors, *(pooled.T * errors))]
-        )
-        bias.step(errors.sum(keepdims=True)[:, None])
-        weights.step(pulls[:, :1])
-        factors.step(pulls[:, 1:] - pulls[:, :1] * model.factors)
-    is_used = (model.weights != 0) | model.factors.any(axis=1)
-    return ToxicityModel(terms[is_used], model.bias, model.weights[is_used], model.factors[is_used])
+        pulls = np.repeat(errors, slots.lengths) * strengths.values
+        levers = [1, strengths.values, *np.repeat(pooled.T, slots.lengths, axis=1)]
+        by_term = np.column_stack([np.bincount(slots.values, pulls * lever, len(scales)) for lever in levers])
+        bias.step(errors.sum(keepdims=True)[:, None], penalty=0)
+        weights.step(by_term[:, :1] * scales[:, None], settings.weight_penalty * share)
+        onset = min(4 * step / settings.steps, 1)
+        factors.step(by_term[:, 2:] - by_term[:, 1:2] * model.factors, settings.factor_penalty * share * onset)
+        model.weights[:] = weights.values[:, 0] * scales
 
 
 class _AdaGrad:
     """Updates the rows of ``values`` in place, each at its own rate, and shrinks them towards zero."""
 
-    def __init__(self, values: np.ndarray, rate: float, penalty: float):
-        self._values, self._rate, self._penalty = values, rate, penalty
+    def __init__(self, values: np.ndarray, rate: float):
+        self.values, self._rate = values, rate
         self._squares = np.ones(len(values))
 
-    def step(self, gradient: np.ndarray) -> None:
-        self._squares += np.einsum("ij,ij->i", gradient, gradient)
+    def step(self, gradient: np.ndarray, penalty: float) -> None:
+        self._squares += _squared_norms(gradient)
         rates = self._rate / np.sqrt(self._squares)
-        self._values -= rates[:, None] * gradient
-        norms = np.sqrt(np.einsum("ij,ij->i", self._values, self._values))
-        self._values *= (np.maximum(norms - rates * self._penalty, 0) / np.where(norms, norms, 1))[:, None]
-
-
-def _choose_terms(examples: DataFrame, settings: MachineSettings) -> pd.Index:
-    """Frequent terms are kept too, since a term that matters only in a pair may tell nothing alone."""
-    toxic_share = examples.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    texts = F.col("positives") + F.col("negatives")
-    counts = materialize(class_counts(examples, term_features).where(texts > 1))
-
-    def surprise(count: str, share: float) -> Column:
-        return F.zeroifnull(F.col(count) * F.log(F.col(count) / (texts * share)))
+        self.values -= rates[:, None] * gradient
+        norms = np.sqrt(_squared_norms(self.values))
+        self.values *= (np.maximum(norms - rates * penalty, 0) / np.where(norms, norms, 1))[:, None]
 
-    def best(merit: Column, most: int) -> np.ndarray:
-        return counts.orderBy(merit.desc(), "feature").limit(most).toArrow()["feature"].to_numpy()
 
-    likelihood_ratio = surprise("positives", toxic_share) + surprise("negatives", 1 - toxic_share)
-    return pd.Index(np.union1d(best(likelihood_ratio, settings.telling_terms), best(texts, settings.frequent_terms)))
+def _squared_norms(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
