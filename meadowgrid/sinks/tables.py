@@ -1,16 +1,21 @@
 """Parquet tables that take each labelled batch exactly once.
 
 ``foreachBatch`` may deliver a batch again after a stop. Each batch is therefore written aside and
-then renamed into the table under its label, and a label that is already there is not written
-twice. A table has one writer at a time and, like a streaming checkpoint, needs a file system that
-renames atomically.
+then renamed into the table under its label, and a label that is among the latest few hundred is not
+written twice. Batches lie on numbered shelves, of which a write lists only the last two, however old
+the table is. A table has one writer at a time and, like a streaming checkpoint, needs a file system
+that renames atomically.
 """
 
+import operator
 import uuid
+from collections import deque
 from collections.abc import Sequence
+from functools import cache, partial, reduce
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +24,10 @@ from meadowgrid.workspace import Written
 
 # Superseded versions stay for this many more, for readers under way and for replayed batches.
 _RETAINED_VERSIONS = 100
+_SHELF_VERSIONS = 256
+# A lookup that touches more zones than this reads the whole table; fewer are gathered into a few ranges.
+_MOST_ZONES = 10_000
+_MOST_RANGES = 32
 
 
 def new_label() -> str:
@@ -27,20 +36,20 @@ def new_label() -> str:
 
 
 class _Version(NamedTuple):
-    """One subfolder of a table: its whole content, or the changes since the version before."""
+    """One subfolder of a table, which stands for the versions from ``first`` to its own ``number``."""
 
     number: int
-    is_whole: bool
+    first: int
     label: str
 
     @classmethod
     def from_name(cls, name: str) -> "_Version":
-        number, kind, label = name.split(".", 2)
-        return cls(int(number), kind == "whole", label)
+        number, first, label = name.split(".", 2)
+        return cls(int(number), int(first), label)
 
     @property
-    def name(self) -> str:
-        return f"{self.number:010d}.{'whole' if self.is_whole else 'changes'}.{self.label}"
+    def path(self) -> str:
+        return f"{self.number // _SHELF_VERSIONS}/{self.number:010d}.{self.first}.{self.label}"
 
 
 class _VersionedFolder:
@@ -49,54 +58,74 @@ class _VersionedFolder:
     def __init__(self, folder: Folder, stored_schema: str):
         self.folder = folder
         self._stored_schema = StructType.fromDDL(stored_schema)
-        self._own_versions: dict[int, OwnFolder] = {}
+        self._last_shelf: int | None = None
+        self._labels_at_start: set[str] | None = None
+        self._own_recent: deque[_Version] = deque()
+        self._own_older: list[_Version] = []
 
     def next_version(self) -> int:
         """The number that the next batch will get; 0 for a table that has never been written."""
-        versions = self._versions()
-        return versions[-1].number + 1 if versions else 0
-
-    def _versions(self) -> list[_Version]:
-        try:
-            return [_Version.from_name(name) for name in self.folder.names()]
-        except ValueError:
-            raise ValueError(f"{self.folder.path} holds files that don't belong to a stored table") from None
+        recent = self._recent_versions()
+        return recent[-1].number + 1 if recent else 0
+
+    def _recent_versions(self) -> list[_Version]:
+        if self._last_shelf is None:
+            names = self.folder.names()
+            if not all(map(str.isdecimal, names)):
+                raise ValueError(f"{self.folder.path} holds files that don't belong to a stored table")
+            self._last_shelf = max(map(int, names), default=0)
+        last = self._last_shelf
+        while (self.folder / str(last + 1)).exists():
+            last += 1
+        self._last_shelf = last
+        return [version for shelf in range(max(last - 1, 0), last + 1) for version in self._shelf(shelf).values()]
+
+    def _shelf(self, shelf: int) -> dict[int, _Version]:
+        return {version.number: version for version in map(_Version.from_name, (self.folder / str(shelf)).names())}
 
     def _live_versions(self, before: str | None = None) -> list[_Version]:
-        live: list[_Version] = []
-        for version in self._versions():
-            if version.label == before:
-                break
-            if version.is_whole:
-                live.clear()
-            live.append(version)
+        """The versions that make up the table, newest first."""
+        recent, shelf, live = self._recent_versions(), cache(self._shelf), []
+        ends = [version.number for version in recent if version.label == before]
+        end = ends[0] if ends else recent[-1].number + 1 if recent else 0
+        while end:
+            live.append(shelf((end - 1) // _SHELF_VERSIONS)[end - 1])
+            end = live[-1].first
         return live
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        paths = [(self.folder / version.name).path for version in versions]
+        paths = [(self.folder / version.path).path for version in versions]
         rows = self.folder.spark.read.schema(self._stored_schema).parquet(*paths)
         # The limit tells the optimizer that a new table is empty, which drops it from joins and unions.
         return rows if paths else rows.limit(0)
 
-    def _commit(self, rows: DataFrame, label: str, is_whole: bool) -> None:
-        versions = self._versions()
-        if any(version.label == label for version in versions):
+    def _commit(self, rows: DataFrame, label: str, first: int | None = None, note: str | None = None) -> None:
+        """Add a version. It supersedes those from ``first`` on, if that is given."""
+        recent = self._recent_versions()
+        labels = {version.label for version in recent}
+        if self._labels_at_start is None:
+            self._labels_at_start = labels
+        if label in labels | self._labels_at_start:
             # A replayed micro-batch must still be computed, or the stream's state would not advance.
             rows.write.format("noop").mode("append").save()
             return
-        version = _Version(versions[-1].number + 1 if versions else 0, is_whole, label)
+        number = recent[-1].number + 1 if recent else 0
+        version = _Version(number, number if first is None else first, label)
         attempt = self.folder / "_incoming" / uuid.uuid4().hex
         rows.to(self._stored_schema).write.parquet(attempt.path)
-        written = OwnFolder(self.folder.spark, (self.folder / version.name).path)
-        attempt.move_to(written)
-        self._own_versions[version.number] = written
-        self._expire(versions[:-_RETAINED_VERSIONS])
+        if note is not None:
+            (attempt / "_note").write_text(note)
+        attempt.move_to(self.folder / version.path)
+        self._own_recent.append(version)
+        self._expire()
 
-    def _expire(self, old_versions: Sequence[_Version]) -> None:
+    def _expire(self) -> None:
         """Remove superseded versions, but only those that this object has written."""
-        oldest_needed = max((version.number for version in old_versions if version.is_whole), default=0)
-        for number in [number for number in self._own_versions if number < oldest_needed]:
-            self._own_versions.pop(number).remove()
+        while len(self._own_recent) > _RETAINED_VERSIONS + 1:
+            aged = self._own_recent.popleft()
+            while self._own_older and self._own_older[-1].number >= aged.first:
+                OwnFolder(self.folder.spark, (self.folder / self._own_older.pop().path).path).remove()
+            self._own_older.append(aged)
 
 
 class StoredTable(_VersionedFolder):
@@ -107,58 +136,68 @@ class StoredTable(_VersionedFolder):
         return self._scan(self._live_versions(before))
 
     def batch(self, label: str) -> Written:
-        """The rows that have been written under ``label``."""
-        (version,) = (version for version in self._versions() if version.label == label)
-        return Written(self._scan([version]), self.folder / version.name)
+        """The rows that have lately been written under ``label``."""
+        (version,) = (version for version in self._recent_versions() if version.label == label)
+        return Written(self._scan([version]), self.folder / version.path)
 
     def append(self, rows: DataFrame, label: str) -> None:
-        self._commit(rows, label, is_whole=False)
+        self._commit(rows, label)
 
     def replace(self, rows: DataFrame, label: str) -> None:
-        self._commit(rows, label, is_whole=True)
+        self._commit(rows, label, first=0)
 
 
 class KeyedTable(_VersionedFolder):
-    """A table with one row for each key.
+    """An output table with one row for each key.
 
-    An upsert writes only the changed rows, and reading takes the newest row of each key. Once
-    ``most_versions`` have piled up, the next upsert folds them into one.
+    An upsert writes only the changed rows, and reading takes the newest row of each key. Whenever
+    ``most_versions`` of similar age have piled up they are folded into one, so a row is rewritten
+    only a logarithmic number of times. ``zone`` is an integer expression of the keys, such as their
+    hour, by which the files are sorted, so that a lookup can skip all other zones.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], most_versions: int = 24):
-        super().__init__(folder, f"{schema}, row_version bigint, is_deleted boolean")
-        self._schema = StructType(self._stored_schema.fields[:-2])
+    def __init__(
+        self, folder: Folder, schema: str, keys: Sequence[str], zone: str | None = None, most_versions: int = 8
+    ):
+        super().__init__(folder, f"{schema}, row_version bigint, is_deleted boolean, zone bigint")
+        self._schema = StructType(self._stored_schema.fields[:-3])
         self._keys = list(keys)
+        self._zone = zone
         self._most_versions = most_versions
 
     def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now, or as the batch labelled ``before`` found it.
-
-        ``matching`` holds some or all of the key columns and restricts the result to those keys.
-        """
+        """The table now, or as the batch labelled ``before`` found it, or only the keys that ``matching`` holds."""
         versions = self._live_versions(before)
         rows = self._scan(versions)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return (self._newest(rows) if len(versions) > 1 else rows).select(*self._schema.names)
+        if matching is not None and versions:
+            rows = rows.where(self._is_near(matching)).join(matching, self._keys, "left_semi")
+        return (self._newest(rows).where("NOT is_deleted") if len(versions) > 1 else rows).select(*self._schema.names)
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        self._commit(self._stamped(rows, is_deleted=False), label, is_whole=True)
+    def note(self, before: str | None = None) -> str | None:
+        """The text that was committed together with the last change, or the last before the one so labelled."""
+        versions = self._live_versions(before)
+        return (self.folder / versions[0].path / "_note").read_text() if versions else None
 
-    def upsert(self, rows: DataFrame, label: str, deleted: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, label: str, note: str | None = None) -> None:
+        self._commit(self._sorted(self._stamped(rows, is_deleted=False)), label, first=0, note=note)
+
+    def upsert(self, rows: DataFrame, label: str, deleted: DataFrame | None = None, note: str | None = None) -> None:
         """Insert or replace ``rows`` and delete the keys in ``deleted``. No key may come twice."""
         versions = self._live_versions(label)
         if not versions:
-            self.replace(rows, label)
+            self.replace(rows, label, note)
             return
         changes = self._stamped(rows.to(self._schema), is_deleted=False)
         if deleted is not None:
             tombstones = self._stamped(deleted.select(*self._keys), is_deleted=True)
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        if len(versions) < self._most_versions:
-            self._commit(changes, label, is_whole=False)
-        else:
-            self._commit(self._newest(self._scan(versions).unionByName(changes)), label, is_whole=True)
+        folded = self._due_for_folding(versions)
+        if folded:
+            # A deletion must outlive the older versions that still hold its key.
+            is_needed = ~F.col("is_deleted") | F.lit(len(folded) < len(versions))
+            changes = self._newest(self._scan(folded).unionByName(changes)).where(is_needed)
+            changes = changes.repartitionByRange("zone", *self._keys) if self._zone else changes
+        self._commit(self._sorted(changes), label, folded[-1].first if folded else None, note)
 
     def accumulate(self, rows: DataFrame, label: str, **combine: str) -> None:
         """Upsert ``rows`` after combining each value with the stored one by the SQL aggregate given for it."""
@@ -168,13 +207,37 @@ class KeyedTable(_VersionedFolder):
             rows = rows.unionByName(stored).groupBy(*self._keys).agg(*combined)
         self.upsert(rows, label)
 
+    def _due_for_folding(self, versions: list[_Version]) -> list[_Version]:
+        """Like a counter that carries: enough versions of one size make one of the next size, and so on."""
+        count, size = 0, 1
+        while True:
+            sizes = (version.number - version.first + 1 for version in versions[count:])
+            peers = list(takewhile(partial(operator.ge, size), sizes))
+            if not peers or len(peers) + 1 < self._most_versions:
+                return versions[:count]
+            count, size = count + len(peers), size + sum(peers)
+
+    def _is_near(self, keys: DataFrame) -> Column:
+        """A filter for the Parquet reader that lets the zones of these keys through."""
+        if self._zone is None:
+            return F.lit(True)
+        zones = sorted(zone for (zone,) in keys.selectExpr(self._zone).distinct().limit(_MOST_ZONES + 1).collect())
+        if not zones or len(zones) > _MOST_ZONES:
+            return F.lit(bool(zones))
+        widest_gaps = sorted(range(1, len(zones)), key=lambda at: zones[at - 1] - zones[at])[: _MOST_RANGES - 1]
+        runs = pairwise([0, *sorted(widest_gaps), len(zones)])
+        return reduce(operator.or_, (F.col("zone").between(zones[start], zones[stop - 1]) for start, stop in runs))
+
     def _stamped(self, rows: DataFrame, is_deleted: bool) -> DataFrame:
-        return rows.withColumns({"row_version": F.lit(self.next_version()), "is_deleted": F.lit(is_deleted)})
+        stamp = {"row_version": F.lit(self.next_version()), "is_deleted": F.lit(is_deleted)}
+        return rows.withColumns(stamp | {"zone": F.expr(f"bigint({self._zone or 0})")})
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("zone") if self._zone else rows
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [column for column in rows.columns if column not in self._keys]
-        newest = [F.expr(f"max_by({value}, row_version) AS {value}") for value in values]
-        return rows.groupBy(*self._keys).agg(*newest).where("NOT is_deleted")
+        return rows.groupBy(*self._keys).agg(*(F.expr(f"max_by({value}, row_version) AS {value}") for value in values))
 
 
 class PartitionedTable:

@@ -15,17 +15,20 @@ from meadowgrid.workspace import cached
 
 _PAGE = "shiftright(msg_offset, 6)"
 _BIT = "shiftleft(1L, int(msg_offset & 63))"
+_PAGES = "msg_partition bigint, page bigint, taken bigint"
+_ZONE = "shiftleft(bigint(msg_partition), 48) ^ shiftright(page, 10)"
 
 
 class Receipts:
     """Which messages a job has taken, at one bit for each: a row covers 64 offsets of a partition.
 
     A streaming ``dropDuplicates`` would keep a row for each message for ever, or with a watermark
-    lose late ones, and it would send all copies of a message to one task.
+    lose late ones, and it would send all copies of a message to one task. Rows are stored in the order
+    of their offsets, and a batch reads only those near its own.
     """
 
     def __init__(self, folder: Folder):
-        self._pages = KeyedTable(folder, "msg_partition bigint, page bigint, taken bigint", ["msg_partition", "page"])
+        self._pages = KeyedTable(folder, _PAGES, ["msg_partition", "page"], _ZONE)
 
     def not_yet_taken(self, messages: DataFrame, label: str) -> DataFrame:
         """One delivery of each message that no batch before ``label`` has taken."""

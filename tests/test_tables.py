@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from meadowgrid.folders import Folder
 from meadowgrid.plans.consumers import ConsumerGroups
 from meadowgrid.sinks import tables
 from meadowgrid.sinks.tables import KeyedTable, PartitionedTable, StoredTable
 from meadowgrid.sources.schemas import COMMITS, TEXT_MESSAGES
-from meadowgrid.workspace import intermediate_scope, materialize
+from meadowgrid.streaming.deliveries import Receipts
+from meadowgrid.workspace import intermediate_scope, keeps_only_result, materialize
 from tests.comparing import rows_of
 from tests.made_up import as_messages, at, frame
 
@@ -45,7 +47,7 @@ def test_a_folder_with_foreign_files_is_refused(spark, folder, tmp_path):
 def test_upserts_and_deletions_match_a_dictionary_across_compactions(spark, folder):
     rng, expected = random.Random(2), {}
     table = KeyedTable(folder, SCHEMA, ["key"], most_versions=3)
-    for batch in range(8):
+    for batch in range(11):
         keys = rng.sample(range(8), 5)
         changed, deleted = [(key, rng.choice([None, batch])) for key in keys[:3]], keys[3:]
         table.upsert(frame(spark, SCHEMA, changed), str(batch), deleted=frame(spark, "key bigint", zip(deleted)))
@@ -66,7 +68,43 @@ def test_only_versions_written_in_this_run_expire(spark, folder, monkeypatch):
     table = StoredTable(folder, SCHEMA)
     for batch in range(1, 6):
         table.replace(frame(spark, SCHEMA, [(batch, batch)]), str(batch))
-    assert [name.split(".")[-1] for name in folder.names()] == ["earlier-run", "3", "4", "5"]
+    assert [name.split(".")[-1] for name in (folder / "0").names()] == ["earlier-run", "3", "4", "5"]
+
+
+def test_a_write_lists_only_the_latest_batches_of_an_old_table(spark, folder, tmp_path, monkeypatch):
+    for number in range(5000):
+        (tmp_path / tables._Version(number, number, f"old-{number}").path).mkdir(parents=True)
+    names, listed = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda self: listed.append(names(self)) or listed[-1])
+    table = StoredTable(folder, SCHEMA)
+    table.append(frame(spark, SCHEMA, [(1, 1)]), "new")
+    assert sum(map(len, listed)) < 600
+    table.append(frame(spark, SCHEMA, [(2, 2)]), "old-4999")
+    assert table.next_version() == 5001
+
+
+def test_tables_are_read_across_shelves_and_young_versions_are_folded_alone(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "_SHELF_VERSIONS", 2)
+    writer, reader = (KeyedTable(folder, SCHEMA, ["key"], zone="key", most_versions=2) for _ in range(2))
+    for batch in range(7):
+        assert rows_of(reader.read()) == [(key, key) for key in range(batch)]
+        writer.accumulate(frame(spark, SCHEMA, [(batch, batch), (0, 0)][: batch + 1]), str(batch), value="sum(value)")
+    assert [(version.first, version.number) for version in reader._live_versions()] == [(6, 6), (4, 5), (0, 3)]
+
+
+def test_a_small_batch_reads_only_the_receipts_near_it(spark, folder, configure):
+    # Vectored reads bypass the file system's statistics.
+    configure("parquet.hadoop.vectored.io.enabled", False)
+
+    def bytes_read() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    receipts = Receipts(folder)
+    receipts.record(spark.range(10**6).selectExpr("0L AS msg_partition", "64 * id AS msg_offset"), "history")
+    batch = frame(spark, "msg_partition bigint, msg_offset bigint", [(0, 64), (0, 65), (0, 64 * 10**6)])
+    before = bytes_read()
+    assert rows_of(receipts.not_yet_taken(batch, "next")) == [(0, 65), (0, 64 * 10**6)]
+    assert bytes_read() - before < folder.size_in_bytes() / 4
 
 
 def test_an_interrupted_append_to_partitions_is_completed(spark, folder):
@@ -85,6 +123,8 @@ def test_intermediates_lie_in_the_checkpoint_folder_until_their_scope_ends(spark
         assert rows_of(materialize(spark.range(2))) == [(0,), (1,)]
         assert len(list(Path(tmp_path).iterdir())) == 1
     assert list(Path(tmp_path).iterdir()) == []
+    result = keeps_only_result(lambda: materialize(materialize(spark.range(2))))()
+    assert rows_of(result) == [(0,), (1,)] and len(list(Path(tmp_path).iterdir())) == 1
 
 
 def test_consumer_groups_get_each_message_once_even_across_a_crash(spark, folder):
