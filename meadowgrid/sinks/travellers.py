@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meadowgrid.folders import Folder
 from meadowgrid.operators.ordering import with_serial_ids
-from meadowgrid.sinks.tables import KeyedTable, StoredTable
+from meadowgrid.sinks.tables import KeyedTable
 from meadowgrid.sources.schemas import LONGEST_SAVED_ID, MESSAGE_ID, MESSAGE_ORDER, TRAVELLERS
 from meadowgrid.workspace import intermediate_scope, materialize
 
@@ -32,11 +32,14 @@ def earliest_alerts(alerts: DataFrame) -> DataFrame:
 
 
 class TravellerTable:
-    """An ``AlertStore`` in a folder, created by its first write. Deleting a row never frees its id."""
+    """An ``AlertStore`` in a folder, created by its first write.
+
+    Deleting a row never frees its id. The last id given out is committed in one rename with each
+    change of the rows, so no crash can leave the two apart.
+    """
 
     def __init__(self, folder: Folder):
         self._rows = KeyedTable(folder / "rows", TRAVELLERS, ["id"])
-        self._sequence = StoredTable(folder / "sequence", "last_id bigint")
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table now, or as the change labelled ``before`` found it."""
@@ -44,17 +47,15 @@ class TravellerTable:
 
     def last_id(self, before: str | None = None) -> int:
         """The greatest id given out so far, or 0."""
-        row = self._sequence.read(before).first()
-        return row.last_id if row else 0
+        return int(self._rows.note(before) or 0)
 
     def load(self, rows: DataFrame, label: str) -> None:
         """Take over the rows of an existing table, ids included."""
-        self._advance(rows, 0, label)
-        self._rows.replace(rows, label)
+        self._rows.replace(rows, label, note=_greatest_id(rows, 0))
 
     def append(self, alerts: DataFrame, label: str) -> None:
         with intermediate_scope():
-            self._rows.upsert(self._numbered(alerts, MESSAGE_ID, label), label)
+            self._upsert(self._numbered(alerts, MESSAGE_ID, label), label)
 
     def insert_new(self, alerts: DataFrame, label: str) -> None:
         known = self.read(before=label).select("bee_id").distinct()
@@ -71,7 +72,7 @@ class TravellerTable:
             .groupBy("bee_id")
             .agg(F.min("id").alias("id"), F.min_by("square_count", "id").alias("square_count"))
         )
-        self._rows.replace(first_rows, label)
+        self._rows.replace(first_rows, label, note=str(self.last_id(before=label)))
 
     def raise_counts(self, counts: DataFrame, label: str) -> None:
         """Upsert by bee: insert unknown bees, and write a count above all saved ones into the bee's first row."""
@@ -81,16 +82,17 @@ class TravellerTable:
             higher = counts.join(saved, "bee_id", "left").where("best IS NULL OR square_count > best")
             changes = materialize(higher.drop("best"))
             inserted = self._numbered(changes.where("id IS NULL").drop("id"), ["bee_id"], label)
-            self._rows.upsert(changes.where("id IS NOT NULL").unionByName(inserted), label)
+            self._upsert(changes.where("id IS NOT NULL").unionByName(inserted), label)
 
     def _numbered(self, rows: DataFrame, order: list[str], label: str) -> DataFrame:
-        last_id = self.last_id(before=label)
-        numbered = with_serial_ids(require_savable_ids(rows), order, last_id + 1)
-        self._advance(numbered, last_id, label)
-        return numbered
+        return with_serial_ids(require_savable_ids(rows), order, self.last_id(before=label) + 1)
+
+    def _upsert(self, rows: DataFrame, label: str) -> None:
+        self._rows.upsert(rows, label, note=_greatest_id(rows, self.last_id(before=label)))
+
 
-    def _advance(self, rows: DataFrame, last_id: int, label: str) -> None:
-        self._sequence.replace(rows.agg(F.greatest(F.max("id"), F.lit(last_id)).alias("last_id")), label)
+def _greatest_id(rows: DataFrame, at_least: int) -> str:
+    return str(rows.agg(F.greatest(F.max("id"), F.lit(at_least))).first()[0])
 
 
 def require_savable_ids(rows: DataFrame) -> DataFrame:
