@@ -10,9 +10,10 @@ Similarity Joins with Theoretical Guarantees" (2018):
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meadowgrid.operators.components import connected_components
 from meadowgrid.operators.ordering import with_serial_ids
 from meadowgrid.operators.skew import fits_broadcast, join_lookup, shuffle_partitions
 from meadowgrid.workspace import materialize, write_intermediate
@@ -20,6 +21,8 @@ from meadowgrid.workspace import materialize, write_intermediate
 _HOLDING = ["owner", "item"]
 _PAIR = ["owner_a", "owner_b"]
 _TILE_SIZE = 256
+# An owner seeks quick links by this many of its most crowded items.
+_LINKING_ITEMS = 32
 
 
 def join_in_tiles(
@@ -55,6 +58,55 @@ def overlapping_pairs(holdings: DataFrame, least_shared: int, crowd: int = 32, l
     return pairs.where(F.col("shared") >= least_shared)
 
 
+def overlap_components(holdings: DataFrame, least_shared: int, crowd: int = 32) -> DataFrame:
+    """The ``connected_components`` of ``overlapping_pairs``, without making the pairs inside a swarm.
+
+    Owners with an equal run of ``least_shared`` crowded items are linked to the first of them, which
+    gathers a swarm into one team. Only teams that overlap as wholes then have their members compared.
+    """
+    holdings = materialize(holdings.select(*_HOLDING).distinct())
+    sizes = write_intermediate(holdings.groupBy("item").agg(F.count("*").alias("group_size")).where("group_size > 1"))
+    shared = join_lookup(holdings, sizes, ["item"], _HOLDING)
+    if sizes.rows.where(F.col("group_size") > crowd).isEmpty():
+        return connected_components(_total(_meetings(shared)).where(F.col("shared") >= least_shared).select(*_PAIR))
+
+    teams = materialize(connected_components(_links_by_runs(shared.where(F.col("group_size") > crowd), least_shared)))
+    placed = join_lookup(shared, teams.toDF("owner", "team"), ["owner"], _HOLDING, "left")
+    members = materialize(placed.selectExpr("coalesce(team, owner) AS team", *_HOLDING))
+    touching = overlapping_pairs(members.selectExpr("team AS owner", "item"), least_shared, crowd)
+    between = _pairs_across(members, touching.select(*_PAIR)).where(F.col("shared") >= least_shared)
+    return connected_components(teams.union(between.select(*_PAIR)))
+
+
+def _links_by_runs(crowded: DataFrame, length: int) -> DataFrame:
+    by_crowd = Window.partitionBy("owner").orderBy(F.desc("group_size"), "item")
+    runs = materialize(
+        crowded.withColumn("place", F.row_number().over(by_crowd))
+        .where(F.col("place") <= _LINKING_ITEMS + length)
+        .withColumn("run", F.array(*(F.lag("item", back).over(by_crowd) for back in range(length))))
+        .where(F.col("place") >= length)
+        .select("owner", "run")
+    )
+    firsts = runs.groupBy("run").agg(F.min("owner").alias("first"))
+    return join_lookup(runs, firsts, ["run"], runs.columns).select("owner", "first")
+
+
+def _pairs_across(members: DataFrame, team_pairs: DataFrame) -> DataFrame:
+    """Total the items of the owners that meet across each pair of teams. The smaller team visits the larger."""
+    weights = write_intermediate(members.groupBy("team").agg(F.struct(F.count("*"), "team").alias("weight")))
+    for side in _PAIR:
+        team_pairs = join_lookup(team_pairs.withColumn("team", F.col(side)), weights, ["team"], _PAIR)
+        team_pairs = team_pairs.withColumnRenamed("weight", f"{side}_weight")
+    both = "owner_a_weight, owner_b_weight"
+    visits = team_pairs.selectExpr(f"least({both}).team AS team", f"greatest({both}).team AS host")
+    visitors = join_lookup(members, visits, ["team"], _HOLDING).selectExpr("host AS team", *_HOLDING)
+    place = ["team", "item"]
+    sizes = write_intermediate(members.groupBy(*place).agg(F.count("*").alias("group_size")))
+    visitors, hosts = (join_lookup(side, sizes, place, _HOLDING) for side in (visitors, members))
+    met = join_in_tiles(visitors, hosts, place, _TILE_SIZE)
+    return _total(met.selectExpr("a.owner AS owner_a", "b.owner AS owner_b", "1 AS shared"))
+
+
 def _meetings(quiet: DataFrame) -> DataFrame:
     """One row for each two owners of an item that has only a few."""
     return (

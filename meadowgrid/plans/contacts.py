@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.functions.windows import round_down, window_start
-from meadowgrid.operators.components import connected_components
-from meadowgrid.operators.overlaps import overlapping_pairs
+from meadowgrid.operators.overlaps import overlap_components, overlapping_pairs
 from meadowgrid.operators.skew import join_lookup, salted_join
 from meadowgrid.operators.tracks import flights
 from meadowgrid.settings import DEFAULTS, Settings
@@ -16,16 +15,20 @@ from meadowgrid.workspace import materialize, write_intermediate
 _WINDOWS_PER_DIARY = 1200
 
 
-def find_companions(landings: DataFrame, settings: Settings = DEFAULTS, least_flights: int = 3) -> DataFrame:
-    """Pairs of bees with ``least_flights`` distinct flights that agree in both squares and both windows."""
+def _flown(landings: DataFrame, settings: Settings) -> DataFrame:
+    """Each bee as the ``owner`` of its flights, which are equal if they agree in both squares and both windows."""
     flight = F.struct(
         "from_square",
         "to_square",
         window_start(settings, "from_ts").alias("from_window"),
         window_start(settings, "to_ts").alias("to_window"),
     )
-    flown = flights(landings).select(F.col("bee_id").alias("owner"), flight.alias("item"))
-    return overlapping_pairs(flown, least_flights).toDF("bee_a", "bee_b", "shared_flights")
+    return flights(landings).select(F.col("bee_id").alias("owner"), flight.alias("item"))
+
+
+def find_companions(landings: DataFrame, settings: Settings = DEFAULTS, least_flights: int = 3) -> DataFrame:
+    """Pairs of bees with ``least_flights`` distinct flights in common."""
+    return overlapping_pairs(_flown(landings, settings), least_flights).toDF("bee_a", "bee_b", "shared_flights")
 
 
 def flight_companions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -33,16 +36,16 @@ def flight_companions(spark: SparkSession, data_dir: str, settings: Settings = D
     return find_companions(read_landings(spark, data_dir, settings), settings)
 
 
-def group_companions(companions: DataFrame) -> DataFrame:
+def group_companions(landings: DataFrame, settings: Settings = DEFAULTS, least_flights: int = 3) -> DataFrame:
     """Each bee that has a companion, with its group's first id and size."""
-    members = connected_components(companions.select("bee_a", "bee_b")).toDF("bee_id", "group_id")
+    members = overlap_components(_flown(landings, settings), least_flights).toDF("bee_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return salted_join(members, sizes, ["group_id"], ["bee_id"]).select("bee_id", "group_id", "group_size")
 
 
 def companion_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group bees that forage together, directly or through chains of companions."""
-    return group_companions(flight_companions(spark, data_dir, settings))
+    return group_companions(read_landings(spark, data_dir, settings), settings)
 
 
 def trace_pollen(

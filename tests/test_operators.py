@@ -12,7 +12,7 @@ from meadowgrid import Settings
 from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.operators.components import connected_components
 from meadowgrid.operators.ordering import OrderedGroups, overlapping_blocks, running_over_time, with_serial_ids
-from meadowgrid.operators.overlaps import join_in_tiles, overlapping_pairs
+from meadowgrid.operators.overlaps import join_in_tiles, overlap_components, overlapping_pairs
 from meadowgrid.operators.parameters import for_all_parameters
 from meadowgrid.operators.skew import join_lookup, probe_count, probe_rows, salted_join
 from tests.comparing import assert_same_rows, rows_of
@@ -138,6 +138,21 @@ def test_overlapping_pairs_are_exact_whichever_way_is_taken(spark, side_by_side,
     assert found == [pair for pair in shared if pair[2] >= least_shared]
 
 
+def test_overlap_components_are_those_of_all_pairs(spark):
+    rng = random.Random(5)
+    swarms = [range(start, start + 8) for start in (0, 6, 20, 40)]
+    items = [rng.sample(rng.choice(swarms), 7) for _ in range(80)] + [rng.sample(range(90), 7) for _ in range(80)]
+    holdings = [(owner, item) for owner, own in enumerate(items) for item in own]
+    pairs = [(a, b) for a, b in combinations(range(len(items)), 2) if len({*items[a]} & {*items[b]}) >= 3]
+    found = overlap_components(frame(spark, "owner bigint, item bigint", holdings), 3, crowd=12)
+    assert_same_rows(found, connected_components(frame(spark, "a bigint, b bigint", pairs)))
+
+
+def test_a_swarm_whose_members_differ_a_little_is_one_component_without_its_pairs(spark):
+    holdings = spark.range(ROWS * 8).selectExpr("id div 8 AS owner", "id % 8 AS item").where("item <> owner % 8")
+    assert rows_of(overlap_components(holdings, 3).groupBy("component").count()) == [(0, ROWS)]
+
+
 def test_two_items_that_everyone_has_pair_nobody(spark):
     owners = spark.range(100_000)
     holdings = owners.selectExpr("id AS owner", "explode(array(-1, -2, id DIV 2)) AS item")
