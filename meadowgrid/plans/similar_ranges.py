@@ -9,7 +9,7 @@ from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.operators.landings import visited_sets
 from meadowgrid.operators.overlaps import join_in_tiles
 from meadowgrid.operators.skew import join_lookup, salted_join, shuffle_partitions
-from meadowgrid.settings import DEFAULTS, Settings
+from meadowgrid.settings import DEFAULTS, Settings, require_whole_number
 from meadowgrid.sources.tables import read_landings
 from meadowgrid.workspace import materialize, write_intermediate
 
@@ -23,15 +23,18 @@ def match_similar_ranges(
     least_squares: int = 6,
     least_similarity: float = 0.6,
     miss_rate: float = 0.01,
+    band_length: int = 4,
 ) -> DataFrame:
     """Give bees with ``least_squares`` squares one other such bee whose squares have a high Jaccard index.
 
     Bees with equal ranges match each other. One bee for each distinct range is then hashed into
     MinHash bands, with enough bands that a pair right at the threshold is missed with probability
     ``miss_rate``. Every reported similarity is exact, and a bee stops looking once it has a match.
+    Each further hash in a band cuts chance collisions to about a third, but calls for more bands.
     """
     if not (0 < least_similarity < 1 and 0 < miss_rate < 1):
         raise ValueError("least_similarity and miss_rate must lie between 0 and 1")
+    require_whole_number("band_length", band_length, 1)
     is_wide = f"{SquareSets.on(settings).size('squares')} >= {least_squares}"
     bees = materialize(visited_sets(landings, settings).where(is_wide))
     ranges = materialize(bees.groupBy("squares").agg(F.min("bee_id").alias("owner"), F.max("bee_id").alias("twin")))
@@ -39,7 +42,6 @@ def match_similar_ranges(
         "bee_id", "if(bee_id = owner, twin, owner) AS match_id", "1D AS similarity"
     )
 
-    band_length = _band_length(ranges.count())
     band_count = math.ceil(math.log(miss_rate) / math.log1p(-(least_similarity**band_length)))
     found = twins.limit(0)
     for first_band in range(0, band_count, _BANDS_PER_PASS):
@@ -47,17 +49,14 @@ def match_similar_ranges(
         seekers = ranges.join(found.selectExpr("bee_id AS owner", "match_id"), "owner", "left").selectExpr(
             "owner", "squares", "owner = twin AND match_id IS NULL AS is_seeking"
         )
+        if seekers.where("is_seeking").isEmpty():
+            break
         found = found.union(_match_in_bands(seekers, bands, band_length, least_similarity, settings))
         if bands.stop < band_count:
             found = materialize(found)
     return twins.union(found)
 
 
-def _band_length(range_count: int) -> int:
-    """Hashes in a band. Each further one cuts chance collisions to about a third, which keeps buckets small."""
-    return 3 + math.ceil(math.log(max(range_count / 100_000, 1), 3))
-
-
 def _match_in_bands(
     ranges: DataFrame, bands: range, band_length: int, least_similarity: float, settings: Settings
 ) -> DataFrame:

@@ -101,6 +101,14 @@ def test_similar_ranges_with_crowded_buckets_several_passes_and_a_large_grid(spa
     assert rows_of(as_arrays) == rows_of(matches)
 
 
+def test_matches_do_not_depend_on_how_many_unrelated_ranges_there_are(spark, sample_dir):
+    landings, settings = read_landings(spark, sample_dir).select("bee_id", "square_id"), Settings(grid_height=10**6)
+    strangers = spark.range(6 * 100_001).selectExpr("concat('stranger-', id div 6)", "int(100 + id)")
+    among_strangers = rows_of(similar_ranges.match_similar_ranges(landings.union(strangers), settings))
+    assert among_strangers == rows_of(similar_ranges.match_similar_ranges(landings, settings))
+    assert_matches_are_true_and_nearly_complete(among_strangers, sample_dir)
+
+
 def test_flow_rank_is_where_a_walker_settles(spark, data_dir):
     flights = np.zeros((100, 100))
     counted = "SELECT from_square, square_id, count(*) FROM track_steps WHERE from_square <> square_id GROUP BY ALL"
