@@ -111,6 +111,8 @@ class OrderedGroups:
             .where(f"size(cuts) >= {HOT_KEY_PROBES}")
             .selectExpr(key, *(f"cuts.{column} AS cuts_{column}" for column in visible))
         )
+        # Fetched once, or every branch of a plan that uses the pieces would probe the rows again.
+        cuts = rows.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema)
         pieces = rows.join(F.broadcast(cuts), key, "left").selectExpr(
             "*", f"cuts_{order[0]} IS NOT NULL AS is_cut", "0 AS piece"
         )

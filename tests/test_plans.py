@@ -43,6 +43,11 @@ def test_core_reports_filter_in_the_scan_and_shuffle_once(plan_of, name):
     assert "partial_" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
 
 
+@pytest.mark.parametrize(("name", "scans"), [("square_stays", 2), ("frequent_routes", 3)])
+def test_tracks_are_not_probed_again_by_every_branch(plan_of, name, scans):
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan_of(name), re.MULTILINE)) <= scans
+
+
 def test_a_payload_is_split_once(plan_of):
     assert plan_of("parse_landings").count("split(") == 1
 
