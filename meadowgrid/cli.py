@@ -15,7 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from meadowgrid.catalog import all_queries
 from meadowgrid.folders import Folder
 from meadowgrid.session import local_session, submitted_session
-from meadowgrid.settings import ALL_SETTINGS, COUNTING_SETTINGS, DEFAULTS, DETECTION_SETTINGS, GRID_SETTINGS, Settings
+from meadowgrid.settings import (
+    ALL_SETTINGS,
+    COUNTING_SETTINGS,
+    DEFAULTS,
+    DETECTION_SETTINGS,
+    GRID_SETTINGS,
+    MINUTE,
+    Settings,
+)
 from meadowgrid.sinks.jdbc import DEFAULT_TABLE, JdbcTravellerTable
 from meadowgrid.sinks.travellers import AlertStore, TravellerTable
 from meadowgrid.sources import schemas
@@ -25,7 +33,7 @@ from meadowgrid.streaming.counter import Counter
 from meadowgrid.streaming.detector import Detector, RestoredDetector
 from meadowgrid.streaming.experiment import Experiment
 from meadowgrid.streaming.ingest import Archiver, FileLoader
-from meadowgrid.streaming.open_window import OpenWindowTracker, SnapshotTicker
+from meadowgrid.streaming.live import LiveCounter, OpenWindowTracker, SnapshotTicker
 from meadowgrid.streaming.publisher import Publisher
 from meadowgrid.streaming.saver import SAVE_MODES, Saver
 
@@ -45,15 +53,17 @@ _SETTING_HELP = {
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the receiver's landings to the landing topic."""
     job = Publisher(Folder(spark, args.work_dir), open_topic(spark, args.output, schemas.TEXT_MESSAGES), args.settings)
-    _wait([job.start(_landings(spark, args), every=args.every)])
+    _wait(job.start(_landings(spark, args), every=args.every))
 
 
 def count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count landings per square and window, and publish each window's grid."""
     output = open_topic(spark, args.output, schemas.COUNT_MESSAGES)
-    job = Counter(Folder(spark, args.work_dir), output, args.settings, args.partitions, args.most_lag_seconds)
-    messages = _landing_messages(spark, args, in_order=True)
-    input_ended = _wait([job.start(messages, every=args.every)])
+    topic = open_topic(spark, args.input, schemas.TEXT_MESSAGES)
+    partitions = topic.partition_count() if args.partitions is None else args.partitions
+    job = Counter(Folder(spark, args.work_dir), output, args.settings, partitions, args.most_lag_seconds)
+    messages = topic.stream(in_order=True)
+    input_ended = _wait(job.start(messages, every=args.every))
     if _should_flush(args, input_ended):
         if not input_ended:
             # The signal may have cut a batch short, whose counts belong in the flush.
@@ -61,6 +71,16 @@ def count(spark: SparkSession, args: argparse.Namespace) -> None:
         job.flush()
 
 
+def live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish snapshots every second, each window's closing grid and a grid on shutdown, all to one count topic."""
+    output = open_topic(spark, args.output, schemas.COUNT_MESSAGES)
+    job = LiveCounter(Folder(spark, args.work_dir), output, args.settings, args.anchor)
+    messages = _landing_messages(spark, args, in_order=True)
+    with job.publishing() as ticks:
+        if not _wait(job.start(messages, every=args.every), watching=ticks):
+            job.run(messages)
+
+
 def detect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Announce each long-distance traveller once."""
     folder, output = Folder(spark, args.work_dir), open_topic(spark, args.output, schemas.BINARY_MESSAGES)
@@ -69,13 +89,13 @@ def detect(spark: SparkSession, args: argparse.Namespace) -> None:
         job.restore(open_topic(spark, args.restore_from, schemas.TEXT_MESSAGES).read())
     else:
         job = Detector(folder, output, args.settings)
-    _wait([job.start(_landing_messages(spark, args), every=args.every)])
+    _wait(job.start(_landing_messages(spark, args), every=args.every))
 
 
 def save(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the alerts of the traveller topic to the traveller table."""
     job = Saver(Folder(spark, args.work_dir), _traveller_table(spark, args), args.mode)
-    _wait([job.start(open_topic(spark, args.input, schemas.BINARY_MESSAGES).stream(), every=args.every)])
+    _wait(job.start(open_topic(spark, args.input, schemas.BINARY_MESSAGES).stream(in_order=False), every=args.every))
 
 
 def experiment(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,19 +116,19 @@ def snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
     tracker = OpenWindowTracker(folder / "tracker", args.settings)
     tracking = tracker.start(_landing_messages(spark, args), every=args.every)
     with SnapshotTicker(folder / "ticker", tracker.open_window, output).ticking() as ticks:
-        _wait([tracking], watching=[ticks])
+        _wait(tracking, watching=ticks)
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive the landing topic by date and hour, under the work folder."""
     job = Archiver(Folder(spark, args.work_dir), args.settings)
-    _wait([job.start(_landing_messages(spark, args), every=args.every)])
+    _wait(job.start(_landing_messages(spark, args), every=args.every))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load text files of landing lines into a typed table under the work folder."""
     job = FileLoader(Folder(spark, args.work_dir), args.settings)
-    _wait([job.start(job.lines_in(args.input), every=args.every)])
+    _wait(job.start(job.lines_in(args.input), every=args.every))
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,12 +165,13 @@ def _should_flush(args: argparse.Namespace, input_ended: bool) -> bool:
 
 
 def _wait(queries: Sequence[StreamingQuery], watching: Sequence[StreamingQuery] = ()) -> bool:
-    """Stop ``queries`` once one of them or of ``watching`` ends or fails, or a signal comes. False means a signal."""
+    """Wait until all ``queries`` end, one of them or of ``watching`` fails, or a signal comes, which gives False."""
     interrupted = threading.Event()
     handlers = {number: signal.signal(number, lambda *_: interrupted.set()) for number in _STOP_SIGNALS}
     try:
         while not interrupted.is_set():
-            if any(running.awaitTermination(0.1) for running in (*queries, *watching)):
+            ended = [running.awaitTermination(0.1) for running in (*queries, *watching)]
+            if all(ended[: len(queries)]):
                 return True
         return False
     finally:
@@ -190,8 +211,20 @@ def build_parser() -> argparse.ArgumentParser:
     _add_job(commands, publish, GRID_SETTINGS, log, _TOPIC)
 
     counting = _add_job(commands, count, COUNTING_SETTINGS, _TOPIC, _TOPIC)
-    counting.add_argument("--partitions", type=int, default=1, metavar="N", help="partitions to wait for at the start")
-    counting.add_argument("--most-lag-seconds", type=int, metavar="N", help="don't wait for partitions further behind")
+    counting.add_argument("--partitions", type=int, metavar="N", help="partitions to wait for (those of the topic)")
+    counting.add_argument(
+        "--most-lag-seconds",
+        type=int,
+        default=MINUTE,
+        metavar="N",
+        help="don't wait for partitions further behind (%(default)s)",
+    )
+    _add_job(commands, live, COUNTING_SETTINGS, _TOPIC, _TOPIC).add_argument(
+        "--anchor",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="begin the windows at the first valid message, not at --window-origin (the default)",
+    )
 
     detecting = _add_job(commands, detect, DETECTION_SETTINGS, _TOPIC, _TOPIC)
     detecting.add_argument("--restore-from", metavar="TOPIC", help="change log of visited squares to start from")

@@ -22,6 +22,10 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    def address(self) -> str:
+        """The path with the name of its file system in front."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -46,6 +50,11 @@ class Folder:
         with closing(self._file_system.open(self._location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def starts_with(self, content: bytes) -> bool:
+        """Whether a file begins with these bytes."""
+        with closing(self._file_system.open(self._location)) as stream:
+            return bytes(stream.readNBytes(len(content))) == content
+
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 

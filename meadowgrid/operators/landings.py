@@ -31,17 +31,18 @@ def expand_grids(grids: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     Spark searches a map from its start, so looking every square up would be quadratic in the grid.
     Instead each occupied square begins a run of squares that lasts until the next occupied one.
     """
+    others = grids.drop("grid").columns
     return (
-        grids.selectExpr("window_start", "map_keys(grid) AS squares", "map_values(grid) AS counts")
+        grids.selectExpr(*others, "map_keys(grid) AS squares", "map_values(grid) AS counts")
         .selectExpr("*", "explode(sequence(-1, coalesce(array_size(squares), 0) - 1)) AS run")
         .selectExpr(
-            "window_start",
+            *others,
             "coalesce(get(squares, run), 0) AS first",
             f"coalesce(get(squares, run + 1), {settings.squares}) - 1 AS last",
             "coalesce(get(counts, run), 0) AS first_count",
         )
         .selectExpr("*", "explode(if(first <= last, sequence(first, last), NULL)) AS square_id")
-        .selectExpr("window_start", "square_id", "if(square_id = first, first_count, 0) AS landing_count")
+        .selectExpr(*others, "square_id", "if(square_id = first, first_count, 0) AS landing_count")
     )
 
 

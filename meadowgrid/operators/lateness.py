@@ -10,7 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meadowgrid.functions.windows import window_start
 from meadowgrid.operators.ordering import running_over_time
+from meadowgrid.operators.skew import join_lookup
+from meadowgrid.settings import DEFAULTS, Settings
 
 
 def with_deadlines(windows: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
@@ -26,3 +29,11 @@ def with_deadlines(windows: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
 def is_on_time(arrival: str) -> Column:
     """Whether a landing's place in the order of arrival is before its window's deadline."""
     return F.expr(f"deadline IS NULL OR {arrival} < deadline")
+
+
+def on_time_landings(landings: DataFrame, settings: Settings = DEFAULTS, arrival: str = "landing_id") -> DataFrame:
+    """Keep the landings that no landing of a later window overtook, and add their ``window_start``."""
+    windowed = landings.select("*", window_start(settings))
+    windows = windowed.groupBy("window_start").agg(F.min(arrival).alias("first_arrival"))
+    judged = join_lookup(windowed, with_deadlines(windows), ["window_start"], [arrival])
+    return judged.where(is_on_time(arrival)).drop("deadline")

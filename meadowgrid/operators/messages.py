@@ -90,9 +90,10 @@ def decode_landings(lines: DataFrame, settings: Settings = DEFAULTS, text: str =
 
 
 def encode_counts(grids: DataFrame, logged_at: Column) -> DataFrame:
-    """Counts as text messages. The squares of one flush share their ``logged_at``."""
+    """Counts, with the ``kind`` of their grid, as text messages. The squares of a grid share their ``logged_at``."""
     return grids.select(
         "window_start",
+        "kind",
         logged_at.alias("logged_at"),
         F.col("square_id").cast("string").alias("msg_key"),
         F.col("landing_count").cast("string").alias("msg_value"),

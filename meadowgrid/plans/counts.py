@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.functions.windows import round_down, window_start
 from meadowgrid.operators.landings import count_landings, fill_grids, grid_map
-from meadowgrid.operators.lateness import is_on_time, with_deadlines
+from meadowgrid.operators.lateness import on_time_landings
 from meadowgrid.operators.ordering import running_over_time
 from meadowgrid.operators.skew import join_lookup, shuffle_partitions
 from meadowgrid.settings import DAY, DEFAULTS, HOUR, Settings
@@ -68,14 +68,6 @@ def dense_grid_counts(spark: SparkSession, data_dir: str, settings: Settings = D
     return count_dense_grids(read_landings(spark, data_dir, settings), settings)
 
 
-def on_time_landings(landings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the landings that no landing of a later window overtook, and add their ``window_start``."""
-    windowed = landings.select("*", window_start(settings))
-    windows = windowed.groupBy("window_start").agg(F.min("landing_id").alias("first_arrival"))
-    judged = join_lookup(windowed, with_deadlines(windows), ["window_start"], ["landing_id"])
-    return judged.where(is_on_time("landing_id")).drop("deadline")
-
-
 def drop_late_landings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replay the history in arrival order and drop each landing that belongs before the window then open."""
     kept = on_time_landings(read_landings(spark, data_dir, settings), settings)

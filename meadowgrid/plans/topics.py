@@ -60,7 +60,7 @@ def landing_sink(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def backfill_count_topic(landings: DataFrame, topic: Topic, settings: Settings = DEFAULTS) -> None:
     """Publish the full grid of every occupied window. Unlike the live counter, this counts late landings."""
-    grids = fill_grids(count_landings(landings, settings), settings)
+    grids = fill_grids(count_landings(landings, settings), settings).withColumn("kind", F.lit("closing"))
     topic.publish(messages.encode_final_counts(grids, settings), new_label())
 
 

@@ -1,57 +1,71 @@
-"""Replaying a stored table in arrival order, for jobs whose result depends on that order.
+"""Cutting a backlog into bounded slices in arrival order, for jobs whose result depends on that order.
 
-The files of a table can hold its rows in any order. Jobs order the rows inside a micro-batch
-themselves, so a replay only has to make sure that no batch overtakes an earlier one.
+Files can hold their rows in any order. Jobs order the rows inside a slice themselves, so slicing only
+has to make sure that no slice overtakes an earlier one. Where slices end never changes a result.
 """
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meadowgrid.folders import Folder
+from meadowgrid.folders import Folder, OwnFolder
 from meadowgrid.operators.skew import join_lookup
-from meadowgrid.sources.schemas import MESSAGE_ID, TABLES
-from meadowgrid.sources.tables import batch_bytes, read_table, stream_files, table_folder
+from meadowgrid.sources.schemas import MESSAGE_ID, MESSAGE_ORDER
+from meadowgrid.workspace import intermediate_scope
 
+# Adds the column ``arrival``, along which rows have to be processed.
+type Order = Callable[[DataFrame], DataFrame]
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, staging: Folder) -> Iterator[DataFrame]:
-    """Yield a stream of the table each time that a further slice of it has been released.
 
-    Landings come in ``landing_id`` order, messages in offset order within each partition. A table
-    that fits one micro-batch is streamed from where it lies. A larger one is cut into slices
-    under ``staging`` first, and a later replay with the same folder goes on where this one stopped.
+def by_landing_id(landings: DataFrame) -> DataFrame:
+    """The order of the receiver's log."""
+    return landings.withColumn("arrival", F.col("landing_id"))
+
+
+def by_log_time(messages: DataFrame) -> DataFrame:
+    """The order in which a topic took its messages, over all partitions."""
+    return messages.withColumn("arrival", F.struct(*MESSAGE_ORDER))
+
+
+def by_offset(messages: DataFrame) -> DataFrame:
+    """Each partition in offset order, with all partitions advancing through their offsets in step."""
+    offset = F.col("msg_offset").cast("double")
+    spans = messages.groupBy("msg_partition").agg(F.min(offset).alias("least"), F.max(offset).alias("greatest"))
+    share = F.expr("(msg_offset - least) / (greatest - least + 1) AS share")
+    placed = join_lookup(messages, spans, ["msg_partition"], MESSAGE_ID)
+    return placed.select(*messages.columns, F.struct(share, "msg_offset").alias("arrival"))
+
+
+def write_slices(rows: DataFrame, order: Order, count: int, files: int, target: Folder) -> None:
+    """Write ``count`` subfolders of so many ``files`` each, whose names ascend along the order."""
+    name = F.expr(f"format_string('%09d', spark_partition_id() div {files})")
+    attempt = Folder(target.spark, f"{target.path}.{uuid.uuid4().hex}")
+    with intermediate_scope():
+        ranges = order(rows).repartitionByRange(count * files, "arrival").drop("arrival")
+        ranges.withColumn("slice", name).write.partitionBy("slice").parquet(attempt.path)
+    attempt.move_to(target)
+
+
+def in_slices(rows: DataFrame, order: Order, most_rows: int, staging: Folder) -> Iterator[tuple[str, DataFrame]]:
+    """Yield a name and the rows of each slice. Rows that fit one slice are not copied.
+
+    A later call with the same ``staging`` folder goes on with the slice that was being processed.
     """
-    table = table_folder(spark, data_dir, name)
-    waiting, released = staging / "waiting", staging / "released"
-    if not waiting.exists():
-        slice_count = math.ceil(table.size_in_bytes() / batch_bytes(spark))
-        if slice_count <= 1:
-            yield stream_files(table, TABLES[name])
+    is_own = not staging.exists()
+    if is_own:
+        row_count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        count = math.ceil(row_count / most_rows)
+        if count <= 1:
+            yield "whole", rows
             return
-        attempt = staging / f"attempt-{uuid.uuid4().hex}"
-        _with_slice(read_table(spark, data_dir, name), slice_count).write.partitionBy("slice").parquet(attempt.path)
-        attempt.move_to(waiting)
-
-    released.create()
-    stream = stream_files(released, TABLES[name])
-    yield stream
-    for next_slice in sorted(waiting.names(), key=lambda folder: int(folder.removeprefix("slice="))):
-        (waiting / next_slice).move_to(released / next_slice)
-        yield stream
-
-
-def _with_slice(rows: DataFrame, slice_count: int) -> DataFrame:
-    """Number rows by the quantile of the arrival order in which they fall."""
-    shares = [number / slice_count for number in range(1, slice_count)]
-    if "landing_id" in rows.columns:
-        arrival = F.col("landing_id")
-        bounds = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-        bounded = rows.withColumn("bounds", F.lit(bounds).cast("array<bigint>"))
-    else:
-        arrival = F.col("msg_offset")
-        bounds = rows.groupBy("msg_partition").agg(F.percentile_approx(arrival, shares).alias("bounds"))
-        bounded = join_lookup(rows, bounds, ["msg_partition"], MESSAGE_ID)
-    return bounded.withColumn("slice", F.size(F.filter("bounds", lambda bound: bound < arrival))).drop("bounds")
+        write_slices(rows, order, count, min(cores, row_count // count), staging)
+    for name in staging.names():
+        part, receipt = staging / name, staging / f"_{name}"
+        if not receipt.exists():
+            yield name.removeprefix("slice="), rows.sparkSession.read.schema(rows.schema).parquet(part.path)
+            receipt.write_text("done")
+            if is_own:
+                OwnFolder(part.spark, part.path).remove()

@@ -7,8 +7,9 @@ MESSAGE_ORDER = ["logged_at", *MESSAGE_ID]
 _ENVELOPE = "msg_partition bigint, msg_offset bigint, logged_at timestamp, msg_key string"
 TEXT_MESSAGES = f"{_ENVELOPE}, msg_value string"
 BINARY_MESSAGES = f"{_ENVELOPE}, msg_value binary"
-# Count messages published by this library name their window beside the payload.
-COUNT_MESSAGES = f"{TEXT_MESSAGES}, window_start bigint"
+# Count messages published by this library name their window and their kind beside the payload. A
+# 'closing' grid is final but for a later 'correction'; a 'snapshot' or 'shutdown' grid shows an open window.
+COUNT_MESSAGES = f"{TEXT_MESSAGES}, window_start bigint, kind string"
 REJECTED_MESSAGES = "msg_partition bigint, msg_offset bigint, reason string, msg_value string"
 
 LANDINGS = "landing_id bigint, bee_id string, ts bigint, x int, y int, received_at timestamp"

@@ -13,6 +13,8 @@ from meadowgrid.sources.schemas import TABLES
 
 _BATCH_BYTES_SETTING = "spark.meadowgrid.batchBytes"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+# Somewhat less than a landing or a message takes in Parquet.
+_BYTES_PER_ROW = 12
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -36,6 +38,11 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(configured) if configured else _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+def batch_rows(spark: SparkSession) -> int:
+    """The same limit as ``batch_bytes``, for input that is measured in rows."""
+    return max(batch_bytes(spark) // _BYTES_PER_ROW, 1)
+
+
 def file_reader(spark: SparkSession, most_bytes: int | None = None) -> DataStreamReader:
     """A reader that follows a folder tree. Without ``most_bytes`` a batch takes all new files."""
     # By default Spark skips a new file whose modification time is a week behind that of the others.

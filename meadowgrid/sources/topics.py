@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from meadowgrid.folders import Folder
 from meadowgrid.settings import require_whole_number
 from meadowgrid.sinks.tables import StoredTable
-from meadowgrid.sources.tables import batch_bytes, stream_files
+from meadowgrid.sources.tables import batch_bytes, batch_rows, stream_files
 
 # Message columns and the columns of Spark's Kafka source that they stand for.
 _KAFKA_COLUMNS = {
@@ -42,6 +42,9 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, label: str) -> None:
         """Add a batch of messages, of which ``msg_key`` and ``msg_value`` are required."""
 
+    def partition_count(self) -> int:
+        """How many partitions the topic is known to have, at least 1."""
+
 
 class FolderTopic:
     """Messages in a folder. A batch appears at once, and exactly once however often it is published."""
@@ -57,7 +60,7 @@ class FolderTopic:
         return self.folder.spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(self.folder.path)
 
     def stream(self, in_order: bool = True) -> DataFrame:
-        """Files hold their messages in any order, so only a job that needs none gets a backlog in bounded batches."""
+        """Files hold their messages in any order, so an ``OrderedJob`` gets a backlog whole and slices it itself."""
         return stream_files(self.folder, self._schema, None if in_order else batch_bytes(self.folder.spark))
 
     def publish(self, messages: DataFrame, label: str) -> None:
@@ -71,6 +74,9 @@ class FolderTopic:
         missing = {name: value for name, value in envelope.items() if name not in messages.columns}
         self._batches.append(messages.withColumns(missing), label)
 
+    def partition_count(self) -> int:
+        return max(self.read().select("msg_partition").distinct().count(), 1)
+
 
 class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package on the class path.
@@ -78,8 +84,9 @@ class KafkaTopic:
     Columns of the schema beyond key, value and position travel as text headers. Spark writes to
     Kafka at least once: a batch that was interrupted is sent again, with the same keys and values.
 
-    Tasks that write to the same partition interleave. Given the topic's number of ``partitions``,
-    each is written by one task, so that even a large batch arrives in order.
+    Tasks that wrote to the same partition would interleave. Given the topic's number of ``partitions``,
+    each is therefore written by a task of its own. Without it, Kafka places the messages that have a
+    key, each key's from one task, and those without a key all go to partition 0.
     """
 
     def __init__(
@@ -104,7 +111,7 @@ class KafkaTopic:
         return self._subscribe(self._spark.read)
 
     def stream(self, in_order: bool = True) -> DataFrame:
-        return self._subscribe(self._spark.readStream)
+        return self._subscribe(self._spark.readStream, maxOffsetsPerTrigger=str(batch_rows(self._spark)))
 
     def publish(self, messages: DataFrame, label: str) -> None:
         key, value = F.col("msg_key").cast("binary"), F.col("msg_value").cast("binary")
@@ -117,16 +124,24 @@ class KafkaTopic:
             columns.append(F.array(*headers).alias("headers"))
         if self._partitions:
             partition = F.pmod(F.hash(F.coalesce(key, value)), F.lit(self._partitions))
-            messages = messages.repartition(self._partitions, partition)
-            columns.append(partition.alias("partition"))
+            messages = messages.repartitionById(self._partitions, partition)
+        else:
+            partition = F.when(key.isNull(), 0)
+            messages = messages.repartition(key)
+        columns.append(partition.alias("partition"))
         order = [name for name in ("msg_offset", "logged_at") if name in messages.columns]
         if order:
             messages = messages.sortWithinPartitions(*order)
         options = {"kafka.acks": "all", **self._options, "topic": self._name}
         messages.select(*columns).write.format("kafka").options(**options).mode("append").save()
 
-    def _subscribe(self, reader) -> DataFrame:
-        options = {"startingOffsets": "earliest", **self._options, "subscribe": self._name}
+    def partition_count(self) -> int:
+        if self._partitions is None:
+            raise ValueError(f"give the number of partitions of {self._name}, as in kafka://host:port/topic?partitions=8")
+        return self._partitions
+
+    def _subscribe(self, reader, **defaults: str) -> DataFrame:
+        options = {"startingOffsets": "earliest", **defaults, **self._options, "subscribe": self._name}
         records = reader.format("kafka").options(**options, includeHeaders=bool(self._headers)).load()
         return records.select(*(self._from_record(field).alias(field.name) for field in self._fields))
 

@@ -1,22 +1,26 @@
 """Alerts that name the very landing that made a bee a traveller, and what bees do after an alert."""
 
+from functools import partial
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from meadowgrid.folders import Folder
 from meadowgrid.functions.square_sets import SquareSets
 from meadowgrid.functions.windows import round_down
 from meadowgrid.operators.landings import qualifying_visit, usable_landings
 from meadowgrid.operators.messages import accepted, decode_alerts
-from meadowgrid.operators.ordering import OrderedGroups
 from meadowgrid.operators.skew import salted_join
 from meadowgrid.settings import DEFAULTS, MINUTE, QUARTER_HOUR, Settings
-from meadowgrid.sinks.tables import KeyedTable, StoredTable
+from meadowgrid.sinks.tables import StoredTable
 from meadowgrid.sources.schemas import MESSAGE_ID
 from meadowgrid.sources.tables import stream_table
+from meadowgrid.streaming.deliveries import TopicJob
 from meadowgrid.streaming.job import StreamJob
-from meadowgrid.streaming.state import first_sightings
-from meadowgrid.workspace import cached, materialize, new_folder
+from meadowgrid.streaming.state import CurrentTableJob, first_sightings, fold_by_bee
+from meadowgrid.workspace import new_folder
 
 
 class FirstAlerts(StreamJob):
@@ -61,63 +65,51 @@ def traveller_alerts(spark: SparkSession, data_dir: str, settings: Settings = DE
 class ExpiringAlerts(StreamJob):
     """Like ``FirstAlerts``, but a bee starts a new spell, with no squares, after ``silence`` seconds of event time.
 
-    Of each bee only its current spell is remembered: its start, the latest time, and the first
-    visits up to the alert. Those visits re-enter the next batch ahead of the bee's new landings.
+    The state store holds only a bee's current spell: its start, the latest time, and its first squares.
     """
 
+    output_mode = "update"
+
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, silence: int = QUARTER_HOUR):
         super().__init__(folder, settings, silence=silence)
-        self._silence = silence
-        square = settings.square_type
-        self.alerts = StoredTable(
-            folder / "alerts", f"bee_id string, spell_start bigint, landing_id bigint, ts bigint, square_id {square}"
-        )
-        self._spells = KeyedTable(
-            folder / "spells",
-            "bee_id string, spell_start bigint, latest_ts bigint, "
-            f"visits array<struct<landing_id: bigint, square_id: {square}>>",
-            ["bee_id"],
-        )
+        self._rules = {"silence": silence, "limit": settings.square_limit}
+        self._alert = f"spell_start bigint, landing_id bigint, ts bigint, square_id {settings.square_type}"
+        self.alerts = StoredTable(folder / "alerts", f"bee_id string, {self._alert}")
 
     def prepare(self, landings: DataFrame) -> DataFrame:
-        return usable_landings(landings, self.settings).select("bee_id", "landing_id", "ts", "square_id")
+        return fold_by_bee(
+            usable_landings(landings, self.settings).select("bee_id", "landing_id", "ts", "square_id"),
+            ["landing_id"],
+            partial(_first_visits_of_spells, **self._rules),
+            partial(_continue_spell, **self._rules),
+            "spell_start bigint, clock bigint, squares array<bigint>",
+            self._alert,
+        )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        remembered = self._spells.read(before=label, matching=batch.select("bee_id").distinct()).selectExpr(
-            "bee_id", "spell_start AS known_start", "latest_ts AS ts", "inline(visits)"
-        )
-        landings = batch.unionByName(materialize(remembered), allowMissingColumns=True)
-        spells = materialize(self._summarize_spells(landings))
-        qualified = spells.withColumn("visit", qualifying_visit(F.col("visits"), self.settings))
-        self.alerts.append(qualified.where("visit.is_new").select("bee_id", "spell_start", "visit.*"), label)
-        current = spells.groupBy("bee_id").agg(
-            F.max("spell_start").alias("spell_start"),
-            F.max("latest_ts").alias("latest_ts"),
-            F.max_by("visits", "spell_start").alias("visits"),
-        )
-        self._spells.upsert(current, label)
+        self.alerts.append(batch, label)
 
-    def _summarize_spells(self, landings: DataFrame) -> DataFrame:
-        # Spells start at ever later times, so the greatest start so far is that of the current one.
-        begun = F.expr(f"coalesce(known_start, if(ts - clock <= {self._silence}, NULL, ts))")
-        return (
-            OrderedGroups.of(landings, "bee_id", ["landing_id"])
-            .with_running("clock", "max", "ts", inclusive=False)
-            .with_running("spell_start", "max", begun)
-            .rows.groupBy("bee_id", "spell_start", "square_id")
-            .agg(
-                F.min("landing_id").alias("landing_id"),
-                F.min_by("ts", "landing_id").alias("ts"),
-                F.max("known_start").isNull().alias("is_new"),
-                F.max("ts").alias("latest_ts"),
-            )
-            .groupBy("bee_id", "spell_start")
-            .agg(
-                F.max("latest_ts").alias("latest_ts"),
-                F.sort_array(F.collect_list(F.struct("landing_id", "ts", "square_id", "is_new"))).alias("visits"),
-            )
-            .withColumn("visits", F.slice("visits", 1, min(self.settings.square_limit + 1, self.settings.squares)))
-        )
+
+def _first_visits_of_spells(landings: pd.DataFrame, silence: int, limit: int) -> pd.DataFrame:
+    """Cut a stretch of landings into spells as if none came before it. Earlier ones can only unite such spells."""
+    clock = landings.groupby("bee")["ts"].cummax().shift()
+    spells = ((landings["bee"].diff() != 0) | (landings["ts"] - clock > silence)).cumsum()
+    visits = landings.assign(latest_ts=landings.groupby(spells)["ts"].transform("max"), spell=spells)
+    firsts = visits.drop_duplicates(["spell", "square_id"]).groupby("spell").head(limit + 1)
+    return firsts[["bee", "landing_id", "ts", "square_id", "latest_ts"]]
+
+
+def _continue_spell(state: tuple | None, visits: list[list[int]], silence: int, limit: int) -> tuple[tuple, list]:
+    (spell_start, clock, squares), alerts = state or (0, -silence - 1, []), []
+    for landing_id, ts, square, latest_ts in visits:
+        if ts - clock > silence:
+            spell_start, squares = ts, []
+        clock = max(clock, latest_ts)
+        if len(squares) <= limit and square not in squares:
+            squares = [*squares, square]
+            if len(squares) > limit:
+                alerts.append((spell_start, landing_id, ts, square))
+    return (spell_start, clock, squares), alerts
 
 
 def stream_expiring_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -127,70 +119,88 @@ def stream_expiring_alerts(spark: SparkSession, data_dir: str, settings: Setting
     return job.alerts.read()
 
 
-class AlertFollowups(StreamJob):
-    """Keeps in ``table`` each alert's landings and squares in the ``span`` seconds after it.
+def _timed_alerts(traveller_messages: DataFrame) -> DataFrame:
+    alerts = accepted(decode_alerts(traveller_messages))
+    return alerts.select(*MESSAGE_ID, "bee_id", F.unix_seconds("logged_at").alias("alert_ts"))
+
+
+class _AlertLog(TopicJob):
+    """Appends each alert of the traveller topic to ``alerts`` once."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        schema = "msg_partition bigint, msg_offset bigint, bee_id string, alert_ts bigint"
+        self.alerts = StoredTable(folder / "alerts", schema)
+
+    def prepare(self, traveller_messages: DataFrame) -> DataFrame:
+        return _timed_alerts(traveller_messages)
+
+    def write_messages(self, messages: DataFrame, label: str) -> None:
+        self.alerts.append(messages, label)
+
+
+class AlertFollowups(CurrentTableJob):
+    """Keeps, for each second in which a bee was announced, its landings and squares in the ``span`` seconds after.
 
     A stream-stream join would need a watermark, which loses late rows, and would pair every alert of
-    a chattering sensor with each of its landings. Instead the landings are kept as totals by bee and
-    second, and each batch recomputes the alerts that it adds or touches.
+    a chattering sensor with each of its landings. Instead the state store holds totals by bee and
+    second, gathered by period, and a batch revises only the periods that it touches.
     """
 
+    schema = "bee_id string, alert_ts bigint, landing_count bigint, squares_after bigint"
+    keys = ("bee_id", "alert_ts")
+    chains_state = True
+
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, span: int = MINUTE):
         super().__init__(folder, settings, span=span)
         self._span = span
-        self._sets = SquareSets.on(settings)
-        self.table = KeyedTable(
-            folder / "table",
-            "msg_partition bigint, msg_offset bigint, bee_id string, alert_ts bigint, "
-            "landing_count bigint, squares_after bigint",
-            MESSAGE_ID,
-        )
-        self._activity = KeyedTable(
-            folder / "activity",
-            f"bee_id string, period bigint, ts bigint, landing_count bigint, squares {self._sets.sql_type}",
-            ["bee_id", "period", "ts"],
-        )
+        self._log = _AlertLog(folder / "log")
 
-    def prepare(self, traveller_messages: DataFrame, landings: DataFrame) -> DataFrame:
-        alerts = accepted(decode_alerts(traveller_messages)).select(
-            *MESSAGE_ID, "bee_id", F.unix_seconds("logged_at").alias("alert_ts")
-        )
-        landings = usable_landings(landings, self.settings).select(
-            "bee_id", round_down("ts", self._span).alias("period"), "ts", "square_id"
-        )
-        return alerts.unionByName(landings, allowMissingColumns=True)
+    def start(self, alerts: DataFrame, landings: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        return super().start(alerts, landings, every=every) + self._log.start(alerts, every=every)
 
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        landings = batch.where("alert_ts IS NULL")
-        seconds = landings.groupBy("bee_id", "period", "ts").agg(
-            F.count("*").alias("landing_count"), F.expr(f"{self._sets.collect('square_id')} AS squares")
+    def followups(self) -> DataFrame:
+        """Every alert with what followed it."""
+        followed = salted_join(self._log.alerts.read(), self.table.read(), self.keys, MESSAGE_ID)
+        return followed.select(*MESSAGE_ID, "bee_id", "landing_count", "squares_after")
+
+    def prepare(self, traveller_messages: DataFrame, landings: DataFrame) -> DataFrame:
+        sets = SquareSets.on(self.settings)
+        # An alert is a row without a square.
+        announced = _timed_alerts(traveller_messages).selectExpr("bee_id", "alert_ts", "NULL")
+        seconds = (
+            usable_landings(landings, self.settings)
+            .select("bee_id", "ts", "square_id")
+            .union(announced)
+            .groupBy("bee_id", "ts")
+            .agg(
+                F.count("square_id").alias("landings"),
+                F.expr(f"{sets.collect('square_id')} AS squares"),
+                F.expr("bool_or(square_id IS NULL) AS has_alert"),
+            )
         )
-        self._activity.accumulate(
-            seconds, label, landing_count="sum(landing_count)", squares=self._sets.unite("squares")
+        # A period's alerts can be followed by landings of the same period or the next.
+        own_period = round_down("ts", self._span)
+        periods = (
+            seconds.withColumn("period", F.explode(F.array(own_period, own_period - self._span)))
+            .groupBy("bee_id", "period")
+            .agg(
+                F.expr(f"collect_set(if(has_alert AND ts < period + {self._span}, ts, NULL)) AS alert_times"),
+                F.expr("collect_set(struct(ts, landings, squares)) AS totals"),
+            )
         )
-
-        active = landings.select("bee_id", "period").distinct()
-        touched = self._with_periods(self.table.read(before=label)).join(active, ["bee_id", "period"], "left_semi")
-        alert = [*MESSAGE_ID, "bee_id", "alert_ts"]
-        with cached(batch.where("alert_ts IS NOT NULL").select(*alert).union(touched.select(*alert)).distinct()) as due:
-            followed = salted_join(due, self._follow(due), ["bee_id", "alert_ts"], MESSAGE_ID, "left")
-            self.table.upsert(followed.fillna(0, ["landing_count", "squares_after"]), label)
-
-    def _with_periods(self, alerts: DataFrame) -> DataFrame:
-        """Repeat each alert for the two periods in which its follow-ups can lie."""
-        own = round_down("alert_ts", self._span)
-        return alerts.withColumn("period", F.explode(F.array(own, own + self._span)))
-
-    def _follow(self, alerts: DataFrame) -> DataFrame:
-        moments = self._with_periods(alerts.select("bee_id", "alert_ts").distinct())
-        activity = self._activity.read(matching=moments.select("bee_id", "period"))
+        is_latest = "get(totals, place + 1).ts IS DISTINCT FROM total.ts"
+        follows = f"total.ts > alert_ts AND total.ts <= alert_ts + {self._span}"
+        squares = f"flatten(transform(following, total -> {sets.to_array('total.squares')}))"
         return (
-            moments.join(activity, ["bee_id", "period"])
-            .where(f"ts > alert_ts AND ts <= alert_ts + {self._span}")
-            .groupBy("bee_id", "alert_ts")
-            .agg(
-                F.sum("landing_count").alias("landing_count"),
-                F.expr(f"{self._sets.size(self._sets.unite('squares'))} AS squares_after"),
+            periods.where("size(alert_times) > 0")
+            .selectExpr("bee_id", "alert_times", "sort_array(totals) AS totals")
+            .selectExpr("bee_id", "totals", "explode(alert_times) AS alert_ts")
+            .selectExpr("*", f"filter(totals, (total, place) -> {follows} AND {is_latest}) AS following")
+            .selectExpr(
+                *self.keys,
+                "aggregate(following.landings, 0L, (sum, landings) -> sum + landings) AS landing_count",
+                f"size(array_distinct({squares})) AS squares_after",
             )
         )
 
@@ -199,4 +209,4 @@ def stream_alert_followups(spark: SparkSession, data_dir: str, settings: Setting
     """Match the alert stream with the landing stream to see what each announced bee did in the following minute."""
     job = AlertFollowups(new_folder(spark, "followups"), settings)
     job.run(stream_table(spark, data_dir, "traveller_messages"), stream_table(spark, data_dir, "landings"))
-    return job.table.read().drop("alert_ts")
+    return job.followups()

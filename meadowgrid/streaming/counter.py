@@ -7,14 +7,21 @@ from meadowgrid.folders import Folder
 from meadowgrid.functions.windows import window_start
 from meadowgrid.operators.landings import expand_grids, grid_map
 from meadowgrid.operators.lateness import is_on_time, with_deadlines
-from meadowgrid.operators.messages import accepted, decode_landings, encode_final_counts, once_per_message, rejected
+from meadowgrid.operators.messages import (
+    accepted,
+    decode_landings,
+    encode_counts,
+    encode_final_counts,
+    once_per_message,
+    rejected,
+)
 from meadowgrid.operators.skew import join_lookup
-from meadowgrid.settings import COUNTING_SETTINGS, DEFAULTS, Settings, require_whole_number
+from meadowgrid.settings import COUNTING_SETTINGS, DEFAULTS, MINUTE, Settings, require_whole_number
 from meadowgrid.sinks.tables import KeyedTable, StoredTable
+from meadowgrid.sources.replay import by_offset
 from meadowgrid.sources.schemas import COUNT_MESSAGES, MESSAGE_ID, REJECTED_MESSAGES
-from meadowgrid.sources.tables import read_table
 from meadowgrid.sources.topics import FolderTopic, Topic
-from meadowgrid.streaming.job import StreamJob
+from meadowgrid.streaming.job import OrderedJob
 from meadowgrid.workspace import Written, cached, new_folder
 
 # Earlier than every real window. Invalid messages are filed under it, so they move no clock.
@@ -23,7 +30,7 @@ _BEFORE_ALL_OFFSETS = -(2**63)
 _LANE_WINDOW = ["msg_partition", "window_start"]
 
 
-class Counter(StreamJob):
+class Counter(OrderedJob):
     """Counts landings per square and window, and publishes a window's grid when the window closes.
 
     Each partition must come in offset order, apart from redeliveries. Its clock is the latest window
@@ -31,11 +38,13 @@ class Counter(StreamJob):
     message by message, so unlike a watermark it doesn't depend on where batches end. A window closes
     once every clock has passed it. Invalid messages go to ``quarantine``.
 
-    No window closes before ``partitions`` partitions have a clock. With ``most_lag_seconds``, a
-    partition that is further behind the fastest than that holds no window open. Should such a
-    partition, or an unexpected one, add to a published window, the whole grid is published again.
+    No window closes before ``partitions`` partitions have been heard of, if only by invalid messages.
+    But a partition that is idle, missing or more than ``most_lag_seconds`` behind the fastest holds no
+    window open. Should it, or an unexpected one, add to a closed window, no message is lost: the whole
+    grid is published again as a correction. ``current_grids`` reads one grid for each window.
     """
 
+    order = by_offset
     setting_names = COUNTING_SETTINGS
 
     def __init__(
@@ -44,7 +53,7 @@ class Counter(StreamJob):
         output: Topic,
         settings: Settings = DEFAULTS,
         partitions: int = 1,
-        most_lag_seconds: int | None = None,
+        most_lag_seconds: int | None = MINUTE,
     ):
         super().__init__(folder, settings)
         require_whole_number("partitions", partitions, 1)
@@ -88,17 +97,17 @@ class Counter(StreamJob):
             first_open = self._first_open_window(progress)
             recent = f"window_start >= {min(progress.oldest_counted, self._published_before)}"
             grids = _unpublished_grids(kept, self._grids.read(before=label).where(recent))
-            self._publish(grids.withColumn("is_published", F.col("window_start") < first_open), label)
+            is_due = (F.col("window_start") < first_open) | (F.col("kind") == "correction")
+            self._publish(grids.withColumn("is_published", is_due), label)
             if progress.has_invalid:
                 self.quarantine.append(once_per_message(rejected(new), "reason", "msg_value"), label)
         self._published_before = first_open
 
     def flush(self) -> None:
-        """Publish the windows that are still open. Call this after ``run``, once the input has ended."""
-        due = self._grids.read().where("NOT is_published")
-        if not due.isEmpty():
-            label = self.label(f"flush-{self._grids.next_version()}")
-            self._publish(due.withColumn("is_published", F.lit(True)), label)
+        """Publish the open windows as they stand, after ``run``. They stay open, and still close if the job resumes."""
+        due = self._grids.read().where("NOT is_published").selectExpr("window_start", "grid", "'shutdown' AS kind")
+        counts = encode_counts(expand_grids(due, self.settings), F.current_timestamp())
+        self.output.publish(counts, self.label(f"flush-{self._grids.next_version()}"))
 
     def _record_windows(self, batch: DataFrame, label: str) -> Written:
         """Store the deadline of each partition's windows, and the offset through which earlier batches took them.
@@ -125,7 +134,7 @@ class Counter(StreamJob):
         return self._windows.batch(label)
 
     def _first_open_window(self, progress: Row) -> int:
-        first_open = progress.slowest if progress.clocks >= self._partitions else _NO_WINDOW
+        first_open = progress.slowest if progress.clocks and progress.partitions >= self._partitions else _NO_WINDOW
         if progress.clocks and self._most_lag_seconds is not None:
             return max(first_open, progress.fastest - self._most_lag_seconds)
         return first_open
@@ -133,8 +142,8 @@ class Counter(StreamJob):
     def _publish(self, grids: DataFrame, label: str) -> None:
         """Publish the grids marked ``is_published``, and only then store the marks."""
         with cached(grids):
-            counts = expand_grids(grids.where("is_published"), self.settings)
-            self.output.publish(encode_final_counts(counts, self.settings), label)
+            due = grids.where("is_published").select("window_start", "grid", "kind")
+            self.output.publish(encode_final_counts(expand_grids(due, self.settings), self.settings), label)
             self._grids.upsert(grids, label)
 
 
@@ -144,6 +153,7 @@ def _progress(windows: DataFrame) -> Row:
     clock = f"if({is_real} AND deadline IS NULL, window_start, NULL)"
     can_count = f"{is_real} AND deadline IS DISTINCT FROM {_BEFORE_ALL_OFFSETS}L"
     return windows.selectExpr(
+        "size(collect_set(msg_partition)) AS partitions",
         f"count({clock}) AS clocks",
         f"min({clock}) AS slowest",
         f"max({clock}) AS fastest",
@@ -153,20 +163,23 @@ def _progress(windows: DataFrame) -> Row:
 
 
 def _unpublished_grids(kept: DataFrame, stored: DataFrame) -> DataFrame:
-    """The whole grid of each window that is stored as unpublished or that the ``kept`` messages add to."""
+    """The whole ``grid`` of each window that is still open or that ``kept`` adds to, and the ``kind`` it would be."""
+    earlier = stored.selectExpr("window_start", "is_published", "NOT is_published", "explode(grid)")
+    flags = [F.bool_or(name).alias(name) for name in ("was_closed", "has_news")]
     return (
-        kept.selectExpr("window_start", "false AS is_published", "square_id", "1L AS landing_count")
-        .union(stored.selectExpr("window_start", "is_published", "explode(grid)"))
+        kept.selectExpr("window_start", "false AS was_closed", "true AS has_news", "square_id", "1L AS landing_count")
+        .union(earlier)
         .groupBy("window_start", "square_id")
-        .agg(F.sum("landing_count").alias("landing_count"), F.bool_and("is_published").alias("is_published"))
+        .agg(F.sum("landing_count").alias("landing_count"), *flags)
         .groupBy("window_start")
-        .agg(grid_map().alias("grid"), F.bool_and("is_published").alias("is_published"))
-        .where("NOT is_published")
+        .agg(grid_map().alias("grid"), *flags)
+        .where("has_news")
+        .selectExpr("window_start", "grid", "if(was_closed, 'correction', 'closing') AS kind")
     )
 
 
 def current_grids(count_messages: DataFrame) -> DataFrame:
-    """Each window's grid once, from a count topic in which some were published again. Counts only ever rise."""
+    """Each window's latest grid, whatever its kind, from a count topic. Within a window, counts only ever rise."""
     return count_messages.groupBy("window_start", "msg_key").agg(
         F.max(F.col("msg_value").cast("bigint")).cast("string").alias("msg_value")
     )
@@ -176,8 +189,7 @@ def count_landings_job(spark: SparkSession, data_dir: str, settings: Settings =
     """Run the whole counter over the landing topic, and read back each window's full grid of text messages."""
     folder = new_folder(spark, "counter")
     topic = FolderTopic(folder / "count-topic", COUNT_MESSAGES)
-    partitions = read_table(spark, data_dir, "landing_messages").select("msg_partition").distinct().count()
-    counter = Counter(folder, topic, settings, max(partitions, 1))
+    counter = Counter(folder, topic, settings)
     counter.replay(data_dir, "landing_messages")
     counter.flush()
-    return topic.read().select("window_start", "msg_key", "msg_value")
+    return current_grids(topic.read())

@@ -2,26 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from meadowgrid.folders import Folder
 from meadowgrid.functions.square_sets import SquareSets
-from meadowgrid.operators.landings import square_counts, visited_sets
-from meadowgrid.operators.messages import accepted, alert_columns, decode_landings, latest_square_sets
-from meadowgrid.settings import DEFAULTS, DETECTION_SETTINGS, Settings
+from meadowgrid.operators.landings import square_counts
+from meadowgrid.operators.messages import accepted, alert_columns, decode_landings, latest_square_sets, rejected
+from meadowgrid.settings import DEFAULTS, DETECTION_SETTINGS, GRID_SETTINGS, Settings
 from meadowgrid.sinks.tables import KeyedTable, StoredTable
-from meadowgrid.sources.schemas import BINARY_MESSAGES, REJECTED_MESSAGES
-from meadowgrid.sources.tables import read_table, stream_table
+from meadowgrid.sources.schemas import BINARY_MESSAGES, MESSAGE_ID, REJECTED_MESSAGES
+from meadowgrid.sources.tables import read_table, stream_files, stream_table
 from meadowgrid.sources.topics import FolderTopic, Topic
+from meadowgrid.streaming.deliveries import TopicJob
 from meadowgrid.streaming.job import StreamJob
 from meadowgrid.streaming.state import CurrentTableJob
 from meadowgrid.workspace import cached, new_folder
 
 
+class _InvalidMessages(TopicJob):
+    """Sets the invalid messages of the landing topic aside, in a query of its own so that they become no state."""
+
+    setting_names = GRID_SETTINGS
+
+    def __init__(self, folder: Folder, quarantine: StoredTable, settings: Settings):
+        super().__init__(folder, settings)
+        self._quarantine = quarantine
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return rejected(decode_landings(messages, self.settings)).select(*MESSAGE_ID, "reason", "msg_value")
+
+    def write_messages(self, messages: DataFrame, label: str) -> None:
+        self._quarantine.append(messages, label)
+
+
 class Detector(StreamJob):
     """Announces a bee once, in the batch that takes it over the square limit.
 
     Visited squares and past alerts live in the state store and never expire. The published count is
-    the one at detection, the limit plus one, however many squares the batch brings.
+    the one at detection, the limit plus one, however many squares the batch brings. Invalid messages
+    go to ``quarantine``.
     """
 
     output_mode = "update"
@@ -32,25 +51,18 @@ class Detector(StreamJob):
         super().__init__(folder, settings)
         self.output = output
         self.quarantine = StoredTable(folder / "quarantine", REJECTED_MESSAGES)
+        self._invalid = _InvalidMessages(folder / "invalid", self.quarantine, settings)
+
+    def start(self, messages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        return super().start(messages, every=every) + self._invalid.start(messages, every=every)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        limit, sets = self.settings.square_limit, SquareSets.on(self.settings)
-        # An invalid message travels as a group of its own, so that the topic is read only once.
-        groups = decode_landings(messages, self.settings).groupBy(
-            F.expr("if(reason IS NULL, bee_id, NULL) AS bee_id"),
-            F.expr("if(reason IS NULL, NULL, struct(msg_partition, msg_offset, reason, msg_value)) AS invalid"),
-        )
-        return (
-            groups.agg(F.expr(f"{sets.size(sets.collect('square_id'))} AS square_count"))
-            .where(f"square_count > {limit} OR invalid IS NOT NULL")
-            .select(*alert_columns(F.lit(limit + 1)), "invalid")
-            .dropDuplicates()
-        )
+        limit = self.settings.square_limit
+        counts = square_counts(accepted(decode_landings(messages, self.settings)), self.settings)
+        return counts.where(F.col("square_count") > limit).select(alert_columns(F.lit(limit + 1))).dropDuplicates()
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            self.output.publish(batch.where("invalid IS NULL").drop("invalid"), label)
-            self.quarantine.append(batch.where("invalid IS NOT NULL").select("invalid.*"), label)
+        self.output.publish(batch, label)
 
 
 def detect_travellers_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,58 +73,48 @@ def detect_travellers_job(spark: SparkSession, data_dir: str, settings: Settings
     return topic.read().select("msg_key", F.hex("msg_value").alias("msg_value_hex"))
 
 
-class RestoredDetector(StreamJob):
+class RestoredDetector(Detector):
     """A detector that takes over from the change log of another one.
 
-    An aggregation's state can't be filled from outside, so the visited squares are kept in the
-    table ``visits``. Bees that were travellers when they were restored are not announced again.
-    Invalid messages are skipped.
+    The restored squares enter its aggregation as a second stream, all in the first batch. Bees that
+    were travellers then are not announced again. Each bee's squares are also written to ``visits``.
     """
 
-    setting_names = DETECTION_SETTINGS
-
     def __init__(self, folder: Folder, output: Topic, settings: Settings = DEFAULTS):
-        super().__init__(folder, settings)
-        self.output = output
+        super().__init__(folder, output, settings)
         self._sets = SquareSets.on(settings)
+        self._restored_schema = f"bee_id string, squares array<{settings.square_type}>"
+        self._restored = StoredTable(folder / "restored", self._restored_schema)
         schema = f"bee_id string, squares {self._sets.sql_type}, restored_count bigint, square_count bigint"
         self.visits = KeyedTable(folder / "visits", schema, ["bee_id"])
 
     def restore(self, changelog: DataFrame) -> None:
-        """Start from each bee's latest logged squares. A detector that has a state already keeps it."""
-        if self.visits.next_version() == 0:
-            restored = latest_square_sets(changelog, self.settings).selectExpr(
-                "bee_id",
-                f"{self._sets.from_array('squares')} AS squares",
-                "size(squares) AS restored_count",
-                "size(squares) AS square_count",
-            )
-            self.visits.replace(restored, "restored")
+        """Start from each bee's latest logged squares. A detector that has been restored already is left as it is."""
+        if self._restored.next_version() == 0:
+            self._restored.replace(latest_square_sets(changelog, self.settings), "restored")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return accepted(decode_landings(messages, self.settings)).select("bee_id", "square_id")
-
-    def write_batch(self, batch: DataFrame, label: str) -> None:
         limit = self.settings.square_limit
-        with cached(visited_sets(batch, self.settings)) as seen, cached(self._grown_sets(seen, label)) as grown:
-            crossed = grown.where(f"known_count <= {limit} AND square_count > {limit}")
-            self.output.publish(crossed.select(alert_columns(F.lit(limit + 1))), label)
-            self.visits.upsert(grown, label)
-
-    def _grown_sets(self, seen: DataFrame, label: str) -> DataFrame:
-        known = self.visits.read(before=label, matching=seen.select("bee_id"))
+        restored = stream_files(self._restored.folder, self._restored_schema)
+        landed = accepted(decode_landings(messages, self.settings)).select("bee_id", "square_id", F.lit(0))
+        has_crossed = f"restored_count <= {limit} AND square_count > {limit}"
         return (
-            seen.unionByName(known, allowMissingColumns=True)
+            restored.selectExpr("bee_id", "explode(squares) AS square_id", "size(squares) AS restored_count")
+            .union(landed)
             .groupBy("bee_id")
-            .agg(
-                F.expr(f"{self._sets.unite('squares')} AS squares"),
-                F.expr("coalesce(max(restored_count), 0) AS restored_count"),
-                F.expr("coalesce(max(square_count), 0) AS known_count"),
-            )
+            .agg(F.expr(f"{self._sets.collect('square_id')} AS squares"), F.expr("max(restored_count) AS restored_count"))
             .withColumn("square_count", F.expr(self._sets.size("squares")))
-            .where("square_count > known_count")
+            # A bee's news are each new number of squares and, as 0, its alert. Each is passed on once.
+            .selectExpr("*", f"explode(if({has_crossed}, array(square_count, 0), array(square_count))) AS news")
+            .dropDuplicates(["bee_id", "news"])
         )
 
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            alerts = batch.where("news = 0").select(alert_columns(F.lit(self.settings.square_limit + 1)))
+            self.output.publish(alerts, label)
+            self.visits.upsert(batch.where("news > 0"), label)
+
 
 def resume_traveller_detection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Restart the detector from its logged squares, and list the bees that it announces afterwards."""

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from meadowgrid.folders import Folder
 from meadowgrid.settings import DEFAULTS, Settings
 from meadowgrid.sinks.travellers import TravellerTable
-from meadowgrid.sources.replay import replay_table
-from meadowgrid.sources.schemas import BINARY_MESSAGES, COUNT_MESSAGES, TEXT_MESSAGES
+from meadowgrid.sources.schemas import BINARY_MESSAGES, COUNT_MESSAGES, LANDINGS, TEXT_MESSAGES
+from meadowgrid.sources.tables import stream_files, table_folder
 from meadowgrid.sources.topics import FolderTopic
 from meadowgrid.streaming.counter import Counter, current_grids
 from meadowgrid.streaming.detector import Detector
+from meadowgrid.streaming.job import stopping
 from meadowgrid.streaming.publisher import Publisher
 from meadowgrid.streaming.saver import Saver
 from meadowgrid.workspace import new_folder
@@ -35,26 +36,23 @@ class Experiment:
     def start(self, landings: DataFrame, every: str) -> list[StreamingQuery]:
         """Start all four jobs on a live stream of landings."""
         return [
-            self.publisher.start(landings, every=every),
-            self.counter.start(self.landing_topic.stream(), every=every),
-            self.detector.start(self.landing_topic.stream(), every=every),
-            self.saver.start(self.traveller_topic.stream(), every=every),
+            *self.publisher.start(landings, every=every),
+            *self.counter.start(self.landing_topic.stream(), every=every),
+            *self.detector.start(self.landing_topic.stream(in_order=False), every=every),
+            *self.saver.start(self.traveller_topic.stream(in_order=False), every=every),
         ]
 
     def run(self, landings: DataFrame) -> None:
         """Pass the landings that have arrived since the last run through all four jobs."""
         self.publisher.run(landings)
-        counting = self.counter.start(self.landing_topic.stream())
-        try:
-            self.detector.run(self.landing_topic.stream())
-            self.saver.run(self.traveller_topic.stream())
-        finally:
+        with stopping(self.counter.start(self.landing_topic.stream())) as (counting,):
+            self.detector.run(self.landing_topic.stream(in_order=False))
+            self.saver.run(self.traveller_topic.stream(in_order=False))
             counting.awaitTermination()
 
     def replay(self, data_dir: str) -> None:
         """Pass the stored landings through in arrival order, and publish the last window."""
-        for landings in replay_table(self.folder.spark, data_dir, "landings", self.folder / "replay"):
-            self.run(landings)
+        self.run(stream_files(table_folder(self.folder.spark, data_dir, "landings"), LANDINGS))
         self.counter.flush()
 
     def outputs(self) -> DataFrame:

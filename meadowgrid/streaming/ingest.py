@@ -1,5 +1,9 @@
 """Getting landings in and keeping them: mirror, archive, text files and repeated signals."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from meadowgrid.streaming.state import first_sightings, with_event_time
 from meadowgrid.workspace import cached, new_folder
 
 _LANDING = "bee_id string, ts bigint, x int, y int"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # The square_id under which a load's summary counts its invalid lines.
 INVALID_LINES = -1
@@ -97,21 +102,22 @@ class FileLoader(StreamJob):
         """Follow a folder of headerless text files. A CSV reader would unquote, trim and skip blank lines."""
         spark = self.folder.spark
         files = file_reader(spark, batch_bytes(spark)).text(path)
-        return files.selectExpr("_metadata.file_path AS file", "value AS line")
+        return files.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line")
 
     def load(self, path: str) -> None:
         """Load the files under ``path`` that this loader hasn't loaded before."""
         self.run(self.lines_in(path))
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return decode_landings(lines, self.settings, text="line").withColumns(
-            {column: F.when(F.col("reason").isNotNull(), F.col(column)) for column in ("file", "line")}
-        )
+        return lines
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            self.table.append(accepted(batch), label)
-            self.quarantine.append(rejected(batch), label)
+        decoded = decode_landings(_with_byte_order_marks(batch), self.settings, text="line").withColumns(
+            {column: F.when(F.col("reason").isNotNull(), F.col(column)) for column in ("file", "line")}
+        )
+        with cached(decoded):
+            self.table.append(accepted(decoded), label)
+            self.quarantine.append(rejected(decoded), label)
 
     def summary(self) -> DataFrame:
         """Lines and bees of each square, and the number of invalid lines if there are any."""
@@ -125,6 +131,23 @@ class FileLoader(StreamJob):
         )
 
 
+def _with_byte_order_marks(lines: DataFrame) -> DataFrame:
+    """Give a file's first line back the U+FEFF that the text reader strips, as it is part of the id on any other line.
+
+    This looks at the first bytes of each file in the batch, whose names Spark holds in this process anyway.
+    """
+    numbered = lines.withColumn("number", F.monotonically_increasing_id())
+    first_lines = dict(numbered.where("block = 0").groupBy("file").agg(F.min("number")).collect())
+
+    def is_marked(file: str) -> bool:
+        return Folder(lines.sparkSession, unquote(file)).starts_with(_BYTE_ORDER_MARK.encode())
+
+    with ThreadPoolExecutor() as pool:
+        marked = list(compress(first_lines.values(), pool.map(is_marked, first_lines)))
+    line = F.when(F.col("number").isin(marked), F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    return numbered.select("file", line.alias("line"))
+
+
 class SignalDeduplicator(StreamJob):
     """Appends the first arrival of each signal to ``signals``. Expects landings in arrival order.
 

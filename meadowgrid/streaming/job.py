@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder of their own, a checkpoint, and labelled batches."""
 
 import json
+import math
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
@@ -12,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from meadowgrid.folders import Folder
 from meadowgrid.session import is_local
 from meadowgrid.settings import ALL_SETTINGS, DEFAULTS, Settings, require_whole_number
-from meadowgrid.sources.replay import replay_table
+from meadowgrid.sources.replay import Order, by_landing_id, in_slices, write_slices
+from meadowgrid.sources.schemas import TABLES
+from meadowgrid.sources.tables import batch_bytes, batch_rows, read_table, stream_files, table_folder
 from meadowgrid.workspace import intermediate_scope
 
 _STREAM_DEFAULTS = {
@@ -45,6 +48,16 @@ def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Itera
                 spark.conf.unset(key)
 
 
+@contextmanager
+def stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Stop the queries when the block ends, however it ends."""
+    try:
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
 class StreamJob(ABC):
     """A Structured Streaming query that keeps its progress in ``folder`` and resumes from there.
 
@@ -64,7 +77,7 @@ class StreamJob(ABC):
         self.folder = folder
         self.settings = settings
         used = {name: getattr(settings, name) for name in self.setting_names}
-        self._parameters = {"job": type(self).__name__, **used, **durations}
+        self.parameters = {"job": type(self).__name__, **used, **durations}
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -74,12 +87,12 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Store one micro-batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start a query that polls at the interval ``every``, or without one ends when the input is used up."""
+    def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Start the job's queries. They poll at the interval ``every``, or without one end with the input."""
         self._require_same_parameters()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self.prepare(*streams)
+            self._streaming_plan(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
@@ -91,16 +104,40 @@ class StreamJob(ABC):
             # Spark never merges state partitions, and its default of 200 stores would swamp one machine.
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         with _session_defaults(spark, defaults):
-            return writer.start()
+            return [writer.start()]
 
     def run(self, *streams: DataFrame) -> None:
         """Process all input that has arrived since the last run."""
-        self.start(*streams).awaitTermination()
+        with stopping(self.start(*streams)) as queries:
+            for query in queries:
+                query.awaitTermination()
 
     def replay(self, data_dir: str, table: str) -> None:
-        """Process a stored table in arrival order, whatever the order of its files and rows."""
-        for stream in replay_table(self.folder.spark, data_dir, table, self.folder / "replay"):
-            self.run(stream)
+        """Process stored landings in arrival order, whatever the order of their files and rows.
+
+        A table that fits one micro-batch is streamed from where it lies. A larger one is cut into
+        slices, which are released to the running query one by one; a later replay goes on from there.
+        """
+        stored = table_folder(self.folder.spark, data_dir, table)
+        waiting, released = self.folder / "replay" / "waiting", self.folder / "replay" / "released"
+        if not waiting.exists():
+            count = math.ceil(stored.size_in_bytes() / batch_bytes(stored.spark))
+            if count <= 1:
+                self.run(stream_files(stored, TABLES[table]))
+                return
+            cores = stored.spark.sparkContext.defaultParallelism
+            write_slices(read_table(stored.spark, data_dir, table), by_landing_id, count, cores, waiting)
+        released.create()
+        stream = stream_files(released, TABLES[table])
+        with stopping(self.start(stream, every="10 milliseconds")) as queries:
+            for name in waiting.names():
+                for query in queries:
+                    query.processAllAvailable()
+                (waiting / name).move_to(released / name)
+            for query in queries:
+                query.processAllAvailable()
+        # A listing that was under way may have missed the last slice.
+        self.run(stream)
 
     def label(self, step: int | str) -> str:
         """The label of a batch or other step. It holds the checkpoint's id, so a fresh start is no replay."""
@@ -112,11 +149,39 @@ class StreamJob(ABC):
         """Square ids and windows in the stored state would silently mean something else under other parameters."""
         record = self.folder / "parameters.json"
         if not record.exists():
-            record.write_text(json.dumps(self._parameters))
-        elif (begun_with := json.loads(record.read_text())) != self._parameters:
-            differing = {name: value for name, value in begun_with.items() if self._parameters.get(name) != value}
+            record.write_text(json.dumps(self.parameters))
+        elif (begun_with := json.loads(record.read_text())) != self.parameters:
+            differing = {name: value for name, value in begun_with.items() if self.parameters.get(name) != value}
             raise ValueError(f"{self.folder.path} was begun with {differing}; keep that or use a new folder")
 
+    def _streaming_plan(self, *streams: DataFrame) -> DataFrame:
+        return self.prepare(*streams)
+
     def _write_labelled(self, batch: DataFrame, number: int) -> None:
         with intermediate_scope():
             self.write_batch(batch, self.label(number))
+
+
+class OrderedJob(StreamJob):
+    """A job without Spark state whose one input must be processed along ``order``.
+
+    Its stream may deliver a whole backlog at once. A micro-batch above the limit on rows is cut into
+    ordered slices, and ``prepare`` and ``write_batch`` get these one after the other.
+    """
+
+    order: Order
+
+    def replay(self, data_dir: str, table: str) -> None:
+        self.run(stream_files(table_folder(self.folder.spark, data_dir, table), TABLES[table]))
+
+    def _streaming_plan(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def _write_labelled(self, batch: DataFrame, number: int) -> None:
+        # A replayed batch must be cut as it was the first time, even on a cluster of another size.
+        limit, label = self.folder / "slice-rows", self.label(number)
+        if not limit.exists():
+            limit.write_text(str(batch_rows(self.folder.spark)))
+        for name, rows in in_slices(batch, type(self).order, int(limit.read_text()), self.folder / "backlog" / label):
+            with intermediate_scope():
+                self.write_batch(self.prepare(rows), f"{label}-{name}")

@@ -1,52 +1,91 @@
-"""The window that is still open: snapshots of it while the stream runs, and its flush on shutdown."""
-
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+"""The window that is still open, the windows that close behind it, and its flush on shutdown."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from meadowgrid.folders import Folder
-from meadowgrid.operators.landings import count_landings, fill_grids, grid_map, usable_landings
-from meadowgrid.operators.messages import decode_counts, encode_counts
+from meadowgrid.functions.windows import window_start
+from meadowgrid.operators.landings import count_landings, expand_grids, grid_map, usable_landings
+from meadowgrid.operators.lateness import on_time_landings
 from meadowgrid.settings import DEFAULTS, Settings
-from meadowgrid.sinks.tables import KeyedTable, StoredTable, new_label
-from meadowgrid.sources.schemas import COUNT_MESSAGES
+from meadowgrid.sinks.tables import StoredTable, new_label
+from meadowgrid.sources.replay import by_landing_id
 from meadowgrid.sources.tables import stream_table
-from meadowgrid.sources.topics import FolderTopic, Topic
-from meadowgrid.streaming.deliveries import LandingTopicJob
-from meadowgrid.streaming.job import StreamJob
+from meadowgrid.streaming.job import OrderedJob, StreamJob
 from meadowgrid.streaming.windows import counts_schema
-from meadowgrid.workspace import new_folder
-
+from meadowgrid.workspace import materialize, new_folder
 
-def _latest_window(counts: DataFrame) -> DataFrame:
-    return (
-        counts.groupBy("window_start")
-        .agg(grid_map().alias("grid"))
-        .agg(F.max("window_start").alias("window_start"), F.max_by("grid", "window_start").alias("grid"))
-        .selectExpr("window_start", "explode(grid) AS (square_id, landing_count)")
-    )
+_AS_COUNTS = ("window_start", "explode(grid) AS (square_id, landing_count)")
 
 
 class OpenWindow:
-    """The stored counts of the latest window seen so far: at most one row for each square."""
+    """The stored counts of the latest window seen so far, in a single row."""
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
         self._settings = settings
-        self._counts = StoredTable(folder, counts_schema(settings))
+        self._stored = StoredTable(folder, f"window_start bigint, grid map<{settings.square_type}, bigint>")
+
+    def advance(self, counts: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+        """The ``grid`` of each window that a batch's counts close, and that of the one which they leave open.
+
+        Counts of windows before the stored one are ignored. Nothing changes until ``store`` is called.
+        """
+        stored = self._stored.read(before=label)
+        opened = stored.select("window_start").first()
+        grids = materialize(
+            (counts.where(F.col("window_start") >= opened.window_start) if opened else counts)
+            .union(stored.selectExpr(*_AS_COUNTS))
+            .groupBy("window_start", "square_id")
+            .agg(F.sum("landing_count").alias("landing_count"))
+            .groupBy("window_start")
+            .agg(grid_map().alias("grid"))
+        )
+        latest = F.lit(grids.agg(F.max("window_start")).first()[0])
+        return grids.where(F.col("window_start") < latest), grids.where(F.col("window_start") == latest)
+
+    def store(self, left_open: DataFrame, label: str) -> None:
+        self._stored.replace(left_open, label)
 
     def add(self, landings: DataFrame, label: str) -> None:
-        """Count a batch in. A later window starts the counts afresh; landings of an earlier one are ignored."""
-        both = _latest_window(count_landings(landings, self._settings)).union(self._counts.read(before=label))
-        totals = both.groupBy("window_start", "square_id").agg(F.sum("landing_count").alias("landing_count"))
-        self._counts.replace(_latest_window(totals), label)
+        """Count a batch in, for a job that has no use for closed windows. Only its latest window is counted at all."""
+        latest = landings.agg(F.max(window_start(self._settings))).first()[0]
+        counts = count_landings(landings.where(F.col("ts") >= F.lit(latest)), self._settings)
+        self.store(self.advance(counts, label)[1], label)
 
     def grid(self) -> DataFrame:
         """The count of every square, zeros included, or no rows before the first landing."""
-        return fill_grids(self._counts.read(), self._settings)
+        return expand_grids(self._stored.read(), self._settings)
+
+
+class ClosedWindows(OrderedJob):
+    """Appends a window's counts to ``counts`` as soon as a landing of a later window arrives, and never revises them.
+
+    A landing that arrives after that is dropped. This is judged landing by landing, so unlike with a
+    watermark it doesn't matter where batches end.
+    """
+
+    order = by_landing_id
+
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
+        super().__init__(folder, settings)
+        self.counts = StoredTable(folder / "counts", counts_schema(settings))
+        self._open_window = OpenWindow(folder / "open-window", settings)
+
+    def prepare(self, landings: DataFrame) -> DataFrame:
+        return usable_landings(landings, self.settings).select("landing_id", "ts", "square_id")
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        counts = count_landings(on_time_landings(batch, self.settings), self.settings)
+        closed, left_open = self._open_window.advance(counts, label)
+        self.counts.append(closed.selectExpr(*_AS_COUNTS), label)
+        self._open_window.store(left_open, label)
+
+
+def closed_window_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Emit each window's counts once, soon after event time passes its end, and never revise them."""
+    job = ClosedWindows(new_folder(spark, "closed-windows"), settings)
+    job.replay(data_dir, "landings")
+    return job.counts.read()
 
 
 class FinalFlush(StreamJob):
@@ -55,7 +94,7 @@ class FinalFlush(StreamJob):
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
         self.open_window = OpenWindow(folder / "open-window", settings)
-        self.grids = KeyedTable(folder / "grids", counts_schema(settings), ["window_start", "square_id"])
+        self.grids = StoredTable(folder / "grids", counts_schema(settings))
 
     def prepare(self, landings: DataFrame) -> DataFrame:
         return usable_landings(landings, self.settings).select("ts", "square_id")
@@ -64,8 +103,8 @@ class FinalFlush(StreamJob):
         self.open_window.add(batch, label)
 
     def flush(self) -> None:
-        """Write the open window's grid, in place of any earlier flush of the same window."""
-        self.grids.upsert(self.open_window.grid(), new_label())
+        """Write the open window's grid in place of any earlier flush, which was provisional."""
+        self.grids.replace(self.open_window.grid(), new_label())
 
 
 def final_flush(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,73 +113,3 @@ def final_flush(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     job.run(stream_table(spark, data_dir, "landings"))
     job.flush()
     return job.grids.read()
-
-
-class OpenWindowTracker(LandingTopicJob):
-    """Keeps ``open_window`` current from the landing topic."""
-
-    landing_columns = ("ts", "square_id")
-
-    def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
-        super().__init__(folder, settings)
-        self.open_window = OpenWindow(folder / "open-window", settings)
-
-    def write_landings(self, landings: DataFrame, label: str) -> None:
-        self.open_window.add(landings, label)
-
-
-class SnapshotTicker(StreamJob):
-    """Publishes an open window's full grid by the wall clock, without resetting it.
-
-    This is a query of its own, so it ticks on while the input is silent or a long batch is running.
-    """
-
-    def __init__(self, folder: Folder, open_window: OpenWindow, output: Topic):
-        super().__init__(folder)
-        self.output = output
-        self._open_window = open_window
-        self._ticks_left: int | None = None
-        self._publishing = threading.Lock()
-        self._finished = threading.Event()
-
-    @contextmanager
-    def ticking(self, every: str = "1 second", last_ticks: int = 1) -> Iterator[StreamingQuery]:
-        """Publish snapshots during the block and ``last_ticks`` after it, so that the last shows the final counts."""
-        self._ticks_left = None
-        self._finished.clear()
-        query = self.start(self.folder.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1), every=every)
-        try:
-            yield query
-            with self._publishing:
-                self._ticks_left = last_ticks
-            while not self._finished.is_set() and not query.awaitTermination(0.05):
-                continue
-        finally:
-            query.stop()
-
-    def prepare(self, ticks: DataFrame) -> DataFrame:
-        return ticks
-
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        with self._publishing:
-            if self._finished.is_set():
-                return
-            self.output.publish(encode_counts(self._open_window.grid(), F.current_timestamp()), label)
-            if self._ticks_left is not None:
-                self._ticks_left -= 1
-                if self._ticks_left <= 0:
-                    self._finished.set()
-
-
-def live_window_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the open window's full grid every wall-clock second, and read the snapshots back.
-
-    The clock runs while the landing topic is consumed and for two ticks of silence afterwards.
-    """
-    folder = new_folder(spark, "snapshots")
-    topic = FolderTopic(folder / "count-topic", COUNT_MESSAGES)
-    tracker = OpenWindowTracker(folder / "tracker", settings)
-    with SnapshotTicker(folder / "ticker", tracker.open_window, topic).ticking(last_ticks=2):
-        tracker.run(stream_table(spark, data_dir, "landing_messages"))
-    snapshots = decode_counts(topic.read(), settings)
-    return snapshots.selectExpr("logged_at AS snapshot_at", "window_start", "square_id", "landing_count")

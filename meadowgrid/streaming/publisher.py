@@ -6,15 +6,18 @@ from meadowgrid.folders import Folder
 from meadowgrid.operators.messages import accepted, check_publishable, encode_landings, rejected
 from meadowgrid.settings import DEFAULTS, GRID_SETTINGS, Settings
 from meadowgrid.sinks.tables import StoredTable
+from meadowgrid.sources.replay import by_landing_id
 from meadowgrid.sources.schemas import LANDINGS, TEXT_MESSAGES
+from meadowgrid.sources.tables import stream_table
 from meadowgrid.sources.topics import FolderTopic, Topic
-from meadowgrid.streaming.job import StreamJob
+from meadowgrid.streaming.job import OrderedJob
 from meadowgrid.workspace import new_folder
 
 
-class Publisher(StreamJob):
+class Publisher(OrderedJob):
     """Publishes each landing as the text ``bee_id,ts,x,y`` and keeps the rows it refuses in ``quarantine``."""
 
+    order = by_landing_id
     setting_names = GRID_SETTINGS
 
     def __init__(self, folder: Folder, output: Topic, settings: Settings = DEFAULTS):
@@ -34,5 +37,5 @@ def publish_landings_job(spark: SparkSession, data_dir: str, settings: Settings
     """Publish the receiver's landings as comma-separated messages without a key, and read them back."""
     folder = new_folder(spark, "publisher")
     topic = FolderTopic(folder / "landing-topic", TEXT_MESSAGES)
-    Publisher(folder, topic, settings).replay(data_dir, "landings")
+    Publisher(folder, topic, settings).run(stream_table(spark, data_dir, "landings"))
     return topic.read().selectExpr("msg_offset AS landing_id", "msg_key", "msg_value")

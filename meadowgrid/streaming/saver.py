@@ -20,13 +20,14 @@ class Saver(TopicJob):
     """Saves each batch of alerts by the ``AlertStore`` method that ``mode`` names.
 
     Null values are deletions in a change log and are skipped. Other messages that are no alerts go
-    to ``quarantine``.
+    to ``quarantine``. A batch without a new alert leaves the table as it is.
     """
 
     def __init__(self, folder: Folder, table: AlertStore, mode: str = "append"):
         super().__init__(folder)
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, got {mode!r}")
+        self.parameters["mode"] = mode
         self.table = table
         self._save = getattr(table, mode)
         self.quarantine = StoredTable(folder / "quarantine", f"{BINARY_MESSAGES}, reason string")
@@ -35,7 +36,9 @@ class Saver(TopicJob):
         return decode_alerts(messages.where("msg_value IS NOT NULL"))
 
     def write_messages(self, messages: DataFrame, label: str) -> None:
-        self._save(accepted(messages).select(*MESSAGE_ORDER, "bee_id", "square_count"), label)
+        alerts = accepted(messages).select(*MESSAGE_ORDER, "bee_id", "square_count")
+        if not alerts.isEmpty():
+            self._save(alerts, label)
         self.quarantine.append(rejected(messages), label)
 
 

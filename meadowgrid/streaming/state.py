@@ -1,20 +1,27 @@
-"""Stateful steps made of Spark's streaming aggregations.
+"""Stateful steps on Spark's state store that keep a chattering sensor from landing in one task.
 
-An aggregation combines rows before the shuffle, so a chattering sensor reaches the state store as
-one row from each task. ``dropDuplicates`` and ``applyInPandasWithState`` would move all of its rows
-to a single task.
+An aggregation combines rows before the shuffle, so the sensor reaches the state store as one row from
+each task. ``applyInPandasWithState`` doesn't, so ``fold_by_bee`` condenses the rows first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from meadowgrid.folders import Folder
 from meadowgrid.settings import DEFAULTS, Settings
+from meadowgrid.shipping import supply_library
 from meadowgrid.sinks.tables import KeyedTable
 from meadowgrid.streaming.job import StreamJob
 
+# A task holds its range of a micro-batch in memory, so each core's share of the batch is cut further.
+_RANGES_PER_CORE = 4
+
 
 def with_event_time(landings: DataFrame, horizon: int | None) -> DataFrame:
     """Add the timestamp ``landed_at``, with a watermark ``horizon`` seconds behind the latest if one is given.
@@ -40,6 +47,51 @@ def first_sightings(stream: DataFrame, keys: Sequence[Column | str], *aggregates
     )
 
 
+def fold_by_bee(
+    landings: DataFrame,
+    order: Sequence[str],
+    condense: Callable[[pd.DataFrame], pd.DataFrame],
+    fold: Callable[[tuple | None, list[list[int]]], tuple[tuple, list[tuple]]],
+    state_schema: str,
+    output_schema: str,
+) -> DataFrame:
+    """In update mode, carry a state for each bee from batch to batch, and give ``bee_id`` with the rows it yields.
+
+    Each batch is cut into equal ranges by bee and ``order``, however the landings spread over bees.
+    ``condense`` gets a range in that order, with the bees numbered in ``bee``, and gives a few rows of
+    integers for each bee, in the same order of bees. ``fold`` takes a bee's state, or None, and its
+    condensed rows, sorted, and gives the new state and the rows to yield.
+    """
+    supply_library(landings.sparkSession)
+    output = StructType.fromDDL(f"bee_id string, {output_schema}")
+
+    def condense_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            rows = pa.Table.from_batches(held)
+            bees = rows["bee_id"].dictionary_encode().combine_chunks()
+            numbered = rows.drop("bee_id").append_column("bee", bees.indices)
+            condensed = condense(numbered.to_pandas().sort_values(["bee", *order], ignore_index=True))
+            counts = condensed.pop("bee").value_counts().sort_index()
+            values = pa.FixedSizeListArray.from_arrays(condensed.to_numpy("int64").ravel(), condensed.shape[1])
+            lists = pa.ListArray.from_arrays([0, *counts.cumsum()], values.cast(pa.list_(pa.int64())))
+            yield pa.record_batch({"bee_id": bees.dictionary.take(counts.index.to_numpy()), "condensed": lists})
+
+    def fold_bee(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        condensed = sorted(row.tolist() for part in parts for rows in part["condensed"] for row in rows)
+        kept, yielded = fold(state.getOption, condensed)
+        state.update(kept)
+        if yielded:
+            yield pd.DataFrame([(*key, *row) for row in yielded], columns=output.names)
+
+    ranges = _RANGES_PER_CORE * landings.sparkSession.sparkContext.defaultParallelism
+    return (
+        landings.repartitionByRange(ranges, "bee_id", *order)
+        .mapInArrow(condense_range, "bee_id string, condensed array<array<bigint>>")
+        .groupBy("bee_id")
+        .applyInPandasWithState(fold_bee, output, state_schema, "update", GroupStateTimeout.NoTimeout)
+    )
+
+
 class CurrentTableJob(StreamJob):
     """A streaming aggregation whose changed rows are upserted into ``table``."""
 

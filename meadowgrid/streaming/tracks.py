@@ -1,20 +1,23 @@
 """Following each bee as its landings stream in: where it is, and its bouts of foraging."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadowgrid.folders import Folder
-from meadowgrid.functions.square_sets import SquareSets
-from meadowgrid.functions.windows import round_down
 from meadowgrid.operators.landings import usable_landings
 from meadowgrid.operators.tracks import TRACK_ORDER
 from meadowgrid.settings import DEFAULTS, MINUTE, QUARTER_HOUR, Settings
 from meadowgrid.sinks.tables import KeyedTable
 from meadowgrid.sources.tables import stream_table
 from meadowgrid.streaming.job import StreamJob
-from meadowgrid.streaming.state import CurrentTableJob
+from meadowgrid.streaming.state import CurrentTableJob, fold_by_bee
 from meadowgrid.workspace import cached, new_folder
 
+_BOUT = "first_ts bigint, last_ts bigint, landing_count bigint, square_count bigint"
+
 
 class LastPositions(CurrentTableJob):
     """Keeps each bee's latest landing by event time. A late arrival never replaces a newer position."""
@@ -42,62 +45,55 @@ def stream_last_positions(spark: SparkSession, data_dir: str, settings: Settings
 class ForagingBouts(StreamJob):
     """Keeps each bee's bouts: runs of landings with no rest of more than ``longest_rest`` seconds.
 
-    Spark's session windows can't be updated in place, and drop landings behind the watermark. Here
-    each batch is merged with the stored bouts of its bees, so a late landing can extend or unite them.
+    Spark's session windows can't be updated in place, and drop landings behind the watermark. Here the
+    state store holds each bee's bouts, so a late landing can extend or unite them.
     """
 
+    output_mode = "update"
+
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, longest_rest: int = 5 * MINUTE):
         super().__init__(folder, settings, longest_rest=longest_rest)
         self._longest_rest = longest_rest
-        self._sets = SquareSets.on(settings)
-        self.table = KeyedTable(
-            folder / "table",
-            f"bee_id string, first_ts bigint, last_ts bigint, landing_count bigint, squares {self._sets.sql_type}",
-            ["bee_id", "first_ts"],
-        )
+        self.table = KeyedTable(folder / "table", f"bee_id string, {_BOUT}", ["bee_id", "first_ts"])
 
     def prepare(self, landings: DataFrame) -> DataFrame:
-        return usable_landings(landings, self.settings).select("bee_id", "ts", "square_id")
+        return fold_by_bee(
+            usable_landings(landings, self.settings).select("bee_id", *TRACK_ORDER, "square_id"),
+            TRACK_ORDER,
+            partial(_bouts_by_square, longest_rest=self._longest_rest),
+            partial(_merge_bouts, longest_rest=self._longest_rest),
+            "bouts array<array<bigint>>",
+            _BOUT,
+        )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        # Landings within one stretch of the longest rest share a bout, so a bee has one fragment for each stretch.
-        fragments = (
-            batch.groupBy("bee_id", round_down("ts", self._longest_rest + 1).alias("stretch"))
-            .agg(
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-                F.count("*").alias("landing_count"),
-                F.expr(f"{self._sets.collect('square_id')} AS squares"),
-            )
-            .withColumn("is_new", F.lit(True))
-            .drop("stretch")
-        )
-        stored = self.table.read(before=label, matching=batch.select("bee_id").distinct())
-        with cached(self._merge(fragments.unionByName(stored.withColumn("is_new", F.lit(False))))) as changed:
-            superseded = changed.selectExpr("bee_id", "explode(array_remove(stored_starts, first_ts)) AS first_ts")
-            self.table.upsert(changed, label, deleted=superseded)
+        with cached(batch):
+            self.table.upsert(batch.where("landing_count > 0"), label, deleted=batch.where("landing_count = 0"))
 
     def bouts(self) -> DataFrame:
         """All bouts, those that may still grow included."""
-        return self.table.read().withColumn("square_count", F.expr(self._sets.size("squares"))).drop("squares")
-
-    def _merge(self, fragments: DataFrame) -> DataFrame:
-        """Unite fragments into bouts, and keep the bouts that hold a new one."""
-        track = Window.partitionBy("bee_id").orderBy("first_ts", "is_new")
-        rest = F.col("first_ts") - F.max("last_ts").over(track.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            fragments.withColumn("bout", F.count_if(rest > self._longest_rest).over(track))
-            .groupBy("bee_id", "bout")
-            .agg(
-                F.expr("collect_list(first_ts) FILTER (WHERE NOT is_new) AS stored_starts"),
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-                F.sum("landing_count").alias("landing_count"),
-                F.expr(f"{self._sets.unite('squares')} AS squares"),
-                F.bool_or("is_new").alias("is_new"),
-            )
-            .where("is_new")
-        )
+        return self.table.read()
+
+
+def _bouts_by_square(landings: pd.DataFrame, longest_rest: int) -> pd.DataFrame:
+    """One row for each square of each bout in a stretch of tracks, with the times of the whole bout."""
+    bouts = ((landings["bee"].diff() != 0) | (landings["ts"].diff() > longest_rest)).cumsum()
+    times = landings.groupby(bouts)["ts"]
+    timed = landings.assign(first_ts=times.transform("first"), last_ts=times.transform("last"))
+    counted = timed.groupby(["bee", "first_ts", "last_ts", "square_id"], as_index=False).size()
+    return counted[["bee", "first_ts", "last_ts", "size", "square_id"]]
+
+
+def _merge_bouts(state: tuple | None, parts: list[list[int]], longest_rest: int) -> tuple[tuple, list]:
+    """A bout is its first time, last time, landings and then its squares. A superseded one is yielded with zeros."""
+    stored, merged = {bout[0]: bout for bout in (state[0] if state else [])}, []
+    for first_ts, last_ts, landings, *squares in sorted([*stored.values(), *parts]):
+        if merged and first_ts - merged[-1][1] <= longest_rest:
+            first_ts, earlier_end, earlier_landings, *earlier_squares = merged.pop()
+            last_ts, landings, squares = max(last_ts, earlier_end), landings + earlier_landings, squares + earlier_squares
+        merged.append([first_ts, last_ts, landings, *sorted(set(squares))])
+    changed = [(*bout[:3], len(bout) - 3) for bout in merged if stored.pop(bout[0], None) != bout]
+    return (merged,), changed + [(first_ts, 0, 0, 0) for first_ts in stored]
 
 
 def stream_foraging_bouts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

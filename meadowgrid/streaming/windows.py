@@ -1,4 +1,4 @@
-"""Streaming counts by window and square: closed, sliding, distinct and corrected."""
+"""Streaming counts by window and square: sliding, distinct and corrected."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,16 +7,16 @@ from meadowgrid.folders import Folder
 from meadowgrid.functions.windows import counting_window, period_start
 from meadowgrid.operators.landings import count_landings, usable_landings
 from meadowgrid.operators.messages import decode_counts
-from meadowgrid.settings import DEFAULTS, MINUTE, QUARTER_HOUR, Settings
-from meadowgrid.sinks.tables import KeyedTable, StoredTable
+from meadowgrid.settings import DEFAULTS, HOUR, MINUTE, QUARTER_HOUR, Settings
+from meadowgrid.sinks.tables import KeyedTable
 from meadowgrid.sources.schemas import MESSAGE_ORDER
 from meadowgrid.sources.tables import read_landings, read_table, stream_table
 from meadowgrid.streaming.deliveries import LandingTopicJob
-from meadowgrid.streaming.job import StreamJob
 from meadowgrid.streaming.state import CurrentTableJob, first_sightings, with_event_time
 from meadowgrid.workspace import new_folder
 
 _CELL = ("window_start", "square_id")
+_BY_HOUR = f"window_start div {HOUR}"
 
 
 def counts_schema(settings: Settings) -> str:
@@ -24,37 +24,6 @@ def counts_schema(settings: Settings) -> str:
     return f"window_start bigint, square_id {settings.square_type}, landing_count bigint"
 
 
-class ClosedWindows(StreamJob):
-    """Appends a window's counts to ``counts`` once event time has passed its end by ``grace_seconds``.
-
-    The watermark moves between batches, so a late landing still counts if its window has not been
-    emitted yet. An emitted window is never revised, and its state is dropped.
-    """
-
-    def __init__(self, folder: Folder, settings: Settings = DEFAULTS, grace_seconds: int = 0):
-        super().__init__(folder, settings)
-        self._grace_seconds = grace_seconds
-        self.counts = StoredTable(folder / "counts", counts_schema(settings))
-
-    def prepare(self, landings: DataFrame) -> DataFrame:
-        return (
-            with_event_time(usable_landings(landings, self.settings), self._grace_seconds)
-            .groupBy(counting_window(self.settings), "square_id")
-            .agg(F.count("*").alias("landing_count"))
-            .withColumn("window_start", F.unix_seconds("window.start"))
-        )
-
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.counts.append(batch, label)
-
-
-def closed_window_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Emit each window's counts once, soon after event time passes its end, and never revise them."""
-    job = ClosedWindows(new_folder(spark, "closed-windows"), settings)
-    job.replay(data_dir, "landings")
-    return job.counts.read()
-
-
 class SlidingCounts(CurrentTableJob):
     """Keeps the landings per square in windows of ``length`` seconds that start every ``slide`` seconds.
 
@@ -131,7 +100,7 @@ class CorrectedCounts(LandingTopicJob):
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
-        self.table = KeyedTable(folder / "table", f"{counts_schema(settings)}, added_count bigint", _CELL)
+        self.table = KeyedTable(folder / "table", f"{counts_schema(settings)}, added_count bigint", _CELL, _BY_HOUR)
 
     def backfill(self, landings: DataFrame) -> None:
         """Fill the table from the usable landings of the history. A table that has been written is left as it is."""
@@ -160,7 +129,7 @@ class WatchedBeeCounts(LandingTopicJob):
         super().__init__(folder, settings, period=period)
         self._watched = watched.select("bee_id").distinct()
         self._period = period
-        self.table = KeyedTable(folder / "table", counts_schema(settings), _CELL)
+        self.table = KeyedTable(folder / "table", counts_schema(settings), _CELL, _BY_HOUR)
 
     def write_landings(self, landings: DataFrame, label: str) -> None:
         # Counting comes before the join, which leaves a chattering sensor one row for each period and square.

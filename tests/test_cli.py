@@ -12,6 +12,7 @@ from meadowgrid.sources.schemas import COUNT_MESSAGES
 from meadowgrid.sources.topics import FolderTopic
 from meadowgrid.streaming.experiment import Experiment
 from meadowgrid.streaming.ingest import Archiver
+from meadowgrid.streaming.live import latest_grids
 from tests.comparing import rows_of
 from tests.made_up import add_file, as_log
 
@@ -58,6 +59,25 @@ def test_the_experiments_counter_can_resume_and_flush_alone(run, folder):
     assert rows_of(published) == [(0, "0", "1"), (6, "1", "2"), (9, "2", "1")]
 
 
+def test_a_shuffled_backlog_is_taken_in_several_ordered_batches(run, folder, configure, tmp_path):
+    add_file(tmp_path, "landings", as_log([("c", 3, 0, 0), ("c", 9, 0, 0)], first_id=6))
+    add_file(tmp_path, "landings", as_log([("c", 8, 0, 0), ("c", 8, 0, 0)], first_id=4))
+    configure("spark.meadowgrid.batchBytes", 48)
+    run("experiment", "landings.parquet", None, *GRID)
+    jobs = Experiment(folder / "experiment")
+    counts = [("0:0", 1), ("6:0", 2), ("6:1", 2), ("9:0", 1)]
+    assert rows_of(jobs.outputs()) == [("counts", *cell) for cell in counts]
+    assert jobs.publisher.quarantine.next_version() == 2
+    assert len(list(tmp_path.glob("experiment/counter/backlog/*/_slice=*"))) == 2
+
+
+def test_the_live_counter_sends_all_three_kinds_to_one_topic(run, folder):
+    run("publish", "landings.parquet", "events", *GRID)
+    run("live", "events", "counts", *GRID, "--window-seconds", "5")
+    grids = latest_grids(FolderTopic(folder / "counts", COUNT_MESSAGES).read()).where("msg_value <> '0'")
+    assert rows_of(grids) == [("closing", 0, "0", "1"), ("shutdown", 5, "1", "2"), ("snapshot", 5, "1", "2")]
+
+
 def test_a_signal_stops_a_running_job(spark, run):
     handler_before, finished = signal.getsignal(signal.SIGTERM), threading.Event()
 

@@ -1,6 +1,7 @@
 """When the streaming jobs emit, and not only what they have emitted in the end."""
 
 import os
+import statistics
 import time
 from functools import partial
 from itertools import count, pairwise
@@ -17,9 +18,10 @@ from meadowgrid.streaming.counter import Counter, current_grids
 from meadowgrid.streaming.detector import Detector
 from meadowgrid.streaming.experiment import Experiment
 from meadowgrid.streaming.ingest import FileLoader, SignalDeduplicator
-from meadowgrid.streaming.open_window import FinalFlush, live_window_snapshots
+from meadowgrid.streaming.live import LiveCounter, latest_grids, live_window_snapshots
+from meadowgrid.streaming.open_window import ClosedWindows, FinalFlush
 from meadowgrid.streaming.tracks import ForagingBouts
-from meadowgrid.streaming.windows import ClosedWindows, DistinctBees, SlidingCounts
+from meadowgrid.streaming.windows import DistinctBees, SlidingCounts
 from tests.comparing import rows_of, sql_rows
 from tests.made_up import MIDNIGHT, add_file, as_log, as_messages, count_bytes
 
@@ -68,6 +70,59 @@ def test_a_lagging_or_unexpected_partition_corrects_a_published_window(folder, c
     assert grids(current_grids(count_topic.read())) == [(0, 1, 1), (3, 2, 0), (6, 1, 0)]
 
 
+def test_by_default_neither_a_junk_only_nor_an_idle_partition_holds_windows_open(folder, count_topic, feed):
+    counter = Counter(folder, count_topic, SMALL, partitions=3)
+    # Partition 2 delivers only made-up junk.
+    first = as_messages(["a,0,0,0", "a,3,0,0"]) + as_messages(["b,3,1,0"], 1) + as_messages(["?"], 2)
+    feed(counter, "landing_messages", first)
+    assert grids(count_topic.read()) == [(0, 1, 0)]
+    feed(counter, "landing_messages", as_messages(["a,66,0,0"], first_offset=2))
+    assert grids(count_topic.read()) == [(0, 1, 0), (3, 1, 1)]
+    feed(counter, "landing_messages", as_messages(["b,4,1,0"], 1, first_offset=1))
+    assert grids(count_topic.read().where("kind = 'correction'")) == [(3, 1, 2)]
+    assert grids(current_grids(count_topic.read())) == [(0, 1, 0), (3, 1, 2)]
+
+
+def test_a_flushed_window_stays_open_and_closes_once_after_a_restart(folder, count_topic, feed):
+    for first_offset, lines in [(0, ["a,0,0,0"]), (1, ["a,1,0,0", "a,3,1,0"])]:
+        counter = Counter(folder, count_topic, SMALL)
+        feed(counter, "landing_messages", as_messages(lines, first_offset=first_offset))
+        counter.flush()
+    assert grids(count_topic.read().where("kind = 'closing'")) == [(0, 2, 0)]
+    assert grids(count_topic.read().where("kind = 'shutdown'")) == [(0, 1, 0), (3, 0, 1)]
+    assert grids(current_grids(count_topic.read())) == [(0, 2, 0), (3, 0, 1)]
+
+
+def test_the_live_counter_ticks_each_second_and_keeps_its_origin_across_a_stop(folder, count_topic, feed):
+    counter = LiveCounter(folder, count_topic, SMALL)
+    with counter.publishing():
+        for offset, line in enumerate(["?", "a,10,0,0", "a,12,0,0"]):
+            feed(counter, "landing_messages", as_messages([line], first_offset=offset))
+        time.sleep(6)
+    snapshots = count_topic.read().where("kind = 'snapshot' AND msg_key = '0'")
+    times, counts = zip(*rows_of(snapshots.selectExpr("unix_millis(logged_at)", "int(msg_value)")))
+    assert list(counts) == sorted(counts) and set(counts) == {1, 2}
+    assert statistics.median(later - earlier for earlier, later in pairwise(times)) == pytest.approx(1000, abs=250)
+
+    counter = LiveCounter(folder, count_topic, SMALL)
+    with counter.publishing():
+        feed(counter, "landing_messages", as_messages(["b,11,1,0", "b,13,1,0", "b,12,1,0"], 1, first_offset=3))
+    latest = latest_grids(count_topic.read())
+    assert grids(count_topic.read().where("kind = 'closing'")) == [(10, 2, 1)]
+    assert grids(latest.where("kind = 'snapshot'")) == grids(latest.where("kind = 'shutdown'")) == [(13, 0, 1)]
+
+
+def test_invalid_messages_add_nothing_to_the_detectors_state(spark, folder, configure):
+    configure("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", True)
+    add_file(folder.path, "landing_messages", as_messages([f"made-up junk {number}" for number in range(50)] + ["a,1,0,0"]))
+    detector = Detector(folder, FolderTopic(folder / "alerts", BINARY_MESSAGES))
+    queries = detector.start(stream_table(spark, folder.path, "landing_messages"))
+    for query in queries:
+        query.awaitTermination()
+    assert sum(store.numRowsTotal for query in queries for store in query.lastProgress.stateOperators) == 1
+    assert detector.quarantine.read().count() == 50
+
+
 def test_the_counter_survives_a_crash_after_each_of_its_writes(folder, count_topic, feed, monkeypatch):
     feed(Counter(folder, count_topic, SMALL), "landing_messages", as_messages(["a,0,0,0", "a,3,0,0"]))
     move_to = Folder.move_to
@@ -119,7 +174,7 @@ def test_an_emitted_window_is_never_revised(folder, feed):
 def test_a_horizon_frees_old_state_and_drops_only_what_comes_later(spark, folder, feed, job_class, expected):
     job = job_class(folder, horizon=60)
     add_file(folder.path, "landings", as_log([("a", 0, 0, 0), ("a", 3000, 0, 0)]))
-    query = job.start(stream_table(spark, folder.path, "landings"))
+    (query,) = job.start(stream_table(spark, folder.path, "landings"))
     query.awaitTermination()
     assert {operator.numRowsRemoved for operator in query.lastProgress.stateOperators} == {1}
     feed(job, "landings", as_log([("b", 0, 0, 0), ("b", 2991, 0, 0), ("b", 3000, 0, 0), ("a", 3000, 0, 0)], first_id=2))
@@ -134,6 +189,14 @@ def test_a_second_flush_of_a_window_replaces_the_first(folder, feed):
         assert rows_of(job.grids.read()) == [(3, 0, expected), (3, 1, 0)]
 
 
+def test_a_flush_of_a_later_window_supersedes_the_earlier_one(folder, feed):
+    for landings in ([("a", 3, 0, 0)], [("a", 4, 0, 0), ("a", 9, 1, 0)]):
+        job = FinalFlush(folder, SMALL)
+        feed(job, "landings", as_log(landings))
+        job.flush()
+    assert rows_of(job.grids.read()) == [(9, 0, 0), (9, 1, 1)]
+
+
 def test_a_late_landing_unites_two_bouts(folder, feed):
     job = ForagingBouts(folder)
     feed(job, "landings", as_log([("a", 0, 0, 0), ("a", 600, 1, 0), ("a", 901, 1, 0)]))
@@ -158,6 +221,17 @@ def test_text_files_are_loaded_once_however_old_and_bad_lines_kept_unchanged(fol
     assert rows_of(loader.summary()) == [(-1, 3, 0), (0, 2, 1), (32, 1, 1)]
 
 
+def test_a_byte_order_mark_belongs_to_the_id_on_the_first_line_too(folder, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 16)
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    (inbox / "marked first.txt").write_text("\ufeffa,1,0,0\na,2,0,0\na,3,0,0\na,4,0,0\n")
+    (inbox / "marked last.txt").write_text("a,5,0,0\n\ufeffa,6,0,0\n")
+    loader = FileLoader(folder / "loader")
+    loader.load(str(inbox))
+    assert [bee_id for _, bee_id in rows_of(loader.table.read().select("ts", "bee_id"))] == ["\ufeffa", *"aaaa", "\ufeffa"]
+
+
 def test_snapshots_go_on_while_nothing_arrives(spark, tiny_dir):
     rows = rows_of(live_window_snapshots(spark, tiny_dir))
     times = sorted({row[0] for row in rows})

@@ -16,9 +16,10 @@ from meadowgrid.sources.schemas import BINARY_MESSAGES, COUNT_MESSAGES, TEXT_MES
 from meadowgrid.sources.tables import read_landings, read_table, stream_table, table_folder
 from meadowgrid.sources.topics import FolderTopic
 from meadowgrid.streaming import alerts, detector, ingest, tracks, windows
-from meadowgrid.streaming.counter import Counter
+from meadowgrid.streaming.counter import Counter, current_grids
 from meadowgrid.streaming.job import StreamJob
-from meadowgrid.streaming.open_window import FinalFlush
+from meadowgrid.streaming.live import LiveCounter, latest_grids
+from meadowgrid.streaming.open_window import ClosedWindows, FinalFlush
 from meadowgrid.streaming.publisher import Publisher
 from meadowgrid.streaming.saver import Saver
 from tests.comparing import assert_same_rows, run_sql
@@ -69,6 +70,13 @@ def flushed(job: Counter | FinalFlush) -> Counter | FinalFlush:
     return job
 
 
+def shut_down(job: LiveCounter) -> DataFrame:
+    with job.publishing():
+        closings = job.output.read().where("kind = 'closing'")
+        assert closings.count() == current_grids(closings).count()
+    return latest_grids(job.output.read())
+
+
 LOG, TOPIC = ("landings",), ("landing_messages",)
 CASES = {
     "count_landings_job": Case(
@@ -101,12 +109,16 @@ CASES = {
     "traveller_alerts": Case(LOG, plain(alerts.FirstAlerts), lambda job: job.alerts.read(), True),
     "stream_expiring_alerts": Case(LOG, plain(alerts.ExpiringAlerts), lambda job: job.alerts.read(), True),
     "stream_dedup_landings": Case(LOG, plain(ingest.SignalDeduplicator), lambda job: job.signals.read(), True),
-    "stream_alert_followups": Case(("traveller_messages", "landings"), plain(alerts.AlertFollowups)),
+    "stream_alert_followups": Case(
+        ("traveller_messages", "landings"), plain(alerts.AlertFollowups), alerts.AlertFollowups.followups
+    ),
     "stream_sliding_counts": Case(LOG, plain(windows.SlidingCounts)),
     "window_distinct_bees": Case(LOG, plain(windows.DistinctBees)),
     "stream_last_positions": Case(LOG, plain(tracks.LastPositions), tracks.LastPositions.positions),
     "stream_foraging_bouts": Case(LOG, plain(tracks.ForagingBouts), tracks.ForagingBouts.bouts),
     "final_flush": Case(LOG, plain(FinalFlush), lambda job: flushed(job).grids.read()),
+    "closed_window_counts": Case(LOG, plain(ClosedWindows), lambda job: job.counts.read(), True),
+    "live_counter_job": Case(TOPIC, publishing(LiveCounter, COUNT_MESSAGES), shut_down, True),
 }
 
 
@@ -114,7 +126,7 @@ def batch_of(table: str, number: int, needs_order: bool) -> list[tuple]:
     """A third of a table, in any order or in order of arrival. Ordered topics also redeliver old messages."""
     rows, is_log = TABLES[table], table == "landings"
     if needs_order:
-        rows = sorted(rows, key=lambda row: row[0] if is_log else (row[2], row[1]))
+        rows = sorted(rows, key=lambda row: row[0] if is_log else (row[2], row[0], row[1]))
     begin, end = (len(rows) * part // BATCHES for part in (number, number + 1))
     return rows[begin:end][::-1] + (rows[:begin:7] if needs_order and not is_log else [])
 
@@ -165,9 +177,34 @@ def test_batches_and_restarts_do_not_change_the_result(spark, side_by_side, awkw
     [
         ("experiment_end_to_end", "landings"),
         ("traveller_alerts", "landings"),
+        ("live_counter_job", "landing_messages"),
         ("count_landings_job", "landing_messages"),
     ],
 )
 def test_a_shuffled_table_larger_than_a_batch_is_replayed_in_order(spark, configure, awkward_dir, name, table):
     configure("spark.meadowgrid.batchBytes", table_folder(spark, awkward_dir, table).size_in_bytes() // 2)
     assert_same_rows(all_queries()[name](spark, awkward_dir), run_sql(DEFINITIONS[name], awkward_dir))
+
+
+@pytest.mark.parametrize("slices", [2, 5])
+def test_closed_windows_do_not_depend_on_the_slices_or_on_a_crash_between_them(
+    spark, folder, configure, awkward_dir, slices
+):
+    configure("spark.meadowgrid.batchBytes", 12 * (len(TABLES["landings"]) // slices + 1))
+    crashing = ClosedWindows(folder)
+    write_batch, emitted = crashing.write_batch, []
+
+    def crash_in_second_slice(batch: DataFrame, label: str) -> None:
+        write_batch(batch, label)
+        emitted.append(crashing.counts.read().count())
+        if len(emitted) == 2:
+            raise ConnectionError("simulated crash")
+
+    crashing.write_batch = crash_in_second_slice
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        crashing.replay(awkward_dir, "landings")
+    configure("spark.meadowgrid.batchBytes", 2**30)
+    job = ClosedWindows(folder)
+    job.replay(awkward_dir, "landings")
+    assert 0 < emitted[0] < emitted[1] and job.counts.next_version() == slices
+    assert_same_rows(job.counts.read(), run_sql(DEFINITIONS["closed_window_counts"], awkward_dir))

@@ -50,16 +50,18 @@ def test_published_counts_can_be_assembled_into_grids(spark, folder):
 
 
 def test_kafka_records_round_trip_with_their_window(spark):
-    messages = frame(spark, "window_start bigint, msg_key string, msg_value string", [(3, "7", "2"), (6, None, "é")])
+    rows = [(3, "closing", "7", "2"), (6, "snapshot", None, "é")]
+    messages = frame(spark, "window_start bigint, kind string, msg_key string, msg_value string", rows)
     writer, records = sent_to_kafka(open_topic(spark, ADDRESS, COUNT_MESSAGES), messages)
     writer.format.assert_called_once_with("kafka")
     assert writer.options.call_args.kwargs.items() >= {"topic": "counts", "kafka.acks": "all"}.items()
     assert records.schema.simpleString() == (
-        "struct<key:binary,value:binary,headers:array<struct<key:string,value:binary>>>"
+        "struct<key:binary,value:binary,headers:array<struct<key:string,value:binary>>,partition:int>"
     )
 
     reader = chainable()
-    reader.load.return_value = records.selectExpr("*", "4 partition", "9L offset", "timestamp_seconds(1) timestamp")
+    position = ["4 partition", "9L offset", "timestamp_seconds(1) timestamp"]
+    reader.load.return_value = records.selectExpr("key", "value", "headers", *position)
     with patch.object(type(spark), "readStream", PropertyMock(return_value=reader)):
         received = open_topic(spark, ADDRESS, COUNT_MESSAGES).stream()
     assert reader.options.call_args.kwargs == {
@@ -69,19 +71,28 @@ def test_kafka_records_round_trip_with_their_window(spark):
         "maxOffsetsPerTrigger": "5",
         "includeHeaders": True,
     }
-    assert rows_of(received) == [(4, 9, at(1), None, "é", 6), (4, 9, at(1), "7", "2", 3)]
+    assert rows_of(received) == [(4, 9, at(1), None, "é", 6, "snapshot"), (4, 9, at(1), "7", "2", 3, "closing")]
 
 
-def test_each_kafka_partition_is_written_in_order_by_one_task(spark):
+@pytest.mark.parametrize(("option", "partitions"), [("&partitions=3", {0, 1, 2}), ("", {0})])
+def test_each_kafka_partition_is_written_in_order_by_one_task(spark, option, partitions):
     backwards = spark.range(200, 0, -1, numPartitions=5)
     messages = backwards.selectExpr("id AS msg_offset", "string(NULL) AS msg_key", "string(id) AS msg_value")
-    _, records = sent_to_kafka(open_topic(spark, f"{ADDRESS}&partitions=3", TEXT_MESSAGES), messages)
+    _, records = sent_to_kafka(open_topic(spark, ADDRESS + option, TEXT_MESSAGES), messages)
     sent = records.selectExpr("partition", "spark_partition_id() AS task", "int(string(value)) AS number").toPandas()
-    assert set(sent.partition) == {0, 1, 2} and len(sent) == 200
+    assert set(sent.partition) == partitions and len(sent) == 200 and sent.task.nunique() == len(partitions)
     for _, partition in sent.groupby("partition"):
         assert partition.task.nunique() == 1 and partition.number.is_monotonic_increasing
 
 
+def test_a_kafka_backlog_is_read_in_bounded_batches_by_default(spark, configure):
+    configure("spark.meadowgrid.batchBytes", 1200)
+    reader = chainable()
+    with patch.object(type(spark), "readStream", PropertyMock(return_value=reader)):
+        open_topic(spark, "kafka://broker.invalid:9092/events", TEXT_MESSAGES).stream()
+    assert reader.options.call_args.kwargs["maxOffsetsPerTrigger"] == "100"
+
+
 def test_a_kafka_address_needs_a_topic(spark):
     with pytest.raises(ValueError, match="kafka://"):
         open_topic(spark, "kafka://broker.invalid:9092", TEXT_MESSAGES)

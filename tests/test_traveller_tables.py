@@ -1,9 +1,11 @@
 """The traveller table as Parquet and over JDBC. Derby runs as a library inside Spark's JVM, in memory."""
 
 import uuid
+from itertools import count
 
 import pytest
 
+from meadowgrid.folders import Folder
 from meadowgrid.sinks.jdbc import JdbcTravellerTable
 from meadowgrid.sinks.travellers import TravellerTable
 from meadowgrid.sources.schemas import TRAVELLERS
@@ -69,6 +71,34 @@ def test_the_saver_skips_deletions_and_quarantines_damage(spark, folder, table):
     assert rows_of(saver.quarantine.read().select("msg_offset", "reason")) == [(2, "no_id"), (3, "bad_length")]
 
 
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_crash_inside_replace_lets_no_later_alert_overwrite_a_row(spark, folder, monkeypatch, renames):
+    table, move_to, moves = TravellerTable(folder), Folder.move_to, count(1)
+    table.append(alerts(spark, ("a", 3), ("b", 3), ("c", 3)), "one")
+
+    def move_and_crash(self, target):
+        move_to(self, target)
+        if next(moves) == renames:
+            raise ConnectionError("simulated crash")
+
+    monkeypatch.setattr(Folder, "move_to", move_and_crash)
+    with pytest.raises(ConnectionError):
+        table.replace(alerts(spark, ("d", 3)), "two")
+    survivors = rows_of(table.read())
+    TravellerTable(folder).append(alerts(spark, ("new", 3)), "three")
+    assert rows_of(table.read()) == [*survivors, (len(survivors) + 1, "new", 3)]
+
+
+def test_a_redelivery_does_not_empty_the_table_and_the_mode_cannot_change(spark, folder):
+    table = TravellerTable(folder / "table")
+    for _ in range(2):
+        add_file(folder.path, "traveller_messages", [(0, 0, at(0), "a", count_bytes(3))])
+        Saver(folder, table, "replace").run(stream_table(spark, folder.path, "traveller_messages"))
+        assert rows_of(table.read()) == [(1, "a", 3)]
+    with pytest.raises(ValueError, match="was begun with {'mode': 'replace'}"):
+        Saver(folder, table, "append").run(stream_table(spark, folder.path, "traveller_messages"))
+
+
 def test_rows_staged_twice_by_a_retried_task_are_inserted_once(spark, database_table):
     batch = alerts(spark, ("a", 3), ("a", 3))
     database_table.append(batch.union(batch), "one")

@@ -4,7 +4,8 @@ import pytest
 
 from meadowgrid import Settings
 from meadowgrid.operators.landings import fill_grids
-from meadowgrid.plans.counts import count_by_window, count_dense_grids, count_from_first_arrival, on_time_landings
+from meadowgrid.operators.lateness import on_time_landings
+from meadowgrid.plans.counts import count_by_window, count_dense_grids, count_from_first_arrival
 from meadowgrid.plans.detection import find_travellers, qualifying_times
 from meadowgrid.plans.movement import condense_stays, describe_ranges, measure_flights
 from meadowgrid.plans.visits import with_running_square_count
