@@ -5,21 +5,23 @@ doubled and each of the three markers gets a backslash after its ``<``, so no te
 
 Prefix sums give each turn its position and the tokens and characters before it. A conversation is
 then cut into sections of a fixed number of turns, each with copies of the system turn and of the last
-turns before it, and windows are chosen inside each section. No step gathers a whole conversation.
+turns before it, and windows are chosen inside each section. Conversations of one section, which are
+nearly all, are shuffled once. Longer ones are spread over the cluster and never gathered whole.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meadowgrid.llm.rows import with_sums_before
+from meadowgrid.operators.skew import join_lookup, shuffle_partitions
 from meadowgrid.settings import require_whole_number
+from meadowgrid.workspace import materialize, write_intermediate
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<says>", "</turn>\n"
 # The three markers and the role.
 _TEMPLATE_TOKENS = 4
-_TURN_NUMBERS_PER_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,16 @@ def format_conversations(
     known = turns.select(
         "conv_id", "turn", role.alias("role"), text.alias("text"), (tokens + _TEMPLATE_TOKENS).alias("tokens")
     )
-    return _render(_choose_windows(_sections(_place(known), budget), budget), budget)
+    head = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(TEXT_START))
+    written = known.withColumns({"key": F.struct("conv_id"), "head": head, "body": escape(F.col("text"))}).drop("text")
+    long = write_intermediate(written.groupBy("key").count().where(F.col("count") > budget.section_turns).select("key"))
+    if long.rows.isEmpty():
+        sections = _sections(_place_in_one_task(written), budget)
+    else:
+        short = join_lookup(written, long, ["key"], ["turn", "body"], "left_anti")
+        spread = join_lookup(written, long, ["key"], ["turn", "body"], "left_semi")
+        sections = _sections(_place_in_one_task(short), budget).union(_sections(_place_across_tasks(spread), budget))
+    return _render(_choose_windows(sections, budget), budget)
 
 
 def new_turns() -> Column:
@@ -101,22 +112,30 @@ def loss_text() -> Column:
     return F.array_join(spans, "")
 
 
-def _place(turns: DataFrame) -> DataFrame:
-    """Write each turn out, and sum the turns, tokens and characters before it."""
-    written = turns.withColumns(
-        {"head": F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(TEXT_START)), "body": escape(F.col("text"))}
-    ).drop("text")
-    return with_sums_before(
-        written,
-        ["conv_id"],
-        F.coalesce(F.floor(F.col("turn") / _TURN_NUMBERS_PER_BLOCK), F.lit(2**63 - 1)),
-        [F.asc_nulls_last("turn"), "role", unescape(F.col("body")), "tokens"],
-        {
-            "position": F.lit(1),
-            "tokens_before": F.col("tokens"),
-            "chars_before": F.length("head") + F.length("body") + len(TURN_END),
-        },
-    )
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), unescape(F.col("body")), F.col("tokens")]
+
+
+def _amounts() -> dict[str, Column]:
+    """What is summed over the turns before each one."""
+    chars = F.length("head") + F.length("body") + len(TURN_END)
+    return {"position": F.lit(1), "tokens_before": F.col("tokens"), "chars_before": chars}
+
+
+def _place_in_one_task(turns: DataFrame) -> DataFrame:
+    conversation = Window.partitionBy("conv_id").orderBy(*_turn_order())
+    earlier = conversation.rowsBetween(Window.unboundedPreceding, -1)
+    whole = conversation.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {name: F.zeroifnull(F.sum(amount).over(earlier)) for name, amount in _amounts().items()}
+    return turns.withColumns(sums | {"position_total": F.count("*").over(whole)})
+
+
+def _place_across_tasks(turns: DataFrame) -> DataFrame:
+    """Ranges of the order serve as blocks. A serial number lets them cut even through copies of one row."""
+    numbered = materialize(turns.withColumn("serial", F.monotonically_increasing_id()))
+    ranges = numbered.repartitionByRange(shuffle_partitions(turns), "conv_id", *_turn_order(), "serial")
+    blocked = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    return with_sums_before(blocked, ["conv_id"], F.col("range"), _turn_order(), _amounts())
 
 
 def _sections(placed: DataFrame, budget: WindowBudget) -> DataFrame:

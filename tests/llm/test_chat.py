@@ -62,11 +62,12 @@ def digests_of_input(rows: list[tuple]) -> list[tuple]:
     return ordered(digests)
 
 
-@pytest.mark.parametrize("budget", [WindowBudget(50, 20, 2, 8), WindowBudget(40, 0, 0, 256), WindowBudget(70, 60, 5, 2)])
+@pytest.mark.parametrize("budget", [WindowBudget(50, 20, 2, 8), WindowBudget(40, 0, 0), WindowBudget(70, 60, 5, 2)])
 def test_windows_are_those_of_a_turn_by_turn_model(spark, budget):
     rng, rows, expected = random.Random(1), [], []
     for conv_id, length in enumerate([1, 1, 1, 1, 2, 2, 3, 8, 9, 9, 40, 700]):
-        roles = [["system", "user"][conv_id % 2], *rng.choices(["user", "assistant", "system"], [4, 4, 1], k=length - 1)]
+        later_roles = rng.choices(["user", "assistant", "system"], [4, 4, 1], k=length - 1)
+        roles = [["system", "user"][conv_id % 2], *later_roles]
         turns = [(role, "é\U0001f41d" * rng.choice([0, 1, 2, 3, 5, 8, 40])) for role in roles]
         rows += [(conv_id, 37 * position - 5000, *turn) for position, turn in enumerate(turns)]
         expected += [(conv_id, *window) for window in windows_turn_by_turn(turns, budget)]
