@@ -19,7 +19,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 
 class CrossPolytopeTables:
-    """Hash ``tables`` for vectors of this ``length``, each with 2**``bits`` buckets, or one for each signed axis if more."""
+    """Hash ``tables`` for vectors of this ``length``, with 2**``bits`` buckets and at least one per signed axis."""
 
     def __init__(self, length: int, tables: int, bits: int, seed: int):
         self._axes = 1 << (length - 1).bit_length()
@@ -44,7 +44,7 @@ class CrossPolytopeTables:
         return np.concatenate(parts)
 
     def _probe_table(self, columns: np.ndarray, table: int, count: int) -> np.ndarray:
-        """Choosing another axis costs its squared shortfall from the nearest. The cheapest codes are kept hash by hash."""
+        """An axis costs its squared shortfall from the nearest. The cheapest codes are kept, hash by hash."""
         rows = columns.shape[1]
         codes, costs = np.full((rows, 1), table), np.zeros((rows, 1), np.float32)
         for passes, axis_count in zip(self._signs[table], self._axis_counts):

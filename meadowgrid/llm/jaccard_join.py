@@ -199,7 +199,8 @@ class _ShingleSets:
         for start, stop in pairwise(tile_bounds):
             distinct, holders = np.unique(np.concatenate(sets[start:stop]), return_counts=True)
             usual = np.flatnonzero(2 * holders > stop - start)
-            differences += [np.setxor1d(distinct.searchsorted(own), usual, assume_unique=True) for own in sets[start:stop]]
+            numbered = map(distinct.searchsorted, sets[start:stop])
+            differences += [np.setxor1d(own, usual, assume_unique=True) for own in numbered]
             most_shingles = max(most_shingles, len(distinct))
         self._lengths = np.array([len(difference) for difference in differences])
         self._differences = Ragged(np.concatenate(differences), bounds_of(self._lengths))

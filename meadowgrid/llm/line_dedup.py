@@ -8,7 +8,7 @@ the ids and once more to cut the runs out.
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meadowgrid.llm.rows import document_key
@@ -48,21 +48,25 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> Dat
     text = F.col("row.text").cast("string")
     found = join_lookup(packed, repeated_runs(docs), ["doc"], ["doc"], "left")
     edited = found.withColumn("cut", cut(F.when(F.col("runs").isNotNull(), text), "runs"))
-    row = F.col("row").withField("text", F.coalesce("cut.text", text)).withField("removed_lines", F.col("cut.removed_lines"))
-    return edited.select(row.alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.coalesce("cut.text", text))
+    return edited.select(row.withField("removed_lines", F.col("cut.removed_lines")).alias("row")).select("row.*")
 
 
 @keeps_only_result
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Each ``doc`` with later copies, and its maximal ``runs`` as [start, stop) among the lines that aren't blank."""
+    """Each ``doc`` with later copies, and its maximal ``runs`` as [start, stop) among its non-blank lines."""
     lines = F.filter(F.split(F.col("text").cast("string"), "\n"), lambda line: F.ltrim(line, F.lit(BLANKS)) != "")
-    ids = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low")))
+    ids = F.transform(lines, _line_id)
     sequences = materialize(docs.select(document_key().alias("doc"), ids.alias("symbols")).distinct())
     runs = earlier_matches(sequences).groupBy("doc", F.expr("place + length AS stop")).agg(F.min("place").alias("start"))
     return runs.groupBy("doc").agg(F.sort_array(F.collect_list(F.array("start", "stop"))).alias("runs"))
 
 
-def _without_runs(text: str | None, runs: list[list[int]] | None, min_lines: int, min_chars: int) -> tuple[str | None, int]:
+def _line_id(line: Column) -> Column:
+    return F.struct(F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low"))
+
+
+def _without_runs(text: str | None, runs: list | None, min_lines: int, min_chars: int) -> tuple[str | None, int]:
     if not runs:
         return text, 0
     lines = text.split("\n")

@@ -29,7 +29,8 @@ MOST_PATTERNS = 100_000
 # The cost of a token rises in this many steps during each pass over a pattern.
 COST_STEPS = 16
 
-_STRETCHES = "pattern array<string>, capacity bigint, source string, source_size bigint, target double, start bigint, stop bigint"
+_STRETCHES = """pattern array<string>, capacity bigint,
+    source string, source_size bigint, target double, start bigint, stop bigint"""
 
 
 def mix_sources(
@@ -180,6 +181,7 @@ def _ends_as_tickets(tape: DataFrame, stretches: DataFrame) -> DataFrame:
         ) AS {end}""")
         for end in ("start", "stop")
     ]
-    ticketed = placed.join(F.broadcast(stretches), "pattern").groupBy("pattern", "source", "source_size", "target").agg(*ends)
-    stretch = F.struct("source", "source_size", "target", "start", "stop")
+    source = ["source", "source_size", "target"]
+    ticketed = placed.join(F.broadcast(stretches), "pattern").groupBy("pattern", *source).agg(*ends)
+    stretch = F.struct(*source, "start", "stop")
     return ticketed.groupBy("pattern").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))

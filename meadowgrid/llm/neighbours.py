@@ -71,7 +71,7 @@ def nearest_neighbours(
     and rows that share an id are one vector.
     """
     require_whole_number("k", k, 1)
-    vectors, queries = (materialize(checked_vectors(side).where("embedding IS NOT NULL")) for side in (embeddings, queries))
+    vectors, queries = (materialize(checked_vectors(side).dropna()) for side in (embeddings, queries))
     sizes = counts_by_length(vectors)
     results = [vectors.limit(0).selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "double(0) AS score")]
     for length in sorted(sizes.keys() & counts_by_length(queries).keys()):
@@ -156,7 +156,8 @@ def _search(index: DataFrame, queries: DataFrame, k: int, block_size: int) -> Da
             for askers, found, scores in _best(ids[asking], vectors[asking], ids[stored], vectors[stored], k):
                 yield ids[asking][askers], ids[stored][found], scores
 
-    return _ranked(map_groups(tiles, _TILE, ["is_query"], rerank, _FOUND), k).select("query_id", "rank", "vec_id", "score")
+    found = map_groups(tiles, _TILE, ["is_query"], rerank, _FOUND)
+    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def _best(

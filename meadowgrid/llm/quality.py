@@ -85,7 +85,8 @@ def fit_quality_model(
         for part in portions(ngrams.lengths[unseen], 2**19):
             margins[unseen[part]] = model.margins(ngrams.take(unseen[part]))
     slope, offset = _platt_scaling(margins, classes)
-    return replace(fit_hinge_loss(ngrams, classes, rows, log_count_ratios(counts), cost, seed), slope=slope, offset=offset)
+    model = fit_hinge_loss(ngrams, classes, rows, log_count_ratios(counts), cost, seed)
+    return replace(model, slope=slope, offset=offset)
 
 
 def ngram_features(texts: pa.Array) -> Ragged:
@@ -95,7 +96,8 @@ def ngram_features(texts: pa.Array) -> Ragged:
     repeats = words.values == np.roll(words.values, 1)
     repeats[words.bounds[:-1][words.lengths > 0]] = False
     shapes = numbers.with_values(_shape_hashes(distinct)[numbers.values] + repeats)
-    parts = [ngram_hashes(words, size) for size in _WORD_NGRAMS] + [ngram_hashes(shapes, size) for size in _SHAPE_NGRAMS]
+    parts = [ngram_hashes(words, size) for size in _WORD_NGRAMS]
+    parts += [ngram_hashes(shapes, size) for size in _SHAPE_NGRAMS]
     return count_by_row(*(part.with_values(part.values >> (64 - _FEATURE_BITS)) for part in parts))[0]
 
 
@@ -142,7 +144,8 @@ def fit_hinge_loss(
 
 def _shape_hashes(words: pa.Array) -> np.ndarray:
     """A word's shape is its case, whether it is a number, and the symbols with which it begins and ends."""
-    traits = [test(words).to_numpy(zero_copy_only=False) for test in (pc.utf8_is_lower, pc.utf8_is_upper, pc.utf8_is_digit)]
+    tests = (pc.utf8_is_lower, pc.utf8_is_upper, pc.utf8_is_digit)
+    traits = [test(words).to_numpy(zero_copy_only=False) for test in tests]
     for end in (pc.utf8_slice_codeunits(words, 0, 1), pc.utf8_slice_codeunits(words, -1)):
         symbols = pc.if_else(pc.utf8_is_alnum(end), "", end).dictionary_encode()
         traits.append(hash_strings(symbols.dictionary)[symbols.indices.to_numpy()])

@@ -36,7 +36,8 @@ def bpe_tokenizer(tokenizer_dir: str | None = None) -> BpeTokenizer:
 
 def token_counter(tokenizer_dir: str | None = None) -> UnigramCounter:
     """The 32,000 SentencePiece pieces as a unigram vocabulary. The file stores ranks, as it is a BPE model."""
-    return UnigramCounter.from_sentencepiece(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"), scores_are_ranks=True)
+    path = _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
+    return UnigramCounter.from_sentencepiece(path, scores_are_ranks=True)
 
 
 def held_out_for_quality() -> Column:

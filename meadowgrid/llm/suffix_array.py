@@ -42,8 +42,8 @@ def earlier_matches(sequences: DataFrame) -> DataFrame:
     of_earliest = _walk_intervals(with_common_prefixes(entries, sequences), rank_count)
     # Every suffix but the earliest of its rank repeats that one in full.
     in_full = suffixes.selectExpr(*_POSITION, "end - place AS length")
-    matches = in_full.unionByName(of_earliest).repartition("doc").groupBy(*_POSITION).agg(F.min("length").alias("length"))
-    return matches.where("length > 0")
+    matches = in_full.unionByName(of_earliest).repartition("doc").groupBy(*_POSITION)
+    return matches.agg(F.min("length").alias("length")).where("length > 0")
 
 
 def sort_suffixes(sequences: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def sort_suffixes(sequences: DataFrame) -> DataFrame:
 
 
 def with_common_prefixes(entries: DataFrame, sequences: DataFrame) -> DataFrame:
-    """Give ``rank``, ``doc``, ``place`` and the number of symbols ``shared`` with the entry before, for distinct suffixes.
+    """Give each entry's ``rank``, ``doc``, ``place`` and the number of symbols ``shared`` with the entry before.
 
     Pairs of neighbours that lie on one diagonal and are known to overlap end at the same mismatch,
     so a long repeat is compared a few times rather than once for each of its suffixes.
@@ -130,8 +130,9 @@ def _refine(paired: DataFrame, length: int, has_crowds: bool) -> DataFrame:
     if has_crowds:
         crowded = paired.where(F.col("peers") > CROWD)
         pairs = crowded.groupBy("rank", "next_rank").agg(F.count("*").alias("equal"))
-        summed = with_sums_before(pairs, ["rank"], F.shiftright("next_rank", 16), ["next_rank"], {"smaller": F.col("equal")})
-        counted = counted.unionByName(join_lookup(crowded, summed.drop("smaller_total"), ["rank", "next_rank"], _POSITION))
+        block, amounts = F.shiftright("next_rank", 16), {"smaller": F.col("equal")}
+        summed = with_sums_before(pairs, ["rank"], block, ["next_rank"], amounts).drop("smaller_total")
+        counted = counted.unionByName(join_lookup(crowded, summed, ["rank", "next_rank"], _POSITION))
     return counted.selectExpr(
         *_POSITION, "end", "rank + smaller AS rank", "equal AS peers", f"if(smaller > 0, {length}, known) AS known"
     )

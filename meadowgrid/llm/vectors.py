@@ -25,7 +25,7 @@ def checked_vectors(embeddings: DataFrame) -> DataFrame:
     least, greatest = F.array_min(vector), F.array_max(vector)
     is_finite = (least > float("-inf")) & (greatest < float("inf")) & ~F.exists(vector, F.isnull)
     is_usable = F.col("vec_id").isNotNull() & is_finite & ((least != 0) | (greatest != 0))
-    rows = embeddings.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.when(is_usable, vector).alias("embedding"))
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.when(is_usable, vector)).toDF("vec_id", "embedding")
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 

@@ -36,7 +36,8 @@ def cut_texts(texts: pa.Array, begins_chunk: Callable[[np.ndarray], np.ndarray])
     is_cut = np.append(begins_chunk(content), True)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    coded = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content)).dictionary_encode()
+    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    coded = chunks.dictionary_encode()
     return coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 TEXTS = "doc_id bigint, text string"
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
-WORDS = [f"{start}{vowel}{end}" for start in "bdfgklmpstvz" for vowel in "aeiou" for end in ("n", "r", "st", "lo", "mi")]
+WORDS = ["".join(parts) for parts in product("bdfgklmpstvz", "aeiou", ("n", "r", "st", "lo", "mi"))]
 
 ODD_TEXTS = [
     None,

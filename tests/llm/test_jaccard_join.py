@@ -40,7 +40,7 @@ def drifting_texts() -> dict[int, str]:
 
 
 @pytest.mark.parametrize(("block_nodes", "broadcast_bytes"), [(2048, 2**24), (7, 0)])
-def test_links_and_classes_are_those_of_all_pairs_however_the_work_is_cut(spark, configure, block_nodes, broadcast_bytes):
+def test_classes_are_those_of_all_pairs_however_the_work_is_cut(spark, configure, block_nodes, broadcast_bytes):
     configure("spark.meadowgrid.broadcastBytes", broadcast_bytes)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     texts = drifting_texts()

@@ -71,7 +71,8 @@ def test_shared_documents_go_where_they_spare_repetition(spark):
     assert rows_of(credits.sum("copies")) == expected
     chosen = rows_of(repeat_rows(mix))
     assert len(chosen) == len({row[0] for row in chosen}) == 800
-    assert chosen == rows_of(repeat_rows(mixed(docs.repartition(7), seed=0))) != rows_of(repeat_rows(mixed(docs, seed=1)))
+    assert chosen == rows_of(repeat_rows(mixed(docs.repartition(7), seed=0)))
+    assert chosen != rows_of(repeat_rows(mixed(docs, seed=1)))
 
 
 def test_odd_rows_have_defined_copies(spark):
@@ -79,7 +80,8 @@ def test_odd_rows_have_defined_copies(spark):
     rows += [(5, ["unweighted"], 2), (6, ["empty"], -3)]
     docs, weights = with_clashing_columns(frame(spark, MEMBERS, rows)), {"a": 1, None: 1, "empty": 9}
     mix = mix_sources(docs, F.col("sources"), F.col("words"), weights, total_share=5)
-    assert rows_of(mix.select("doc_id", "copies")) == [(None, 2), (1, 2), (1, 2), (2, 2), (3, 0), (4, 0), (5, 0), (6, 0)]
+    expected = [(None, 2), (1, 2), (1, 2), (2, 2), (3, 0), (4, 0), (5, 0), (6, 0)]
+    assert rows_of(mix.select("doc_id", "copies")) == expected
     assert rows_of(mix.select("ticket", "pattern", "row").distinct()) == [("extra",) * 3]
     assert rows_of(mix_sources(docs.limit(0), F.col("sources"), F.col("words"), weights)) == []
     with pytest.raises(ValueError, match="more than 2 membership patterns"):
@@ -88,7 +90,8 @@ def test_odd_rows_have_defined_copies(spark):
 
 def test_the_query_takes_each_target_to_half_a_document(spark, tiny_dir, tiny_texts):
     mix = source_mix(spark, tiny_dir).toPandas()
-    assert dict(zip(mix.doc_id, mix["size"])) == {key: len(re.findall("[^ \t-\r]+", text)) for key, text in tiny_texts.items()}
+    words = {doc_id: len(re.findall("[^ \t-\r]+", text)) for doc_id, text in tiny_texts.items()}
+    assert dict(zip(mix.doc_id, mix["size"])) == words
     assert (mix.taken <= 2 * mix["size"]).all()
     sizes = mix.groupby("source")["size"].sum().to_dict()
     targets = reshared(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1]))), 1.5 * sum(sizes.values()), 2)

@@ -56,7 +56,7 @@ def test_odd_rows_each_get_their_count(spark, expected_count):
     assert rows_of(count_tokens(frame(spark, TEXTS, []), counter)) == []
 
 
-def test_the_query_is_exact_for_the_unigram_model_and_near_the_merges(spark, tiny_dir, tiny_texts, pieces, expected_count):
+def test_the_query_is_exact_for_unigrams_and_near_the_merges(spark, tiny_dir, tiny_texts, pieces, expected_count):
     counts = dict(rows_of(token_counts(spark, tiny_dir)))
     assert counts == {doc_id: expected_count(text) for doc_id, text in tiny_texts.items()}
     by_merges = sum(map(len, pieces.encode(list(tiny_texts.values()))))
