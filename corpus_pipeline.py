@@ -30,7 +30,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the later copies of repeated runs of lines, renew ``n_chars``, and drop the documents that this leaves blank."""
+    """Cut the later copies of repeated runs of lines, renew ``n_chars``, and drop documents left blank."""
     is_cut = F.col("removed_lines") > 0
     remaining = dedup_lines(docs.select(*DOCUMENT_COLUMNS)).where(~is_cut | F.col("text").rlike(r"\S"))
     n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("n_chars"))
