@@ -137,7 +137,7 @@ class KafkaTopic:
 
     def partition_count(self) -> int:
         if self._partitions is None:
-            raise ValueError(f"give the number of partitions of {self._name}, as in kafka://host:port/topic?partitions=8")
+            raise ValueError(f"the address of {self._name} must give its number of partitions, as ?partitions=N")
         return self._partitions
 
     def _subscribe(self, reader, **defaults: str) -> DataFrame:

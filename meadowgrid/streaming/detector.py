@@ -102,7 +102,10 @@ class RestoredDetector(Detector):
             restored.selectExpr("bee_id", "explode(squares) AS square_id", "size(squares) AS restored_count")
             .union(landed)
             .groupBy("bee_id")
-            .agg(F.expr(f"{self._sets.collect('square_id')} AS squares"), F.expr("max(restored_count) AS restored_count"))
+            .agg(
+                F.expr(f"{self._sets.collect('square_id')} AS squares"),
+                F.max("restored_count").alias("restored_count"),
+            )
             .withColumn("square_count", F.expr(self._sets.size("squares")))
             # A bee's news are each new number of squares and, as 0, its alert. Each is passed on once.
             .selectExpr("*", f"explode(if({has_crossed}, array(square_count, 0), array(square_count))) AS news")

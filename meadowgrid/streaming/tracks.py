@@ -90,7 +90,8 @@ def _merge_bouts(state: tuple | None, parts: list[list[int]], longest_rest: int)
     for first_ts, last_ts, landings, *squares in sorted([*stored.values(), *parts]):
         if merged and first_ts - merged[-1][1] <= longest_rest:
             first_ts, earlier_end, earlier_landings, *earlier_squares = merged.pop()
-            last_ts, landings, squares = max(last_ts, earlier_end), landings + earlier_landings, squares + earlier_squares
+            last_ts, landings = max(last_ts, earlier_end), landings + earlier_landings
+            squares += earlier_squares
         merged.append([first_ts, last_ts, landings, *sorted(set(squares))])
     changed = [(*bout[:3], len(bout) - 3) for bout in merged if stored.pop(bout[0], None) != bout]
     return (merged,), changed + [(first_ts, 0, 0, 0) for first_ts in stored]

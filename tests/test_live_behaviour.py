@@ -114,7 +114,8 @@ def test_the_live_counter_ticks_each_second_and_keeps_its_origin_across_a_stop(f
 
 def test_invalid_messages_add_nothing_to_the_detectors_state(spark, folder, configure):
     configure("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", True)
-    add_file(folder.path, "landing_messages", as_messages([f"made-up junk {number}" for number in range(50)] + ["a,1,0,0"]))
+    junk = [f"made-up junk {number}" for number in range(50)]
+    add_file(folder.path, "landing_messages", as_messages([*junk, "a,1,0,0"]))
     detector = Detector(folder, FolderTopic(folder / "alerts", BINARY_MESSAGES))
     queries = detector.start(stream_table(spark, folder.path, "landing_messages"))
     for query in queries:
@@ -229,7 +230,8 @@ def test_a_byte_order_mark_belongs_to_the_id_on_the_first_line_too(folder, tmp_p
     (inbox / "marked last.txt").write_text("a,5,0,0\n\ufeffa,6,0,0\n")
     loader = FileLoader(folder / "loader")
     loader.load(str(inbox))
-    assert [bee_id for _, bee_id in rows_of(loader.table.read().select("ts", "bee_id"))] == ["\ufeffa", *"aaaa", "\ufeffa"]
+    ids = [bee_id for _, bee_id in rows_of(loader.table.read().select("ts", "bee_id"))]
+    assert ids == ["\ufeffa", *"aaaa", "\ufeffa"]
 
 
 def test_snapshots_go_on_while_nothing_arrives(spark, tiny_dir):
