@@ -58,7 +58,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(F.col("text").cast("string"), "\n"), lambda line: F.ltrim(line, F.lit(BLANKS)) != "")
     ids = F.transform(lines, _line_id)
     sequences = materialize(docs.select(document_key().alias("doc"), ids.alias("symbols")).distinct())
-    runs = earlier_matches(sequences).groupBy("doc", F.expr("place + length AS stop")).agg(F.min("place").alias("start"))
+    matches = earlier_matches(sequences)
+    runs = matches.groupBy("doc", F.expr("place + length AS stop")).agg(F.min("place").alias("start"))
     return runs.groupBy("doc").agg(F.sort_array(F.collect_list(F.array("start", "stop"))).alias("runs"))
 
 
