@@ -1,14 +1,14 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Texts with the same words become one node that knows its number of copies.
-2. Nodes that share a MinHash band meet in a bucket. A large bucket is cut into blocks, and each pair
-   of blocks is a tile, so no task gets more than two blocks at once and no candidate is lost.
-3. A tile takes the pairs that have not met in an earlier band and prunes them by the Bayesian test.
+2. Nodes that share a MinHash band meet in a bucket.
+3. Nodes of crowded buckets are measured against a hub. Jaccard distance is a metric, so those within
+   half the allowed distance of the same hub form a clique, whose pairs are counted unseen.
+4. A large bucket is cut into blocks, and two blocks meet in a tile unless both are of one clique. So
+   no task gets more than two blocks at once, and no candidate is lost.
+5. A tile takes the pairs that have not met in an earlier band and prunes them by the Bayesian test.
    Only the nodes of surviving pairs fetch their text.
-4. The tile verifies these pairs exactly and reports link counts and connections, never pairs.
-
-Counting links exactly takes time in proportion to the candidate pairs, which the tiles spread over
-the cluster.
+6. The tile verifies these pairs exactly and reports link counts and connections, never pairs.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,8 @@ from meadowgrid.workspace import keeps_only_result, materialize
 BLOCK_NODES = 2048
 # In a block, a text takes the room of one node for every so many shingles that it has.
 _SHINGLES_PER_NODE = 400
+# A bucket that fills more than this share of a block is crowded.
+_CROWDED = 1 / 16
 _PAIRS_AT_ONCE = 2**17
 _TILE = ["bucket", "low_block", "high_block"]
 
@@ -81,10 +83,18 @@ def _classify(docs: DataFrame, minhash: MinHash, block_nodes: int) -> DataFrame:
     nodes = materialize(contents.agg(F.min("doc").alias("node"), F.count("*").alias("copies")))
     signed = materialize(nodes.join(sketches.drop("doc").distinct(), "content").drop("content"))
 
-    hopeful = materialize(_prune(_tiles(signed, minhash, block_nodes), minhash))
-    wanted = hopeful.select(F.col("node").alias("doc")).distinct()
-    fetched = join_lookup(texts, wanted, ["doc"], ["doc"], "left_semi").dropDuplicates(["doc"]).toDF("node", "text")
-    linked = linked_nodes(nodes, _verify(hopeful.join(fetched, "node"), minhash))
+    members = materialize(_bucket_members(signed, minhash, block_nodes))
+    crowded = members.where(F.col("bucket_room") > _CROWDED)
+    if crowded.isEmpty():
+        tallies = _tally_tiles(_single_tiles(members), signed.withColumn("clique", F.lit(0)), texts, minhash)
+    else:
+        hubs = materialize(_cliques(crowded, texts, minhash))
+        cliques = hubs.select("node", F.xxhash64("hub").alias("clique"))
+        cut = _cut_tiles(crowded.join(cliques, "node", "left"))
+        tiles = _single_tiles(members.where(F.col("bucket_room") <= _CROWDED)).unionByName(cut)
+        tallies = _tally_tiles(tiles, signed.join(cliques, "node", "left").fillna({"clique": 0}), texts, minhash)
+        tallies = tallies.unionByName(_tally_cliques(hubs.join(nodes, "node")))
+    linked = linked_nodes(nodes, tallies)
     classes = join_lookup(documents, linked.select("content", "n_links", "component"), ["content"], ["doc"], "left")
     return classes.withColumns({"n_links": F.zeroifnull("n_links"), "component": F.coalesce("component", "doc")})
 
@@ -105,33 +115,81 @@ def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return map_slices(texts, sketch, f"doc {DOCUMENT_KEY}, content binary, shingles bigint, signature binary")
 
 
-def _tiles(signed: DataFrame, minhash: MinHash, block_nodes: int) -> DataFrame:
-    """Send each node to its tiles. Signatures travel only to buckets that hold a second node."""
+def _bucket_members(signed: DataFrame, minhash: MinHash, block_nodes: int) -> DataFrame:
+    """Each ``node`` in each ``bucket`` that holds a second one, with its own ``room`` and the bucket's, in blocks."""
 
     def list_buckets(batch: pa.RecordBatch):
         buckets = minhash.buckets(_signatures(batch))
         yield batch["node"], batch["shingles"], pa.FixedSizeListArray.from_arrays(buckets.ravel(), minhash.bands)
 
     listed = map_slices(signed, list_buckets, f"node {DOCUMENT_KEY}, shingles bigint, buckets array<bigint>")
-    banded = listed.selectExpr("node", "shingles", "posexplode(buckets) AS (band, bucket)")
-    room = F.sum(F.greatest("shingles", F.lit(_SHINGLES_PER_NODE))) / (block_nodes * _SHINGLES_PER_NODE)
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("nodes"), F.ceil(room).alias("blocks"))
-    shared = sizes.where("nodes > 1").selectExpr("bucket", "int(least(blocks, nodes)) AS blocks")
-    members = join_lookup(banded.drop("shingles"), shared, ["bucket"], ["node", "band"]).join(signed, "node")
-    return members.selectExpr(
-        "*", "int(pmod(xxhash64(node), blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other_block"
-    ).selectExpr(
-        "bucket",
-        "least(block, other_block) AS low_block",
-        "greatest(block, other_block) AS high_block",
-        "block",
-        "band",
-        "node",
-        "copies",
-        "signature",
+    room = f"least(greatest(shingles / {_SHINGLES_PER_NODE}, 1) / {block_nodes}, 1) AS room"
+    banded = listed.selectExpr("node", room, "posexplode(buckets) AS (band, bucket)")
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("nodes"), F.sum("room").alias("bucket_room"))
+    return join_lookup(banded, sizes.where("nodes > 1").drop("nodes"), ["bucket"], ["node", "band"])
+
+
+def _cliques(crowded: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``node`` that lies close to its ``hub``, the most typical text that it shares a crowded bucket with."""
+    typical = crowded.groupBy("node").agg(F.struct(F.sum("bucket_room").alias("weight"), "node").alias("hub"))
+    by_bucket = crowded.join(typical, "node").groupBy("bucket").agg(F.max("hub").alias("hub"))
+    offered = join_lookup(crowded, by_bucket, ["bucket"], ["node", "band"])
+    chosen = materialize(offered.groupBy("node").agg(F.max("hub")["node"].alias("hub")))
+    fetched = materialize(_texts_of(chosen, texts).join(chosen, "node"))
+    hub_texts = fetched.selectExpr("node AS hub", "text AS hub_text").join(chosen.select("hub").distinct(), "hub")
+
+    def keep_close(batch: pa.RecordBatch):
+        pairs = zip(*(_distinct_shingles(batch[name], minhash) for name in ("text", "hub_text")))
+        shared, together = np.array([(len(np.intersect1d(a, b, True)), len(a) + len(b)) for a, b in pairs]).T
+        yield batch.select(["node", "hub"]).filter(shared / (together - shared) > (1 + minhash.threshold) / 2).columns
+
+    compared = join_lookup(fetched, hub_texts, ["hub"], ["node"])
+    return map_slices(compared, keep_close, f"node {DOCUMENT_KEY}, hub {DOCUMENT_KEY}")
+
+
+def _tally_cliques(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("hub").agg(F.sum("copies").alias("size"))
+    return join_lookup(members, sizes, ["hub"], ["node"]).selectExpr("node", "hub AS root", "size - copies AS links")
+
+
+def _single_tiles(members: DataFrame) -> DataFrame:
+    return members.selectExpr("bucket", "0 AS low_block", "0 AS high_block", "0 AS block", "band", "node")
+
+
+def _cut_tiles(members: DataFrame) -> DataFrame:
+    """Give a bucket's largest clique ``inner`` blocks, which meet only the ``outer`` blocks of all other nodes."""
+    rooms = members.groupBy("bucket", "clique").agg(F.sum("room").alias("room"))
+    layouts = (
+        rooms.groupBy("bucket")
+        .agg(F.sum("room").alias("room"), F.expr("max(struct(room, clique)) FILTER (WHERE clique IS NOT NULL) AS main"))
+        .selectExpr(
+            "bucket",
+            "main.clique AS main_clique",
+            "int(ceil(zeroifnull(main.room))) AS inner_blocks",
+            "int(ceil(room - zeroifnull(main.room))) AS outer_blocks",
+        )
+    )
+    block = "if(is_inner, outer_blocks + pmod(hash(node), inner_blocks), pmod(hash(node), outer_blocks))"
+    return (
+        join_lookup(members, layouts.where("outer_blocks > 0"), ["bucket"], ["node", "band"])
+        .withColumn("is_inner", F.expr("clique = main_clique"))
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.expr("explode(sequence(0, outer_blocks + if(is_inner, 0, inner_blocks) - 1))"))
+        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+        .select(*_TILE, "block", "band", "node")
     )
 
 
+def _tally_tiles(tiles: DataFrame, signed: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    hopeful = materialize(_prune(tiles.join(signed.drop("shingles"), "node"), minhash))
+    return _verify(hopeful.join(_texts_of(hopeful, texts), "node"), minhash)
+
+
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = nodes.select("node").distinct()
+    return join_lookup(texts.toDF("node", "text"), wanted, ["node"], ["node"], "left_semi").dropDuplicates(["node"])
+
+
 def _prune(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     """Keep the rows of each tile that are in a pair which the signatures can't rule out."""
 
@@ -147,7 +205,7 @@ def _prune(tiles: DataFrame, minhash: MinHash) -> DataFrame:
 def _verify(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     def tally_links(batch: pa.RecordBatch):
         copies, tally = batch["copies"].to_numpy(), LinkTally(len(batch))
-        sets = _ShingleSets(_shingles_of_tiles(batch, minhash), group_bounds(batch, _TILE))
+        sets = _ShingleSets(_distinct_shingles(batch["text"], minhash), group_bounds(batch, _TILE))
         for left, right in _hopeful_pairs(batch, minhash):
             is_link = sets.similarities(left, right) >= minhash.threshold
             left, right = left[is_link], right[is_link]
@@ -160,15 +218,17 @@ def _verify(tiles: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _hopeful_pairs(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows that meet for the first time in their tile and pass the Bayesian test, by left row."""
+    """The pairs of rows, by left row, that share no clique, meet for the first time and pass the Bayesian test."""
     signatures, bands, rows = _signatures(batch), batch["band"].to_numpy(), np.arange(len(batch))
-    buckets = minhash.buckets(signatures).T.copy()
+    buckets, cliques = minhash.buckets(signatures).T.copy(), batch["clique"].to_numpy()
     tiles, blocks = group_bounds(batch, _TILE), group_bounds(batch, [*_TILE, "block"])
     is_one_block = batch["low_block"].to_numpy() == batch["high_block"].to_numpy()
     first_partners = np.where(is_one_block, rows + 1, np.repeat(blocks[1:], np.diff(blocks)))
     partners = np.repeat(tiles[1:], np.diff(tiles)) - first_partners
     for part in portions(partners, _PAIRS_AT_ONCE):
         left, right = np.repeat(rows[part], partners[part]), ranges(first_partners[part], partners[part])
+        is_open = (cliques[left] != cliques[right]) | (cliques[left] == 0)
+        left, right = left[is_open], right[is_open]
         for band in range(bands[part].max()):
             is_new = (buckets[band][left] != buckets[band][right]) | (bands[left] <= band)
             left, right = left[is_new], right[is_new]
@@ -179,11 +239,10 @@ def _signatures(batch: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(len(batch), -1)
 
 
-def _shingles_of_tiles(batch: pa.RecordBatch, minhash: MinHash) -> list[np.ndarray]:
-    """The sorted, distinct shingles of each row."""
+def _distinct_shingles(texts: pa.Array, minhash: MinHash) -> list[np.ndarray]:
     sets = []
-    for part in portions(pc.binary_length(batch["text"]).to_numpy(), 2**20):
-        shingles = minhash.shingles(batch["text"][part])
+    for part in portions(pc.binary_length(texts).to_numpy(), 2**20):
+        shingles = minhash.shingles(texts[part])
         for row in range(len(shingles)):
             ordered = np.sort(shingles[row])
             sets.append(ordered[run_bounds(ordered)[:-1]])

@@ -27,13 +27,17 @@ def classes_from_all_pairs(texts: dict[int, str]) -> list[tuple]:
 
 
 def drifting_texts() -> dict[int, str]:
-    """Copies, a dense group around the threshold, a chain whose ends differ, and a pair exactly at 0.8."""
+    """Copies, a group around the threshold, a clique with a fringe, a chain whose ends differ, and a pair at 0.8."""
     rng = random.Random(4)
     base, stream = prose(rng, 70).split(), prose(rng, 200).split()
     texts = [" ".join(base)] * 20 + ["\n".join(base).upper(), "few words", "Few  words", "few more words"]
     for _ in range(60):
         at = rng.randrange(70)
         texts.append(" ".join([*base[:at], rng.choice(WORDS), *base[at + rng.randrange(4) :]]))
+    long = prose(rng, 400).split()
+    for edits in [*[1] * 20, *[2] * 6, *range(3, 13)]:
+        places = rng.sample(range(400), edits)
+        texts.append(" ".join(rng.choice(WORDS) if at in places else word for at, word in enumerate(long)))
     texts += [" ".join(stream[start : start + 60]) for start in range(0, 140, 5)]
     texts += [" ".join(stream[-12:]), " ".join(stream[-14:]), *(prose(rng, 30) for _ in range(20))]
     return dict(zip(rng.sample(range(-50, 500), len(texts)), texts))
@@ -48,6 +52,12 @@ def test_classes_are_those_of_all_pairs_however_the_work_is_cut(spark, configure
     assert rows_of(classes) == classes_from_all_pairs(texts)
 
 
+def test_a_crowd_of_close_copies_is_linked_without_its_pairs(spark):
+    base = prose(random.Random(6), 60)
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{base} ', id) AS text")
+    assert rows_of(jaccard_classes(docs).groupBy("class_id", "n_links").count()) == [(0, 29_999, 30_000)]
+
+
 def test_odd_rows_have_defined_classes(spark):
     long = prose(random.Random(5), 200_000)
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "same"), (5, "same"), (None, "Same"), (6, "same")]
