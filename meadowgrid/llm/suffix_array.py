@@ -8,6 +8,7 @@ The ``rank`` of a suffix is the number of smaller suffixes, and ``peers`` the nu
 the rank. Equal suffixes stay tied, so any number of copies becomes one entry of the array.
 """
 
+import math
 from functools import reduce
 from itertools import pairwise
 
@@ -57,11 +58,11 @@ def sort_suffixes(sequences: DataFrame) -> DataFrame:
     while True:
         paired = materialize(_with_next_rank(suffixes, length))
         finished.append(paired.where("NOT is_needed").select(*suffixes.columns))
-        most_peers = paired.where("is_open").agg(F.max("peers")).first()[0]
+        most_peers, top_rank = paired.where("is_open").agg(F.max("peers"), F.max("next_rank")).first()
         if most_peers is None:
             return reduce(DataFrame.unionByName, finished)
         waiting = paired.where("is_needed AND NOT is_open").select(*suffixes.columns)
-        suffixes = waiting.unionByName(_refine(paired.where("is_open"), length, most_peers > CROWD))
+        suffixes = waiting.unionByName(_refine(paired.where("is_open"), length, most_peers > CROWD, top_rank))
         length *= 2
 
 
@@ -121,7 +122,7 @@ def _with_next_rank(suffixes: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _refine(paired: DataFrame, length: int, has_crowds: bool) -> DataFrame:
+def _refine(paired: DataFrame, length: int, has_crowds: bool, top_rank: int) -> DataFrame:
     """Order the peers of each rank by their next rank."""
     by_next = Window.partitionBy("rank").orderBy("next_rank")
     counted = paired.where(F.col("peers") <= CROWD).withColumns(
@@ -130,7 +131,7 @@ def _refine(paired: DataFrame, length: int, has_crowds: bool) -> DataFrame:
     if has_crowds:
         crowded = paired.where(F.col("peers") > CROWD)
         pairs = crowded.groupBy("rank", "next_rank").agg(F.count("*").alias("equal"))
-        block, amounts = F.shiftright("next_rank", 16), {"smaller": F.col("equal")}
+        block, amounts = F.expr(f"next_rank div {math.isqrt(top_rank + 2)}"), {"smaller": F.col("equal")}
         summed = with_sums_before(pairs, ["rank"], block, ["next_rank"], amounts).drop("smaller_total")
         counted = counted.unionByName(join_lookup(crowded, summed, ["rank", "next_rank"], _POSITION))
     return counted.selectExpr(
