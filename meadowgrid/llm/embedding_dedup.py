@@ -1,16 +1,17 @@
 """Exact near-deduplication of embeddings by cosine, with cover trees.
 
-Equal vectors become one point. The top level of the tree divides the work: centres chosen farthest
-first from a bounded sample cut the sphere into cells, each with the covering radius of all its
-points. A large cell is cut into blocks, and every block gets a cover tree. Pairs of cells are pruned
-by their radii like any pair of nodes; the trees of the others meet two at a time for a dual traversal.
+Equal vectors become one point. The top levels of the tree divide the work: centres are chosen farthest
+first from a bounded sample, and the points nearest to each fall into nested cells of halving radii.
+Pairs of cells are pruned by their radii like any pair of nodes, and an innermost cell is so small that
+all its points are linked. A large cell is cut into blocks, every block gets a cover tree, and the
+trees of the remaining pairs of cells meet two at a time for a dual traversal.
 
 How much is pruned depends on the data. Clustered vectors meet only their neighbours, and a tight
 group is linked without looking at its pairs. Among vectors spread evenly over many dimensions no
 exact method prunes much, and the work then grows with the square of their number.
 """
 
-from dataclasses import fields
+from dataclasses import dataclass, fields
 from functools import reduce
 from itertools import pairwise
 
@@ -28,8 +29,11 @@ from meadowgrid.operators.skew import join_lookup
 from meadowgrid.settings import require_whole_number
 from meadowgrid.workspace import keeps_only_result, materialize
 
-_MOST_CELLS = 1024
-_SAMPLE_PER_CELL = 8
+_MOST_CENTRES = 1024
+_SAMPLE_PER_CENTRE = 8
+# The radii that part the cells around a centre, as multiples of the threshold's distance.
+_CELL_RADII = np.array([0.5, 1, 2])
+_CELLS_PER_CENTRE = len(_CELL_RADII) + 1
 _TREE_FIELDS = [field.name for field in fields(CoverTree)]
 
 
@@ -52,7 +56,7 @@ def dedup_embeddings(embeddings: DataFrame, threshold: float = 0.9, block_points
     copies = vectors.where("embedding IS NOT NULL").groupBy("embedding")
     points = materialize(copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     tallies = [
-        _traverse(_plant_trees(points.where(F.size("embedding") == length), count, threshold, block_points), threshold)
+        _link_points(points.where(F.size("embedding") == length), count, threshold, block_points)
         for length, count in counts_by_length(points).items()
         if count > 1
     ]
@@ -65,57 +69,87 @@ def dedup_embeddings(embeddings: DataFrame, threshold: float = 0.9, block_points
     )
 
 
-def _plant_trees(points: DataFrame, count: int, threshold: float, block_points: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Cells:
+    """For each cell, the distances of its ``nearest`` and ``furthest`` point from its centre, and its blocks."""
+
+    centres: np.ndarray
+    nearest: np.ndarray
+    furthest: np.ndarray
+    block_bounds: np.ndarray
+
+    def blocks_to_meet(self, cell: int, reach: float) -> np.ndarray:
+        """Besides the covering radii, this uses that no point is closer to another centre than to its own."""
+        centre, ring = divmod(cell, _CELLS_PER_CENTRE)
+        apart = np.repeat(distance_of(self.centres @ self.centres[centre]), _CELLS_PER_CENTRE)
+        gaps = [apart - self.furthest - self.furthest[cell], self.nearest - self.furthest[cell]]
+        may_touch = np.maximum.reduce([*gaps, self.nearest[cell] - self.furthest]) <= reach + DISTANCE_SLACK
+        may_touch[cell] = ring > 0
+        return ranges(self.block_bounds[:-1][may_touch], np.diff(self.block_bounds)[may_touch])
+
+
+def _link_points(points: DataFrame, count: int, threshold: float, block_points: int) -> DataFrame:
+    """The tallies for so many distinct vectors of one length."""
+    centre_count = min(-(-4 * count // (3 * block_points)), _MOST_CENTRES)
+    sample = unit_vectors(matrix_of(draw_vectors(points, centre_count * _SAMPLE_PER_CENTRE, seed=0)["embedding"]))
+    centres = _farthest_first(sample, centre_count, threshold)
+    placed = materialize(_with_cells(points, centres, distance_of(threshold)))
+    sizes, nearest, furthest = summary = np.zeros((3, len(centres) * _CELLS_PER_CENTRE))
+    for cell, *facts in placed.groupBy("cell").agg(F.count("*"), F.min("distance"), F.max("distance")).collect():
+        summary[:, cell] = facts
+    cells = _Cells(centres, nearest, furthest, bounds_of(np.ceil(sizes / block_points).astype(np.int64)))
+
+    innermost = placed.where(F.col("cell") % _CELLS_PER_CENTRE == 0)
+    cliques = innermost.groupBy("cell").agg(F.min("vec_id").alias("root"), F.sum("copies").alias("size"))
+    within = innermost.join(F.broadcast(cliques), "cell").selectExpr("vec_id AS node", "root", "size - copies AS links")
+    return within.unionByName(_traverse(_plant_trees(placed, cells, distance_of(threshold)), threshold))
+
+
+def _farthest_first(sample: np.ndarray, count: int, threshold: float) -> np.ndarray:
+    """The first centre is the vector most like the others, and no two are linked, so a dominant group gets just one."""
+    chosen = [(sample @ sample.sum(axis=0)).argmax()]
+    closeness = sample @ sample[chosen[0]]
+    while len(chosen) < count and closeness.min() < threshold:
+        chosen.append(closeness.argmin())
+        closeness = np.maximum(closeness, sample @ sample[chosen[-1]])
+    return sample[chosen]
+
+
+def _with_cells(points: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
+    shared = points.sparkSession.sparkContext.broadcast(centres)
+
+    def assign(batch: pa.RecordBatch):
+        for start in range(0, len(batch), _MOST_CENTRES):
+            part = batch[start : start + _MOST_CENTRES]
+            cosines = unit_vectors(matrix_of(part["embedding"])) @ shared.value.T
+            distances = distance_of(cosines.max(axis=1))
+            rings = np.searchsorted(reach * _CELL_RADII, distances + DISTANCE_SLACK)
+            yield *part.columns, cosines.argmax(axis=1) * _CELLS_PER_CENTRE + rings, distances
+
+    return map_slices(points, assign, f"{points.schema.toDDL()}, cell int, distance double")
+
+
+def _plant_trees(placed: DataFrame, cells: _Cells, reach: float) -> DataFrame:
     """One row for each ``block``, with its tree, the ids and copies of its points, and the blocks it has to meet."""
-    cell_count = min(-(-4 * count // (3 * block_points)), _MOST_CELLS)
-    sample = draw_vectors(points, cell_count * _SAMPLE_PER_CELL, seed=0)
-    centres = _farthest_first(unit_vectors(matrix_of(sample["embedding"])), cell_count)
-    placed = materialize(_with_cells(points, centres))
-    sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
-    for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-        sizes[cell], radii[cell] = size, radius
-    block_counts = -(-sizes // block_points)
-    first_blocks = bounds_of(block_counts)[:-1]
-    may_touch = distance_of(centres @ centres.T) <= radii[:, None] + radii + distance_of(threshold) + DISTANCE_SLACK
+    shared = placed.sparkSession.sparkContext.broadcast(cells)
 
     def plant(batch: pa.RecordBatch):
         for start, stop in pairwise(group_bounds(batch, ["block"])):
             block = batch[start:stop]
             tree, order = CoverTree.build(matrix_of(block["embedding"]))
-            cells = may_touch[block["cell"][0].as_py()]
-            arrays = [ranges(first_blocks[cells], block_counts[cells])]
+            arrays = [shared.value.blocks_to_meet(block["cell"][0].as_py(), reach)]
             arrays += [block[name].to_numpy()[order] for name in ("vec_id", "copies")]
             arrays += [getattr(tree, name).ravel() for name in _TREE_FIELDS]
             yield block["block"][:1], *(pa.ListArray.from_arrays([0, len(array)], array) for array in arrays)
 
-    first, blocks = (F.get(F.lit(numbers), "cell") for numbers in (first_blocks, block_counts))
+    first, end = (F.get(F.lit(cells.block_bounds), F.col("cell") + step) for step in (0, 1))
     schema = f"""block bigint, partners array<bigint>, ids array<bigint>, copies array<bigint>,
-        vectors {dict(points.dtypes)["embedding"]},
+        vectors {dict(placed.dtypes)["embedding"]},
         starts array<int>, stops array<int>, radii array<double>, child_bounds array<int>"""
-    blocked = placed.withColumn("block", first + F.pmod(F.xxhash64("vec_id"), blocks))
+    blocked = placed.withColumn("block", first + F.pmod(F.xxhash64("vec_id"), end - first))
     return map_groups(blocked, ["block"], ["vec_id"], plant, schema)
 
 
-def _farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
-    chosen, closeness = [0], sample @ sample[0]
-    while len(chosen) < min(count, len(sample)):
-        chosen.append(closeness.argmin())
-        closeness = np.maximum(closeness, sample @ sample[chosen[-1]])
-    return sample[chosen]
-
-
-def _with_cells(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    shared = points.sparkSession.sparkContext.broadcast(centres)
-
-    def assign(batch: pa.RecordBatch):
-        for start in range(0, len(batch), _MOST_CELLS):
-            part = batch[start : start + _MOST_CELLS]
-            cosines = unit_vectors(matrix_of(part["embedding"])) @ shared.value.T
-            yield *part.columns, cosines.argmax(axis=1), distance_of(cosines.max(axis=1))
-
-    return map_slices(points, assign, f"{points.schema.toDDL()}, cell int, distance double")
-
-
 def _traverse(trees: DataFrame, threshold: float) -> DataFrame:
     meeting = ["low_block", "high_block"]
     paired = trees.withColumn("partners", F.explode("partners")).withColumns(
@@ -124,7 +158,10 @@ def _traverse(trees: DataFrame, threshold: float) -> DataFrame:
 
     def meet(batch: pa.RecordBatch):
         for start, stop in pairwise(group_bounds(batch, meeting)):
-            yield _tally(batch[start:stop], threshold).columns(batch["ids"][start:stop].flatten())
+            rows = batch[start:stop]
+            # Two blocks have no links if either has pruned the other.
+            if len(rows) == 2 or rows["low_block"] == rows["high_block"]:
+                yield _tally(rows, threshold).columns(rows["ids"].flatten())
 
     return map_groups(paired, meeting, ["block"], meet, LinkTally.schema("bigint"))
 

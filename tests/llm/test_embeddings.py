@@ -80,6 +80,14 @@ def test_duplicates_are_those_of_all_pairs_however_the_work_is_cut(spark, length
     assert rows_of(result) == duplicates_from_all_pairs(vectors)
 
 
+def test_a_tight_group_is_linked_without_its_blocks_meeting(spark):
+    noise = "transform(sequence(1, 16), axis -> hash(id, axis) / 2e9)"
+    vector = f"if(id < 100000, array_prepend({noise}, 100D), array_prepend({noise}, -1D))"
+    embeddings = spark.range(100_010).selectExpr("id AS vec_id", f"{vector} AS embedding")
+    result = dedup_embeddings(embeddings, block_points=256)
+    assert rows_of(result.where("vec_id < 100000").groupBy("component_id", "n_links").count()) == [(0, 99_999, 100_000)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [(10, [1e200, 0.0]), (11, [1e-200, 1e-203]), (11, [1e-200, 1e-203]), (11, None), (12, [1.0, 0.0, 0.0])]
     rows += [(None, [1.0, 0.0]), *enumerate(UNUSABLE), *enumerate(UNUSABLE, -7)]
