@@ -11,6 +11,7 @@ from weakref import WeakSet
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from meadowgrid.folders import OwnFolder
 from meadowgrid.workspace import new_folder
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -26,9 +27,10 @@ def supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for name, source in _sources(files("meadowgrid"), "meadowgrid"):
                 archive.writestr(name, source)
-        folder = new_folder(spark, "library")
+        folder = OwnFolder(spark, new_folder(spark, "library").path)
         target = folder / f"{folder.path.rpartition('/')[2]}.zip"
         target.write_bytes(content.getvalue())
+        folder.remove_on_exit()
         spark.sparkContext.addPyFile(target.address())
         _supplied.add(spark.sparkContext)
 
