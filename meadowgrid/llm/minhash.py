@@ -27,7 +27,7 @@ class MinHash:
     """What counts as similar, and how candidates are found.
 
     With the defaults, a pair exactly at the threshold shares no band with probability 0.00006 and is
-    pruned with a probability of about 0.0002. Both vanish quickly above the threshold.
+    pruned with probability 0.0006. Both vanish quickly above the threshold.
     """
 
     shingle_words: int = 5
