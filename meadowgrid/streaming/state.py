@@ -20,7 +20,7 @@ from meadowgrid.sinks.tables import KeyedTable
 from meadowgrid.streaming.job import StreamJob
 
 # A task holds its range of a micro-batch in memory, so each core's share of the batch is cut further.
-_RANGES_PER_CORE = 4
+_RANGES_PER_CORE = 8
 
 
 def with_event_time(landings: DataFrame, horizon: int | None) -> DataFrame:
