@@ -12,7 +12,7 @@ This also makes up for vectors of unequal norm, whose directions tell less.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -117,14 +117,19 @@ def _probes_for_recall(
     probes, needed = 1, np.full(len(truth), np.inf)
     while np.isfinite(needed).mean() < settings.recall:
         probes = min(8 * probes, tables.buckets)
-        for asker, visited in enumerate(tables.probe(unit_vectors(vectors), probes)):
+        parts = np.array_split(unit_vectors(vectors), -(-len(ids) // _rows_at_once(tables, probes)))
+        for asker, visited in enumerate(chain.from_iterable(tables.probe(part, probes) for part in parts)):
             hits = (visited == homes[askers == asker, :, None]).any(axis=1)
             needed[askers == asker] = np.where(hits.any(axis=1), hits.argmax(axis=1) + 1, np.inf)
     return int(np.quantile(needed, settings.recall, method="inverted_cdf").clip(max=probes))
 
 
+def _rows_at_once(tables: CrossPolytopeTables, probes: int) -> int:
+    return max(_SCORES_AT_ONCE // (tables.tables * probes), 1)
+
+
 def _with_buckets(vectors: DataFrame, tables: CrossPolytopeTables, probes: int) -> DataFrame:
-    step = max(_SCORES_AT_ONCE // (tables.tables * probes), 1)
+    step = _rows_at_once(tables, probes)
 
     def locate(batch: pa.RecordBatch):
         for start in range(0, len(batch), step):
@@ -168,6 +173,8 @@ def _best(
     A matrix product makes a shortlist, with room for its rounding and for the query's own row. The
     scores are then computed pair by pair, so that a pair scores the same in every bucket.
     """
+    if not len(ids):
+        return
     queries, vectors = queries.astype(np.float64), vectors.astype(np.float64)
     step, cut = max(_SCORES_AT_ONCE // len(ids), 1), max(len(ids) - k - 1, 0)
     rounding = np.abs(queries) @ np.abs(vectors).max(axis=0) * (vectors.shape[1] * 2.0**-50)

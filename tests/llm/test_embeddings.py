@@ -136,7 +136,8 @@ def test_recall_holds_beyond_the_trial_queries_with_unequal_norms_and_split_buck
 def test_few_candidates_are_all_found_and_odd_vectors_take_no_part(spark):
     rows = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (13, [2.0, 1.0]), (12, [2.0, 1.0]), (11, [-1.0, 0.0]), (14, [1.0])]
     embeddings = with_clashing_columns(frame(spark, EMBEDDINGS, [*rows, (None, [9.0, 0.0]), *enumerate(UNUSABLE)]))
-    found = nearest_neighbours(embeddings, embeddings.where("vec_id NOT IN (11, 12, 13)"), k=5)
+    queries = embeddings.where("vec_id NOT IN (11, 12, 13)")
+    found = nearest_neighbours(embeddings, queries, 5, SearchSettings(block_size=1))
     assert rows_of(found) == [(10, 1, 12, 2.0), (10, 2, 13, 2.0), (10, 3, 11, -1.0)]
     assert rows_of(nearest_neighbours(embeddings.limit(0), embeddings)) == []
     assert rows_of(nearest_neighbours(embeddings, embeddings.limit(0))) == []
