@@ -68,19 +68,20 @@ def class_counts(examples: DataFrame, featurize: Callable[[pa.Array], Ragged]) -
 
 def draw_sample(
     examples: DataFrame, describe: Callable[[pa.Array], Sequence[Ragged]], schema: str, bound: SampleBound, seed: int
-) -> pa.Table:
-    """Fetch ``label`` and the array columns that ``describe`` makes of the texts, in a repeatable random order."""
+) -> tuple[np.ndarray, list[Ragged]]:
+    """Fetch the labels and the array columns that ``describe`` makes of the texts, in a repeatable random order."""
     ticketed = examples.withColumn("ticket", F.xxhash64(F.lit(seed), "text", "label"))
     sizes = ticketed.select("ticket", F.length("text").alias("chars")).where(F.col("chars") <= bound.chars)
     first = sizes.distinct().orderBy("ticket").limit(bound.texts).toArrow()
     drawn = first.filter(np.cumsum(first["chars"].to_numpy()) <= bound.chars).select(["ticket"])
     tickets = F.broadcast(examples.sparkSession.createDataFrame(drawn, "ticket bigint"))
-    sample = ticketed.join(tickets, "ticket", "left_semi").distinct()
+    sample = ticketed.join(tickets, "ticket", "left_semi").distinct().orderBy("ticket")
 
     def convert(batch: pa.RecordBatch):
-        yield batch["ticket"], batch["label"], *(column.to_arrow() for column in describe(batch["text"]))
+        yield batch["label"], *(column.to_arrow() for column in describe(batch["text"]))
 
-    return map_slices(sample, convert, f"ticket bigint, label int, {schema}").toArrow().sort_by("ticket")
+    labels, *columns = map_slices(sample, convert, f"label int, {schema}").toArrow().combine_chunks().columns
+    return labels.to_numpy(), [Ragged.from_arrow(column) for column in columns]
 
 
 def with_scores(docs: DataFrame, model: TextModel) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from meadowgrid.llm.rows import document_key
 from meadowgrid.llm.suffix_array import earlier_matches
+from meadowgrid.llm.tasks import prepare_session
 from meadowgrid.operators.skew import join_lookup
 from meadowgrid.settings import require_whole_number
-from meadowgrid.shipping import supply_library
 from meadowgrid.workspace import keeps_only_result, materialize
 
 # A line of nothing but these characters is blank.
@@ -37,7 +37,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> Dat
     """
     require_whole_number("min_lines", min_lines, 1)
     require_whole_number("min_chars", min_chars, 0)
-    supply_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     @F.arrow_udf("text string, removed_lines bigint")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
@@ -47,7 +47,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> Dat
     packed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     text = F.col("row.text").cast("string")
     found = join_lookup(packed, repeated_runs(docs), ["doc"], ["doc"], "left")
-    edited = found.withColumn("cut", cut(F.when(F.col("runs").isNotNull(), text), "runs"))
+    # Filters can't be pushed through a generator, where each would cut the text again in a worker of its own.
+    edited = found.withColumn("cut", F.explode(F.array(cut(F.when(F.col("runs").isNotNull(), text), "runs"))))
     row = F.col("row").withField("text", F.coalesce("cut.text", text))
     return edited.select(row.withField("removed_lines", F.col("cut.removed_lines")).alias("row")).select("row.*")
 

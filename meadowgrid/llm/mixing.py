@@ -15,8 +15,11 @@ from collections.abc import Mapping
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from meadowgrid.llm.rows import collect_at_most, hash_block, with_sums_before
 from meadowgrid.settings import require_whole_number
@@ -167,7 +170,9 @@ def _plan(
         for pattern, given in flows.items()
         for source, ends in zip(given, pairwise(accumulate(given.values(), initial=0)))
     ]
-    return _ends_as_tickets(tape, sized.sparkSession.createDataFrame(stretches, _STRETCHES))
+    fields = to_arrow_schema(StructType.fromDDL(_STRETCHES))
+    table = pa.Table.from_pylist([dict(zip(fields.names, stretch)) for stretch in stretches], fields)
+    return _ends_as_tickets(tape, sized.sparkSession.createDataFrame(table))
 
 
 def _ends_as_tickets(tape: DataFrame, stretches: DataFrame) -> DataFrame:

@@ -65,11 +65,9 @@ def fit_quality_model(
     """
     with intermediate_scope():
         examples = labelled_texts(docs, labels)
-        counted = class_counts(examples, ngram_features).toArrow()
-        drawn = draw_sample(examples, lambda texts: [ngram_features(texts)], "ngrams array<int>", sample, seed)
-    ngrams, classes = Ragged.from_arrow(drawn["ngrams"]), drawn["label"].to_numpy()
-    counts = np.zeros((2, 2**_FEATURE_BITS))
-    counts[:, counted["feature"].to_numpy()] = counted["negatives"].to_numpy(), counted["positives"].to_numpy()
+        counts = _count_ngrams(examples)
+        schema = "ngrams array<int>"
+        classes, (ngrams,) = draw_sample(examples, lambda texts: [ngram_features(texts)], schema, sample, seed)
     negatives, positives = np.bincount(classes, minlength=2)
     if not negatives or not positives:
         nothing = np.zeros(2**_FEATURE_BITS)
@@ -142,6 +140,13 @@ def fit_hinge_loss(
     return QualityModel(ratios, weights, float(bias))
 
 
+def _count_ngrams(examples: DataFrame) -> np.ndarray:
+    """For each label, how many examples have each hashed n-gram."""
+    counted, counts = class_counts(examples, ngram_features).toArrow(), np.zeros((2, 2**_FEATURE_BITS))
+    counts[:, counted["feature"].to_numpy()] = counted["negatives"].to_numpy(), counted["positives"].to_numpy()
+    return counts
+
+
 def _shape_hashes(words: pa.Array) -> np.ndarray:
     """A word's shape is its case, whether it is a number, and the symbols with which it begins and ends."""
     tests = (pc.utf8_is_lower, pc.utf8_is_upper, pc.utf8_is_digit)

@@ -18,6 +18,9 @@ type Work = Callable[[pa.RecordBatch], Iterable[Sequence[pa.Array | np.ndarray]]
 
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 * 2**19
+
 
 def map_slices(rows: DataFrame, work: Work, schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work`` to the rows where they lie. A row is never cut, however large it is."""
@@ -40,7 +43,7 @@ def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
 
 def text_function(spark: SparkSession, compute: Callable[[pa.Array], np.ndarray], kind: str) -> Callable[..., Column]:
     """Make a column function of ``compute``, which gives one number for each text of a slice."""
-    supply_library(spark)
+    prepare_session(spark)
 
     @F.arrow_udf(kind)
     def of_texts(texts: pa.Array) -> pa.Array:
@@ -50,14 +53,27 @@ def text_function(spark: SparkSession, compute: Callable[[pa.Array], np.ndarray]
     return of_texts
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Supply the executors and, unless the session says otherwise, have Spark send small Arrow batches.
+
+    A batch is held several times outside the heap and again in Python, which at the default of 64 MiB
+    is enough to exceed an executor's memory overhead.
+    """
+    supply_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _map(rows: DataFrame, cut: Callable, work: Work, schema: str) -> DataFrame:
-    supply_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in cut(batches):
             for columns in work(batch):
                 yield pa.record_batch(list(columns), names=fields.names).cast(fields)
+        # Workers outlive their tasks, and Arrow would keep what this one has freed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -86,12 +86,12 @@ def fit_toxicity_model(
         examples = labelled_texts(docs, labels)
         terms, scales = _choose_terms(examples, settings)
         schema = "slots array<int>, strengths array<float>"
-        drawn = draw_sample(examples, lambda texts: term_strengths(texts, terms), schema, sample, seed)
-    negatives, positives = np.bincount(drawn["label"].to_numpy(), minlength=2)
+        classes, drawn = draw_sample(examples, lambda texts: term_strengths(texts, terms), schema, sample, seed)
+    negatives, positives = np.bincount(classes, minlength=2)
     prior = np.log([(positives + 1) / (negatives + 1)])
     model = ToxicityModel(terms, prior, np.zeros(len(terms)), np.zeros((len(terms), settings.factors)))
     if negatives and positives:
-        _descend(model, scales, drawn, settings, np.random.default_rng(seed))
+        _descend(model, scales, classes, drawn, settings, seed)
     is_used = (model.weights != 0) | model.factors.any(axis=1)
     return ToxicityModel(terms[is_used], model.bias, model.weights[is_used], model.factors[is_used])
 
@@ -139,23 +139,27 @@ def _choose_terms(examples: DataFrame, settings: MachineSettings) -> tuple[pd.In
 
 
 def _descend(
-    model: ToxicityModel, scales: np.ndarray, sample: pa.Table, settings: MachineSettings, random: np.random.Generator
+    model: ToxicityModel,
+    scales: np.ndarray,
+    classes: np.ndarray,
+    sample: list[Ragged],
+    settings: MachineSettings,
+    seed: int,
 ) -> None:
     """Minimize the log loss in place by proximal AdaGrad, with a lasso on the weights and on whole vectors.
 
     A weight is learnt in units of its term's scale, so it is cheap for a term that the counts vouch for.
     Vectors that are all zero have no gradient, so their penalty sets in gradually.
     """
-    all_slots, all_strengths = (Ragged.from_arrow(sample[name]) for name in ("slots", "strengths"))
-    classes, batch_rows = sample["label"].to_numpy(), min(_BATCH_ROWS, len(sample))
+    random, batch_rows = np.random.default_rng(seed), min(_BATCH_ROWS, len(classes))
     model.factors[:] = random.normal(0, 0.01, model.factors.shape)
-    share = batch_rows / len(sample)
+    share = batch_rows / len(classes)
     bias = _AdaGrad(model.bias[:, None], settings.weight_rate)
     weights = _AdaGrad(np.zeros((len(scales), 1)), settings.weight_rate)
     factors = _AdaGrad(model.factors, settings.factor_rate)
     for step in range(settings.steps):
-        rows = random.choice(len(sample), batch_rows, replace=False)
-        slots, strengths = all_slots.take(rows), all_strengths.take(rows)
+        rows = random.choice(len(classes), batch_rows, replace=False)
+        slots, strengths = (column.take(rows) for column in sample)
         logits, pooled = model.logits(slots, strengths)
         errors = sigmoid(logits) - classes[rows]
         pulls = np.repeat(errors, slots.lengths) * strengths.values

@@ -116,4 +116,5 @@ def test_counts_cover_all_examples_and_the_sample_keeps_its_bounds(spark):
     examples = labelled_texts(docs, frame(spark, LABELS, [(number, number % 2) for number in range(100)]))
     assert rows_of(class_counts(examples, lengths)) == [(10, 50, 50)]
     for bound, size in [(SampleBound(), 50), (SampleBound(texts=7), 7), (SampleBound(chars=39), 3)]:
-        assert len(draw_sample(examples, lambda texts: [lengths(texts)], "length array<int>", bound, 0)) == size
+        labels, (described,) = draw_sample(examples, lambda texts: [lengths(texts)], "length array<int>", bound, 0)
+        assert len(labels) == len(described) == size

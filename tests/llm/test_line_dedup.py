@@ -100,6 +100,8 @@ def test_odd_rows_have_defined_results(spark):
     docs = with_clashing_columns(frame(spark, TEXTS, [row for row, _, _ in cases]))
     result = dedup_lines(docs)
     assert result.columns == docs.columns
+    plan = result.where("removed_lines > 0")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
     expected = [(row[0], text, removed, "extra") for row, text, removed in cases]
     assert rows_of(result.select("doc_id", "text", "removed_lines", "runs")) == expected
     assert rows_of(dedup_lines(frame(spark, TEXTS, []))) == []
