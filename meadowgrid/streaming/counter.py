@@ -39,9 +39,10 @@ class Counter(OrderedJob):
     once every clock has passed it. Invalid messages go to ``quarantine``.
 
     No window closes before ``partitions`` partitions have been heard of, if only by invalid messages.
-    But a partition that is idle, missing or more than ``most_lag_seconds`` behind the fastest holds no
-    window open. Should it, or an unexpected one, add to a closed window, no message is lost: the whole
-    grid is published again as a correction. ``current_grids`` reads one grid for each window.
+    But a partition that is missing or brings nothing new holds a window open only until the others are
+    a minute past it. With ``most_lag_seconds``, nor does one that is further behind the fastest than that.
+    Should a partition add to a closed window, no message is lost: the whole grid is published again
+    as a correction. ``current_grids`` reads one grid for each window.
     """
 
     order = by_offset
@@ -53,7 +54,7 @@ class Counter(OrderedJob):
         output: Topic,
         settings: Settings = DEFAULTS,
         partitions: int = 1,
-        most_lag_seconds: int | None = MINUTE,
+        most_lag_seconds: int | None = None,
     ):
         super().__init__(folder, settings)
         require_whole_number("partitions", partitions, 1)
@@ -135,6 +136,8 @@ class Counter(OrderedJob):
 
     def _first_open_window(self, progress: Row) -> int:
         first_open = progress.slowest if progress.clocks and progress.partitions >= self._partitions else _NO_WINDOW
+        if progress.slowest_active is not None:
+            first_open = max(first_open, progress.slowest_active - MINUTE)
         if progress.clocks and self._most_lag_seconds is not None:
             return max(first_open, progress.fastest - self._most_lag_seconds)
         return first_open
@@ -156,6 +159,7 @@ def _progress(windows: DataFrame) -> Row:
         "size(collect_set(msg_partition)) AS partitions",
         f"count({clock}) AS clocks",
         f"min({clock}) AS slowest",
+        f"min({clock}) FILTER (WHERE last_offset IS DISTINCT FROM taken_through) AS slowest_active",
         f"max({clock}) AS fastest",
         f"coalesce(min(window_start) FILTER (WHERE {can_count}), 0) AS oldest_counted",
         f"bool_or(NOT {is_real} AND last_offset IS DISTINCT FROM taken_through) AS has_invalid",

@@ -83,6 +83,12 @@ def test_by_default_neither_a_junk_only_nor_an_idle_partition_holds_windows_open
     assert grids(current_grids(count_topic.read())) == [(0, 1, 0), (3, 1, 2)]
 
 
+def test_a_partition_that_works_off_a_backlog_keeps_its_windows_open(folder, count_topic, feed):
+    counter = Counter(folder, count_topic, SMALL)
+    feed(counter, "landing_messages", as_messages(["a,0,0,0", "a,3,0,0"]) + as_messages(["b,9000,0,0"], 1))
+    assert grids(count_topic.read()) == [(0, 1, 0)]
+
+
 def test_a_flushed_window_stays_open_and_closes_once_after_a_restart(folder, count_topic, feed):
     for first_offset, lines in [(0, ["a,0,0,0"]), (1, ["a,1,0,0", "a,3,1,0"])]:
         counter = Counter(folder, count_topic, SMALL)
