@@ -31,7 +31,7 @@ _FIRST_SPECIAL_LETTER = 0x200
 # The UTF-8 bytes with which a white-space character can begin.
 _BEGINS_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _BYTES_MERGED_AT_ONCE = 2**17
 
 

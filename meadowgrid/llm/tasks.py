@@ -16,10 +16,10 @@ from meadowgrid.shipping import supply_library
 # The work on one slice, which yields any number of results, each as a sequence of columns.
 type Work = Callable[[pa.RecordBatch], Iterable[Sequence[pa.Array | np.ndarray]]]
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 7 * 2**19
+_BATCH_BYTES = 15 * 2**17
 
 
 def map_slices(rows: DataFrame, work: Work, schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
