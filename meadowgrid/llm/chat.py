@@ -10,6 +10,7 @@ nearly all, are shuffled once. Longer ones are spread over the cluster and never
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,6 +77,16 @@ def format_conversations(
     Turns are ordered by ``turn`` with nulls last, then by role and text. Repeated rows are separate
     turns, a null role or text is empty, and the rows without a ``conv_id`` form one conversation.
     """
+    return reduce(DataFrame.union, format_in_parts(turns, budget, text_tokens))
+
+
+def format_in_parts(
+    turns: DataFrame, budget: WindowBudget = WindowBudget(), text_tokens: Column | None = None
+) -> list[DataFrame]:
+    """The rows of ``format_conversations`` for the ordinary conversations and, if there are any, for the long ones.
+
+    The first part is still partitioned by ``conv_id``, so grouping it by conversation needs no shuffle.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     tokens = estimated_tokens(text) if text_tokens is None else F.greatest(text_tokens, F.lit(0))
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
@@ -86,12 +97,12 @@ def format_conversations(
     written = known.withColumns({"key": F.struct("conv_id"), "head": head, "body": escape(F.col("text"))}).drop("text")
     long = write_intermediate(written.groupBy("key").count().where(F.col("count") > budget.section_turns).select("key"))
     if long.rows.isEmpty():
-        sections = _sections(_place_in_one_task(written), budget)
+        parts = [_place_in_one_task(written)]
     else:
         short = join_lookup(written, long, ["key"], ["turn", "body"], "left_anti")
         spread = join_lookup(written, long, ["key"], ["turn", "body"], "left_semi")
-        sections = _sections(_place_in_one_task(short), budget).union(_sections(_place_across_tasks(spread), budget))
-    return _render(_choose_windows(sections, budget), budget)
+        parts = [_place_in_one_task(short), _place_across_tasks(spread)]
+    return [_render(_choose_windows(_sections(placed, budget), budget), budget) for placed in parts]
 
 
 def new_turns() -> Column:

@@ -1,11 +1,13 @@
 """The operators applied to the whole tables of a data folder, with the choices in ``recipe``."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadowgrid.llm import recipe
 from meadowgrid.llm.bpe import encode_and_decode
-from meadowgrid.llm.chat import WindowBudget, format_conversations, loss_text, new_turns
+from meadowgrid.llm.chat import WindowBudget, format_in_parts, loss_text, new_turns
 from meadowgrid.llm.embedding_dedup import dedup_embeddings
 from meadowgrid.llm.examples import TextModel, with_scores
 from meadowgrid.llm.jaccard_join import jaccard_classes
@@ -43,7 +45,11 @@ def conversation_digests(turns: DataFrame, budget: WindowBudget = WindowBudget()
     This audits the windows: the digests equal those of the input only if nothing was lost, forged or
     trained on twice. SHA-256 can't be computed in parts, so here one row holds a whole conversation.
     """
-    windows = format_conversations(turns, budget).withColumn("turns", new_turns())
+    return reduce(DataFrame.union, map(_digest_windows, format_in_parts(turns, budget)))
+
+
+def _digest_windows(formatted: DataFrame) -> DataFrame:
+    windows = formatted.withColumn("turns", new_turns())
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read_back = F.struct("first_turn", F.array_join(lines, "").alias("turns"), loss_text().alias("loss"))
     conversations = windows.groupBy("conv_id").agg(

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from meadowgrid.llm.chat import WindowBudget, format_conversations
+from meadowgrid.llm.chat import WindowBudget, format_conversations, format_in_parts
 from meadowgrid.llm.queries import conversation_digests
 from meadowgrid.llm.recipe import read_table
 from tests.comparing import rows_of
@@ -88,6 +88,14 @@ def test_forged_markers_nulls_ties_and_copies_are_read_back_unchanged(spark):
     assert rows_of(format_conversations(frame(spark, TURNS, []))) == []
 
 
+def test_ordinary_conversations_are_shuffled_once_even_beside_a_long_one(spark):
+    rows = [(conv_id, turn, "user", "hello") for conv_id, length in enumerate([2, 3, 20]) for turn in range(length)]
+    ordinary, long = format_in_parts(frame(spark, TURNS, rows), WindowBudget(section_turns=4))
+    counted = ordinary.groupBy("conv_id").count()
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert rows_of(counted) == [(0, 1), (1, 1)] and rows_of(long.groupBy("conv_id").count()) == [(2, 5)]
+
+
 def test_the_table_is_read_back_and_no_python_runs(spark, sample_dir):
     turns = read_table(spark, sample_dir, "conversations")
     digests = conversation_digests(turns)
