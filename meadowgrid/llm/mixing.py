@@ -6,8 +6,9 @@ a pattern's text is already being read, so repetition is spread as thinly as the
 
 A pattern's documents lie on a loop of tape in the order of a seeded ticket, and its sources read
 consecutive stretches of that tape, lap after lap. A stretch takes a document each time it passes its
-middle. Prefix sums turn the ends of the stretches into tickets, so choosing is a comparison on each
-row and the texts are never shuffled.
+end. Where the reading would stop inside a document, the next ones that fit fill the gap instead.
+Prefix sums turn the ends of the stretches into tickets, so choosing is a comparison on each row and
+the texts are never shuffled.
 """
 
 from collections import defaultdict, deque
@@ -16,7 +17,7 @@ from fractions import Fraction
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,8 +32,10 @@ type Pattern = tuple[Source, ...]
 MOST_PATTERNS = 100_000
 # The cost of a token rises in this many steps during each pass over a pattern.
 COST_STEPS = 16
+# So many documents beyond the end of a pattern's reading may fill its gap.
+_SPARES = 64
 
-_STRETCHES = """pattern array<string>, capacity bigint,
+_STRETCHES = """pattern array<string>, lap bigint, given bigint,
     source string, source_size bigint, target double, start bigint, stop bigint"""
 
 
@@ -51,9 +54,9 @@ def mix_sources(
     ``sources`` is an array of the names of a row's sources, and ``size`` its number of tokens. The
     mix aims at ``total_share`` times the size of all rows, shared as ``capped_targets`` says. A
     further column ``credits`` lists, for each of the row's sources, ``source``, ``source_size``,
-    ``target`` and the ``copies`` that count for it. A source misses its target by at most one
-    document for each of its patterns, or half a document if it overlaps with no other, unless
-    overlapping sources together ask for more than their documents may give.
+    ``target`` and the ``copies`` that count for it. A source that overlaps with no other misses its
+    target by at most half of the shortest document passed over for its last gap. Others miss by less
+    than two documents for each pattern, unless they ask for more than their documents may give.
 
     A null name is a source like any other. A row with a null or empty array is never taken, and a
     source without a weight takes nothing. A null or negative size is 0. Every row counts, and rows
@@ -69,7 +72,8 @@ def mix_sources(
     plan = _plan(sized, weights, total_share, max_repeats, most_patterns)
 
     def passes(end: Column) -> Column:
-        return end["laps"] + F.zeroifnull((F.col("ticket") <= end["last_ticket"]).cast("bigint"))
+        fills_gap = end["is_final"] & F.array_contains("fillers", F.col("ticket"))
+        return end["laps"] + F.zeroifnull(((F.col("ticket") <= end["last_ticket"]) | fills_gap).cast("bigint"))
 
     def credit(stretch: Column) -> Column:
         copies = (passes(stretch["stop"]) - passes(stretch["start"])).cast("int").alias("copies")
@@ -154,7 +158,7 @@ def source_order(source: Source) -> tuple[bool, str]:
 def _plan(
     sized: DataFrame, weights: Mapping[Source, float], total_share: float, max_repeats: int, most_patterns: int
 ) -> DataFrame:
-    """Give each ``pattern`` the ``stretches`` of its tape that its sources read."""
+    """Give each ``pattern`` the ``stretches`` of its tape that its sources read, and the ``fillers`` of its gap."""
     tape = materialize(sized.groupBy("pattern", "ticket").agg(F.sum("size").alias("size")))
     summed = collect_at_most(tape.groupBy("pattern").agg(F.sum("size")), most_patterns, "membership patterns")
     summed.sort(key=lambda row: [source_order(source) for source in row["pattern"]])
@@ -165,24 +169,26 @@ def _plan(
             sizes[source] += capacity
     targets = capped_targets(sizes, weights, Fraction(total_share) * sum(capacities.values()), max_repeats)
     flows = route_tokens(capacities, {source: round(target) for source, target in targets.items()}, max_repeats)
+    totals = {pattern: sum(given.values()) for pattern, given in flows.items()}
     stretches = [
-        (list(pattern), capacities[pattern], source, sizes[source], float(targets[source]), *ends)
+        (list(pattern), capacities[pattern] or 1, totals[pattern], source, sizes[source], float(targets[source]), *ends)
         for pattern, given in flows.items()
         for source, ends in zip(given, pairwise(accumulate(given.values(), initial=0)))
     ]
     fields = to_arrow_schema(StructType.fromDDL(_STRETCHES))
     table = pa.Table.from_pylist([dict(zip(fields.names, stretch)) for stretch in stretches], fields)
-    return _ends_as_tickets(tape, sized.sparkSession.createDataFrame(table))
+    readings = sized.sparkSession.createDataFrame(table)
+    placed = with_sums_before(tape, ["pattern"], hash_block("ticket"), ["ticket"], {"before": F.col("size")})
+    return _ends_as_tickets(placed, readings).join(_gap_fillers(placed, readings), "pattern", "left")
 
 
-def _ends_as_tickets(tape: DataFrame, stretches: DataFrame) -> DataFrame:
+def _ends_as_tickets(placed: DataFrame, stretches: DataFrame) -> DataFrame:
     """State each end of a stretch as whole ``laps`` and the ``last_ticket`` passed in the lap that follows."""
-    placed = with_sums_before(tape, ["pattern"], hash_block("ticket"), ["ticket"], {"before": F.col("size")})
-    lap = "greatest(capacity, 1)"
     ends = [
         F.expr(f"""struct(
-            max({end} div {lap}) AS laps,
-            max(ticket) FILTER (WHERE 2 * before + size < 2 * ({end} % {lap})) AS last_ticket
+            max({end} div lap) AS laps,
+            max(ticket) FILTER (WHERE before + greatest(size, 1) <= {end} % lap) AS last_ticket,
+            max({end} = given) AS is_final
         ) AS {end}""")
         for end in ("start", "stop")
     ]
@@ -190,3 +196,29 @@ def _ends_as_tickets(tape: DataFrame, stretches: DataFrame) -> DataFrame:
     ticketed = placed.join(F.broadcast(stretches), "pattern").groupBy("pattern", *source).agg(*ends)
     stretch = F.struct(*source, "start", "stop")
     return ticketed.groupBy("pattern").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+
+
+def _gap_fillers(placed: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The tickets of the spares that fit one after the other, and of the shortest other one if that comes closer."""
+    rests = stretches.selectExpr("pattern", "given % lap AS rest").where("rest > 0").distinct()
+    gaps = (
+        placed.join(F.broadcast(rests), "pattern")
+        .where("size > 0 AND before + size > rest")
+        .withColumn("number", F.row_number().over(Window.partitionBy("pattern").orderBy("ticket")))
+        .where(F.col("number") <= _SPARES)
+        .groupBy("pattern")
+        .agg(F.expr("max(rest - before) AS gap"), F.expr("sort_array(collect_list(struct(ticket, size))) AS spares"))
+    )
+
+    def take_if_it_fits(state: Column, spare: Column) -> Column:
+        gap, tickets = state["gap"] - spare["size"], F.array_append(state["tickets"], spare["ticket"])
+        return F.when(gap >= 0, F.struct(gap.alias("gap"), tickets.alias("tickets"))).otherwise(state)
+
+    def round_off(state: Column) -> Column:
+        passed_over = F.filter("spares", lambda spare: ~F.array_contains(state["tickets"], spare["ticket"]))
+        by_size = F.transform(passed_over, lambda spare: F.array(spare["size"], spare["ticket"]))
+        size, ticket = F.array_min(by_size)[0], F.array_min(by_size)[1]
+        return F.when(size < 2 * state["gap"], F.array_append(state["tickets"], ticket)).otherwise(state["tickets"])
+
+    unfilled = F.struct("gap", F.array().cast("array<bigint>").alias("tickets"))
+    return gaps.select("pattern", F.aggregate("spares", unfilled, take_if_it_fits, round_off).alias("fillers"))

@@ -75,6 +75,26 @@ def test_shared_documents_go_where_they_spare_repetition(spark):
     assert chosen != rows_of(repeat_rows(mixed(docs, seed=1)))
 
 
+def test_short_documents_fill_the_gap_before_a_long_one(spark):
+    sizes, names = [1000, *[10] * 60], [f"source {number}" for number in range(12)]
+    docs = frame(spark, MEMBERS, [(number, [name], size) for number, (name, size) in enumerate(product(names, sizes))])
+    mix = mix_sources(docs, F.col("sources"), F.col("words"), dict.fromkeys(names, 1), total_share=1.31)
+    taken = mix.groupBy("sources").agg(F.sum(F.col("words") * F.col("copies")), F.min("copies"), F.max("copies"))
+    assert rows_of(taken.drop("sources")) == [(2100, 1, 2)] * len(names)
+
+
+def test_overlapping_sources_share_out_the_copies_of_uneven_documents(spark):
+    rng = random.Random(4)
+    patterns = [["a"], ["a", "b"], ["b", "c"], ["a", "b", "c"], ["c", "unweighted"]]
+    docs = frame(spark, MEMBERS, [(number, rng.choice(patterns), rng.choice([0, 1, 7, 60])) for number in range(900)])
+    mix = mix_sources(docs, F.col("sources"), F.col("words"), {"a": 3, "b": 2, "c": 2}, total_share=1.3)
+    credits = mix.selectExpr("words", "copies AS total", "inline(credits)").toPandas()
+    assert (credits.copies >= 0).all() and credits.total.between(1, 2).all()
+    assert not credits[credits.source == "unweighted"].copies.any()
+    for _, rows in credits.groupby("source"):
+        assert abs((rows.words * rows.copies).sum() - rows.target.max()) < 3 * 2 * 60
+
+
 def test_odd_rows_have_defined_copies(spark):
     rows = [(1, ["a"], 5), (1, ["a"], 5), (None, ["a"], None), (2, [None], 10), (3, None, 4), (4, [], 4)]
     rows += [(5, ["unweighted"], 2), (6, ["empty"], -3)]
