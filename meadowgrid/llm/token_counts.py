@@ -9,14 +9,16 @@ so there is no lattice and no backtracking. The rules are those of the unigram m
 - A character that is no piece scores 10 below the worst piece. With byte fallback it counts as its
   UTF-8 bytes; without, a run of such characters counts as one token.
 
-Scores have single precision, so their sums are exact and a word has the same count wherever it
+Where scores have single precision, their sums are exact and a word has the same count wherever it
 stands. The work is a map over the rows where they lie; only the vocabulary is broadcast.
 """
 
 from __future__ import annotations
 
 import heapq
+import json
 import math
+import re
 from collections.abc import Callable, Mapping
 from operator import itemgetter
 from pathlib import Path
@@ -27,9 +29,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
+from meadowgrid.llm.ragged import Ragged
 from meadowgrid.llm.tasks import text_function
-from meadowgrid.llm.words import Memo, cut_texts
+from meadowgrid.llm.words import Memo, cut_texts, number_words
 
 # The mark that stands for a space in pieces.
 _SPACE_MARK = "▁"
@@ -42,7 +46,7 @@ class UnigramCounter:
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool = False, normalize: Callable[[str], str] = str):
         if not scores:
             raise ValueError("the vocabulary has no pieces")
-        pieces = {piece: float(np.float32(score)) for piece, score in scores.items()}
+        pieces = {piece: float(score) for piece, score in scores.items()}
         self._automaton = ahocorasick.Automaton()
         for piece, score in pieces.items():
             self._automaton.add_word(piece, (len(piece), score))
@@ -50,7 +54,8 @@ class UnigramCounter:
         self._letters = frozenset(piece for piece in pieces if len(piece) == 1)
         self._unknown = (1, min(pieces.values()) - _UNKNOWN_PENALTY)
         has_inner_space = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
-        self._words_stand_alone = _SPACE_MARK in self._letters and not has_inner_space
+        sums_are_exact = all(float(np.float32(score)) == score for score in pieces.values())
+        self._words_stand_alone = _SPACE_MARK in self._letters and sums_are_exact and not has_inner_space
         self._byte_fallback = byte_fallback
         self._normalize = normalize
         self._memo = Memo()
@@ -65,7 +70,9 @@ class UnigramCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         prepared = [self._normalize(text or "") for text in texts.to_pylist()]
-        words, numbers = cut_texts(pa.array(prepared, pa.large_string()), self._begins_word)
+        return self._sum_words(*cut_texts(pa.array(prepared, pa.large_string()), self._begins_word))
+
+    def _sum_words(self, words: pa.Array, numbers: Ragged) -> np.ndarray:
         counts = self._memo.results(words, lambda new: pa.array(map(self._count_word, new.to_pylist()), pa.int64()))
         return numbers.with_values(counts.to_numpy()[numbers.values]).sums()
 
@@ -98,6 +105,43 @@ class UnigramCounter:
         return counts[len(word) - 1]
 
 
+class TokenizerFileCounter(UnigramCounter):
+    """Counts as a unigram ``tokenizers`` JSON file encodes, without truncation, padding or post-processor.
+
+    The file's own normalizer and pre-tokenizer make the words, and an added token that is spelled out
+    in a text counts as one. Other models are refused with ValueError, and so are added tokens whose
+    effect depends on the text around them, apart from stripping white space.
+    """
+
+    def __init__(self, path: str | Path):
+        config = json.loads(Path(path).read_text(encoding="utf-8"))
+        model, added = config["model"], config["added_tokens"]
+        if model.get("type") != "Unigram":
+            raise ValueError("the tokenizer must have a unigram model")
+        splitter = config["pre_tokenizer"] or {}
+        marks_first = any(step.get("prepend_scheme") == "first" for step in splitter.get("pretokenizers", [splitter]))
+        if any(marks_first or token["single_word"] or token["normalized"] for token in added):
+            raise ValueError("the tokenizer's added tokens must match literally, wherever they stand")
+        super().__init__(dict(model["vocab"]), model.get("byte_fallback", False))
+        self._splitter = Tokenizer.from_str(json.dumps(config | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
+        spellings = (
+            r"\s*" * token["lstrip"] + re.escape(token["content"]) + r"\s*" * token["rstrip"]
+            for token in sorted(added, key=lambda token: -len(token["content"]))
+        )
+        self._added_pattern = re.compile("|".join(spellings) or "(?!)")
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        sections = [self._added_pattern.split(text or "") for text in texts.to_pylist()]
+        words = [[word for section in own for word in self._words(section)] for own in sections]
+        added = np.array([len(own) - 1 for own in sections], np.int64)
+        return self._sum_words(*number_words(pa.array(words, pa.list_(pa.large_string())))) + added
+
+    def _words(self, section: str) -> list[str]:
+        normalizer, splitter = self._splitter.normalizer, self._splitter.pre_tokenizer
+        text = normalizer.normalize_str(section) if normalizer is not None else section
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter is not None else [text]
+
+
 def piece_scores(model: SentencePieceProcessor, scores_are_ranks: bool = False) -> dict[str, float]:
     """The log-probability of each piece that can match text.
 

@@ -5,11 +5,12 @@ import random
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 from tokenizers.models import Unigram
 
 from meadowgrid.llm import recipe
 from meadowgrid.llm.queries import token_counts
-from meadowgrid.llm.token_counts import UnigramCounter, count_tokens, piece_scores
+from meadowgrid.llm.token_counts import TokenizerFileCounter, UnigramCounter, count_tokens, piece_scores
 from tests.comparing import rows_of
 from tests.llm.corpus import TEXTS, frame, odd_rows, ordered, with_clashing_columns
 
@@ -56,6 +57,30 @@ def test_odd_rows_each_get_their_count(spark, expected_count):
     assert rows_of(count_tokens(frame(spark, TEXTS, []), counter)) == []
 
 
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("splits", [False, True])
+def test_a_tokenizer_file_counts_as_it_encodes(spark, tmp_path, pieces, splits, byte_fallback):
+    scores = {piece: score / 3 for piece, score in piece_scores(pieces, scores_are_ranks=True).items()}
+    tokenizer = Tokenizer(library_model(scores, byte_fallback))
+    if splits:
+        tokenizer.normalizer, tokenizer.pre_tokenizer = normalizers.NFKC(), pre_tokenizers.Metaspace()
+        tokenizer.add_special_tokens(["<|endoftext|>", AddedToken("<|startoftext|>", lstrip=True, normalized=False)])
+    tokenizer.save(str(tmp_path / "unigram.json"))
+    counted = count_tokens(frame(spark, TEXTS, odd_rows()), TokenizerFileCounter(tmp_path / "unigram.json"))
+    expected = [(doc_id, len(tokenizer.encode(text or ""))) for doc_id, text in odd_rows()]
+    assert rows_of(counted.select("doc_id", "n_tokens")) == ordered(expected)
+
+
+def test_files_that_would_be_miscounted_are_refused(tmp_path, tokenizer_dir):
+    with pytest.raises(ValueError, match="unigram model"):
+        TokenizerFileCounter(tokenizer_dir / "word_bpe_49k.json")
+    tokenizer = Tokenizer(library_model({"a": -1.0}, byte_fallback=False))
+    tokenizer.add_tokens([AddedToken("ing", single_word=True)])
+    tokenizer.save(str(tmp_path / "unigram.json"))
+    with pytest.raises(ValueError, match="match literally"):
+        TokenizerFileCounter(tmp_path / "unigram.json")
+
+
 def test_the_query_is_exact_for_unigrams_and_near_the_merges(spark, tiny_dir, tiny_texts, pieces, expected_count):
     counts = dict(rows_of(token_counts(spark, tiny_dir)))
     assert counts == {doc_id: expected_count(text) for doc_id, text in tiny_texts.items()}
