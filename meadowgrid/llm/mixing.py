@@ -17,7 +17,7 @@ from fractions import Fraction
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -178,7 +178,8 @@ def _plan(
     fields = to_arrow_schema(StructType.fromDDL(_STRETCHES))
     table = pa.Table.from_pylist([dict(zip(fields.names, stretch)) for stretch in stretches], fields)
     readings = sized.sparkSession.createDataFrame(table)
-    placed = with_sums_before(tape, ["pattern"], hash_block("ticket"), ["ticket"], {"before": F.col("size")})
+    amounts = {"before": F.col("size"), "place": F.least("size", F.lit(1))}
+    placed = materialize(with_sums_before(tape, ["pattern"], hash_block("ticket"), ["ticket"], amounts))
     return _ends_as_tickets(placed, readings).join(_gap_fillers(placed, readings), "pattern", "left")
 
 
@@ -201,13 +202,12 @@ def _ends_as_tickets(placed: DataFrame, stretches: DataFrame) -> DataFrame:
 def _gap_fillers(placed: DataFrame, stretches: DataFrame) -> DataFrame:
     """The tickets of the spares that fit one after the other, and of the shortest other one if that comes closer."""
     rests = stretches.selectExpr("pattern", "given % lap AS rest").where("rest > 0").distinct()
+    cut_through = placed.join(F.broadcast(rests), "pattern").where("before <= rest AND rest < before + size")
     gaps = (
-        placed.join(F.broadcast(rests), "pattern")
-        .where("size > 0 AND before + size > rest")
-        .withColumn("number", F.row_number().over(Window.partitionBy("pattern").orderBy("ticket")))
-        .where(F.col("number") <= _SPARES)
-        .groupBy("pattern")
-        .agg(F.expr("max(rest - before) AS gap"), F.expr("sort_array(collect_list(struct(ticket, size))) AS spares"))
+        placed.join(F.broadcast(cut_through.selectExpr("pattern", "rest - before AS gap", "place AS cut")), "pattern")
+        .where(f"size > 0 AND place >= cut AND place < cut + {_SPARES}")
+        .groupBy("pattern", "gap")
+        .agg(F.sort_array(F.collect_list(F.struct("ticket", "size"))).alias("spares"))
     )
 
     def take_if_it_fits(state: Column, spare: Column) -> Column:
