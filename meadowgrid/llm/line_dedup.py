@@ -22,13 +22,12 @@ from meadowgrid.workspace import keeps_only_result, materialize
 BLANKS = " \t\r\f\v"
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """Cut repeated runs out of the ``text`` of every row, and add the number of ``removed_lines``.
 
     A line goes if it lies in a run of consecutive lines, at least ``min_lines`` of them with at least
     ``min_chars`` characters together, that also begins earlier in the order of ``doc_id`` and line.
-    So a repeated paragraph goes, but a short line such as a closing brace only with its neighbours,
-    and the first occurrence of every line stays.
+    By default every later copy goes, however short. The first occurrence of every line always stays.
 
     Lines end at line feeds and compare exactly. Blank lines are passed over in matching, and go
     only from the inside of a run. A document that loses every line has an empty text; a null text

@@ -32,7 +32,7 @@ def test_every_stage_takes_effect(spark, tiny_dir, tokenizer_dir, monkeypatch):
     texts = {row[0]: row[1] for row in good}
     labels = rows_of(read_table(spark, tiny_dir, "labels").select("doc_id", "quality"))
     assert sum((doc_id in texts) != quality for doc_id, quality in labels) <= 0.03 * len(labels)
-    expected = [(doc_id, text, len(text)) for doc_id, text, _ in deduplicated_plainly(texts, 1, 50) if text.strip()]
+    expected = [(doc_id, text, len(text)) for doc_id, text, _ in deduplicated_plainly(texts, 1, 0) if text.strip()]
     assert [(row[0], row[1], row[4]) for row in trimmed] == expected
     classes = classes_from_all_pairs({row[0]: row[1] for row in trimmed})
     assert distinct == [row for row, (_, _, _, kept) in zip(trimmed, classes) if kept]

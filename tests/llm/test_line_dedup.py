@@ -84,6 +84,12 @@ def test_exactly_the_long_enough_later_copies_go(spark, side_by_side, min_lines,
     assert result == deduplicated_plainly(texts, min_lines, min_chars)
 
 
+def test_a_short_line_shared_by_many_documents_stays_only_in_the_first(spark):
+    texts = {number: f"opening {number}\nRead more\nending {number}" for number in range(30)}
+    later = [(number, f"opening {number}\nending {number}", 1) for number in range(1, 30)]
+    assert rows_of(dedup_lines(frame(spark, TEXTS, texts.items()))) == [(0, texts[0], 0), *later]
+
+
 def test_odd_rows_have_defined_results(spark):
     line, endless = "a line that is long enough to be removed all on its own", "x" * 1_000_000
     cases = [
@@ -94,7 +100,7 @@ def test_odd_rows_have_defined_results(spark):
         ((4, f"{line}\nshort"), f"{line}\nshort", 0),
         ((4, f"{line}\nshort"), f"{line}\nshort", 0),
         ((5, line), "", 1),
-        ((5, f"short\n{line}"), "short", 1),
+        ((5, f"short\n{line}"), "", 2),
         ((6, f"{endless}\n{endless}"), endless, 1),
     ]
     docs = with_clashing_columns(frame(spark, TEXTS, [row for row, _, _ in cases]))
@@ -109,4 +115,4 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_the_query_matches_brute_force(spark, tiny_dir, tiny_texts):
     result = rows_of(deduplicated_lines(spark, tiny_dir))
-    assert result == deduplicated_plainly(tiny_texts, 1, 50) and any(removed for _, _, removed in result)
+    assert result == deduplicated_plainly(tiny_texts, 1, 0) and any(removed for _, _, removed in result)
