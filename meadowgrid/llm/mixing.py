@@ -6,9 +6,9 @@ a pattern's text is already being read, so repetition is spread as thinly as the
 
 A pattern's documents lie on a loop of tape in the order of a seeded ticket, and its sources read
 consecutive stretches of that tape, lap after lap. A stretch takes a document each time it passes its
-end. Where the reading would stop inside a document, the next ones that fit fill the gap instead.
-Prefix sums turn the ends of the stretches into tickets, so choosing is a comparison on each row and
-the texts are never shuffled.
+end. Where the reading would stop inside a document, the later ones that fit fill the gap instead.
+Prefix sums turn the ends of the stretches into tickets, so choosing is a comparison and a lookup on
+each row, and the texts are shuffled only if the fillers are too many to broadcast.
 """
 
 from collections import defaultdict, deque
@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meadowgrid.llm.rows import collect_at_most, hash_block, with_sums_before
+from meadowgrid.operators.skew import join_lookup
 from meadowgrid.settings import require_whole_number
 from meadowgrid.workspace import keeps_only_result, materialize
 
@@ -32,8 +33,6 @@ type Pattern = tuple[Source, ...]
 MOST_PATTERNS = 100_000
 # The cost of a token rises in this many steps during each pass over a pattern.
 COST_STEPS = 16
-# So many documents beyond the end of a pattern's reading may fill its gap.
-_SPARES = 64
 
 _STRETCHES = """pattern array<string>, lap bigint, given bigint,
     source string, source_size bigint, target double, start bigint, stop bigint"""
@@ -72,7 +71,7 @@ def mix_sources(
     plan = _plan(sized, weights, total_share, max_repeats, most_patterns)
 
     def passes(end: Column) -> Column:
-        fills_gap = end["is_final"] & F.array_contains("fillers", F.col("ticket"))
+        fills_gap = end["is_final"] & F.col("is_filler")
         return end["laps"] + F.zeroifnull(((F.col("ticket") <= end["last_ticket"]) | fills_gap).cast("bigint"))
 
     def credit(stretch: Column) -> Column:
@@ -81,7 +80,10 @@ def mix_sources(
 
     packed = docs.select(F.struct("*").dropFields("credits", "copies").alias("row"), pattern, ticket)
     credits = F.coalesce(F.transform("stretches", credit), F.array()).alias("credits")
-    credited = packed.join(F.broadcast(plan), "pattern", "left").select("row", credits)
+    stretches = plan.where("NOT is_filler").select("pattern", "stretches")
+    fillers = plan.where("is_filler").drop("stretches")
+    marked = join_lookup(packed, fillers, ["pattern", "ticket"], ["ticket"], "left")
+    credited = marked.join(F.broadcast(stretches), "pattern", "left").select("row", credits)
     copies = F.aggregate("credits.copies", F.lit(0), lambda total, more: total + more)
     return credited.withColumn("copies", copies).select("row.*", "credits", "copies")
 
@@ -158,7 +160,7 @@ def source_order(source: Source) -> tuple[bool, str]:
 def _plan(
     sized: DataFrame, weights: Mapping[Source, float], total_share: float, max_repeats: int, most_patterns: int
 ) -> DataFrame:
-    """Give each ``pattern`` the ``stretches`` of its tape that its sources read, and the ``fillers`` of its gap."""
+    """For each ``pattern``, a row of the ``stretches`` that its sources read, and one for each filler's ``ticket``."""
     tape = materialize(sized.groupBy("pattern", "ticket").agg(F.sum("size").alias("size")))
     summed = collect_at_most(tape.groupBy("pattern").agg(F.sum("size")), most_patterns, "membership patterns")
     summed.sort(key=lambda row: [source_order(source) for source in row["pattern"]])
@@ -178,9 +180,15 @@ def _plan(
     fields = to_arrow_schema(StructType.fromDDL(_STRETCHES))
     table = pa.Table.from_pylist([dict(zip(fields.names, stretch)) for stretch in stretches], fields)
     readings = sized.sparkSession.createDataFrame(table)
-    amounts = {"before": F.col("size"), "place": F.least("size", F.lit(1))}
-    placed = materialize(with_sums_before(tape, ["pattern"], hash_block("ticket"), ["ticket"], amounts))
-    return _ends_as_tickets(placed, readings).join(_gap_fillers(placed, readings), "pattern", "left")
+    placed = _laid_end_to_end(tape)
+    ticketed = _ends_as_tickets(placed, readings).withColumn("is_filler", F.lit(False))
+    fillers = _gap_fillers(placed, readings).withColumn("is_filler", F.lit(True))
+    return ticketed.unionByName(fillers, allowMissingColumns=True)
+
+
+def _laid_end_to_end(tape: DataFrame) -> DataFrame:
+    """Write down each document with the size of those ``before`` it in its pattern."""
+    return materialize(with_sums_before(tape, ["pattern"], hash_block("ticket"), ["ticket"], {"before": F.col("size")}))
 
 
 def _ends_as_tickets(placed: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -200,25 +208,32 @@ def _ends_as_tickets(placed: DataFrame, stretches: DataFrame) -> DataFrame:
 
 
 def _gap_fillers(placed: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The tickets of the spares that fit one after the other, and of the shortest other one if that comes closer."""
+    """All documents from the cut on that fit one after the other, and the shortest other one if that comes closer.
+
+    A sweep lays those that could still fit end to end and takes them up to the first that overflows. The
+    next sees only those no longer than what is left of the gap, so in the tickets' random order few are needed.
+    """
     rests = stretches.selectExpr("pattern", "given % lap AS rest").where("rest > 0").distinct()
     cut_through = placed.join(F.broadcast(rests), "pattern").where("before <= rest AND rest < before + size")
-    gaps = (
-        placed.join(F.broadcast(cut_through.selectExpr("pattern", "rest - before AS gap", "place AS cut")), "pattern")
-        .where(f"size > 0 AND place >= cut AND place < cut + {_SPARES}")
-        .groupBy("pattern", "gap")
-        .agg(F.sort_array(F.collect_list(F.struct("ticket", "size"))).alias("spares"))
+    gaps = cut_through.selectExpr("pattern", "rest - before AS gap", "ticket AS cut")
+    columns = ["pattern", "ticket", "size", "gap"]
+    # A document of twice the gap or more can neither fit nor come closer.
+    later = placed.join(F.broadcast(gaps), "pattern").where("ticket >= cut AND size > 0 AND size < 2 * gap")
+    spares = materialize(later.select(*columns))
+
+    fillers, fitting = spares.limit(0), spares.where("size <= gap")
+    while not fitting.isEmpty():
+        swept = _laid_end_to_end(fitting).withColumn("gap", F.expr("gap - before - size")).select(*columns)
+        taken, overflow = swept.where("gap >= 0"), swept.where("gap < 0").drop("gap")
+        left = taken.groupBy("pattern").agg(F.min("gap").alias("gap"))
+        fillers, fitting = fillers.union(taken), overflow.join(F.broadcast(left), "pattern").where("size <= gap")
+
+    passed_over = spares.join(fillers, ["pattern", "ticket"], "left_anti")
+    shortest = (
+        passed_over.selectExpr("pattern", "gap", "struct(size, ticket) AS spare")
+        .unionByName(fillers.select("pattern", "gap"), allowMissingColumns=True)
+        .groupBy("pattern")
+        .agg(F.min("gap").alias("gap"), F.min("spare").alias("spare"))
     )
-
-    def take_if_it_fits(state: Column, spare: Column) -> Column:
-        gap, tickets = state["gap"] - spare["size"], F.array_append(state["tickets"], spare["ticket"])
-        return F.when(gap >= 0, F.struct(gap.alias("gap"), tickets.alias("tickets"))).otherwise(state)
-
-    def round_off(state: Column) -> Column:
-        passed_over = F.filter("spares", lambda spare: ~F.array_contains(state["tickets"], spare["ticket"]))
-        by_size = F.transform(passed_over, lambda spare: F.array(spare["size"], spare["ticket"]))
-        size, ticket = F.array_min(by_size)[0], F.array_min(by_size)[1]
-        return F.when(size < 2 * state["gap"], F.array_append(state["tickets"], ticket)).otherwise(state["tickets"])
-
-    unfilled = F.struct("gap", F.array().cast("array<bigint>").alias("tickets"))
-    return gaps.select("pattern", F.aggregate("spares", unfilled, take_if_it_fits, round_off).alias("fillers"))
+    closer = shortest.where("spare.size < 2 * gap").select("pattern", "spare.ticket")
+    return fillers.select("pattern", "ticket").union(closer)

@@ -83,6 +83,25 @@ def test_short_documents_fill_the_gap_before_a_long_one(spark):
     assert rows_of(taken.drop("sources")) == [(2100, 1, 2)] * len(names)
 
 
+def test_a_wide_gap_is_filled_from_all_later_documents(spark):
+    rng, names = random.Random(5), [f"source {number}" for number in range(6)]
+    sizes = [300_000, *rng.choices([1, 7, 10, 40, 90], k=1500)]
+    docs = frame(spark, MEMBERS, [(number, [name], size) for number, (name, size) in enumerate(product(names, sizes))])
+    mix = mix_sources(docs, F.col("sources"), F.col("words"), dict.fromkeys(names, 1), total_share=0.05)
+    tapes = mix.selectExpr("xxhash64(0, doc_id) AS ticket", "words", "inline(credits)").toPandas().sort_values("ticket")
+    filler_counts = []
+    for _, tape in tapes.groupby("source"):
+        gap, words, expected = round(tape.target.max()), list(tape.words), []
+        for size in words:
+            expected.append(int(size <= gap))
+            gap -= size * expected[-1]
+        size, place = min((size, place) for place, size in enumerate(words) if not expected[place])
+        expected[place] = int(size < 2 * gap)
+        assert list(tape.copies) == expected
+        filler_counts.append(sum(expected[words.index(300_000) :]))
+    assert max(filler_counts) > 300
+
+
 def test_overlapping_sources_share_out_the_copies_of_uneven_documents(spark):
     rng = random.Random(4)
     patterns = [["a"], ["a", "b"], ["b", "c"], ["a", "b", "c"], ["c", "unweighted"]]
