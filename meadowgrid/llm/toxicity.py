@@ -5,12 +5,14 @@ inner products of the vectors of all pairs of them. So an insult and the name of
 harmless apart and toxic together, which no sum of weights can express.
 
 Terms are lower-case words and their stems, each as strong as its count after the saturation and length
-correction of BM25. They are hashed to 40 bits, so that not even a very long text meets a toxic term
-by collision. The model keeps a bounded number of them, the most telling and the most frequent by
-Spark's counts over all labelled documents, and its parameters are fitted on a bounded sample.
+correction of BM25. The most telling and the most frequent, by Spark's counts over all labelled documents,
+have slots of their own under a 40-bit hash, so that not even a very long text meets one by collision.
+All other terms are hashed into a table of shared slots, so every term counts and the model's size is
+bounded. Its parameters are fitted on a bounded sample.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,8 @@ _STEM_LENGTHS = (3, 5, 7)
 # In a text of this many words, a term that occurs twice has half the greatest strength.
 _USUAL_WORDS = 300
 _BATCH_ROWS = 128
+# The scale of a term that tells nothing alone.
+_LEAST_SCALE = 0.1
 
 
 @dataclass(frozen=True)
@@ -43,15 +47,17 @@ class MachineSettings:
     factor_rate: float = 0.2
     weight_penalty: float = 0.5
     factor_penalty: float = 2.0
+    shared_slots: int = 2**16
 
     def __post_init__(self) -> None:
         for name in ("telling_terms", "frequent_terms", "factors", "steps"):
             require_whole_number(name, getattr(self, name), 0)
+        require_whole_number("shared_slots", self.shared_slots, 1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the kept ``terms``, with a weight and a row of ``factors`` for each."""
+    """A weight and a row of ``factors`` for each slot: first those of the hashes in ``terms``, then the shared ones."""
 
     terms: pd.Index
     bias: np.ndarray
@@ -66,7 +72,9 @@ class ToxicityModel:
         return self.bias + slots.with_values(singles).sums() + _squared_norms(pooled) / 2, pooled
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(self.logits(*term_strengths(texts, self.terms))[0])
+        # A slot that the penalties have left at zero adds nothing to any logit.
+        is_used = (self.weights != 0) | self.factors.any(axis=1)
+        return sigmoid(self.logits(*term_strengths(texts, self.terms, is_used))[0])
 
 
 def fit_toxicity_model(
@@ -85,22 +93,26 @@ def fit_toxicity_model(
     with intermediate_scope():
         examples = labelled_texts(docs, labels)
         terms, scales = _choose_terms(examples, settings)
-        schema = "slots array<int>, strengths array<float>"
-        classes, drawn = draw_sample(examples, lambda texts: term_strengths(texts, terms), schema, sample, seed)
+        scales = np.append(scales, np.full(settings.shared_slots, _LEAST_SCALE))
+        describe = partial(term_strengths, own=terms, is_used=np.ones(len(scales), bool))
+        classes, drawn = draw_sample(examples, describe, "slots array<int>, strengths array<float>", sample, seed)
     negatives, positives = np.bincount(classes, minlength=2)
     prior = np.log([(positives + 1) / (negatives + 1)])
-    model = ToxicityModel(terms, prior, np.zeros(len(terms)), np.zeros((len(terms), settings.factors)))
+    model = ToxicityModel(terms, prior, np.zeros(len(scales)), np.zeros((len(scales), settings.factors)))
     if negatives and positives:
         _descend(model, scales, classes, drawn, settings, seed)
-    is_used = (model.weights != 0) | model.factors.any(axis=1)
-    return ToxicityModel(terms[is_used], model.bias, model.weights[is_used], model.factors[is_used])
+    return model
 
 
-def term_strengths(texts: pa.Array, kept: pd.Index) -> tuple[Ragged, Ragged]:
-    """The numbers among the ``kept`` hashes of each text's terms, and their strengths, between 0 and 1."""
+def term_strengths(texts: pa.Array, own: pd.Index, is_used: np.ndarray) -> tuple[Ragged, Ragged]:
+    """The used slots of each text's terms, and their strengths, between 0 and 1.
+
+    ``is_used`` has a mark for every slot. The hashes in ``own`` have the first slots, and all others share the rest.
+    """
     terms, chunks = _terms_of_chunks(texts)
-    numbers = kept.get_indexer(terms.values)
-    slots, counts = count_by_row(chunks.expand(terms.with_values(numbers).keep(numbers >= 0).to_arrow()))
+    numbers = own.get_indexer(terms.values)
+    numbers = np.where(numbers >= 0, numbers, len(own) + terms.values % (len(is_used) - len(own)))
+    slots, counts = count_by_row(chunks.expand(terms.with_values(numbers).keep(is_used[numbers]).to_arrow()))
     return slots, slots.with_values(counts / (counts + 1 + chunks.lengths[slots.owners] / _USUAL_WORDS))
 
 
@@ -119,9 +131,9 @@ def _terms_of_chunks(texts: pa.Array) -> tuple[Ragged, Ragged]:
 
 
 def _choose_terms(examples: DataFrame, settings: MachineSettings) -> tuple[pd.Index, np.ndarray]:
-    """The hashes of the terms to keep, and how far each one's smoothed odds of being toxic are from the usual.
+    """The hashes that get their own slots, and how far each one's smoothed odds of being toxic are from the usual.
 
-    Frequent terms are kept too, since a term that matters only in a pair may tell nothing alone.
+    Frequent terms are among them, since they would drown the other terms of a shared slot.
     """
     toxic_share = examples.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
     classes = [(F.col("positives"), toxic_share), (F.col("negatives"), 1 - toxic_share)]
@@ -134,7 +146,8 @@ def _choose_terms(examples: DataFrame, settings: MachineSettings) -> tuple[pd.In
     surprise = sum(F.zeroifnull(count * F.log(count / (texts * share))) for count, share in classes)
     toxic_odds, clean_odds = (F.log(count / share + 2) for count, share in classes)
     kept = best(surprise, settings.telling_terms).union(best(texts, settings.frequent_terms)).distinct()
-    chosen = kept.select("feature", (F.abs(toxic_odds - clean_odds) + 0.1).alias("scale")).toArrow().sort_by("feature")
+    scale = F.abs(toxic_odds - clean_odds) + _LEAST_SCALE
+    chosen = kept.select("feature", scale.alias("scale")).toArrow().sort_by("feature")
     return pd.Index(chosen["feature"].to_numpy()), chosen["scale"].to_numpy()
 
 

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +93,20 @@ def test_the_machine_learns_a_pair_that_no_sum_of_weights_can(spark):
     assert accuracy(MachineSettings(factors=0)) < 0.7
 
 
+def test_a_pair_of_ordinary_words_is_learnt_in_a_large_vocabulary(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices(ascii_lowercase, k=9)) for _ in range(3100)]
+    # Made-up texts, of which a fifth have an adjective and a target. A hundred other words are more frequent,
+    # and thousands tell more by chance. Half of the rest have an insult, so both kinds are toxic equally often.
+    pairs = [("rotten gnomes", 1), ("rotten pixies", 0), ("greedy pixies", 1), ("greedy gnomes", 0)]
+    cases = (pairs + [("numbskull", 1), ("", 0)] * 8) * 400
+    texts = [" ".join([phrase, *rng.sample(words[:100], 20), *rng.sample(words[100:], 10)]) for phrase, _ in cases]
+    labels = [(number, label) for number, (_, label) in enumerate(cases[:7000])]
+    model = fit_toxicity_model(frame(spark, TEXTS, enumerate(texts)), frame(spark, LABELS, labels))
+    unseen, truth = zip(*((text, case[1]) for text, case in zip(texts[7000:], cases[7000:]) if case in pairs))
+    assert ((model.score(pa.array(unseen)) >= 0.5) == truth).mean() >= 0.97
+
+
 @pytest.mark.parametrize("fit", FITS)
 def test_odd_rows_train_and_are_scored(spark, fit):
     docs = with_clashing_columns(frame(spark, TEXTS, odd_rows()))
