@@ -86,7 +86,8 @@ class KafkaTopic:
 
     Tasks that wrote to the same partition would interleave. Given the topic's number of ``partitions``,
     each is therefore written by a task of its own. Without it, Kafka places the messages that have a
-    key, each key's from one task, and those without a key all go to partition 0.
+    key, each key's from one task. Those without a key would all have to pass through a single task,
+    so a batch that has any is refused before anything is sent.
     """
 
     def __init__(
@@ -126,8 +127,9 @@ class KafkaTopic:
             partition = F.pmod(F.hash(F.coalesce(key, value)), F.lit(self._partitions))
             messages = messages.repartitionById(self._partitions, partition)
         else:
-            partition = F.when(key.isNull(), 0)
-            messages = messages.repartition(key)
+            partition = F.lit(None).cast("int")
+            refusal = F.raise_error(f"messages without a key need ?partitions=N in the address of {self._name}")
+            messages = messages.withColumn("msg_key", F.when(key.isNull(), refusal).otherwise(key)).repartition(key)
         columns.append(partition.alias("partition"))
         order = [name for name in ("msg_offset", "logged_at") if name in messages.columns]
         if order:

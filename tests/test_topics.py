@@ -3,6 +3,7 @@
 from unittest.mock import MagicMock, PropertyMock, patch
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 
 from meadowgrid.plans.count_topic import assemble_grids, recover_windows
@@ -52,7 +53,7 @@ def test_published_counts_can_be_assembled_into_grids(spark, folder):
 def test_kafka_records_round_trip_with_their_window(spark):
     rows = [(3, "closing", "7", "2"), (6, "snapshot", None, "é")]
     messages = frame(spark, "window_start bigint, kind string, msg_key string, msg_value string", rows)
-    writer, records = sent_to_kafka(open_topic(spark, ADDRESS, COUNT_MESSAGES), messages)
+    writer, records = sent_to_kafka(open_topic(spark, ADDRESS + "&partitions=5", COUNT_MESSAGES), messages)
     writer.format.assert_called_once_with("kafka")
     assert writer.options.call_args.kwargs.items() >= {"topic": "counts", "kafka.acks": "all"}.items()
     assert records.schema.simpleString() == (
@@ -74,7 +75,7 @@ def test_kafka_records_round_trip_with_their_window(spark):
     assert rows_of(received) == [(4, 9, at(1), None, "é", 6, "snapshot"), (4, 9, at(1), "7", "2", 3, "closing")]
 
 
-@pytest.mark.parametrize(("option", "partitions"), [("&partitions=3", {0, 1, 2}), ("", {0})])
+@pytest.mark.parametrize(("option", "partitions"), [("&partitions=3", {0, 1, 2}), ("&partitions=1", {0})])
 def test_each_kafka_partition_is_written_in_order_by_one_task(spark, option, partitions):
     backwards = spark.range(200, 0, -1, numPartitions=5)
     messages = backwards.selectExpr("id AS msg_offset", "string(NULL) AS msg_key", "string(id) AS msg_value")
@@ -85,6 +86,24 @@ def test_each_kafka_partition_is_written_in_order_by_one_task(spark, option, par
         assert partition.task.nunique() == 1 and partition.number.is_monotonic_increasing
 
 
+@pytest.mark.parametrize("key", ["string(NULL)", "string(nullif(id, 7))"])
+def test_messages_without_a_key_need_the_number_of_kafka_partitions(spark, key):
+    messages = spark.range(20).selectExpr(f"{key} AS msg_key", "string(id) AS msg_value")
+    _, records = sent_to_kafka(open_topic(spark, ADDRESS, TEXT_MESSAGES), messages)
+    with pytest.raises(SparkRuntimeException, match="partitions=N"):
+        records.collect()
+
+
+def test_kafka_places_messages_with_a_key_and_gets_each_key_in_order_from_one_task(spark):
+    backwards = spark.range(200, 0, -1, numPartitions=5)
+    messages = backwards.selectExpr("id AS msg_offset", "string(id % 7) AS msg_key", "string(id) AS msg_value")
+    _, records = sent_to_kafka(open_topic(spark, ADDRESS, TEXT_MESSAGES), messages)
+    sent = records.selectExpr("partition", "spark_partition_id() AS task", "int(string(value)) AS number").toPandas()
+    assert len(sent) == 200 and sent.partition.isna().all()
+    for _, of_key in sent.groupby(sent.number % 7):
+        assert of_key.task.nunique() == 1 and of_key.number.is_monotonic_increasing
+
+
 def test_a_kafka_backlog_is_read_in_bounded_batches_by_default(spark, configure):
     configure("spark.meadowgrid.batchBytes", 1200)
     reader = chainable()
