@@ -19,7 +19,7 @@ from meadowgrid.sources.schemas import MESSAGE_ID
 from meadowgrid.sources.tables import stream_table
 from meadowgrid.streaming.deliveries import TopicJob
 from meadowgrid.streaming.job import StreamJob
-from meadowgrid.streaming.state import CurrentTableJob, first_sightings, fold_by_bee
+from meadowgrid.streaming.state import CurrentTableJob, FoldJob, first_sightings, fold_by_bee
 from meadowgrid.workspace import new_folder
 
 
@@ -62,14 +62,12 @@ def traveller_alerts(spark: SparkSession, data_dir: str, settings: Settings = DE
     return job.alerts.read()
 
 
-class ExpiringAlerts(StreamJob):
+class ExpiringAlerts(FoldJob):
     """Like ``FirstAlerts``, but a bee starts a new spell, with no squares, after ``silence`` seconds of event time.
 
     The state store holds only a bee's current spell: its start, the latest time, and its first squares.
     """
 
-    output_mode = "update"
-
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, silence: int = QUARTER_HOUR):
         super().__init__(folder, settings, silence=silence)
         self._rules = {"silence": silence, "limit": settings.square_limit}
@@ -84,6 +82,7 @@ class ExpiringAlerts(StreamJob):
             partial(_continue_spell, **self._rules),
             "spell_start bigint, clock bigint, squares array<bigint>",
             self._alert,
+            self.shard_count(),
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:

stream_foraging_bouts: hand bees to Python in shards

Symptom: Cutting 3 million landings into bouts took 151 CPU seconds, 139 of them in Python.
Evidence: The applyInPandasWithState stage took 140 of 151 task seconds for 115,292 rows, because Spark builds several pandas objects for every bee.
Fix: fold_by_bee, which stream_expiring_alerts uses too, now runs transformWithState over shards of bees and keeps one state entry for each bee. It needs protobuf and the RocksDB state store, and running jobs need a new work folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1406 -> 863 s, shuffle 0.79 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7486 -> 2949 s, shuffle 4.76 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.27 GB, longest task 48 -> 20 s, peak JVM execution memory of a task 35 -> 36 MB; with hot keys, at 1 GB of input CPU 1933 -> 856 s, shuffle 0.76 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,16 +1,18 @@
 """Stateful steps on Spark's state store that keep a chattering sensor from landing in one task.
 
 An aggregation combines rows before the shuffle, so the sensor reaches the state store as one row from
-each task. ``applyInPandasWithState`` doesn't, so ``fold_by_bee`` condenses the rows first.
+each task. ``transformWithState`` doesn't, so ``fold_by_bee`` condenses the rows first.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 from pyspark.sql.types import StructType
 
 from meadowgrid.folders import Folder
@@ -21,6 +23,10 @@ from meadowgrid.streaming.job import StreamJob
 
 # A task holds its range of a micro-batch in memory, so each core's share of the batch is cut further.
 _RANGES_PER_CORE = 8
+# It also holds a shard's condensed rows, and as Python objects, so shards are cut much finer.
+_SHARDS_PER_TASK = 128
+
+type Fold = Callable[[tuple | None, list[list[int]]], tuple[tuple, list[tuple]]]
 
 
 def with_event_time(landings: DataFrame, horizon: int | None) -> DataFrame:
@@ -51,9 +57,10 @@ def fold_by_bee(
     landings: DataFrame,
     order: Sequence[str],
     condense: Callable[[pd.DataFrame], pd.DataFrame],
-    fold: Callable[[tuple | None, list[list[int]]], tuple[tuple, list[tuple]]],
+    fold: Fold,
     state_schema: str,
     output_schema: str,
+    shards: int,
 ) -> DataFrame:
     """In update mode, carry a state for each bee from batch to batch, and give ``bee_id`` with the rows it yields.
 
@@ -61,6 +68,9 @@ def fold_by_bee(
     ``condense`` gets a range in that order, with the bees numbered in ``bee``, and gives a few rows of
     integers for each bee, in the same order of bees. ``fold`` takes a bee's state, or None, and its
     condensed rows, sorted, and gives the new state and the rows to yield.
+
+    Handing a group to Python costs Spark far more than folding a bee, so bees go there in ``shards``.
+    Each still has its own entry in the state store, and a batch touches only those of its own bees.
     """
     supply_library(landings.sparkSession)
     output = StructType.fromDDL(f"bee_id string, {output_schema}")
@@ -76,22 +86,60 @@ def fold_by_bee(
             lists = pa.ListArray.from_arrays([0, *counts.cumsum()], values.cast(pa.list_(pa.int64())))
             yield pa.record_batch({"bee_id": bees.dictionary.take(counts.index.to_numpy()), "condensed": lists})
 
-    def fold_bee(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        condensed = sorted(row.tolist() for part in parts for rows in part["condensed"] for row in rows)
-        kept, yielded = fold(state.getOption, condensed)
-        state.update(kept)
-        if yielded:
-            yield pd.DataFrame([(*key, *row) for row in yielded], columns=output.names)
-
     ranges = _RANGES_PER_CORE * landings.sparkSession.sparkContext.defaultParallelism
     return (
         landings.repartitionByRange(ranges, "bee_id", *order)
         .mapInArrow(condense_range, "bee_id string, condensed array<array<bigint>>")
-        .groupBy("bee_id")
-        .applyInPandasWithState(fold_bee, output, state_schema, "update", GroupStateTimeout.NoTimeout)
+        .withColumn("shard", F.pmod(F.xxhash64("bee_id"), F.lit(shards)))
+        .groupBy("shard")
+        .transformWithState(_shard_processor(fold, StructType.fromDDL(state_schema), output), output, "Update", "None")
     )
 
 
+def _shard_processor(fold: Fold, state: StructType, output: StructType) -> StatefulProcessor:
+    # Spark also loads the processor while planning, in a process that the supplied library doesn't reach.
+    # Hence the class is local, which sends it by value, and ``fold`` is unpickled only in the tasks.
+    pickled_fold, bee_key = cloudpickle.dumps(fold), StructType([output["bee_id"]])
+
+    class ShardProcessor(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self._states = handle.getMapState("bees", bee_key, state)
+
+        def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+            fold_bee, output_row = cloudpickle.loads(pickled_fold), Row(*output.names)
+            by_bee = defaultdict(list)
+            for bee_id, condensed, _ in rows:
+                by_bee[bee_id] += condensed
+            has_states = self._states.exists()
+            for bee_id, condensed in by_bee.items():
+                is_known = has_states and self._states.containsKey((bee_id,))
+                kept, yielded = fold_bee(self._states.getValue((bee_id,)) if is_known else None, sorted(condensed))
+                self._states.updateValue((bee_id,), kept)
+                yield from (output_row(bee_id, *row) for row in yielded)
+
+    return ShardProcessor()
+
+
+class FoldJob(StreamJob):
+    """A job whose plan is a ``fold_by_bee``."""
+
+    output_mode = "update"
+
+    def shard_count(self) -> int:
+        """Over how many shards the bees are dealt. State is found by shard, so a resumed job keeps its count."""
+        record, spark = self.folder / "shards", self.folder.spark
+        if not record.exists():
+            tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            record.write_text(str(_SHARDS_PER_TASK * tasks))
+        return int(record.read_text())
+
+    def _write_labelled(self, batch: DataFrame, number: int) -> None:
+        # Only one of the fold's two Python steps heeds this option, so while it is on each gets its own pool
+        # of workers. The batch's session is the query's private copy.
+        batch.sparkSession.conf.set("spark.sql.execution.pyspark.udf.simplifiedTraceback.enabled", "false")
+        super()._write_labelled(batch, number)
+
+
 class CurrentTableJob(StreamJob):
     """A streaming aggregation whose changed rows are upserted into ``table``."""
 

@@ -12,8 +12,7 @@ from meadowgrid.operators.tracks import TRACK_ORDER
 from meadowgrid.settings import DEFAULTS, MINUTE, QUARTER_HOUR, Settings
 from meadowgrid.sinks.tables import KeyedTable
 from meadowgrid.sources.tables import stream_table
-from meadowgrid.streaming.job import StreamJob
-from meadowgrid.streaming.state import CurrentTableJob, fold_by_bee
+from meadowgrid.streaming.state import CurrentTableJob, FoldJob, fold_by_bee
 from meadowgrid.workspace import cached, new_folder
 
 _BOUT = "first_ts bigint, last_ts bigint, landing_count bigint, square_count bigint"
@@ -42,15 +41,13 @@ def stream_last_positions(spark: SparkSession, data_dir: str, settings: Settings
     return job.positions()
 
 
-class ForagingBouts(StreamJob):
+class ForagingBouts(FoldJob):
     """Keeps each bee's bouts: runs of landings with no rest of more than ``longest_rest`` seconds.
 
     Spark's session windows can't be updated in place, and drop landings behind the watermark. Here the
     state store holds each bee's bouts, so a late landing can extend or unite them.
     """
 
-    output_mode = "update"
-
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, longest_rest: int = 5 * MINUTE):
         super().__init__(folder, settings, longest_rest=longest_rest)
         self._longest_rest = longest_rest
@@ -64,6 +61,7 @@ class ForagingBouts(StreamJob):
             partial(_merge_bouts, longest_rest=self._longest_rest),
             "bouts array<array<bigint>>",
             _BOUT,
+            self.shard_count(),
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
