stream_expiring_alerts: send a bee's visits as one flat array

Symptom: Following the spells in 3 million landings took 124 CPU seconds, 111 of them in Python.
Evidence: The stateful stage took 115 task seconds for 115,290 rows. Most went on one Python call for each bee, which sharding has removed; each visit was also an array of its own to sort and convert.
Fix: fold_by_bee lays a bee's condensed rows end to end in one array, for stream_foraging_bouts too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1428 -> 680 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7369 -> 2024 s, shuffle 4.31 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 4.03 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 35 -> 36 MB; with hot keys, at 1 GB of input CPU 1484 -> 534 s, shuffle 0.70 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,6 +6,7 @@ each task. ``transformWithState`` doesn't, so ``fold_by_bee`` condenses the rows
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import pandas as pd
 import pyarrow as pa
@@ -82,14 +83,15 @@ def fold_by_bee(
             numbered = rows.drop("bee_id").append_column("bee", bees.indices)
             condensed = condense(numbered.to_pandas().sort_values(["bee", *order], ignore_index=True))
             counts = condensed.pop("bee").value_counts().sort_index()
-            values = pa.FixedSizeListArray.from_arrays(condensed.to_numpy("int64").ravel(), condensed.shape[1])
-            lists = pa.ListArray.from_arrays([0, *counts.cumsum()], values.cast(pa.list_(pa.int64())))
-            yield pa.record_batch({"bee_id": bees.dictionary.take(counts.index.to_numpy()), "condensed": lists})
+            ids, width = bees.dictionary.take(counts.index.to_numpy()), len(condensed.columns)
+            # A bee's rows lie end to end: an array for each would cost Spark nearly as much again as its values.
+            lists = pa.ListArray.from_arrays([0, *counts.cumsum() * width], condensed.to_numpy("int64").ravel())
+            yield pa.record_batch({"bee_id": ids, "condensed": lists, "width": pa.repeat(width, len(ids))})
 
     ranges = _RANGES_PER_CORE * landings.sparkSession.sparkContext.defaultParallelism
     return (
         landings.repartitionByRange(ranges, "bee_id", *order)
-        .mapInArrow(condense_range, "bee_id string, condensed array<array<bigint>>")
+        .mapInArrow(condense_range, "bee_id string, condensed array<bigint>, width bigint")
         .withColumn("shard", F.pmod(F.xxhash64("bee_id"), F.lit(shards)))
         .groupBy("shard")
         .transformWithState(_shard_processor(fold, StructType.fromDDL(state_schema), output), output, "Update", "None")
@@ -108,8 +110,8 @@ def _shard_processor(fold: Fold, state: StructType, output: StructType) -> State
         def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
             fold_bee, output_row = cloudpickle.loads(pickled_fold), Row(*output.names)
             by_bee = defaultdict(list)
-            for bee_id, condensed, _ in rows:
-                by_bee[bee_id] += condensed
+            for bee_id, condensed, width, _ in rows:
+                by_bee[bee_id] += map(list, batched(condensed, width))
             has_states = self._states.exists()
             for bee_id, condensed in by_bee.items():
                 is_known = has_states and self._states.containsKey((bee_id,))

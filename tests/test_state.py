@@ -6,6 +6,7 @@ import pytest
 
 from meadowgrid.settings import LATEST_TS
 from meadowgrid.sources.tables import stream_table
+from meadowgrid.streaming.alerts import ExpiringAlerts
 from meadowgrid.streaming.job import StreamJob, stopping
 from meadowgrid.streaming.state import FoldJob, fold_by_bee
 from meadowgrid.streaming.tracks import ForagingBouts
@@ -89,3 +90,20 @@ def test_bouts_skip_unusable_landings_and_count_repeated_ones(one_shard, run_bat
     run_batch(job, landings=2 * as_log([*UNUSABLE, ("a", 0, 0, 0), ("a", LATEST_TS, 9, 9)], first_id=10))
     run_batch(job, landings=[])
     assert rows_of(job.bouts()) == [("a", 0, 0, 2, 1), ("a", LATEST_TS, LATEST_TS, 2, 1)]
+
+
+def test_spells_are_shuffled_without_nested_arrays(spark, folder, tmp_path):
+    add_file(tmp_path, "landings", [])
+    folded = ExpiringAlerts(folder).prepare(stream_table(spark, str(tmp_path), "landings"))
+    shuffled = folded._jdf.queryExecution().analyzed().children().head().schema().catalogString()
+    assert "condensed:array<bigint>" in shuffled
+
+
+def test_spells_of_one_shard_go_on_apart_over_unusable_repeated_and_late_landings(one_shard, run_batch):
+    job = ExpiringAlerts(one_shard)
+    begun = [(bee, 1000, x, 0) for bee in ("a", "A", "idle") for x in (0, 1)]
+    run_batch(job, landings=2 * as_log(UNUSABLE + begun))
+    assert rows_of(job.alerts.read()) == []
+    later = [("a", 1900, 1, 0), ("a", 5, 2, 0), ("A", 1901, 2, 0), ("A", 1902, 3, 0), ("A", 1903, 0, 0)]
+    assert entries_written(run_batch(job, landings=2 * as_log(later, first_id=100))) == [2]
+    assert rows_of(job.alerts.read()) == [("A", 1901, 104, 1903, 0), ("a", 1000, 101, 5, 2)]
