@@ -143,15 +143,17 @@ class AlertFollowups(CurrentTableJob):
 
     A stream-stream join would need a watermark, which loses late rows, and would pair every alert of
     a chattering sensor with each of its landings. Instead the state store holds totals by bee and
-    second, gathered by period, and a batch revises only the periods that it touches.
+    second, gathered by period, and a batch revises only the periods that it touches. The seconds after
+    an alert lie in its own period and the next, and ``table`` holds what followed it in each.
     """
 
-    schema = "bee_id string, alert_ts bigint, landing_count bigint, squares_after bigint"
-    keys = ("bee_id", "alert_ts")
+    schema = "bee_id string, alert_ts bigint, period bigint, landing_count bigint, squares array<{square}>"
+    keys = ("bee_id", "alert_ts", "period")
     chains_state = True
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, span: int = MINUTE):
-        super().__init__(folder, settings, span=span)
+        # Recording the period refuses a folder whose table isn't kept by period.
+        super().__init__(folder, settings, span=span, period=span)
         self._span = span
         self._log = _AlertLog(folder / "log")
 
@@ -160,7 +162,12 @@ class AlertFollowups(CurrentTableJob):
 
     def followups(self) -> DataFrame:
         """Every alert with what followed it."""
-        followed = salted_join(self._log.alerts.read(), self.table.read(), self.keys, MESSAGE_ID)
+        periods, alert = self.table.read(), ["bee_id", "alert_ts"]
+        totals = periods.groupBy(*alert).agg(
+            F.sum("landing_count").alias("landing_count"),
+            F.expr("bigint(size(array_distinct(flatten(collect_list(squares))))) AS squares_after"),
+        )
+        followed = salted_join(self._log.alerts.read(), totals, alert, MESSAGE_ID)
         return followed.select(*MESSAGE_ID, "bee_id", "landing_count", "squares_after")
 
     def prepare(self, traveller_messages: DataFrame, landings: DataFrame) -> DataFrame:
@@ -178,14 +185,15 @@ class AlertFollowups(CurrentTableJob):
                 F.expr("bool_or(square_id IS NULL) AS has_alert"),
             )
         )
-        # A period's alerts can be followed by landings of the same period or the next.
+        # Alerts are far fewer than landings, so it is they that also go to the next period.
         own_period = round_down("ts", self._span)
+        reached = F.when(F.col("has_alert"), F.array(own_period, own_period + self._span))
         periods = (
-            seconds.withColumn("period", F.explode(F.array(own_period, own_period - self._span)))
+            seconds.withColumn("period", F.explode(reached.otherwise(F.array(own_period))))
             .groupBy("bee_id", "period")
             .agg(
-                F.expr(f"collect_set(if(has_alert AND ts < period + {self._span}, ts, NULL)) AS alert_times"),
-                F.expr("collect_set(struct(ts, landings, squares)) AS totals"),
+                F.expr("collect_set(if(has_alert, ts, NULL)) AS alert_times"),
+                F.expr("collect_set(if(ts >= period, struct(ts, landings, squares), NULL)) AS totals"),
             )
         )
         is_latest = "get(totals, place + 1).ts IS DISTINCT FROM total.ts"
@@ -193,14 +201,15 @@ class AlertFollowups(CurrentTableJob):
         squares = f"flatten(transform(following, total -> {sets.to_array('total.squares')}))"
         return (
             periods.where("size(alert_times) > 0")
-            .selectExpr("bee_id", "alert_times", "sort_array(totals) AS totals")
-            .selectExpr("bee_id", "totals", "explode(alert_times) AS alert_ts")
+            .selectExpr("bee_id", "period", "alert_times", "sort_array(totals) AS totals")
+            .selectExpr("bee_id", "period", "totals", "explode(alert_times) AS alert_ts")
             .selectExpr("*", f"filter(totals, (total, place) -> {follows} AND {is_latest}) AS following")
             .selectExpr(
                 *self.keys,
                 "aggregate(following.landings, 0L, (sum, landings) -> sum + landings) AS landing_count",
-                f"size(array_distinct({squares})) AS squares_after",
+                f"array_distinct({squares}) AS squares",
             )
+            .where("alert_ts >= period OR landing_count > 0")
         )
 
 

@@ -1,17 +1,18 @@
 """What the jobs with state for each bee send to Python, shuffle and store. All ids and odd rows are made up."""
 
+import json
 import os
 
 import pytest
 
-from meadowgrid.settings import LATEST_TS
+from meadowgrid.settings import LATEST_TS, Settings
 from meadowgrid.sources.tables import stream_table
-from meadowgrid.streaming.alerts import ExpiringAlerts
+from meadowgrid.streaming.alerts import AlertFollowups, ExpiringAlerts
 from meadowgrid.streaming.job import StreamJob, stopping
 from meadowgrid.streaming.state import FoldJob, fold_by_bee
 from meadowgrid.streaming.tracks import ForagingBouts
 from tests.comparing import rows_of
-from tests.made_up import ODD_IDS, add_file, as_log
+from tests.made_up import ODD_IDS, add_file, as_log, at, count_bytes
 
 UNUSABLE = [(None, 1, 1, 1), ("", 1, 1, 1), ("a", None, 1, 1), ("a", -1, 1, 1), ("a", 1, None, 1), ("a", 1, 10, 0)]
 
@@ -46,6 +47,10 @@ def entries_written(query) -> list[int]:
     return [operator.numRowsUpdated for operator in query.lastProgress.stateOperators]
 
 
+def alert(offset: int, bee_id: str | None, seconds: float) -> tuple:
+    return 0, offset, at(seconds), bee_id, count_bytes(3)
+
+
 def test_bouts_reach_python_by_shard_but_are_stored_by_bee(one_shard, run_batch, capsys):
     job = ForagingBouts(one_shard)
     first = run_batch(job, landings=as_log((f"bee-{number}", 0, 0, 0) for number in range(50)))
@@ -107,3 +112,29 @@ def test_spells_of_one_shard_go_on_apart_over_unusable_repeated_and_late_landing
     later = [("a", 1900, 1, 0), ("a", 5, 2, 0), ("A", 1901, 2, 0), ("A", 1902, 3, 0), ("A", 1903, 0, 0)]
     assert entries_written(run_batch(job, landings=2 * as_log(later, first_id=100))) == [2]
     assert rows_of(job.alerts.read()) == [("A", 1901, 104, 1903, 0), ("a", 1000, 101, 5, 2)]
+
+
+def test_a_landing_goes_to_one_period_and_only_an_alert_to_two(folder, run_batch):
+    landings = as_log((f"bee-{number}", 600, 0, 0) for number in range(20))
+    query = run_batch(AlertFollowups(folder), traveller_messages=[alert(0, "a", 600)], landings=landings)
+    assert sorted(entries_written(query)) == [20 + 1, 20 + 2]
+
+
+@pytest.mark.parametrize("settings", [Settings(), Settings(grid_height=2**31 - 1)])
+def test_followups_unite_both_periods_whichever_side_is_late(folder, run_batch, settings):
+    job = AlertFollowups(folder, settings, span=10)
+    alerts = [alert(0, "a", 15.9), alert(1, "a", 15), alert(2, None, 0), alert(3, "", 0), alert(4, "silent", 15)]
+    landings = [*UNUSABLE, ("a", 15, 5, 0), ("a", 16, 1, 0), ("a", 25, 1, 0), ("a", 26, 6, 0), ("a", 0, 7, 0)]
+    run_batch(job, traveller_messages=2 * alerts, landings=as_log(landings))
+    late_alerts = [alerts[0], alert(5, "a", 16), alert(6, "a", -0.5), alert(7, "a", 19)]
+    run_batch(job, traveller_messages=late_alerts, landings=2 * as_log([("a", 16, 1, 0), ("a", 20, 2, 0)], 100))
+    followups = job.followups().select("msg_offset", "landing_count", "squares_after")
+    assert rows_of(followups) == [(0, 6, 2), (1, 6, 2), (4, 0, 0), (5, 4, 3), (6, 1, 1), (7, 4, 3)]
+
+
+def test_followups_refuse_a_folder_that_is_not_kept_by_period(folder, run_batch):
+    job = AlertFollowups(folder)
+    recorded = {name: value for name, value in job.parameters.items() if name != "period"}
+    (folder / "parameters.json").write_text(json.dumps(recorded))
+    with pytest.raises(ValueError, match="new folder"):
+        run_batch(job, traveller_messages=[], landings=[])
